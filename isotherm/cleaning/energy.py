@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import json_values
 from isotherm.operators.rows import evaluate_once, latest_per_key
-from isotherm.schemas import ENERGY_COLUMNS, FOSSIL_SOURCES, RENEWABLE_SOURCES
+from isotherm.schemas import ENERGY_COLUMNS, ENERGY_FAMILIES
 
 DESIGN_PREFIX = "_design/"
 EMISSIONS = "gas_emissions_ton"
 # Many reporters file their emissions under this misspelling.
 MISSPELT_EMISSIONS = "gas_emmissions_ton"
 
-_FAMILIES = {"renewable": RENEWABLE_SOURCES, "fossil": FOSSIL_SOURCES}
 _TOP_LEVEL = [
     "country",
     "region",
-    *_FAMILIES,
+    *ENERGY_FAMILIES,
     "nuclear_twh",
     EMISSIONS,
     MISSPELT_EMISSIONS,
@@ -46,7 +45,7 @@ def _figures() -> dict[str, Column]:
     ).otherwise(_value(EMISSIONS))
     nested = {
         source: json_values.lenient_double(F.try_variant_get(_value(family), f"$.{source}", "variant"))
-        for family, sources in _FAMILIES.items()
+        for family, sources in ENERGY_FAMILIES.items()
         for source in sources
     }
     return {
@@ -62,7 +61,7 @@ def _figures() -> dict[str, Column]:
 
 def _reject_reason() -> Column:
     reason = F.when(F.isnull("doc"), "missing_doc").when(F.isnull("_object"), "not_an_object")
-    for family, sources in _FAMILIES.items():
+    for family, sources in ENERGY_FAMILIES.items():
         as_object = json_values.as_type(_value(family), _variants(sources))
         reason = reason.when(_value(family).isNotNull() & as_object.isNull(), f"bad_{family}")
     return reason
@@ -155,4 +154,4 @@ def current_documents(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     versions = snapshot_versions(snapshot).unionByName(
         feed_versions(changes, snapshot_mark(snapshot))
     )
-    return live(latest_per_key(versions, ["doc_id"], ["seq"]))
+    return live(latest_per_key(versions, ["doc_id"], "seq"))

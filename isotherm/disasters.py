@@ -29,18 +29,23 @@ class Disasters:
     the disasters whose id is null or unknown; an `optional` one gives them a null name.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, read: Callable[[str], DataFrame], events: DataFrame | None = None):
         self._read = read
+        self.events = read("disaster") if events is None else events
 
-    @property
-    def events(self) -> DataFrame:
-        return self._read("disaster")
+    def only(self, wanted: DataFrame, key: Sequence[str]) -> "Disasters":
+        """The disasters whose `key` occurs in `wanted`."""
+        return Disasters(self._read, self.events.join(wanted, list(key), "left_semi"))
 
     def lookup(self, lookup: Lookup) -> DataFrame:
         """A lookup table's id, and its name under the column name that results use."""
         name = F.col("name").alias(lookup.name_column)
         return self._read(lookup.table).select(lookup.id_column, name)
 
+    def names(self, lookup: Lookup) -> DataFrame:
+        """The name in each row of a lookup table."""
+        return self.lookup(lookup).drop(lookup.id_column)
+
     def with_names(
         self, rows: DataFrame, required: Sequence[Lookup] = (), optional: Sequence[Lookup] = ()
     ) -> DataFrame:

@@ -1,12 +1,17 @@
 """Metadata operations on any file system that the session's Hadoop configuration knows."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
-from isotherm.workspace import unique_name
+
+def unique_name(label: str) -> str:
+    """A name that no other run uses, valid for both folders and databases."""
+    return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -20,12 +25,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def absolute(spark: SparkSession, path: str) -> str:
     """The full URI of `path`; the catalog would resolve a relative one against its warehouse."""
     system, location = _locate(spark, path)
@@ -57,12 +56,16 @@ def saved_number(spark: SparkSession, folder: str) -> int | None:
     return max(map(int, names), default=None)
 
 
-class StagingFolder:
+class OwnFolder:
     """A uniquely named folder that this run creates, and the only kind that it may remove."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{unique_name('staged')}"
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{unique_name(label)}"
         self._system, self._location = _locate(spark, self.path)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._system.deleteOnExit(self._location)

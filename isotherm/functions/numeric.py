@@ -34,9 +34,9 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def year_plus(years: int | Column, column: str = "year") -> Column:
-    """A year moved by some years, in 64 bits so that no stored year can overflow."""
-    return F.col(column).cast("bigint") + years
+def year_plus(years: int | Column) -> Column:
+    """The `year` column moved by some years; null, and so no match, where that overflows."""
+    return F.try_add("year", F.lit(years))
 
 
 def previous_year_value(value: str | Column, series: WindowSpec) -> Column:
@@ -49,6 +49,11 @@ def count_or_zero(counts: str | Column) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: the mean of values that each stand for `weight` rows."""
+    return F.try_divide(F.sum(value * weight), F.sum(weight))
+
+
 def _varies(column: str) -> Column:
     magnitude = F.greatest(F.abs(F.max(column)), F.lit(1.0))
     return F.max(column) - F.min(column) > magnitude * _ROUNDING_NOISE

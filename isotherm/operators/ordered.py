@@ -1,71 +1,61 @@
 """Window functions for groups too large for one task.
 
-A plain window sends each group to a single task. Here a group is cut into chunks that follow its
-order. Windows run inside the chunks, and a second window, over one summary row per chunk, supplies
-what lies beyond their edges. Keys must not be null.
+A plain window sends each group to a single task. Here the ordering column is cut at its quantiles,
+so that no chunk holds more than a small share of the rows, whatever their keys. Windows run inside
+the chunks, and a second window, over one summary row per chunk, supplies what lies beyond their
+edges. Keys and the ordering column must not be null.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SEQUENCE_CHUNK_BITS = 20
-_CHUNKS_PER_E_FOLD = 1024
+from isotherm.operators.rows import shuffle_partitions
+from isotherm.workspace import materialise
 
+CHUNKS_PER_TASK = 4
 
-def value_chunk(value: Column) -> Column:
-    """A chunk number that never falls as `value` rises; a chunk spans about 0.1% of its values."""
-    magnitude = F.log1p(F.least(F.abs(value), F.lit(1e300)) * 1e6)
-    return F.floor(F.when(value < 0, -magnitude).otherwise(magnitude) * _CHUNKS_PER_E_FOLD)
 
-
-def with_total_before(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str | Column],
-    chunk: Column,
-    weight: Column,
-    name: str,
-) -> DataFrame:
-    """Add the sum of `weight` over the key's earlier rows; `chunk` must not fall along `order`."""
-    chunked = rows.withColumns({"_chunk": chunk, "_weight": weight})
-    earlier = (Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(*earlier)
-    within = Window.partitionBy(*key, "_chunk").orderBy(*order).rowsBetween(*earlier)
-    offsets = (
-        chunked.groupBy(*key, "_chunk")
-        .agg(F.sum("_weight").alias("_total"))
-        .select(*key, "_chunk", F.coalesce(F.sum("_total").over(across), F.lit(0)).alias("_offset"))
+def _with_chunk(rows: DataFrame, order: str) -> DataFrame:
+    """Add a `_chunk` number that never falls as `order` rises; NaN comes last, as in a sort."""
+    rows = materialise(rows)
+    chunks = shuffle_partitions(rows) * CHUNKS_PER_TASK
+    quantiles = rows.approxQuantile(order, [i / chunks for i in range(1, chunks)], 0.25 / chunks)
+    cuts = sorted({0.0, *filter(math.isfinite, quantiles)})
+    chunker = Bucketizer(
+        splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_chunk", handleInvalid="keep"
     )
-    before = F.col("_offset") + F.coalesce(F.sum("_weight").over(within), F.lit(0))
-    return chunked.join(offsets, [*key, "_chunk"]).select(*rows.columns, before.alias(name))
+    return chunker.transform(rows).withColumn("_chunk", F.col("_chunk").cast("int"))
 
 
 def with_descending_rank(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of the key's rows with a greater `value`, so that ties share a rank."""
-    distinct = rows.groupBy(*key, value).agg(F.count("*").alias("_ties"))
-    greater = with_total_before(
-        distinct, key, [F.desc(value)], -value_chunk(F.col(value)), F.col("_ties"), "_greater"
+    values = _with_chunk(rows.groupBy(*key, value).agg(F.count("*").alias("_ties")), value)
+    across = Window.partitionBy(*key).orderBy(F.desc("_chunk"))
+    within = Window.partitionBy(*key, "_chunk").orderBy(F.desc(value))
+    offsets = (
+        values.groupBy(*key, "_chunk")
+        .agg(F.sum("_ties").alias("_size"))
+        .select(*key, "_chunk", (F.sum("_size").over(across) - F.col("_size")).alias("_offset"))
     )
-    rank = (F.col("_greater") + 1).alias(name)
-    return rows.join(greater, [*key, value]).select(*rows.columns, rank)
+    rank = F.col("_offset") + F.sum("_ties").over(within) - F.col("_ties") + 1
+    ranks = values.join(offsets, [*key, "_chunk"]).select(*key, value, rank.alias(name))
+    return rows.join(ranks, [*key, value]).select(*rows.columns, name)
 
 
 def with_neighbours(
-    rows: DataFrame,
-    key: Sequence[str],
-    sequence: str,
-    carry: Sequence[str] = (),
-    chunk_bits: int = SEQUENCE_CHUNK_BITS,
+    rows: DataFrame, key: Sequence[str], sequence: str, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's `position` in its key's sequence and its `previous` and `next` row.
 
-    `sequence` is an integer that is unique within a key, so a chunk holds at most
-    2 ** `chunk_bits` rows. The neighbours are structs of `sequence` and the `carry` columns.
+    `sequence` is a number that is unique within a key. The neighbours are structs of `sequence`
+    and the `carry` columns, and null at either end.
     """
     item = F.struct(sequence, *carry)
-    chunked = rows.withColumn("_chunk", F.shiftright(sequence, chunk_bits))
+    chunked = _with_chunk(rows, sequence)
     across = Window.partitionBy(*key).orderBy("_chunk")
     within = Window.partitionBy(*key, "_chunk").orderBy(sequence)
     edges = (

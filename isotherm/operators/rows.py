@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -16,13 +16,13 @@ def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(expression)))
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Keep the row with the greatest `version` of each key; a null version is the oldest.
 
     As an aggregate this is reduced before the shuffle, however many versions one key has.
     """
     others = [column for column in rows.columns if column not in key]
-    latest = F.max_by(F.struct(*others), F.struct(*version)).alias("_latest")
+    latest = F.max_by(F.struct(*others), F.struct(version)).alias("_latest")
     return rows.groupBy(*key).agg(latest).select(*key, "_latest.*").select(*rows.columns)
 
 
@@ -43,6 +43,14 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list[Column]:
-    """A join condition under which nulls equal nulls."""
-    return [left[column].eqNullSafe(right[column]) for column in key]
+def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
+    """Fetch a summary that is small by its nature, and fail plainly if the data says otherwise."""
+    fetched = rows.take(bound + 1)
+    if len(fetched) > bound:
+        raise ValueError(f"expected at most {bound} {what}")
+    return fetched
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -55,6 +55,7 @@ POLICY_COLUMNS = column_names(POLICY_STORE)
 ENERGY_COLUMNS = column_names(ENERGY)
 RENEWABLE_SOURCES = ["hydro_twh", "solar_twh", "wind_twh"]
 FOSSIL_SOURCES = ["coal_ton", "gas_m3", "oil_m3"]
+ENERGY_FAMILIES = {"renewable": RENEWABLE_SOURCES, "fossil": FOSSIL_SOURCES}
 LOW_CARBON_SOURCES = [*RENEWABLE_SOURCES, "nuclear_twh"]
 ENERGY_SOURCES = [*RENEWABLE_SOURCES, *FOSSIL_SOURCES, "nuclear_twh"]
 

@@ -1,6 +1,7 @@
-"""The inputs of the analyses, found either in a folder of raw tables or in a built lake."""
+"""The inputs of the analyses: a folder of raw tables, a built lake or plain DataFrames."""
 
 from abc import ABC, abstractmethod
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +9,6 @@ from isotherm import schemas
 from isotherm.cleaning import temperature
 from isotherm.disasters import Disasters
 
-CATALOG_PREFIX = "catalog:"
-
 
 class Tables(ABC):
     """Access to tables by name. Each DataFrame is lazy and reads only the columns used."""
@@ -28,7 +27,7 @@ class Tables(ABC):
 
     @property
     def energy(self) -> DataFrame:
-        return self.read("energy_consumptions")
+        return self.read("energy_consumptions").select(*schemas.ENERGY_COLUMNS)
 
     @property
     def policies(self) -> DataFrame:
@@ -42,7 +41,7 @@ class Tables(ABC):
 class FolderTables(Tables):
     """Tables stored as `<folder>/<name>.parquet`, each a file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | PathLike):
         self._spark = spark
         self._folder = str(folder).rstrip("/")
 
@@ -53,31 +52,19 @@ class FolderTables(Tables):
         return self._spark.read.schema(schemas.BY_TABLE[name]).parquet(self.path(name))
 
 
-class CatalogTables(Tables):
-    """The tables of a lake database, whose temperatures are already parsed and averaged."""
+class FrameTables(Tables):
+    """Tables given as DataFrames, by name."""
 
-    def __init__(self, spark: SparkSession, database: str):
-        self._spark = spark
-        self._database = database
+    def __init__(self, **frames: DataFrame):
+        self._frames = frames
 
     def read(self, name: str) -> DataFrame:
-        return self._spark.table(f"{self._database}.{name}")
+        return self._frames[name]
 
-    @property
-    def readings(self) -> DataFrame:
-        return self.read("temperature_readings")
 
-    @property
-    def yearly_means(self) -> DataFrame:
-        return self.read("temperature_means")
-
-    @property
-    def energy(self) -> DataFrame:
-        return super().energy.select(*schemas.ENERGY_COLUMNS)
+Source = str | PathLike | Tables
 
 
-def open_tables(spark: SparkSession, location: str) -> Tables:
-    """Open a folder of raw tables or, given `catalog:<database>`, a lake database."""
-    if str(location).startswith(CATALOG_PREFIX):
-        return CatalogTables(spark, location.removeprefix(CATALOG_PREFIX))
-    return FolderTables(spark, location)
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    """The tables of `source`, where a path stands for a folder of raw tables."""
+    return source if isinstance(source, Tables) else FolderTables(spark, source)

@@ -2,35 +2,55 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.filesystem import OwnFolder, unique_name
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; only a local session may do without one."""
+    """This library's part of `spark.checkpoint.dir`; only a local session may leave that unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="isotherm-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def unique_name(label: str) -> str:
-    """A name that no other run uses, valid for both folders and databases."""
-    return f"{label}_{uuid.uuid4().hex[:16]}"
+    return f"{folder.rstrip('/')}/isotherm"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that does not exist yet."""
-    return f"{shared_folder(spark)}/isotherm/{unique_name(label)}"
+    return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for results that are read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, for results that are read several times.
+
+    Like a checkpoint, this cuts the lineage and survives the loss of executors. Being Parquet, it
+    also lets Spark prune columns and choose joins by the true size. It lasts as long as the
+    application does.
+    """
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "rows")
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block; lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of `rows`, which for a scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
