@@ -105,6 +105,14 @@ def usable(flattened: DataFrame) -> DataFrame:
     return flattened.where(F.isnull("reject_reason"))
 
 
+def load_counts() -> list[Column]:
+    """Aggregates: how many flattened documents are usable, and how many are skipped."""
+    return [
+        F.count_if(F.isnull("reject_reason")).alias("usable"),
+        F.count("reject_reason").alias("skipped"),
+    ]
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """The feed without the copies of changes that landed more than once."""
     return changes.dropDuplicates(["seq"])

@@ -105,7 +105,7 @@ def readings(lines: DataFrame) -> DataFrame:
         evaluate_once(_data_lines(lines, _READING), "_measured", measured)
         .where(date.isNotNull() & (temperature >= 0) & is_finite(temperature))
         .select(
-            "line_id",
+            *{"line_id"}.intersection(lines.columns),
             *map(_text, ("region", "country", "state", "city")),
             date.alias("reading_date"),
             F.abs(temperature).alias("temperature"),

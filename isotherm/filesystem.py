@@ -10,62 +10,69 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+class Location:
+    """A file or folder, which need not exist. `/` leads to a child and `str` gives the full URI."""
 
+    def __init__(self, system, path):
+        self._system = system
+        self._path = path
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.exists(location)
+    @staticmethod
+    def of(spark: SparkSession, path: object) -> "Location":
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        return Location(system, system.makeQualified(given))
 
+    def __truediv__(self, child: str | int) -> "Location":
+        return Location(self._system, self._path.suffix(f"/{child}"))
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.isFile(location)
+    def __str__(self) -> str:
+        return self._path.toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The full URI of `path`; the catalog would resolve a relative one against its warehouse."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
 
+    def find(self, pattern: str = "*") -> list[str]:
+        """The relative paths below this folder that match a glob pattern."""
+        found = self._system.globStatus((self / pattern)._path) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names inside `folder`, or none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
+    def touch(self) -> None:
+        """Create an empty file. Having no content, it cannot be left half written."""
+        self._system.createNewFile(self._path)
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Having no content, it cannot be left half written."""
-    system, location = _locate(spark, path)
-    system.createNewFile(location)
+    def move_to(self, target: "Location") -> None:
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
 
+    def save_number(self, number: int) -> None:
+        """Record a number as the name of an empty file in this folder."""
+        (self / number).touch()
 
-def save_number(spark: SparkSession, folder: str, number: int) -> None:
-    """Record a number as the name of a marker file in `folder`."""
-    mark(spark, f"{folder}/{number}")
+    def saved_number(self) -> int | None:
+        """The greatest number recorded in this folder, if any."""
+        return max(map(int, self.find("{-,}[0-9]*")), default=None)
 
 
-def saved_number(spark: SparkSession, folder: str) -> int | None:
-    """The greatest number recorded in `folder`, if any."""
-    names = [name for name in children(spark, folder) if name.removeprefix("-").isdigit()]
-    return max(map(int, names), default=None)
-
-
-class OwnFolder:
+class OwnFolder(Location):
     """A uniquely named folder that this run creates, and the only kind that it may remove."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{unique_name(label)}"
-        self._system, self._location = _locate(spark, self.path)
+    def __init__(self, parent: Location, label: str):
+        self.name = unique_name(label)
+        super().__init__(parent._system, (parent / self.name)._path)
 
     def remove(self) -> None:
-        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         """Have the folder, which must exist by now, removed when the application ends."""
-        self._system.deleteOnExit(self._location)
+        self._system.deleteOnExit(self._path)

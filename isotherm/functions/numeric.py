@@ -34,6 +34,10 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def finite_or_zero(value: Column) -> Column:
+    return F.when(is_finite(value), value).otherwise(0.0)
+
+
 def year_plus(years: int | Column) -> Column:
     """The `year` column moved by some years; null, and so no match, where that overflows."""
     return F.try_add("year", F.lit(years))

@@ -1,0 +1,209 @@
+"""How many disasters to expect, and how their number and severity follow the temperature."""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from isotherm.disasters import COUNTRY, SUBGROUP, TYPE, Disasters
+from isotherm.functions.numeric import count_or_zero, weighted_mean
+from isotherm.operators.rows import collect_at_most
+from isotherm.plans.series import first_policy_years, placed, yearly_temperatures
+from isotherm.schemas import COUNTRY_YEAR, FIRST_YEAR, LAST_YEAR
+from isotherm.tables import Source, open_tables
+from isotherm.workspace import materialise
+
+TEST_YEARS = 5
+TREND_YEARS = 20
+MAX_YEARLY_GROWTH = 0.1
+# What a year counts for in a country's level, compared with the year after it.
+MEMORY = 0.9
+
+MAX_SUBGROUPS = 10_000
+MAX_NEWTON_STEPS = 200
+
+
+def _common_growth(totals: list[int]) -> float:
+    """The yearly factor of a log-linear trend through the latest totals."""
+    recent = np.array(totals[-TREND_YEARS:]) + 0.5
+    if len(recent) < 3:
+        return 1.0
+    slope, _ = np.polyfit(np.arange(len(recent)), np.log(recent), 1, w=np.sqrt(recent))
+    return math.exp(np.clip(slope, -MAX_YEARLY_GROWTH, MAX_YEARLY_GROWTH))
+
+
+def disaster_count_forecast(spark: SparkSession, source: Source) -> DataFrame:
+    """Each country's disasters in the last five years, next to a forecast from the earlier ones.
+
+    Most countries have too few disasters for a trend of their own. All share the world's growth,
+    and each has its own level, in which recent years count most.
+    """
+    year, disasters = F.col("year"), F.col("disaster_count")
+    tally = placed(open_tables(spark, source).disasters.tally("year", required=[COUNTRY]))
+    counts = materialise(tally.where(year.between(FIRST_YEAR, LAST_YEAR)))
+    totals = dict(counts.groupBy(year).agg(F.sum(disasters)).collect()) or {LAST_YEAR: 0}
+    cutoff = max(totals) - TEST_YEARS + 1
+    training = range(min(totals), cutoff)
+    growth = _common_growth([totals.get(past, 0) for past in training])
+
+    exposure = sum((MEMORY / growth) ** (cutoff - past) for past in training)
+    remembered = F.sum(F.when(year < cutoff, disasters * F.pow(MEMORY, cutoff - year)))
+    forecasts = [
+        F.struct(
+            F.lit(cutoff + ahead).alias("year"),
+            count_or_zero(F.when(year == cutoff + ahead, disasters)).alias("actual_count"),
+            F.try_divide(remembered * growth**ahead, F.lit(exposure)).alias("predicted_count"),
+        )
+        for ahead in range(TEST_YEARS)
+    ]
+    return (
+        counts.groupBy("country")
+        .agg(F.when(remembered.isNotNull(), F.array(*forecasts)).alias("forecasts"))
+        .select("country", F.inline("forecasts"))
+    )
+
+
+@dataclass
+class _RootSearch:
+    """Newton's method on a falling function, kept inside what is known to enclose the root."""
+
+    at: float = 0.0
+    low: float = -math.inf
+    high: float = math.inf
+    is_done: bool = False
+
+    def step(self, value: float, steepness: float) -> None:
+        self.low, self.high = (self.at, self.high) if value > 0 else (self.low, self.at)
+        longest = 1 + abs(self.at)
+        is_flat = abs(value) >= longest * steepness
+        move = math.copysign(longest, value) if is_flat else value / steepness
+        self.is_done = min(abs(move), self.high - self.low) < 1e-7
+        is_inside = self.low <= self.at + move <= self.high
+        self.at = self.at + move if is_inside else (self.low + self.high) / 2
+
+
+def _by_subgroup(searches: dict[str, _RootSearch]) -> Column:
+    names = F.lit(list(searches)).cast("array<string>")
+    values = F.lit([search.at for search in searches.values()]).cast("array<double>")
+    return F.try_element_at(F.map_from_arrays(names, values), "disaster_subgroup")
+
+
+def _likelihood_slopes(observations: DataFrame, log_ratio: Column) -> DataFrame:
+    """Per subgroup, the first and the negated second derivative of the log-likelihood.
+
+    Given its total, a country's disasters fall on its years in proportion to r^t, so the country's
+    own factor drops out.
+    """
+    # Measuring from the likeliest year keeps the exponentials from overflowing.
+    t = F.when(F.col("log_ratio") > 0, F.col("from_warmest")).otherwise(F.col("from_coldest"))
+    chance, disasters = F.exp(F.col("log_ratio") * t), F.col("disaster_count")
+    mean, mean_square = weighted_mean(t, chance), weighted_mean(t * t, chance)
+    return (
+        observations.withColumn("log_ratio", log_ratio)
+        .where(F.isnotnull("log_ratio"))
+        .groupBy("disaster_subgroup", "country")
+        .agg(
+            (F.sum(disasters * t) - F.sum(disasters) * mean).alias("score"),
+            (F.sum(disasters) * (mean_square - mean * mean)).alias("information"),
+        )
+        .groupBy("disaster_subgroup")
+        .agg(F.sum("score"), F.sum("information"))
+    )
+
+
+def _yearly_observations(temperatures: DataFrame, disasters: Disasters) -> DataFrame:
+    """For each subgroup that struck a country, its count in every year that has a temperature."""
+    country = Window.partitionBy("country")
+    # Rounding makes years equally warm that differ only by the order of summation.
+    years = temperatures.select(
+        *COUNTRY_YEAR,
+        F.round(F.col("temperature") - F.min("temperature").over(country), 11).alias("from_coldest"),
+        F.round(F.col("temperature") - F.max("temperature").over(country), 11).alias("from_warmest"),
+    )
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "disaster_count")))
+    return (
+        disasters.counts("year", required=(COUNTRY, SUBGROUP))
+        .where(F.isnotnull("disaster_subgroup") & F.col("year").between(FIRST_YEAR, LAST_YEAR))
+        .groupBy("disaster_subgroup", "country")
+        .agg(by_year.alias("by_year"))
+        .join(years, "country")
+        .withColumn("disaster_count", F.coalesce(F.try_element_at("by_year", "year"), F.lit(0)))
+        .drop("by_year")
+    )
+
+
+def disaster_temperature_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
+    """Per subgroup, the factor by which yearly disasters change with each degree of warmth.
+
+    This is the maximum-likelihood r of Poisson counts with expectation a * r^t, where t is the
+    country's mean temperature of the year and each country has its own a. If all disasters fell in
+    their countries' warmest years, or all in the coldest, no finite r is best and the ratio is null.
+    """
+    tables = open_tables(spark, source)
+    observations = materialise(_yearly_observations(yearly_temperatures(tables), tables.disasters))
+    has_best = (F.max("from_coldest") > 0) & (F.min("from_warmest") < 0)
+    subgroups = (
+        observations.where(F.col("disaster_count") > 0)
+        .groupBy("disaster_subgroup")
+        .agg(F.sum("disaster_count").alias("disaster_count"), has_best.alias("has_best"))
+    )
+    solvable = collect_at_most(subgroups.where("has_best"), MAX_SUBGROUPS, "disaster subgroups")
+    searches = {row.disaster_subgroup: _RootSearch() for row in solvable}
+    for _ in range(MAX_NEWTON_STEPS):
+        going = {name: search for name, search in searches.items() if not search.is_done}
+        if not going:
+            break
+        for name, *slopes in _likelihood_slopes(observations, _by_subgroup(going)).collect():
+            searches[name].step(*slopes)
+    return subgroups.drop("has_best").withColumn("rate_ratio", F.exp(_by_subgroup(searches)))
+
+
+def _reach(disasters: Disasters) -> DataFrame:
+    """Counts of the named disasters, with the number of countries that their event struck."""
+    event = ["disaster_type", "year", "event"]
+    name = F.lower(F.trim("eventname")).alias("event")
+    named = placed(disasters.counts("year", name, required=(COUNTRY, TYPE))).where("event != ''")
+    return named.withColumn("severity", F.count("*").over(Window.partitionBy(*event)))
+
+
+def disaster_severity_analysis(
+    spark: SparkSession, source: Source, severity: str | None = None
+) -> DataFrame:
+    """Severity by disaster type, before and after the country's first policy, against warmth.
+
+    `severity` names a column of the disaster table, such as deaths or damage. Without one, a named
+    event's reach stands in: the countries that record its name under one type in one year.
+    `severity_per_degree` is the slope on how far the year lay above the country's usual warmth.
+    """
+    tables = open_tables(spark, source)
+    if severity:
+        figure = F.col(severity).alias("severity")
+        rated = placed(tables.disasters.tally("year", figure, required=(COUNTRY, TYPE)))
+    else:
+        rated = _reach(tables.disasters)
+    anomalies = yearly_temperatures(tables).withColumn(
+        "anomaly", F.col("temperature") - F.avg("temperature").over(Window.partitionBy("country"))
+    )
+    x, y, disasters = F.col("anomaly"), F.col("severity").cast("double"), F.col("disaster_count")
+    measured = F.when(x.isNotNull(), disasters)
+
+    def covariance(a: Column, b: Column) -> Column:
+        means = weighted_mean(a, measured) * weighted_mean(b, measured)
+        return weighted_mean(a * b, measured) - means
+
+    period = F.when(F.col("year") >= F.col("first_policy_year"), "after").otherwise("before")
+    slope = F.when(covariance(x, x) > 1e-9, covariance(x, y) / covariance(x, x))
+    return (
+        rated.where(y.isNotNull())
+        .join(anomalies, COUNTRY_YEAR, "left")
+        .join(first_policy_years(tables.policies), "country", "left")
+        .groupBy("disaster_type", period.alias("policy_period"))
+        .agg(
+            F.sum(disasters).alias("disaster_count"),
+            weighted_mean(y, disasters).alias("mean_severity"),
+            count_or_zero(measured).alias("measured_count"),
+            slope.alias("severity_per_degree"),
+        )
+    )

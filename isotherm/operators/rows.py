@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from isotherm.schemas import column_types
+
 
 def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column in a way that keeps it from being recomputed.
@@ -16,13 +18,13 @@ def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(expression)))
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
     """Keep the row with the greatest `version` of each key; a null version is the oldest.
 
     As an aggregate this is reduced before the shuffle, however many versions one key has.
     """
     others = [column for column in rows.columns if column not in key]
-    latest = F.max_by(F.struct(*others), F.struct(version)).alias("_latest")
+    latest = F.max_by(F.struct(*others), F.struct(*version)).alias("_latest")
     return rows.groupBy(*key).agg(latest).select(*key, "_latest.*").select(*rows.columns)
 
 
@@ -38,6 +40,32 @@ def top_per_key(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def _match_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = others.select(F.struct(*key).alias("_key"))
+    return rows.join(keys, F.struct(*key) == F.col("_key"), how)
+
+
+def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`, where null equals null."""
+    return _match_keys(rows, others, key, "left_semi")
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`, where null equals null."""
+    return _match_keys(rows, others, key, "left_anti")
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of `schema` with their types, and nulls for those that are absent."""
+    present = {column.lower() for column in rows.columns}
+    return rows.selectExpr(
+        *(
+            f"CAST({f'`{name}`' if name in present else 'NULL'} AS {data_type}) AS `{name}`"
+            for name, data_type in column_types(schema).items()
+        )
+    )
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """Union by column name, with nulls for the columns that a part lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

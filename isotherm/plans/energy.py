@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import previous_year_value
 from isotherm.operators.ordered import with_descending_rank
-from isotherm.plans.series import COUNTRY_YEAR, along_years, yearly_emissions, yearly_figures
-from isotherm.schemas import ENERGY_FAMILIES, ENERGY_SOURCES, FIRST_YEAR, LAST_YEAR
+from isotherm.plans.series import along_years, yearly_emissions, yearly_figures
+from isotherm.schemas import COUNTRY_YEAR, ENERGY_FAMILIES, ENERGY_SOURCES, FIRST_YEAR, LAST_YEAR
 from isotherm.tables import Source, open_tables
 from isotherm.workspace import materialise
 

@@ -12,9 +12,9 @@ from isotherm.functions.numeric import (
     year_plus,
 )
 from isotherm.operators.joins import many_to_many_join
-from isotherm.plans.series import COUNTRY_YEAR, along_years, of_listed_countries, yearly_figures
+from isotherm.plans.series import along_years, of_listed_countries, yearly_figures
 from isotherm.plans.views import fossil_vs_disasters
-from isotherm.schemas import ENERGY_FAMILIES, ENERGY_SOURCES
+from isotherm.schemas import COUNTRY_YEAR, ENERGY_FAMILIES, ENERGY_SOURCES
 from isotherm.tables import Source, open_tables
 
 

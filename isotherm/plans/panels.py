@@ -11,7 +11,8 @@ from isotherm.disasters import COUNTRY, REGION
 from isotherm.functions import regions
 from isotherm.functions.numeric import count_or_zero
 from isotherm.operators.rows import stack
-from isotherm.plans.series import COUNTRY_YEAR, policy_counts
+from isotherm.plans.series import policy_counts
+from isotherm.schemas import COUNTRY_YEAR
 from isotherm.tables import Source, open_tables
 
 

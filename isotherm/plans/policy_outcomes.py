@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import weighted_mean, year_plus
-from isotherm.plans.series import COUNTRY_YEAR, along_years, policy_counts, yearly_emissions
-from isotherm.schemas import POLICY_KEY
+from isotherm.plans.series import along_years, policy_counts, yearly_emissions
+from isotherm.schemas import COUNTRY_YEAR, POLICY_KEY
 from isotherm.tables import Source, open_tables
 
 HORIZON_YEARS = 5

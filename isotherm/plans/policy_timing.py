@@ -7,13 +7,13 @@ from isotherm.disasters import COUNTRY, REGION, SUBGROUP, TYPE
 from isotherm.functions.numeric import count_or_zero, weighted_mean, year_plus
 from isotherm.operators.rows import stack
 from isotherm.plans.series import (
-    COUNTRY_YEAR,
     along_years,
     first_policy_years,
     of_listed_countries,
     placed,
     policy_counts,
 )
+from isotherm.schemas import COUNTRY_YEAR
 from isotherm.tables import Source, open_tables
 from isotherm.workspace import materialise
 

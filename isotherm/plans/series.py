@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.disasters import COUNTRY
+from isotherm.schemas import COUNTRY_YEAR
 from isotherm.tables import Tables
 
-COUNTRY_YEAR = ["country", "year"]
-
 
 def along_years(*key: str) -> WindowSpec:
     """A window over a series with one row per year, which is what bounds its size."""

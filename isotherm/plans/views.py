@@ -8,10 +8,9 @@ from isotherm.functions import regions
 from isotherm.functions.numeric import count_or_zero, total, year_plus
 from isotherm.operators.joins import repeat_for_each
 from isotherm.plans.series import along_years
-from isotherm.schemas import FOSSIL_SOURCES, LOW_CARBON_SOURCES
+from isotherm.schemas import FOSSIL_SOURCES, LOW_CARBON_SOURCES, REGION_YEAR
 from isotherm.tables import Source, open_tables
 
-REGION_YEAR = ["region", "year"]
 # The disaster subgroups that the fossil report gives a column each.
 REPORTED_SUBGROUPS = ["Biological", "Climatological", "Geophysical", "Hydrological", "Meteorological"]
 

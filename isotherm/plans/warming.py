@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from isotherm.disasters import COUNTRY, REGION, SUBGROUP, SUBTYPE, TYPE, Disasters
 from isotherm.functions.numeric import correlation, count_or_zero, previous_year_value, year_plus
 from isotherm.operators.joins import many_to_many_join
-from isotherm.plans.series import COUNTRY_YEAR, along_years, policy_counts, yearly_temperatures
+from isotherm.plans.series import along_years, policy_counts, yearly_temperatures
+from isotherm.schemas import COUNTRY_YEAR
 from isotherm.tables import Source, Tables, open_tables
 from isotherm.workspace import materialise
 

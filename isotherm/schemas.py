@@ -1,10 +1,6 @@
 """Declared schemas of the raw inputs and the lake tables, as Spark DDL."""
 
 TEMPERATURE_LINES = "line_id bigint, source_file string, line string"
-READINGS = (
-    "line_id bigint, region string, country string, state string, city string, "
-    "reading_date date, temperature double"
-)
 YEARLY_MEAN_FILES = "region string, country string, year string, avgtemperature double"
 
 ENERGY_DOCS = "doc_id string, rev string, update_seq bigint, doc string"
@@ -14,9 +10,11 @@ ENERGY = (
     "coal_ton double, gas_m3 double, oil_m3 double, nuclear_twh double, "
     "gas_emissions_ton double, population int, year int"
 )
+ENERGY_WITH_ORIGIN = f"doc_id string, seq bigint, {ENERGY}"
 ENERGY_VERSIONS = f"doc_id string, rev string, seq bigint, {ENERGY}"
 
 POLICY_RECORDS = "record_id bigint, record_text string"
+POLICY_REJECTS = "record_id bigint, reason string, record_text string"
 POLICY_STORE = (
     "ipcc_region string, year int, policy_index bigint, bm25_score_first float, "
     "policy_raw string, policy_type string, sector string, pays string"
@@ -44,12 +42,18 @@ BY_TABLE = {
 }
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of a DDL schema, in order; a type must not contain spaces."""
+    return dict(field.split() for field in schema.split(", "))
+
+
 def column_names(schema: str) -> list[str]:
-    """The column names of a flat DDL schema, in order."""
-    return [field.split()[0] for field in schema.split(",")]
+    return list(column_types(schema))
 
 
 CITY = ["country", "state", "city"]
+COUNTRY_YEAR = ["country", "year"]
+REGION_YEAR = ["region", "year"]
 POLICY_KEY = ["ipcc_region", "year", "policy_index"]
 POLICY_COLUMNS = column_names(POLICY_STORE)
 ENERGY_COLUMNS = column_names(ENERGY)

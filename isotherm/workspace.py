@@ -3,42 +3,56 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.filesystem import OwnFolder, unique_name
+from isotherm.filesystem import Location, OwnFolder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
-def shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> Location:
     """This library's part of `spark.checkpoint.dir`; only a local session may leave that unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="isotherm-")
-        context.setCheckpointDir(folder)
-    return f"{folder.rstrip('/')}/isotherm"
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="isotherm-"))
+        folder = context.getCheckpointDir()
+    return Location.of(spark, folder) / "isotherm"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder in the shared one, kept until the `scratch_scope` or the application ends."""
+    folder = OwnFolder(shared_folder(spark), label)
+    folder.make_folder()
+    folder.remove_at_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that does not exist yet."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, as a stream must per batch."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for results that are read several times.
+    """Compute `rows` once into a scratch folder, for results that are read several times.
 
     Like a checkpoint, this cuts the lineage and survives the loss of executors. Being Parquet, it
-    also lets Spark prune columns and choose joins by the true size. It lasts as long as the
-    application does.
+    also lets Spark prune columns and choose joins by the true size.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "rows")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    folder = str(scratch_folder(spark, "rows"))
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -49,8 +63,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size of `rows`, which for a scan is the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
