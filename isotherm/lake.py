@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,8 +41,8 @@ class Lake(Tables):
         self.database = _identifier(database)
         place = f"LOCATION {_literal(Location.of(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {place}")
-        details = dict(spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect())
-        self.location = Location.of(spark, details["Location"])
+        address = spark.catalog.getDatabase(f"`{self.database}`").locationUri
+        self.location = Location.of(spark, unquote(address))
 
     def full_name(self, name: str) -> str:
         return f"`{self.database}`.`{_identifier(name)}`"

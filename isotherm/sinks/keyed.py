@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.filesystem import OwnFolder
+from isotherm.filesystem import Location, OwnFolder
 from isotherm.operators.rows import conform, latest_per_key, stack, with_keys, without_keys
 from isotherm.schemas import column_names
 from isotherm.sinks.partitioned import PartitionedTable
@@ -47,7 +47,11 @@ class KeyedTable:
     @property
     def revision(self) -> int:
         """The number of upserts that have been completed."""
-        return max(self._unfolded(), default=self._last_folded())
+        return self._last_folded() + len(self._unfolded())
+
+    @property
+    def is_seeded(self) -> bool:
+        return self._table.is_seeded
 
     def read(self) -> DataFrame:
         """The current rows. Only those whose key has been revised are compared."""
@@ -73,7 +77,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Write one row per key, all or nothing. Repeating an upsert changes nothing."""
         revision = self.revision + 1
-        folder = OwnFolder(self.journal / "revisions", str(revision))
+        folder = OwnFolder(self._revisions(), str(revision))
         numbered = conform(rows, self._schema).withColumn("_revision", F.lit(revision))
         numbered.write.parquet(str(folder))
         (folder / "_complete").touch()
@@ -105,17 +109,18 @@ class KeyedTable:
     def _last_folded(self) -> int:
         return (self.journal / "folded").saved_number() or 0
 
-    def _unfolded(self) -> dict[int, str]:
-        revisions, last_folded = self.journal / "revisions", self._last_folded()
-        names = [found.partition("/")[0] for found in revisions.find("*/_complete")]
-        folders = {int(name.partition("_")[0]): str(revisions / name) for name in names}
-        return {number: folder for number, folder in folders.items() if number > last_folded}
+    def _revisions(self) -> Location:
+        return self.journal / f"revisions_after_{self._last_folded()}"
+
+    def _unfolded(self) -> list[str]:
+        revisions = self._revisions()
+        return [f"{revisions}/{found.partition('/')[0]}" for found in revisions.find("*/_complete")]
 
     def _settled(self) -> DataFrame:
         return self._table.read().select(*column_names(self._schema))
 
     def _revised(self) -> DataFrame | None:
-        folders = self._unfolded().values()
+        folders = self._unfolded()
         reader = self._table.spark.read.schema(f"{self._schema}, _revision int")
         return reader.parquet(*folders) if folders else None
 

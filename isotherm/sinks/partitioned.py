@@ -39,8 +39,13 @@ class PartitionedTable:
         self.journal = self.folder / "_journal"
         self._partition = partition
         self._catalog_name = catalog_name
+        self._listed_partitions: list[str] = []
         self.folder.make_folder()
 
+    @property
+    def is_seeded(self) -> bool:
+        return (self.journal / "seeded").exists()
+
     def read(self) -> DataFrame:
         return self._read(self.folder)
 
@@ -61,7 +66,9 @@ class PartitionedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless that has been done."""
-        self.append(rows, self.journal / "seed")
+        if not self.is_seeded:
+            self.append(rows, self.journal / "seed")
+            (self.journal / "seeded").touch()
 
     def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put `rows` in place of all rows with the same key, and add those with a new key.
@@ -109,5 +116,11 @@ class PartitionedTable:
         self._tell_catalog()
 
     def _tell_catalog(self) -> None:
-        if self._catalog_name:
+        if not self._catalog_name:
+            return
+        partitions = self.folder.find(f"{self._partition}=*")
+        if partitions == self._listed_partitions:
+            self.spark.catalog.refreshTable(self._catalog_name)
+        else:
             self.spark.catalog.recoverPartitions(self._catalog_name)
+            self._listed_partitions = partitions

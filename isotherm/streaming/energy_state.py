@@ -38,8 +38,8 @@ class CurrentDocuments:
 
     def follow(self, snapshot: DataFrame, changes: DataFrame) -> StreamJob:
         """Start from a snapshot, on the first run, and apply the changes that came after it."""
+        versions = energy.feed_versions(changes, _starting_mark(self.table, snapshot))
         self.table.seed(energy.snapshot_versions(snapshot))
-        versions = energy.feed_versions(changes, energy.snapshot_mark(snapshot))
         return StreamJob(versions, self._apply, self.table.journal / "stream")
 
     def _apply(self, batch: DataFrame, _: Location) -> None:
@@ -65,10 +65,12 @@ class RegionTotals:
 
     def follow(self, snapshot: DataFrame, changes: DataFrame) -> StreamJob:
         """Start from a snapshot, on the first run, and apply the changes that came after it."""
+        self.shares.recover()
+        self.totals.recover()
+        versions = energy.feed_versions(changes, _starting_mark(self.shares, snapshot))
         self.shares.seed(_shares(energy.snapshot_versions(snapshot)))
         first_shares = energy.live(self.shares.read()).withColumn("sign", F.lit(1))
         self.totals.seed(running_sums.updated(None, first_shares, self.totals.key, SUMMED))
-        versions = energy.feed_versions(changes, energy.snapshot_mark(snapshot))
         return StreamJob(_shares(versions), self._apply, self.totals.journal / "stream")
 
     def _apply(self, batch: DataFrame, _: Location) -> None:
@@ -81,6 +83,14 @@ class RegionTotals:
         self.shares.upsert(incoming)
 
 
+def _starting_mark(table: KeyedTable, snapshot: DataFrame) -> int | None:
+    """The position of the snapshot that seeds the table, even if a later run is given another."""
+    saved = table.journal / "mark"
+    if not table.is_seeded and (mark := energy.snapshot_mark(snapshot)) is not None:
+        saved.save_number(mark)
+    return saved.saved_number()
+
+
 def _shares(versions: DataFrame) -> DataFrame:
     sums = [total(sources).alias(name) for name, sources in SUMMED.items()]
     return versions.select("doc_id", "seq", "is_deleted", regions.energy_continent(), "year", *sums)

@@ -1,13 +1,17 @@
 """Helpers to write small tables and to compare results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import schemas
 from isotherm.statements import statement
@@ -25,7 +29,7 @@ DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """A table from tuples, or from dicts that leave out their null columns."""
-    fields = [field.split() for field in schema.split(",")]
+    fields = schemas.column_types(schema).items()
     typed = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
     named = [row if isinstance(row, dict) else dict(zip(typed.names, row)) for row in rows]
     return pa.Table.from_pylist(named, typed)
@@ -51,6 +55,35 @@ def stated(folder: str, name: str) -> duckdb.DuckDBPyRelation:
     return query(folder, statement(name))
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]):
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_after(owner: type, method: str, calls: int = 1):
+    """Make the block fail, as in a crash, right after a method has run so many times."""
+    original, counter = getattr(owner, method), itertools.count(1)
+
+    def run_then_fail(*arguments, **options):
+        result = original(*arguments, **options)
+        if next(counter) == calls:
+            raise RuntimeError("stopped by the test")
+        return result
+
+    with patch.object(owner, method, run_then_fail):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     floats = [value for value in row if isinstance(value, float)]
