@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import json_values
+from isotherm.functions.json_values import JsonValue
 from isotherm.operators.rows import evaluate_once, latest_per_key
 from isotherm.schemas import ENERGY_COLUMNS, ENERGY_FAMILIES
 
@@ -12,67 +13,61 @@ EMISSIONS = "gas_emissions_ton"
 # Many reporters file their emissions under this misspelling.
 MISSPELT_EMISSIONS = "gas_emmissions_ton"
 
-_TOP_LEVEL = [
-    "country",
-    "region",
-    *ENERGY_FAMILIES,
-    "nuclear_twh",
-    EMISSIONS,
-    MISSPELT_EMISSIONS,
-    "population",
-    "year",
-]
+_TOP_LEVEL = ["country", "region", "nuclear_twh", EMISSIONS, MISSPELT_EMISSIONS, "population", "year"]
 
 
-def _variants(keys: list[str]) -> str:
-    return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
+def _texts(keys: list[str]) -> str:
+    return ", ".join(f"{key}: string" for key in keys)
 
 
-def _value(key: str) -> Column:
-    return F.col(f"_object.{key}")
+def _document_type() -> str:
+    families = [f"{family}: struct<{_texts(sources)}>" for family, sources in ENERGY_FAMILIES.items()]
+    return f"struct<{_texts(_TOP_LEVEL)}, {', '.join(families)}>"
 
 
-def _text(key: str) -> Column:
+def _value(path: str) -> JsonValue:
+    return JsonValue(json_values.member(F.col("_json"), path), F.col(f"_object.{path}"))
+
+
+def _name(key: str) -> Column:
     """A string as it is, and any other value as the JSON text that the document spells it with."""
-    is_string = F.schema_of_variant(_value(key)) == "STRING"
-    spelling = F.from_json("doc", f"{key} string")[key]
-    return F.when(is_string, json_values.as_type(_value(key), "string")).otherwise(spelling)
+    value = _value(key)
+    is_respelt = value.text.rlike(r"\A[-\d\[{]") & ~value.is_string()
+    return F.when(is_respelt, F.from_json("doc", f"{key} string")[key]).otherwise(value.text)
 
 
 def _figures() -> dict[str, Column]:
-    emissions = F.when(
-        json_values.is_blank(_value(EMISSIONS)), _value(MISSPELT_EMISSIONS)
-    ).otherwise(_value(EMISSIONS))
+    emissions, misspelt = _value(EMISSIONS), _value(MISSPELT_EMISSIONS)
     nested = {
-        source: json_values.lenient_double(F.try_variant_get(_value(family), f"$.{source}", "variant"))
+        source: _value(f"{family}.{source}").to_double()
         for family, sources in ENERGY_FAMILIES.items()
         for source in sources
     }
     return {
-        "country": _text("country"),
-        "region": _text("region"),
+        "country": _name("country"),
+        "region": _name("region"),
         **nested,
-        "nuclear_twh": json_values.lenient_double(_value("nuclear_twh")),
-        EMISSIONS: json_values.lenient_double(emissions),
-        "population": json_values.lenient_int(_value("population")),
-        "year": json_values.lenient_int(_value("year")),
+        "nuclear_twh": _value("nuclear_twh").to_double(),
+        EMISSIONS: F.when(emissions.is_blank(), misspelt.to_double()).otherwise(emissions.to_double()),
+        "population": _value("population").to_int(),
+        "year": _value("year").to_int(),
     }
 
 
 def _reject_reason() -> Column:
     reason = F.when(F.isnull("doc"), "missing_doc").when(F.isnull("_object"), "not_an_object")
-    for family, sources in ENERGY_FAMILIES.items():
-        as_object = json_values.as_type(_value(family), _variants(sources))
-        reason = reason.when(_value(family).isNotNull() & as_object.isNull(), f"bad_{family}")
+    for family in ENERGY_FAMILIES:
+        given, as_object = _value(family)
+        reason = reason.when(as_object.isNull() & given.isNotNull(), f"bad_{family}")
     return reason
 
 
 def parse_objects(documents: DataFrame, data_type: str) -> DataFrame:
-    """Add `doc` parsed into `_object`, a struct or map that is null unless it is a JSON object."""
+    """Add `doc` as the variant `_json` and, if it is a JSON object, as the typed `_object`."""
     json_values.accept_repeated_keys(documents.sparkSession)
     parsed = evaluate_once(documents, "_json", json_values.enclose(F.col("doc")))
     as_object = json_values.enclosed_value(F.col("_json"), data_type)
-    return evaluate_once(parsed, "_object", as_object).drop("_json")
+    return evaluate_once(parsed, "_object", as_object)
 
 
 def flatten(documents: DataFrame) -> DataFrame:
@@ -81,9 +76,8 @@ def flatten(documents: DataFrame) -> DataFrame:
     A bad figure only makes its own column null. A document is rejected when it is no JSON object,
     or when `renewable` or `fossil` is present but no object; all twelve columns are then null.
     """
-    judged = evaluate_once(
-        parse_objects(documents, _variants(_TOP_LEVEL)), "reject_reason", _reject_reason()
-    )
+    parsed = parse_objects(documents, _document_type())
+    judged = evaluate_once(parsed, "reject_reason", _reject_reason())
     usable = F.isnull("reject_reason")
     return judged.select(
         *documents.columns,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import is_finite
-from isotherm.functions.text import DECIMAL, padded, strict_integer, trim_padding
+from isotherm.functions.text import DECIMAL, PAD, padded, strict_integer, whole
 from isotherm.operators.rows import evaluate_once
 from isotherm.schemas import FIRST_YEAR, LAST_YEAR
 
@@ -25,32 +25,32 @@ _EIGHT_FIELDS = r"\A(?:[^,]*+,){7}"
 _DATE_FILLED = _PLACE + r"(?:(?!0,)[^,]++,){3}"
 _NUMBER_GIVEN = _DATE_FILLED + padded(f"{DECIMAL}|NaN") + r"(?:,|\z)"
 _READING = _PLACE + f"(?:{padded('[0-9]++')},){{3}}" + padded(DECIMAL) + r"(?:,|\z)"
+# Nearly every line is tidy: it passes all of these checks and has no padding to remove.
+_TIDY = whole(f"(?!{PAD})[^,]*(?<!{PAD})," * 4 + r"0*[1-9]\d*," * 3 + r"\d+\.\d+")
+_FIELD_PADDING = f"(?<![^,]){PAD}++|(?<!{PAD}){PAD}++(?![^,])"
 
 
-def _split() -> Column:
-    return F.split("line", ",", len(FIELDS) + 1)
+def _split(line: Column) -> Column:
+    return F.split(line, ",", len(FIELDS) + 1)
 
 
-def _field(name: str) -> Column:
-    return F.get("_fields", FIELDS.index(name))
+def _field(name: str, data_type: str = "string") -> Column:
+    return F.expr(f"try_cast(get(_fields, {FIELDS.index(name)}) AS {data_type}) AS {name}")
 
 
-def _text(name: str) -> Column:
-    return trim_padding(_field(name)).alias(name)
-
-
-def _data_lines(lines: DataFrame, pattern: str) -> DataFrame:
+def _with_fields(lines: DataFrame, pattern: str) -> DataFrame:
+    """Drop the headers and add the trimmed `_fields`, null unless the line matches `pattern`."""
     line = F.col("line")
-    matching = lines.where(~line.startswith(HEADER_PREFIX) & line.rlike(pattern))
-    return evaluate_once(matching, "_fields", _split())
+    trimmed = F.regexp_replace(line, _FIELD_PADDING, "")
+    tidied = F.when(line.rlike(_TIDY), line).when(line.rlike(pattern), trimmed)
+    return evaluate_once(lines.where(~line.startswith(HEADER_PREFIX)), "_fields", _split(tidied))
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:
     """The region, country, year text and temperature of the lines that count in a yearly mean."""
-    temperature = _field("temperature").try_cast("double").alias("temperature")
     return (
-        _data_lines(lines, _NUMBER_GIVEN)
-        .select(_text("region"), _text("country"), _text("year"), temperature)
+        _with_fields(lines, _NUMBER_GIVEN)
+        .select(_field("region"), _field("country"), _field("year"), _field("temperature", "double"))
         .where(F.col("temperature") >= 0)
     )
 
@@ -76,9 +76,10 @@ def with_integer_year(means: DataFrame) -> DataFrame:
 def line_outcome() -> Column:
     """Why the yearly means drop the `line` of a row, or "kept"."""
     line = F.col("line")
-    temperature = F.get(_split(), FIELDS.index("temperature")).try_cast("double")
+    temperature = F.get(_split(line), FIELDS.index("temperature")).try_cast("double")
     return (
         F.when(line.startswith(HEADER_PREFIX), "header")
+        .when(line.rlike(_TIDY), "kept")
         .when(line.rlike(_NUMBER_GIVEN), F.when(temperature < 0, "negative").otherwise("kept"))
         .when(~line.rlike(_EIGHT_FIELDS), "too_short")
         .when(~line.rlike(_DATE_FILLED), "bad_date")
@@ -87,26 +88,28 @@ def line_outcome() -> Column:
 
 
 def _real_date(year: Column, month: Column, day: Column) -> Column:
-    # `make_date` raises on an impossible date under ANSI mode, so it only ever sees first days.
-    date = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
-    plausible = year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12) & day.between(1, 31)
-    return F.when(plausible, F.when(F.dayofmonth(date) == day, date))
+    # `make_date` raises on an impossible date under ANSI mode, so it only ever sees possible ones.
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    plausible = year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12) & (day >= 1)
+    in_month = (day <= 28) | (day <= month_length)
+    return F.when(plausible, F.when(in_month, F.make_date(year, month, day)))
 
 
 def readings(lines: DataFrame) -> DataFrame:
-    """One typed row per line that has a real date and a finite temperature of at least 0."""
-    year, month, day = (_field(name).try_cast("int") for name in ("year", "month", "day"))
-    measured = F.struct(
-        _real_date(year, month, day).alias("date"),
-        _field("temperature").try_cast("double").alias("temperature"),
-    )
-    date, temperature = F.col("_measured.date"), F.col("_measured.temperature")
+    """One typed row per line that has a real date and a finite temperature of at least 0.
+
+    Lines that have a `line_id` keep it.
+    """
+    date_parts = ["year", "month", "day"]
+    numbers = F.struct(*(_field(part, "int") for part in date_parts), _field("temperature", "double"))
+    date = _real_date(*(F.col(f"_numbers.{part}") for part in date_parts))
+    temperature = F.col("_numbers.temperature")
     return (
-        evaluate_once(_data_lines(lines, _READING), "_measured", measured)
+        evaluate_once(_with_fields(lines, _READING), "_numbers", numbers)
         .where(date.isNotNull() & (temperature >= 0) & is_finite(temperature))
         .select(
-            *{"line_id"}.intersection(lines.columns),
-            *map(_text, ("region", "country", "state", "city")),
+            *(["line_id"] if "line_id" in lines.columns else []),
+            *map(_field, ("region", "country", "state", "city")),
             date.alias("reading_date"),
             F.abs(temperature).alias("temperature"),
         )

@@ -1,15 +1,19 @@
 """Typed access to schemaless JSON.
 
-Values are held as variants because the cleaning rules depend on their JSON type: a missing key,
-a null, the number 0 and the string "0" all mean different things.
+Documents are held as variants because the cleaning rules depend on a value's JSON type: a missing
+key, a null, the number 0 and the string "0" all mean different things. Asking a variant for its
+type is slow, so each rule looks at the value's text first, which settles nearly every case.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.text import DECIMAL, INTEGER, whole
 
 _END_MARKER = "end of document"
+_BLANKS = ["false", "0", "0.0", "-0.0", "[]", "{}"]
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -18,7 +22,7 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 
 
 def enclose(text: Column) -> Column:
-    """Parse `text` followed by a marker, for `enclosed_value` to unwrap.
+    """Parse `text` followed by a marker, for `enclosed_value` and `member` to unwrap.
 
     Spark's parser stops after the first complete value and ignores whatever follows. Requiring the
     marker to come next exposes such trailing text.
@@ -32,6 +36,11 @@ def enclosed_value(enclosed: Column, data_type: str) -> Column:
     return F.when(complete, F.try_variant_get(enclosed, "$[0]", data_type))
 
 
+def member(enclosed: Column, path: str) -> Column:
+    """The variant at a dotted path of the parsed object; null only if there is no such key."""
+    return F.try_variant_get(enclosed, f"$[0].{path}", "variant")
+
+
 def as_type(value: Column, data_type: str) -> Column:
     """Cast a variant, giving null where it does not fit."""
     return F.try_variant_get(value, "$", data_type)
@@ -39,32 +48,34 @@ def as_type(value: Column, data_type: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of object, array, string, number, boolean and null."""
+    kinds = F.lit(["OBJECT", "ARRAY", "STRING", "BOOLEAN", "VOID"])
+    names = F.map_from_arrays(kinds, F.lit(["object", "array", "string", "boolean", "null"]))
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind))
-        .when(kind == "VOID", "null")
-        .otherwise("number")
-    )
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
 
 
-def _number(value: Column, spelling: str, data_type: str) -> Column:
-    text = as_type(value, "string")
-    well_spelt = text.rlike(whole(rf"\s*+{spelling}\s*+"))
-    return F.when((F.schema_of_variant(value) != "STRING") | well_spelt, as_type(value, data_type))
+class JsonValue(NamedTuple):
+    """A value as a variant and as text; the text is null for a missing key and a JSON null."""
 
+    variant: Column
+    text: Column
 
-def lenient_double(value: Column) -> Column:
-    """Numbers, strings that spell one and booleans convert; "N/A" and all else give null."""
-    return _number(value, DECIMAL, "double")
+    def is_string(self) -> Column:
+        return F.schema_of_variant(self.variant) == "STRING"
 
+    def is_blank(self) -> Column:
+        """True if missing, null, false, the number 0 or an empty string, array or object."""
+        return self.text.isNull() | (self.text == "") | (self.text.isin(_BLANKS) & ~self.is_string())
 
-def lenient_int(value: Column) -> Column:
-    """Numbers are cut toward zero, strings must spell an integer, and overflow gives null."""
-    return _number(value, INTEGER, "int")
+    def to_double(self) -> Column:
+        """Numbers, strings that spell one and booleans convert; "N/A" and all else give null."""
+        return self._number(DECIMAL, "double")
 
+    def to_int(self) -> Column:
+        """Numbers are cut toward zero, strings must spell an integer, and overflow gives null."""
+        return self._number(INTEGER, "int")
 
-def is_blank(value: Column) -> Column:
-    """True for a missing value, null, false, the number 0 and an empty string, array or object."""
-    return value.isNull() | F.to_json(value).isin(
-        "null", "false", "0", "0.0", "-0.0", '""', "[]", "{}"
-    )
+    def _number(self, spelling: str, data_type: str) -> Column:
+        well_spelt = self.text.rlike(whole(rf"\s*{spelling}\s*"))
+        from_text = F.when(well_spelt, self.text.try_cast(data_type))
+        return from_text.when(~self.is_string(), as_type(self.variant, data_type))

@@ -7,9 +7,9 @@ and `Infinity`. Each parser here checks the spelling first and gives null for an
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-INTEGER = r"[+-]?+[0-9]++"
-PADDING = r"[\x00-\x20]*+"
+DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+INTEGER = r"[+-]?\d+"
+PAD = r"[\x00-\x20]"
 
 _PADDING_CHARACTERS = "".join(map(chr, range(0x20, -1, -1)))
 
@@ -21,7 +21,7 @@ def whole(pattern: str) -> str:
 
 def padded(pattern: str) -> str:
     """`pattern` with any spaces and control characters around it."""
-    return f"{PADDING}(?:{pattern}){PADDING}"
+    return f"{PAD}*+(?:{pattern}){PAD}*+"
 
 
 def trim_padding(text: Column) -> Column:

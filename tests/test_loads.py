@@ -154,8 +154,9 @@ def test_a_stopped_build_is_completed_by_a_session_with_a_new_catalog(spark, lak
         assert_as_stated(spark.table(view), awkward, view)
 
     for_reading = Lake(spark, unique_name("lake"), lake.location)
-    by_temperature = warming.policies_by_temperature(spark, for_reading)
-    assert_as_stated(by_temperature, awkward, "policies_by_temperature")
+    ranges = warming.disaster_temperature_range(spark, for_reading)
+    assert_as_stated(ranges, awkward, "disaster_temperature_range")
+    assert for_reading.policies.count() == len(stated(awkward, "policy_csv_import"))
 
 
 def test_daily_analyses_run_on_the_lakes_readings(spark, lake, raw, awkward):
