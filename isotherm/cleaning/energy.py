@@ -1,28 +1,31 @@
 """Energy documents: nested, schemaless JSON with one reporter's figures for one year."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import json_values
 from isotherm.functions.json_values import JsonValue
+from isotherm.operators.layout import spread_for_parsing
 from isotherm.operators.rows import evaluate_once, latest_per_key
-from isotherm.schemas import ENERGY_COLUMNS, ENERGY_FAMILIES
+from isotherm.schemas import COUNTRY_YEAR, ENERGY_COLUMNS, ENERGY_FAMILIES
 
 DESIGN_PREFIX = "_design/"
 EMISSIONS = "gas_emissions_ton"
 # Many reporters file their emissions under this misspelling.
 MISSPELT_EMISSIONS = "gas_emmissions_ton"
 
-_TOP_LEVEL = ["country", "region", "nuclear_twh", EMISSIONS, MISSPELT_EMISSIONS, "population", "year"]
-
 
 def _texts(keys: list[str]) -> str:
     return ", ".join(f"{key}: string" for key in keys)
 
 
 def _document_type() -> str:
-    families = [f"{family}: struct<{_texts(sources)}>" for family, sources in ENERGY_FAMILIES.items()]
-    return f"struct<{_texts(_TOP_LEVEL)}, {', '.join(families)}>"
+    """The keys that the lake uses, each read as text."""
+    figures = ["nuclear_twh", EMISSIONS, MISSPELT_EMISSIONS, "population", "year"]
+    families = [f"{name}: struct<{_texts(keys)}>" for name, keys in ENERGY_FAMILIES.items()]
+    return f"struct<{_texts(['country', 'region', *figures])}, {', '.join(families)}>"
 
 
 def _value(path: str) -> JsonValue:
@@ -37,7 +40,7 @@ def _name(key: str) -> Column:
 
 
 def _figures() -> dict[str, Column]:
-    emissions, misspelt = _value(EMISSIONS), _value(MISSPELT_EMISSIONS)
+    usual, misspelt = _value(EMISSIONS), _value(MISSPELT_EMISSIONS)
     nested = {
         source: _value(f"{family}.{source}").to_double()
         for family, sources in ENERGY_FAMILIES.items()
@@ -48,7 +51,7 @@ def _figures() -> dict[str, Column]:
         "region": _name("region"),
         **nested,
         "nuclear_twh": _value("nuclear_twh").to_double(),
-        EMISSIONS: F.when(emissions.is_blank(), misspelt.to_double()).otherwise(emissions.to_double()),
+        EMISSIONS: F.when(usual.is_blank(), misspelt.to_double()).otherwise(usual.to_double()),
         "population": _value("population").to_int(),
         "year": _value("year").to_int(),
     }
@@ -65,6 +68,7 @@ def _reject_reason() -> Column:
 def parse_objects(documents: DataFrame, data_type: str) -> DataFrame:
     """Add `doc` as the variant `_json` and, if it is a JSON object, as the typed `_object`."""
     json_values.accept_repeated_keys(documents.sparkSession)
+    documents = spread_for_parsing(documents, "doc")
     parsed = evaluate_once(documents, "_json", json_values.enclose(F.col("doc")))
     as_object = json_values.enclosed_value(F.col("_json"), data_type)
     return evaluate_once(parsed, "_object", as_object)
@@ -99,6 +103,13 @@ def usable(flattened: DataFrame) -> DataFrame:
     return flattened.where(F.isnull("reject_reason"))
 
 
+def one_per_country_year(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of the document with the greatest id among those for a country and year."""
+    placed = flatten(snapshot).where(F.isnotnull("country") & F.isnotnull("year"))
+    wanted = dict.fromkeys(["doc_id", *COUNTRY_YEAR, *columns])
+    return latest_per_key(placed.select(*wanted), COUNTRY_YEAR, "doc_id")
+
+
 def load_counts() -> list[Column]:
     """Aggregates: how many flattened documents are usable, and how many are skipped."""
     return [

@@ -25,7 +25,7 @@ USUAL_HEADER = tuple(FILE_COLUMNS)
 
 
 def parse_records(records: DataFrame, header: Sequence[str] = USUAL_HEADER) -> DataFrame:
-    """Add the store's columns to each `record_text`, and a `reject_reason` where it has no key.
+    """The store's columns of each record; one without a key keeps its text and a `reject_reason`.
 
     `header` names the file's columns in order; those that the store does not keep are ignored.
     Key fields are not trimmed, so a header line is rejected like any record with a bad index. A
@@ -47,7 +47,8 @@ def parse_records(records: DataFrame, header: Sequence[str] = USUAL_HEADER) -> D
     return (
         evaluate_once(records, "_fields", raw_fields(F.col("record_text")))
         .withColumns(values)
-        .select(*records.columns, *POLICY_COLUMNS, reason.alias("reject_reason"))
+        .select("record_id", "record_text", *POLICY_COLUMNS, reason.alias("reject_reason"))
+        .withColumn("record_text", F.when(F.isnotnull("reject_reason"), F.col("record_text")))
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import is_finite
 from isotherm.functions.text import DECIMAL, PAD, padded, strict_integer, whole
+from isotherm.operators.layout import spread_for_parsing
 from isotherm.operators.rows import evaluate_once
 from isotherm.schemas import FIRST_YEAR, LAST_YEAR
 
@@ -43,14 +44,15 @@ def _with_fields(lines: DataFrame, pattern: str) -> DataFrame:
     line = F.col("line")
     trimmed = F.regexp_replace(line, _FIELD_PADDING, "")
     tidied = F.when(line.rlike(_TIDY), line).when(line.rlike(pattern), trimmed)
-    return evaluate_once(lines.where(~line.startswith(HEADER_PREFIX)), "_fields", _split(tidied))
+    data = spread_for_parsing(lines.where(~line.startswith(HEADER_PREFIX)), "line")
+    return evaluate_once(data, "_fields", _split(tidied))
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:
     """The region, country, year text and temperature of the lines that count in a yearly mean."""
     return (
         _with_fields(lines, _NUMBER_GIVEN)
-        .select(_field("region"), _field("country"), _field("year"), _field("temperature", "double"))
+        .select(*map(_field, ("region", "country", "year")), _field("temperature", "double"))
         .where(F.col("temperature") >= 0)
     )
 
@@ -100,9 +102,9 @@ def readings(lines: DataFrame) -> DataFrame:
 
     Lines that have a `line_id` keep it.
     """
-    date_parts = ["year", "month", "day"]
-    numbers = F.struct(*(_field(part, "int") for part in date_parts), _field("temperature", "double"))
-    date = _real_date(*(F.col(f"_numbers.{part}") for part in date_parts))
+    parts = ["year", "month", "day"]
+    numbers = F.struct(*(_field(part, "int") for part in parts), _field("temperature", "double"))
+    date = _real_date(*(F.col(f"_numbers.{part}") for part in parts))
     temperature = F.col("_numbers.temperature")
     return (
         evaluate_once(_with_fields(lines, _READING), "_numbers", numbers)

@@ -17,16 +17,18 @@ from isotherm.loads import disasters, energy, policies, temperature, whole_lake
 from isotherm.plans.views import register_views
 from isotherm.reports import all_reports
 from isotherm.session import build_session
+from isotherm.sinks.keyed import FOLD_EVERY
 from isotherm.sources.change_feed import poll_changes
 from isotherm.sources.databases import Connection
 from isotherm.sources.export_files import read_export
 from isotherm.sources.landing import FILES_PER_BATCH, watch
 from isotherm.sources.policy_file import read_policy_file
 from isotherm.sources.text_files import read_lines, read_numbered_lines
-from isotherm.streaming import energy_appends, summaries
+from isotherm.streaming import summaries
+from isotherm.streaming.energy_appends import append_changes, resume_after_snapshot
 from isotherm.streaming.energy_revisions import LargeRevisions
 from isotherm.streaming.energy_state import CurrentDocuments, RegionTotals
-from isotherm.streaming.job import POLL_SECONDS, StreamJob
+from isotherm.streaming.job import POLL_SECONDS, ProgressLog, StreamJob
 from isotherm.streaming.policies import upsert_policies
 
 
@@ -59,10 +61,11 @@ _ARGUMENTS = {
     "--every-change": {"action": "store_true", "help": "ignore the snapshot and keep copies"},
     "--once": {"action": "store_true", "help": "stop when all that has arrived is processed"},
     "--poll-seconds": {"type": float, "default": POLL_SECONDS, "help": "pause between polls"},
+    "--fold-every": {"type": int, "default": FOLD_EVERY, "help": "batches between table rewrites"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "size of a batch"},
 }
 _RESULT = ("--rows", "--save")
-_STREAM = ("--format", "--files-per-batch", "--poll-seconds", "--once")
+_STREAM = ("--format", "--files-per-batch", "--poll-seconds", "--fold-every", "--once")
 
 Command = Callable[[SparkSession, Namespace], DataFrame | StreamJob | None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -151,11 +154,11 @@ def quarantine(spark, given):
     energy.quarantine(_lake(spark, given), _snapshot(spark, given), changes)
 
 
-@_command("input", "store", "rejects")
+@_command("input", "store", *_RESULT)
 def import_policies(spark, given):
-    """Upsert a CSV file of policies into the store."""
+    """Upsert a CSV file of policies into the store and give the skipped records."""
     store = policies.policy_store(spark, given.store)
-    policies.import_policies(read_policy_file(spark, given.input), store, given.rejects)
+    return policies.import_policies(read_policy_file(spark, given.input), store)
 
 
 @_command("input", "store", "rejects", *_RESULT)
@@ -189,7 +192,7 @@ def build_lake(spark, given):
 @_command("feed", "--option", "--every-change", *_STREAM)
 def follow_changes(spark, given):
     """Append the changes made since the loaded snapshot to the lake."""
-    start = energy_appends.append_changes if given.every_change else energy_appends.resume_after_snapshot
+    start = append_changes if given.every_change else resume_after_snapshot
     return start(_lake(spark, given), _changes(spark, given))
 
 
@@ -276,15 +279,27 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _follow(spark: SparkSession, job: StreamJob, given: Namespace) -> None:
+    if job.table:
+        job.table.fold_every = given.fold_every
+    spark.streams.addListener(listener := ProgressLog())
+    try:
+        query = job.catch_up() if given.once else job.start(given.poll_seconds)
+        query.awaitTermination()
+    finally:
+        spark.streams.removeListener(listener)
+    if job.table:
+        job.table.fold()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("isotherm").setLevel(logging.INFO)
-    match given.run(build_session(given.master, given.hive), given):
-        case StreamJob() as job if given.once:
-            job.catch_up()
+    spark = build_session(given.master, given.hive)
+    match given.run(spark, given):
         case StreamJob() as job:
-            job.start(given.poll_seconds).awaitTermination()
+            _follow(spark, job, given)
         case DataFrame() as rows if given.save:
             rows.write.parquet(given.save)
         case DataFrame() as rows:

@@ -1,6 +1,8 @@
 """Metadata operations on any file system that the session's Hadoop configuration knows."""
 
 import uuid
+from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,11 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
+def _comparable(uri: str) -> str:
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
+
+
 class Location:
     """A file or folder, which need not exist. `/` leads to a child and `str` gives the full URI."""
 
@@ -35,6 +42,14 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    @cached_property
+    def _address(self) -> str:
+        return _comparable(self._path.toUri().toString())
+
+    def contains(self, uri: str) -> bool:
+        """Whether a full URI, as Spark reports them, names this location or something below it."""
+        return _comparable(uri).startswith(self._address)
+
     def find(self, pattern: str = "*") -> list[str]:
         """The relative paths below this folder that match a glob pattern."""
         found = self._system.globStatus((self / pattern)._path) or []

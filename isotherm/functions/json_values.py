@@ -65,7 +65,8 @@ class JsonValue(NamedTuple):
 
     def is_blank(self) -> Column:
         """True if missing, null, false, the number 0 or an empty string, array or object."""
-        return self.text.isNull() | (self.text == "") | (self.text.isin(_BLANKS) & ~self.is_string())
+        text = self.text
+        return text.isNull() | (text == "") | (text.isin(_BLANKS) & ~self.is_string())
 
     def to_double(self) -> Column:
         """Numbers, strings that spell one and booleans convert; "N/A" and all else give null."""

@@ -1,7 +1,7 @@
 """The lake: one catalog database with the cleaned tables of all four sources."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from isotherm import schemas
 from isotherm.filesystem import Location
+from isotherm.operators.layout import arranged_for_writing
 from isotherm.sinks.partitioned import PartitionedTable
 from isotherm.tables import Tables
 from isotherm.workspace import scratch_folder
@@ -72,14 +73,12 @@ class Lake(Tables):
         """Any few rows of a table, to see that a load worked."""
         return self.read(name).limit(count)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
         """Write `rows` as a managed table, in place of whatever it held."""
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
+        if partition:
+            rows = arranged_for_writing(rows, partition)
         options = {"path": str(self.folder(name))} if self._is_unlisted(name) else {}
-        rows.write.saveAsTable(
-            self.full_name(name), "parquet", "overwrite", list(partition_by) or None, **options
-        )
+        rows.write.saveAsTable(self.full_name(name), "parquet", "overwrite", partition, **options)
 
     def register(
         self,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.cleaning import energy
 from isotherm.lake import ENERGY, Lake, scratch_lake
-from isotherm.operators.rows import latest_per_key, stack
+from isotherm.operators.rows import stack
 from isotherm.schemas import BY_TABLE, COUNTRY_YEAR, ENERGY_COLUMNS
 from isotherm.sinks.partitioned import PartitionedTable
 from isotherm.tables import FolderTables, Source, open_tables
@@ -50,8 +50,7 @@ def merge_snapshot(lake: Lake, snapshot: DataFrame) -> None:
 
     Of several documents for one country and year, the one with the greatest id counts.
     """
-    placed = energy.flatten(snapshot).drop("doc").dropna(subset=COUNTRY_YEAR)
-    lake.energy_table().merge(latest_per_key(placed, COUNTRY_YEAR, "doc_id"), COUNTRY_YEAR)
+    lake.energy_table().merge(energy.one_per_country_year(snapshot, ENERGY_COLUMNS), COUNTRY_YEAR)
 
 
 def compact(lake: Lake, rows: DataFrame, name: str = COMPACTED) -> None:
@@ -62,13 +61,14 @@ def compact(lake: Lake, rows: DataFrame, name: str = COMPACTED) -> None:
     copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
     has_value = F.greatest(*map(F.isnotnull, ENERGY_COLUMNS))
     distinct = rows.where(has_value).groupBy(*ENERGY_COLUMNS).agg(copies.alias("copies"))
-    lake.replace(name, distinct, partition_by=["year"])
+    lake.replace(name, distinct, partition="year")
 
 
 def quarantine(lake: Lake, snapshot: DataFrame, changes: DataFrame) -> None:
     """Refresh the table of the documents that the loads skip, each with its reason."""
     documents = stack(
-        snapshot.withColumn("origin", F.lit("snapshot")), changes.withColumn("origin", F.lit("feed"))
+        snapshot.withColumn("origin", F.lit("snapshot")),
+        changes.withColumn("origin", F.lit("feed")),
     )
     rejected = (
         energy.flatten(documents)

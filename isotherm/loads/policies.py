@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.cleaning import policies
+from isotherm.filesystem import Location, unique_name
 from isotherm.lake import POLICIES, Lake, scratch_lake
 from isotherm.operators.rows import conform, latest_per_key, stack
-from isotherm.schemas import POLICY_COLUMNS, POLICY_EXPORT, POLICY_KEY, POLICY_STORE
+from isotherm.schemas import POLICY_COLUMNS, POLICY_EXPORT, POLICY_KEY, POLICY_REJECTS, POLICY_STORE
 from isotherm.sinks.keyed import KeyedTable
 from isotherm.sources.databases import Connection
 from isotherm.sources.policy_file import PolicyFile, read_policy_file
@@ -20,36 +21,38 @@ def policy_store(spark: SparkSession, folder: object) -> KeyedTable:
     return KeyedTable(spark, folder, schema, POLICY_KEY, version="record_id", partition="year")
 
 
-def import_policies(file: PolicyFile, store: KeyedTable, rejects_folder: object) -> None:
-    """Upsert a file's records into the store, and write those that are skipped to a folder.
+def import_policies(file: PolicyFile, store: KeyedTable) -> DataFrame:
+    """Upsert a file's records into the store, and return those that were skipped.
 
     Of several records with one key, the last in the file replaces the whole stored row. Only the
-    years that the file touches are rewritten, and importing it again changes nothing.
+    years that the file touches are rewritten, and importing it again changes nothing. The skipped
+    records of each import are kept in the store's journal.
     """
+    report = str(store.journal / "rejects" / unique_name("import"))
     with cached(policies.parse_records(file.records, file.header)) as parsed:
-        policies.rejected(parsed).write.parquet(str(rejects_folder), "overwrite")
+        policies.rejected(parsed).write.parquet(report)
         latest = latest_per_key(policies.accepted(parsed), POLICY_KEY, "record_id")
         store.merge(latest.drop("record_id"))
+    return file.records.sparkSession.read.schema(POLICY_REJECTS).parquet(report)
 
 
 def audit_import(file: PolicyFile, stored: DataFrame, rejects_folder: object) -> DataFrame:
-    """Tell what an import would do with each record, and write those it would skip to a folder."""
+    """Tell what an import would do with each record, and write the rejects to a new folder."""
     parsed = policies.parse_records(file.records, file.header)
-    rejected_text = F.when(F.isnotnull("reject_reason"), F.col("record_text")).alias("record_text")
-    judged = materialise(parsed.select("record_id", *POLICY_KEY, "reject_reason", rejected_text))
+    judged = materialise(parsed.select("record_id", *POLICY_KEY, "reject_reason", "record_text"))
     rejected = policies.rejected(judged)
-    rejected.write.parquet(str(rejects_folder), "overwrite")
+    rejected.write.parquet(str(rejects_folder))
 
     accepted = judged.where(F.isnull("reject_reason"))
     keys = (
         stack(accepted, stored.select(*POLICY_KEY))
         .groupBy(*POLICY_KEY)
-        .agg(F.max("record_id").alias("last_id"), F.bool_or(F.isnull("record_id")).alias("is_stored"))
+        .agg(F.max("record_id").alias("last_id"), F.bool_or(F.isnull("record_id")).alias("stored"))
         .where(F.isnotnull("last_id"))
     )
     outcome = (
         F.when(F.col("record_id") < F.col("last_id"), "superseded")
-        .when(F.col("is_stored"), "updated")
+        .when(F.col("stored"), "updated")
         .otherwise("inserted")
     )
     return stack(
@@ -60,6 +63,9 @@ def audit_import(file: PolicyFile, stored: DataFrame, rejects_folder: object) ->
 
 def publish_policies(lake: Lake, stored: DataFrame, folder: object) -> None:
     """Overwrite a Parquet folder with the policies, and make it the lake's policy table."""
+    target = Location.of(lake.spark, folder)
+    if any(map(target.contains, stored.inputFiles())):
+        raise ValueError(f"exporting to {target} would overwrite the store itself")
     conform(stored, POLICY_EXPORT).write.parquet(str(folder), "overwrite")
     lake.register(POLICIES, folder, POLICY_EXPORT)
 
@@ -71,11 +77,10 @@ def export_policies(lake: Lake, store: Connection, folder: object) -> None:
 
 def policy_csv_import(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the policy store after `import_policies`."""
-    tables, scratch = FolderTables(spark, folder), scratch_folder(spark, "policies")
-    store = policy_store(spark, scratch / "store")
+    tables = FolderTables(spark, folder)
+    store = policy_store(spark, scratch_folder(spark, "policies"))
     store.seed(tables.policies)
-    file = read_policy_file(spark, tables.path("policy_csv"), "parquet")
-    import_policies(file, store, scratch / "rejects")
+    import_policies(read_policy_file(spark, tables.path("policy_csv"), "parquet"), store)
     return store.read().select(*POLICY_COLUMNS)
 
 

@@ -34,7 +34,7 @@ def build_lake(lake: Lake, folder: str) -> None:
     def load_policies() -> None:
         store = policy_store(spark, lake.folder("policy_store"))
         store.seed(raw.policies)
-        import_policies(PolicyFile(raw.read("policy_csv")), store, lake.folder("policy_rejects"))
+        import_policies(PolicyFile(raw.read("policy_csv")), store)
         publish_policies(lake, store.read(), lake.folder(POLICIES))
 
     run_together(

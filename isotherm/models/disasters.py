@@ -115,12 +115,12 @@ def _likelihood_slopes(observations: DataFrame, log_ratio: Column) -> DataFrame:
 
 def _yearly_observations(temperatures: DataFrame, disasters: Disasters) -> DataFrame:
     """For each subgroup that struck a country, its count in every year that has a temperature."""
-    country = Window.partitionBy("country")
+    temperature, country = F.col("temperature"), Window.partitionBy("country")
     # Rounding makes years equally warm that differ only by the order of summation.
     years = temperatures.select(
         *COUNTRY_YEAR,
-        F.round(F.col("temperature") - F.min("temperature").over(country), 11).alias("from_coldest"),
-        F.round(F.col("temperature") - F.max("temperature").over(country), 11).alias("from_warmest"),
+        F.round(temperature - F.min(temperature).over(country), 11).alias("from_coldest"),
+        F.round(temperature - F.max(temperature).over(country), 11).alias("from_warmest"),
     )
     by_year = F.map_from_entries(F.collect_list(F.struct("year", "disaster_count")))
     return (
@@ -139,7 +139,7 @@ def disaster_temperature_sensitivity(spark: SparkSession, source: Source) -> Dat
 
     This is the maximum-likelihood r of Poisson counts with expectation a * r^t, where t is the
     country's mean temperature of the year and each country has its own a. If all disasters fell in
-    their countries' warmest years, or all in the coldest, no finite r is best and the ratio is null.
+    their countries' warmest years, or all in the coldest, no finite r is best, which gives null.
     """
     tables = open_tables(spark, source)
     observations = materialise(_yearly_observations(yearly_temperatures(tables), tables.disasters))

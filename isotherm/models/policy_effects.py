@@ -110,6 +110,7 @@ def _emission_histories(tables: Tables) -> DataFrame:
     """Each country's yearly emissions, with its continent and the year of its first policy."""
     reports = placed(tables.energy).where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
     emissions, country = F.col("emissions_ton"), Window.partitionBy("country")
+    year_before = previous_year_value(emissions, along_years("country"))
     usual_region = F.mode("region", deterministic=True).over(country)
     return (
         reports.groupBy(*COUNTRY_YEAR)
@@ -119,7 +120,7 @@ def _emission_histories(tables: Tables) -> DataFrame:
         )
         .where((emissions > 0) & is_finite(emissions))
         .withColumn("region", F.coalesce(usual_region, F.lit(regions.UNMAPPED)))
-        .withColumn("growth", F.log(emissions / previous_year_value(emissions, along_years("country"))))
+        .withColumn("growth", F.log(emissions / year_before))
         .join(first_policy_years(tables.policies), "country", "left")
     )
 
@@ -134,8 +135,9 @@ def _untreated_paths(histories: DataFrame) -> DataFrame:
     every_year = F.explode(F.sequence(F.lit(FIRST_YEAR), F.lit(LAST_YEAR))).alias("year")
     calendar = histories.select("region").distinct().select("region", every_year)
     world, so_far = Window.partitionBy("year"), along_years("region")
+    has_peers = F.col("peer_count") >= MIN_PEERS
     pooled = {
-        name: F.when(F.col("peer_count") >= MIN_PEERS, F.col(name)).otherwise(F.sum(name).over(world))
+        name: F.when(has_peers, F.col(name)).otherwise(F.sum(name).over(world))
         for name in ("peer_count", "growth_sum")
     }
     step = F.try_divide("growth_sum", "peer_count")

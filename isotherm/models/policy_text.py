@@ -1,5 +1,6 @@
 """What the texts of the policies say."""
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, StopWordsRemover
@@ -8,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.text import words
-from isotherm.operators.rows import collect_at_most
+from isotherm.operators.layout import spread_for_parsing
 from isotherm.schemas import POLICY_KEY
 from isotherm.tables import Source, open_tables
 from isotherm.workspace import materialise
 
 TEST_EVERY_YEARS = 5
-# The classifier holds one weight for each type and hashed word.
+# The classifier holds one weight per hashed word for each type that it can propose.
 WORD_SLOTS = 2**15
 MAX_TYPES = 500
 
@@ -25,6 +26,16 @@ WORD_SHARES = (0.005, 0.5)
 RESTATING_GAIN = 0.2
 
 
+def _with_words(policies: DataFrame) -> DataFrame:
+    texts = spread_for_parsing(policies, "policy_raw")
+    return texts.withColumn("words", words(F.col("policy_raw")))
+
+
+def _commonest_types(policies: DataFrame) -> list[str]:
+    counts = policies.groupBy("policy_type").count().orderBy(F.desc("count"), "policy_type")
+    return [row.policy_type for row in counts.take(MAX_TYPES)]
+
+
 def policy_type_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """The type that each policy's text suggests, and the confidence in it, by naive Bayes.
 
@@ -35,19 +46,20 @@ def policy_type_classifier(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("year") % TEST_EVERY_YEARS == 0, "test")
         .otherwise("train")
     )
-    policies = open_tables(spark, source).policies
+    policies = open_tables(spark, source).policies.withColumn("role", role)
+    is_training = F.col("role") == "train"
+    types = _commonest_types(policies.where(is_training))
     policies = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS).transform(
-        policies.withColumns({"role": role, "words": words(F.col("policy_raw"))})
+        _with_words(policies)
     )
-    training = policies.where(F.col("role") == "train")
-    found = collect_at_most(training.select("policy_type").distinct(), MAX_TYPES, "policy types")
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if found:
-        types = F.lit(sorted(name for (name,) in found))
-        label = (F.array_position(types, F.col("policy_type")) - 1).alias("label")
+    if types:
+        label = (F.array_position(F.lit(types), F.col("policy_type")) - 1).alias("label")
+        training = policies.where(is_training & F.col("policy_type").isin(types))
         # Most slots are empty, so the usual smoothing of 1 would drown the rarer types' words.
-        policies = NaiveBayes(smoothing=0.1).fit(training.select(label, "features")).transform(policies)
-        predicted = types[F.col("prediction").cast("int")]
+        model = NaiveBayes(smoothing=0.1).fit(training.select(label, "features"))
+        policies = model.transform(policies)
+        predicted = F.lit(types)[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array("probability"))
     return policies.select(
         *POLICY_KEY, "role", predicted.alias("predicted_type"), confidence.alias("confidence")
@@ -76,11 +88,18 @@ def _theme_words(texts: DataFrame) -> list[str]:
         .groupBy("word", "policies")
         .agg(F.max(F.col("share") - F.col("usual_share")).alias("gain"))
         .where(F.col("gain") < RESTATING_GAIN)
+        .orderBy(F.desc("policies"), "word")
     )
-    return [row.word for row in candidates.orderBy(F.desc("policies"), "word").take(VOCABULARY_SIZE)]
+    return [row.word for row in candidates.take(VOCABULARY_SIZE)]
+
+
+def _unit_vectors(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(texts)
+    scaled = Normalizer(inputCol="counts", outputCol="features").transform(counted)
+    return materialise(scaled.select("year", "features"))
 
 
-def _keywords(centre, vocabulary: list[str]) -> str:
+def _keywords(centre: np.ndarray, vocabulary: list[str]) -> str:
     ranked = sorted(zip(-centre.round(9), vocabulary))[:6]
     return " ".join(word for weight, word in ranked if -weight >= centre.max() / 2)
 
@@ -91,15 +110,14 @@ def policy_text_themes(spark: SparkSession, source: Source, count: int = 8) -> D
     Words that merely restate a type or a sector are set aside, and the policies are clustered by
     the cosine of the words that remain. Those without any count under a null theme.
     """
-    distinct_words = F.array_distinct(words(F.col("policy_raw"))).alias("words")
-    policies = open_tables(spark, source).policies
+    distinct_words = F.array_distinct("words").alias("words")
+    policies = _with_words(open_tables(spark, source).policies)
     texts = materialise(policies.select("year", "policy_type", "sector", distinct_words))
     theme, keywords = F.lit(None).cast("int"), F.lit([]).cast("array<string>")
     if vocabulary := _theme_words(texts):
-        texts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(texts)
-        texts = Normalizer(inputCol="counts", outputCol="features").transform(texts)
-        has_theme = F.size(F.unwrap_udt("counts")["values"]) > 0
-        model = KMeans(k=count, seed=1).fit(texts.where(has_theme))
+        texts = _unit_vectors(texts, vocabulary)
+        has_theme = F.size(F.unwrap_udt("features")["values"]) > 0
+        model = KMeans(k=count, seed=1, tol=0.01).fit(texts.where(has_theme))
         texts, theme = model.transform(texts), F.when(has_theme, F.col("prediction"))
         keywords = F.lit([_keywords(centre, vocabulary) for centre in model.clusterCenters()])
     policy_count = F.col("count")

@@ -65,7 +65,7 @@ def _clip_in_tasks(histogram: DataFrame, key: list[str], sigmas: float) -> DataF
 
     # Every pass but the last removes a bin, so one step per bin is always enough.
     final = F.aggregate("bins", state(F.col("bins"), F.lit(0), F.lit(False)), advance)
-    kept_count = F.col("kept.n").cast("bigint")
+    kept_count, removing_passes = F.col("kept.n").cast("bigint"), F.col("final.passes") - 1
     return (
         histogram.groupBy(*key)
         .agg(
@@ -74,7 +74,7 @@ def _clip_in_tasks(histogram: DataFrame, key: list[str], sigmas: float) -> DataF
         )
         .withColumn("final", final)
         .withColumn("kept", _count_and_mean(F.col("final.bins")))
-        .select(*key, kept_count, F.col("total") - kept_count, "kept.mean", F.col("final.passes") - 1)
+        .select(*key, kept_count, F.col("total") - kept_count, "kept.mean", removing_passes)
         .toDF(*key, *_RESULT)
     )
 

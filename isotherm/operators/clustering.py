@@ -55,8 +55,8 @@ def _settle(points: DataFrame, total: int, dimensions: int, count: int) -> tuple
     farthest = F.max(F.struct(F.array_min("_distances"), "_point")).alias("farthest")
     centres = None
     for _ in range(MAX_STEPS):
-        assigned = _with_nearest(_with_nearest(points, centres or means, "_before"), means, "cluster")
-        clusters = _describe(assigned, dimensions, moved, farthest)
+        before = _with_nearest(points, centres or means, "_before")
+        clusters = _describe(_with_nearest(before, means, "cluster"), dimensions, moved, farthest)
         gap, outlier = max(cluster.farthest for cluster in clusters)
         next_means = [cluster.mean for cluster in clusters]
         if len(clusters) < count and gap > _SAME_POINT:

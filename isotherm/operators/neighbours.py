@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.rows import top_per_key
+from isotherm.operators.rows import shuffle_partitions, top_per_key
 from isotherm.workspace import materialise
 
 CELL_POINTS = 256
@@ -40,7 +40,7 @@ def _jittered(axis: Column | int) -> Column:
 
 
 def _cuts(sites: DataFrame, axes: range) -> DataFrame:
-    """For each cell, the `axis` along which it spreads most and the `cuts` that divide it evenly."""
+    """For each cell, the `axis` along which it spreads most and the `cuts` into even slabs."""
     shares = [at / _SLABS_PER_CUT for at in range(1, _SLABS_PER_CUT)]
     choices = [
         F.struct(
@@ -60,6 +60,13 @@ def _descend(rows: DataFrame, cuts: DataFrame, slab: Column) -> DataFrame:
     return placed.select(*rows.columns)
 
 
+def _meet(visitors: DataFrame, residents: DataFrame, axes: range) -> DataFrame:
+    """The `distance` from each visitor to the residents of the cell that it visits."""
+    # The work lies in the distances and not in the bytes, so Spark must not merge these tasks.
+    spread = visitors.repartition(shuffle_partitions(visitors), "cell")
+    return spread.join(residents, "cell").withColumn("distance", _distance(axes))
+
+
 def _radii(sites: DataFrame, residents: DataFrame, axes: range, count: int) -> DataFrame:
     """Give each site a `radius` that holds at least `count` other sites.
 
@@ -69,36 +76,28 @@ def _radii(sites: DataFrame, residents: DataFrame, axes: range, count: int) -> D
     lots = 3 * (count + 1)
     nearest = [F.min(F.when(F.col("lot") == lot, F.col("distance"))) for lot in range(lots)]
     radius = F.coalesce(F.array_sort(F.array(*nearest))[count], F.lit(math.inf))
-    return (
-        sites.join(residents.withColumn("lot", F.pmod(F.xxhash64("other"), F.lit(lots))), "cell")
-        .withColumn("distance", _distance(axes))
-        .groupBy("site")
-        .agg(radius.alias("radius"))
-    )
+    dealt = residents.withColumn("lot", F.pmod(F.xxhash64("other"), F.lit(lots)))
+    return _meet(sites, dealt, axes).groupBy("cell", "site").agg(radius.alias("radius"))
 
 
 def _nearby_sites(sites: DataFrame, axes: range, count: int, cell_points: int) -> DataFrame:
     """Pair each site with the `names` at itself and at no fewer than its `count` nearest others."""
-    root = F.lit(0).cast("bigint")
+    sites = materialise(sites.withColumn("cell", F.lit(0).cast("bigint")))
     levels = []
     per_cell = sites.count()
-    sites = sites.withColumn("cell", root)
     while per_cell > cell_points:
         levels.append(_cuts(sites, axes))
         sites = materialise(_descend(sites, levels[-1], _slab(_jittered(F.col("axis")))))
         per_cell /= _SLABS_PER_CUT
 
     residents = sites.withColumnRenamed("site", "other")
+    root = F.expr(f"cell div {_SLABS_PER_CUT ** len(levels)}")
     visitors = _radii(sites.drop("names"), residents, axes, count).withColumn("cell", root)
     centre, reach = F.col("site")[F.col("axis")], F.col("radius") + 2 * _JITTER
     reached = F.explode(F.sequence(_slab(centre - reach), _slab(centre + reach)))
     for cuts in levels:
         visitors = _descend(visitors, cuts, reached)
-    return (
-        visitors.join(residents, "cell")
-        .withColumn("distance", _distance(axes))
-        .where(F.col("distance") <= F.col("radius"))
-    )
+    return _meet(visitors, residents, axes).where(F.col("distance") <= F.col("radius"))
 
 
 def nearest_neighbours(
@@ -116,7 +115,7 @@ def nearest_neighbours(
     site = F.array(*(F.round(column, _DECIMALS) for column in coordinates)).alias("site")
     points = materialise(points.select(name, site))
     sites = top_per_key(points, ["site"], [name], count + 1).groupBy("site")
-    sites = materialise(sites.agg(F.collect_list(name).alias("names")))
+    sites = sites.agg(F.collect_list(name).alias("names"))
 
     nearby = _nearby_sites(sites, range(len(coordinates)), count, cell_points)
     candidates = nearby.select("site", "distance", F.explode("names").alias("peer"))

@@ -24,10 +24,8 @@ def _with_chunk(rows: DataFrame, order: str) -> DataFrame:
     rows = materialise(rows)
     chunks = shuffle_partitions(rows) * CHUNKS_PER_TASK
     quantiles = rows.approxQuantile(order, [i / chunks for i in range(1, chunks)], 0.25 / chunks)
-    cuts = sorted({0.0, *filter(math.isfinite, quantiles)})
-    chunker = Bucketizer(
-        splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_chunk", handleInvalid="keep"
-    )
+    cuts = sorted({-math.inf, 0.0, math.inf, *quantiles})
+    chunker = Bucketizer(splits=cuts, inputCol=order, outputCol="_chunk", handleInvalid="keep")
     return chunker.transform(rows).withColumn("_chunk", F.col("_chunk").cast("int"))
 
 

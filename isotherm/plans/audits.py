@@ -53,6 +53,27 @@ def disaster_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def disaster_duplicate_entries(spark: SparkSession, source: Source) -> DataFrame:
+    """Named disasters that seem to have been entered more than once, and so inflate every count.
+
+    Entries belong together if year, country, type and subtype agree, and the name does apart from
+    case and surrounding spaces.
+    """
+    key = ["year", "countryid", "disastertypeid", "disastersubtypeid"]
+    return (
+        open_tables(spark, source)
+        .disasters.events.where(F.trim("eventname") != "")
+        .dropna(subset=["year", "countryid"])
+        .groupBy(*key, _plain("eventname").alias("event"))
+        .agg(
+            F.count("*").alias("entry_count"),
+            F.min("disasterid").alias("first_disasterid"),
+            F.max("disasterid").alias("last_disasterid"),
+        )
+        .where(F.col("entry_count") > 1)
+    )
+
+
 def _name_counts(tables: Tables) -> DataFrame:
     """How often each of the three sources that name countries freely uses each name."""
     return stack(
@@ -98,9 +119,8 @@ def country_name_reconciliation(spark: SparkSession, source: Source) -> DataFram
         .join(listed, "country", "left_anti")
         .select(F.col("country").alias("name"), _plain("country").alias("plain_name"))
     )
-    candidates = similar_pairs(
-        unmatched, listed.withColumn("plain_listed", _plain("country")), "plain_name", "plain_listed"
-    )
+    plain_listed = listed.withColumn("plain_listed", _plain("country"))
+    candidates = similar_pairs(unmatched, plain_listed, "plain_name", "plain_listed")
     closest = candidates.groupBy("name").agg(
         F.min(F.struct("distance", "countryid", "country")).alias("closest")
     )

@@ -111,6 +111,55 @@ def temperature_monthly_anomaly(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def temperature_record_balance(spark: SparkSession, source: Source) -> DataFrame:
+    """Per country and year, the months that were a city's warmest or coldest of their name so far.
+
+    In a steady climate the n-th January is a record of either kind once in n times, which adds up
+    to `expected_records`. Warming shows as more warm records than that, and fewer cold ones.
+    """
+    years = Window.partitionBy(*CITY, "month").orderBy("year")
+    earlier = years.rowsBetween(Window.unboundedPreceding, -1)
+    mean = F.col("mean")
+    return (
+        open_tables(spark, source)
+        .readings.groupBy(*CITY, _year(), _month())
+        .agg(F.round(F.avg("temperature"), 9).alias("mean"))
+        .select(
+            "country",
+            "year",
+            F.row_number().over(years).alias("nth"),
+            (mean > F.max(mean).over(earlier)).alias("is_warmest"),
+            (mean < F.min(mean).over(earlier)).alias("is_coldest"),
+        )
+        .where(F.col("nth") > 1)
+        .groupBy("country", "year")
+        .agg(
+            F.count("*").alias("month_count"),
+            F.count_if("is_warmest").alias("warm_records"),
+            F.count_if("is_coldest").alias("cold_records"),
+            F.sum(1 / F.col("nth")).alias("expected_records"),
+        )
+    )
+
+
+def city_degree_days(spark: SparkSession, source: Source, base: float = 65.0) -> DataFrame:
+    """Each city's yearly need for heating and cooling, the link from weather to energy demand.
+
+    A day adds the degrees by which its mean lies below or above `base`. Days without a reading add
+    nothing, so years compare only where their `day_count` does.
+    """
+    excess = F.col("day_mean") - base
+    return (
+        _daily(spark, source, F.avg("temperature").alias("day_mean"))
+        .groupBy(*CITY, _year())
+        .agg(
+            F.count("*").alias("day_count"),
+            F.sum(F.greatest(-excess, F.lit(0.0))).alias("heating_degree_days"),
+            F.sum(F.greatest(excess, F.lit(0.0))).alias("cooling_degree_days"),
+        )
+    )
+
+
 def temperature_outlier_clipping(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's normal per calendar month, after sensor spikes are clipped at three sigma."""
     readings = open_tables(spark, source).readings.select(*CITY, _month(), "temperature")

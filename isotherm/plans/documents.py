@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from isotherm.cleaning import energy
 from isotherm.functions import json_values
 from isotherm.operators.ordered import with_neighbours
+from isotherm.plans.series import yearly_figures
+from isotherm.schemas import COUNTRY_YEAR
 from isotherm.tables import Source, open_tables
 
 PLACEHOLDER = "N/A"
@@ -36,6 +38,30 @@ def energy_document_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def energy_snapshot_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Per year, what merging the snapshot into the lake would do to the countries' emissions.
+
+    A country is added, confirmed or revised. `change_ton` sums the revisions with both figures.
+    """
+    tables = open_tables(spark, source)
+    stored = yearly_figures(tables.energy, [energy.EMISSIONS]).select(
+        *COUNTRY_YEAR, F.struct(energy.EMISSIONS).alias("stored")
+    )
+    incoming = energy.one_per_country_year(tables.read("energy_docs"), [energy.EMISSIONS])
+    new, old = F.col(energy.EMISSIONS), F.col("stored")[energy.EMISSIONS]
+    is_stored = F.isnotnull("stored")
+    return (
+        incoming.join(stored, COUNTRY_YEAR, "left")
+        .groupBy("year")
+        .agg(
+            F.count_if(~is_stored).alias("added_count"),
+            F.count_if(is_stored & new.eqNullSafe(old)).alias("confirmed_count"),
+            F.count_if(is_stored & ~new.eqNullSafe(old)).alias("revised_count"),
+            F.sum(new - old).alias("change_ton"),
+        )
+    )
+
+
 def _member(parent: Column, field: Column, value: Column) -> Column:
     return F.struct(parent.alias("parent"), field.alias("field"), value.alias("value"))
 

@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.numeric import previous_year_value
+from isotherm.functions.numeric import is_finite, previous_year_value, total
 from isotherm.operators.ordered import with_descending_rank
-from isotherm.plans.series import along_years, yearly_emissions, yearly_figures
-from isotherm.schemas import COUNTRY_YEAR, ENERGY_FAMILIES, ENERGY_SOURCES, FIRST_YEAR, LAST_YEAR
+from isotherm.plans.series import along_years, placed, yearly_emissions, yearly_figures
+from isotherm.schemas import (
+    COUNTRY_YEAR,
+    ENERGY_FAMILIES,
+    ENERGY_SOURCES,
+    FIRST_YEAR,
+    FOSSIL_SOURCES,
+    LAST_YEAR,
+)
 from isotherm.tables import Source, open_tables
 from isotherm.workspace import materialise
 
@@ -32,6 +39,33 @@ def emissions_trajectory(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def emissions_decomposition(spark: SparkSession, source: Source) -> DataFrame:
+    """Each yearly change in a country's emissions, split into three causes that add up to it.
+
+    Emissions are population times fuel per person times emissions per unit of fuel. The change is
+    shared among these by the logarithmic mean Divisia index (Ang, Energy Policy 33, 2005). Of a
+    year's complete reports, the one with the least emissions counts.
+    """
+    tons, fuel, people = F.col("gas_emissions_ton"), total(FOSSIL_SOURCES), F.col("population")
+    factors = {"population": people, "fuel_use": fuel / people, "intensity": tons / fuel}
+    report = F.struct(tons.alias("tons"), *(value.alias(name) for name, value in factors.items()))
+    change = F.col("now.tons") - F.col("before.tons")
+    log_mean = F.coalesce(F.try_divide(change, F.log1p(change / F.col("before.tons"))), "now.tons")
+    effects = [
+        (log_mean * F.log(F.col("now")[name] / F.col("before")[name])).alias(f"{name}_effect_ton")
+        for name in factors
+    ]
+    return (
+        placed(open_tables(spark, source).energy)
+        .where((tons > 0) & (fuel > 0) & (people > 0) & is_finite(tons + fuel))
+        .groupBy(*COUNTRY_YEAR)
+        .agg(F.min(report).alias("now"))
+        .withColumn("before", previous_year_value("now", along_years("country")))
+        .where(F.isnotnull("before"))
+        .select(*COUNTRY_YEAR, change.alias("change_ton"), *effects)
+    )
+
+
 def energy_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's emissions in every year, with gaps filled along a straight line."""
     energy = open_tables(spark, source).energy.where(F.col("year").between(FIRST_YEAR, LAST_YEAR))

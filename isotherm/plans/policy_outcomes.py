@@ -20,8 +20,10 @@ def policy_delay_to_lower_emissions(
     share their reports, so these are summed up once and then weighted by the number of policies.
     """
     tables = open_tables(spark, source)
+    policies = policy_counts(tables.policies, "policy_type")
     baselines = (
         yearly_emissions(tables.energy)
+        .join(policies, COUNTRY_YEAR, "left_semi")
         .withColumn("delay", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("report_year", year_plus(F.col("delay")))
     )
@@ -36,8 +38,7 @@ def policy_delay_to_lower_emissions(
     )
     pairs = F.col("reports") * F.col("policy_count")
     return (
-        policy_counts(tables.policies, "policy_type")
-        .join(lower, COUNTRY_YEAR)
+        policies.join(lower, COUNTRY_YEAR)
         .groupBy("policy_type")
         .agg(weighted_mean(F.col("delay"), pairs).alias("avg_delay_years"))
         .orderBy("avg_delay_years")

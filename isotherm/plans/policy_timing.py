@@ -76,7 +76,9 @@ def policies_with_disaster_counts(spark: SparkSession, source: Source) -> DataFr
     )
 
 
-def policy_disaster_lag(spark: SparkSession, source: Source, years: int = NEARBY_YEARS) -> DataFrame:
+def policy_disaster_lag(
+    spark: SparkSession, source: Source, years: int = NEARBY_YEARS
+) -> DataFrame:
     """The mean number of years from a disaster to the policies of its country that lie near it.
 
     Every pair of a disaster and a policy weighs the same, and a negative mean says that policies
@@ -109,7 +111,7 @@ def disaster_nearest_policies(spark: SparkSession, source: Source) -> DataFrame:
         placed(disasters.tally("year", required=[COUNTRY])).select(*COUNTRY_YEAR),
     )
     so_far = along_years("country")
-    to_come = so_far.rowsBetween(1, Window.unboundedFollowing)
+    to_come = so_far.orderBy(F.desc("year")).rowsBetween(Window.unboundedPreceding, -1)
     policy_year = F.when(F.isnotnull("policy_count"), F.col("year"))
     answers = {
         "policies_so_far": F.sum("policy_count").over(so_far),

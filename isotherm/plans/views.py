@@ -1,6 +1,6 @@
 """The lake's standing views. Each function registers its result under its own name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.disasters import COUNTRY, LOOKUPS, REGION, SUBGROUP, SUBTYPE, TYPE
@@ -12,7 +12,13 @@ from isotherm.schemas import FOSSIL_SOURCES, LOW_CARBON_SOURCES, REGION_YEAR
 from isotherm.tables import Source, open_tables
 
 # The disaster subgroups that the fossil report gives a column each.
-REPORTED_SUBGROUPS = ["Biological", "Climatological", "Geophysical", "Hydrological", "Meteorological"]
+REPORTED_SUBGROUPS = [
+    "Biological",
+    "Climatological",
+    "Geophysical",
+    "Hydrological",
+    "Meteorological",
+]
 
 _ALL_BUT_SUBGROUP = (COUNTRY, REGION, TYPE, SUBTYPE)
 
@@ -40,18 +46,19 @@ def _consumption_by_continent(energy: DataFrame) -> DataFrame:
     )
 
 
-def _fossil_report(energy: DataFrame, tally: DataFrame) -> DataFrame:
-    by_subgroup = [
-        count_or_zero(F.when(F.col("disaster_subgroup") == name, F.col("disaster_count"))).alias(
-            f"{name.lower()}_disasters"
-        )
-        for name in REPORTED_SUBGROUPS
+def _by_subgroup(count: Column) -> list[Column]:
+    """Aggregates: the sum of `count` over all rows, and over those of each reported subgroup."""
+    parts = {name: F.when(F.col("disaster_subgroup") == name, count) for name in REPORTED_SUBGROUPS}
+    return [
+        count_or_zero(part).alias(f"{name.lower()}_disasters")
+        for name, part in {"total": count, **parts}.items()
     ]
-    counts = tally.groupBy(regions.disaster_continent(), "year").agg(
-        F.sum("disaster_count").alias("total_disasters"), *by_subgroup
-    )
+
+
+def _fossil_report(energy: DataFrame, tally: DataFrame, counts: list[Column]) -> DataFrame:
+    disasters = tally.groupBy(regions.disaster_continent(), "year").agg(*counts)
     fossil = _consumption_by_continent(energy).drop("total_renewable")
-    return fossil.join(counts, REGION_YEAR).orderBy(*REGION_YEAR)
+    return fossil.join(disasters, REGION_YEAR).orderBy(*REGION_YEAR)
 
 
 def temperature_harmonised(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,17 +94,22 @@ def fossil_vs_disasters(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     tally = tables.disasters.tally("year", required=LOOKUPS)
-    return _as_view(_fossil_report(tables.energy, tally), "fossil_vs_disasters")
+    counts = _by_subgroup(F.col("disaster_count"))
+    return _as_view(_fossil_report(tables.energy, tally, counts), "fossil_vs_disasters")
 
 
 def fossil_vs_disasters_fanout(spark: SparkSession, source: Source) -> DataFrame:
-    """The fossil report with each disaster counted under every subgroup, as legacy reports did."""
+    """The fossil report with each disaster counted under every subgroup, as legacy reports did.
+
+    Nothing is paired: the counts are multiplied by the number of subgroups with each name.
+    """
     tables = open_tables(spark, source)
     disasters = tables.disasters
     tally = disasters.tally("year", SUBGROUP.id_column, required=_ALL_BUT_SUBGROUP)
     classified = tally.where(F.isnotnull(SUBGROUP.id_column))
-    repeated = repeat_for_each(classified, disasters.names(SUBGROUP), ["countryid", "year"])
-    return _as_view(_fossil_report(tables.energy, repeated), "fossil_vs_disasters_fanout")
+    factors = disasters.names(SUBGROUP).agg(*_by_subgroup(F.lit(1))).first().asDict()
+    counts = [(F.sum("disaster_count") * factor).alias(name) for name, factor in factors.items()]
+    return _as_view(_fossil_report(tables.energy, classified, counts), "fossil_vs_disasters_fanout")
 
 
 def policy_effect_on_energy(spark: SparkSession, source: Source) -> DataFrame:

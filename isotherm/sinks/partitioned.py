@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.filesystem import Location, OwnFolder
+from isotherm.operators.layout import arranged_for_writing
 from isotherm.operators.rows import collect_at_most, conform, without_keys
 from isotherm.schemas import column_names
 from isotherm.workspace import cached
@@ -78,8 +79,8 @@ class PartitionedTable:
         self.finish_merges()
         partition = F.col(self._partition)
         with cached(conform(rows, self.schema)) as incoming:
-            found = collect_at_most(incoming.select(partition).distinct(), MAX_PARTITIONS, "folders")
-            values = [value for (value,) in found]
+            touched = incoming.select(partition).distinct()
+            values = [value for (value,) in collect_at_most(touched, MAX_PARTITIONS, "partitions")]
             is_touched = partition.isin(values) | (partition.isNull() & F.lit(None in values))
             kept = without_keys(self.read().where(is_touched), incoming, key)
             staged = self._stage(kept.unionByName(incoming))
@@ -91,8 +92,8 @@ class PartitionedTable:
         """Copy in the partitions of any merge that was staged but has not come to its end."""
         begun, ended = self.journal / "begun", self.journal / "ended"
         for name in set(begun.find()) - set(ended.find()):
-            writer = self._read(self.journal / name).write.partitionBy(self._partition)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(str(self.folder), "overwrite")
+            writer = self._read(self.journal / name).write.options(partitionOverwriteMode="dynamic")
+            writer.parquet(str(self.folder), "overwrite", self._partition)
             self._tell_catalog()
             (ended / name).touch()
 
@@ -101,10 +102,9 @@ class PartitionedTable:
         return rows.select(*column_names(self.schema))
 
     def _stage(self, rows: DataFrame) -> OwnFolder:
-        # Rebalancing gives a small partition one file and shares a large one among many tasks.
         staged = OwnFolder(self.journal, "rows")
-        balanced = conform(rows, self.schema).hint("rebalance", self._partition)
-        balanced.write.partitionBy(self._partition).parquet(str(staged))
+        arranged = arranged_for_writing(conform(rows, self.schema), self._partition)
+        arranged.write.partitionBy(self._partition).parquet(str(staged))
         return staged
 
     def _data_files(self, folder: Location) -> list[str]:

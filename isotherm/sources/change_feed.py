@@ -84,7 +84,7 @@ class Store:
 
 def _number(position: int | str) -> int:
     """A token starts with the count of the changes so far."""
-    return int(str(position).partition("-")[0])
+    return position if isinstance(position, int) else int(position.partition("-")[0])
 
 
 def _row(change: dict) -> tuple:
@@ -143,7 +143,10 @@ class ChangeFeed(DataSource):
 
     def streamReader(self, schema) -> DataSourceStreamReader:
         store = self.store_class(self.options)
-        return _RangeReader(store) if isinstance(store.head(), int) else super().streamReader(schema)
+        if isinstance(store.head(), int):
+            return _RangeReader(store)
+        # The inherited method declines, upon which Spark asks for the simple reader.
+        return super().streamReader(schema)
 
     def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
         return _TokenReader(self.store_class(self.options))

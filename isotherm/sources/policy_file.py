@@ -33,7 +33,8 @@ def _chained(rows: DataFrame, order: WindowSpec) -> DataFrame:
     """
     outside, inside, flipped = F.col("open_if_outside"), F.col("open_if_inside"), F.col("flipped")
     settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
-    return rows.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1).withColumns(
+    flips = F.count_if(outside & ~inside).over(order)
+    return rows.withColumn("flipped", flips % 2 == 1).withColumns(
         {
             f"open_if_{start}": F.coalesce(settled, F.lit(is_open)) != flipped
             for start, is_open in _STARTS.items()
@@ -70,18 +71,20 @@ def _split_starts(scanned: DataFrame) -> DataFrame:
         *(F.max_by(fact, "line_id").alias(fact) for fact in facts)
     )
     # Skipping an id at each new file keeps an unclosed quote from reaching into it.
-    ids_used = F.sum(_true("ended") + F.col("starts_file").cast("int")).over(Window.orderBy("split"))
+    ids_used = _true("ended") + F.col("starts_file").cast("int")
+    first_id = F.sum(ids_used).over(Window.orderBy("split")) - _true("ended")
     return (
         _chained(summaries, in_file)
         .withColumn("starts_inside", F.lag("open_if_outside", 1, False).over(in_file))
         .withColumn("starts_file", F.row_number().over(in_file) == 1)
-        .select("split", "starts_inside", "starts_file", (ids_used - _true("ended")).alias("first_id"))
+        .select("split", "starts_inside", "starts_file", first_id.alias("first_id"))
     )
 
 
 def _header(first_lines: DataFrame) -> tuple[str, ...]:
     names = F.transform(raw_fields(F.rtrim("line", F.lit("\r"))), unquote).alias("names")
-    headers = first_lines.select(names).where(F.array_contains("names", USUAL_HEADER[0])).distinct()
+    known = F.size(F.array_intersect("names", F.lit(list(USUAL_HEADER))))
+    headers = first_lines.select(names).where(known >= len(USUAL_HEADER) / 2).distinct()
     found = collect_at_most(headers, 1, "layout among the policy files")
     return tuple(found[0].names) if found else USUAL_HEADER
 

@@ -41,8 +41,9 @@ class LargeRevisions:
             energy.flatten(changes.where(~energy.is_deletion()))
             .withColumnRenamed(energy.EMISSIONS, "current_ton")
             .where(F.isnotnull("current_ton"))
+            .select(*_VERSION)
         )
-        return StreamJob(versions.select(*_VERSION), self._apply, self.table.journal / "stream")
+        return StreamJob(versions, self._apply, self.table.journal / "stream", self.table)
 
     def _stored_neighbours(self, incoming: DataFrame) -> DataFrame:
         """Of each incoming document: the last version before its first new one, and all after."""

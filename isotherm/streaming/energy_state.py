@@ -13,7 +13,7 @@ from isotherm.filesystem import Location
 from isotherm.functions import regions
 from isotherm.functions.numeric import total
 from isotherm.operators import running_sums
-from isotherm.operators.rows import latest_per_key, stack
+from isotherm.operators.rows import latest_per_key
 from isotherm.sinks.keyed import KeyedTable
 from isotherm.sources.landing import watch_table
 from isotherm.streaming.job import StreamJob
@@ -40,7 +40,7 @@ class CurrentDocuments:
         """Start from a snapshot, on the first run, and apply the changes that came after it."""
         versions = energy.feed_versions(changes, _starting_mark(self.table, snapshot))
         self.table.seed(energy.snapshot_versions(snapshot))
-        return StreamJob(versions, self._apply, self.table.journal / "stream")
+        return StreamJob(versions, self._apply, self.table.journal / "stream", self.table)
 
     def _apply(self, batch: DataFrame, _: Location) -> None:
         self.table.upsert(latest_per_key(batch, ["doc_id"], "seq"))
@@ -56,8 +56,8 @@ class RegionTotals:
     def __init__(self, spark: SparkSession, folder: object):
         shares = f"doc_id string, seq bigint, is_deleted boolean, {_GROUP}, {_SUMS}"
         totals = f"{_GROUP}, row_count bigint, {_SUMS}, parts {running_sums.PARTS}"
-        self.shares = KeyedTable(spark, f"{folder}/shares", shares, ["doc_id"], version="seq")
-        self.totals = KeyedTable(spark, f"{folder}/totals", totals, schemas.REGION_YEAR)
+        self.totals = KeyedTable(spark, folder, totals, schemas.REGION_YEAR)
+        self.shares = KeyedTable(spark, self.totals.journal / "shares", shares, ["doc_id"], "seq")
 
     def read(self) -> DataFrame:
         doc_count = F.col("row_count").alias("doc_count")
@@ -71,7 +71,8 @@ class RegionTotals:
         self.shares.seed(_shares(energy.snapshot_versions(snapshot)))
         first_shares = energy.live(self.shares.read()).withColumn("sign", F.lit(1))
         self.totals.seed(running_sums.updated(None, first_shares, self.totals.key, SUMMED))
-        return StreamJob(_shares(versions), self._apply, self.totals.journal / "stream")
+        progress = self.totals.journal / "stream"
+        return StreamJob(_shares(versions), self._apply, progress, self.totals)
 
     def _apply(self, batch: DataFrame, _: Location) -> None:
         incoming = materialise(latest_per_key(batch, ["doc_id"], "seq"))

@@ -1,28 +1,48 @@
 """Starting, draining and resuming a stream."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from isotherm.filesystem import Location
+from isotherm.sinks.keyed import KeyedTable
 from isotherm.workspace import scratch_scope
 
 POLL_SECONDS = 5
 
+log = logging.getLogger(__name__)
+
+
+class ProgressLog(StreamingQueryListener):
+    """Logs each batch's rows and the counts of skipped documents, once added to `spark.streams`."""
+
+    def onQueryStarted(self, event) -> None:
+        log.info("stream %s started", event.id)
+
+    def onQueryProgress(self, event) -> None:
+        batch = event.progress
+        log.info("batch %d: %d rows %s", batch.batchId, batch.numInputRows, batch.observedMetrics)
+
+    def onQueryTerminated(self, event) -> None:
+        log.info("stream %s ended", event.id)
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each of its batches, and where its progress is saved.
 
     After a stop, Spark hands the unfinished batch to `write` again. The second argument of `write`
-    is a folder that belongs to the batch, for the receipt that keeps an append from doubling.
+    is a folder that belongs to the batch, for the receipt that keeps an append from doubling. A job
+    that upserts names its `table`.
     """
 
     rows: DataFrame
     write: Callable[[DataFrame, Location], None]
     progress: Location
+    table: KeyedTable | None = None
     output_mode: str = "append"
 
     def start(self, poll_seconds: float = POLL_SECONDS) -> StreamingQuery:

@@ -27,7 +27,7 @@ def upsert_policies(records: DataFrame, store: KeyedTable, rejects_folder: objec
             rejects.append(policies.rejected(batch), receipt)
             store.upsert(latest_per_key(policies.accepted(batch), POLICY_KEY, "record_id"))
 
-    return StreamJob(policies.parse_records(records), apply, store.journal / "stream")
+    return StreamJob(policies.parse_records(records), apply, store.journal / "stream", store)
 
 
 def policy_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:

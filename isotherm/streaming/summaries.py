@@ -29,6 +29,7 @@ class Summary:
             aggregates,
             lambda changed, _: self.table.upsert(changed),
             self.table.journal / "stream",
+            self.table,
             output_mode="update",
         )
 

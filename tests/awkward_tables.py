@@ -13,6 +13,7 @@ from tests.support import write_tables
 
 LARGEST_INT = 2**31 - 1
 COUNTRIES = ["Varnessa", "Varnessa", "Côte Dorée", "Ostmark", "ostmark ", "The Varnessa", "Ul", ""]
+REGIONS = ["Europe", "Middle East", "Asia", "Australia/South Pacific", "Regional", " Region", ""]
 YEARS = range(2012, 2023)
 
 ODD_DATE_PARTS = ["", "0", "00", " 0", "+2", " 07 ", "30", "13", "20xx", "201", "99999999999", "٣"]
@@ -56,13 +57,12 @@ class _Dice(Random):
 
 
 def _lines(dice: _Dice) -> list[tuple]:
-    regions = ["Europe", "Middle East", "Asia", "Australia/South Pacific", "Regional", " Region", ""]
     lines = ["Region,Country,State,City,Month,Day,Year,AvgTemperature", "", "a,b,c,d,1,1,2020"]
     lines += ["Europe,Ostmark,,Ost,1,1,2016,NaN", 'Europe,"Ul,\\,x,2,29,1900,50', ",,,,1,1,2020,1"]
     for country in COUNTRIES:
-        home = dice.choice(regions[:3])
+        home = dice.choice(REGIONS[:3])
         for year in dice.sample(YEARS, 8):
-            place = f"{dice.mostly(home, regions, 0.3)},{country},{dice.choice(['', 'North'])},Ost"
+            place = f"{dice.mostly(home, REGIONS, 0.3)},{country},{dice.choice(['', 'North'])},Ost"
             warmth = dice.randint(30, 70)
             for step in range(14):
                 day = datetime.date(year, 12, 24) + datetime.timedelta(dice.mostly(step, [0, 60]))
@@ -114,7 +114,8 @@ def _energy(dice: _Dice) -> list[tuple]:
     rows = [(None,) * 12] * 3
     for _ in range(260):
         region = dice.choice(["Europe", "Europe/Asia", "Asia", "Other", "N/A", None])
-        figures = [dice.mostly(dice.randint(1, 12) * 2.5, [None, None, 0.0, -1.0]) for _ in range(8)]
+        unusual = [None, None, 0.0, -1.0]
+        figures = [dice.mostly(dice.randint(1, 12) * 2.5, unusual) for _ in range(8)]
         population = dice.mostly(dice.randint(1, 3), [None, 0, -5])
         country = dice.mostly(dice.choice(COUNTRIES), [None], 0.05)
         row = (country, region, *figures, population, dice.mostly(dice.year(), [None], 0.05))

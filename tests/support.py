@@ -107,8 +107,11 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 
 def assert_as_stated(result: DataFrame, folder: str, name: str) -> None:
-    """Compare the columns, types and rows of a result with those of a SQL statement."""
-    expected = stated(folder, name)
+    assert_matches(result, stated(folder, name))
+
+
+def assert_matches(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
+    """Compare the columns, types and rows of a result with those of a SQL query."""
     types = [DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), result.dtypes
     assert_same_rows(result, expected.fetchall())

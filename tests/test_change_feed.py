@@ -13,6 +13,10 @@ from isotherm.sources.change_feed import ChangeFeed, Store, poll_changes
 from isotherm.streaming.energy_appends import append_changes
 
 
+def count_of(position: int | str) -> int:
+    return int(str(position).removesuffix("-token"))
+
+
 class FileStore(Store):
     """A store whose `url` is a file with the list of its changes' positions."""
 
@@ -21,8 +25,7 @@ class FileStore(Store):
         if not path:
             return {"update_seq": positions[-1]}
         since = parameters["since"]
-        later = [at for at in positions if int(str(at).split("-")[0]) > int(str(since).split("-")[0])]
-        page = later[: parameters["limit"]]
+        page = [at for at in positions if count_of(at) > count_of(since)][: parameters["limit"]]
         change = {"id": "a", "changes": [{"rev": "1-a"}], "doc": {"country": "Côte", "year": 2020}}
         return {"results": [{"seq": at, **change} for at in page], "last_seq": [since, *page][-1]}
 

@@ -113,13 +113,12 @@ def test_importing_twice_changes_nothing_and_reports_the_skipped(spark, raw, awk
     store = policies.policy_store(spark, tmp_path / "store")
     store.seed(raw.policies)
     for _ in range(2):
-        policies.import_policies(PolicyFile(raw.read("policy_csv")), store, tmp_path / "rejects")
+        reported = policies.import_policies(PolicyFile(raw.read("policy_csv")), store)
     assert_as_stated(store.read().drop("record_id"), awkward, "policy_csv_import")
     skipped = stated(awkward, "parsed_policy_records").query(
-        "parsed",
-        "SELECT record_id, reason, record_text FROM parsed NATURAL JOIN policy_csv WHERE reason > ''",
+        "parsed", "SELECT record_id, reason, record_text FROM parsed NATURAL JOIN policy_csv"
     )
-    assert_same_rows(spark.read.parquet(str(tmp_path / "rejects")), skipped.fetchall())
+    assert_same_rows(reported, skipped.filter("reason IS NOT NULL").fetchall())
 
 
 def test_an_export_replaces_what_the_folder_held(spark, lake, raw, awkward, tmp_path):
@@ -131,6 +130,25 @@ def test_an_export_replaces_what_the_folder_held(spark, lake, raw, awkward, tmp_
     assert table_type(lake, POLICIES) == "EXTERNAL"
 
 
+def test_an_export_never_overwrites_its_own_source(lake, raw, tmp_path):
+    raw.policies.write.parquet(str(tmp_path / "all data" / "store"))
+    store = Connection("parquet", {"path": str(tmp_path / "all data" / "store")})
+    for folder in ("all data/store", "all data"):
+        with pytest.raises(ValueError, match="the store itself"):
+            policies.export_policies(lake, store, tmp_path / folder)
+    policies.export_policies(lake, store, tmp_path / "all data" / "stor")
+
+
+def test_the_audit_writes_the_rejected_records_with_their_text(spark, raw, tmp_path):
+    records = raw.read("policy_csv")
+    audit = policies.audit_import(PolicyFile(records), raw.policies, tmp_path / "rejects")
+    expected = audit.where("year IS NULL").join(records, "record_id")
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "rejects")),
+        expected.select("record_id", "outcome", "record_text").collect(),
+    )
+
+
 def test_a_database_is_copied_over_jdbc_as_a_full_refresh(spark, lake):
     # Derby runs inside the test's own JVM and opens no port.
     url = "jdbc:derby:memory:refresh;create=true"
@@ -161,7 +179,8 @@ def test_a_stopped_build_is_completed_by_a_session_with_a_new_catalog(spark, lak
 
 def test_daily_analyses_run_on_the_lakes_readings(spark, lake, raw, awkward):
     temperature.load_readings(lake, raw.read("temperature_lines"))
-    assert_as_stated(cities.temperature_daily_dedup(spark, lake), awkward, "temperature_daily_dedup")
+    days = cities.temperature_daily_dedup(spark, lake)
+    assert_as_stated(days, awkward, "temperature_daily_dedup")
 
 
 def test_a_managed_table_is_not_dropped_for_an_external_one(spark, lake, tmp_path):

@@ -21,7 +21,8 @@ def readings(folder) -> pd.DataFrame:
 
 
 def mixes(folder) -> pd.DataFrame:
-    means = query(folder, "FROM energy_consumptions").df().groupby("country").mean(numeric_only=True)
+    energy = query(folder, "FROM energy_consumptions").df()
+    means = energy.groupby("country").mean(numeric_only=True)
     families = [means[sources].fillna(0) for sources in (LOW_CARBON_SOURCES, FOSSIL_SOURCES)]
     shares = [family.div(family.sum(axis=1), axis=0)[family.sum(axis=1) > 0] for family in families]
     return pd.concat(shares, axis=1, join="inner")
@@ -158,12 +159,12 @@ def test_rate_ratio_maximises_the_poisson_likelihood(spark, folder):
             chance = np.exp(middle * years.t)
             share = chance / chance.groupby(years.country).transform("sum")
             fitted = share * years.country.map(struck.country.value_counts())
-            low, high = (middle, high) if (fitted * years.t).sum() < struck.t.sum() else (low, middle)
+            is_too_low = (fitted * years.t).sum() < struck.t.sum()
+            low, high = (middle, high) if is_too_low else (low, middle)
         return math.exp(low) if abs(low) < 2.9 else None
 
-    expected = [
-        (name, len(struck), best_ratio(struck)) for name, struck in events.groupby("disaster_subgroup")
-    ]
+    subgroups = events.groupby("disaster_subgroup")
+    expected = [(name, len(struck), best_ratio(struck)) for name, struck in subgroups]
     assert_same_rows(disasters.disaster_temperature_sensitivity(spark, folder), expected)
 
 
@@ -253,6 +254,7 @@ def test_counterfactual_follows_the_countries_without_a_policy(spark, tmp_path):
         ("Elsewhere", "Asia"): [1, 32],
         **{(f"Peer {size}", "Europe"): [size, 2 * size, 4 * size] for size in (1, 2, 3)},
     }
+    made = [("Acted", 2001), ("Acted", 2002), ("Alone", 2001), ("Early", 1990)]
     folder = write_tables(
         tmp_path,
         energy_consumptions=[
@@ -261,10 +263,7 @@ def test_counterfactual_follows_the_countries_without_a_policy(spark, tmp_path):
             for year, tons in enumerate(values, 2000)
         ]
         * 2,
-        climate_policies=[
-            {"pays": country, "year": year}
-            for country, year in [("Acted", 2001), ("Acted", 2002), ("Alone", 2001), ("Early", 1990)]
-        ],
+        climate_policies=[{"pays": country, "year": year} for country, year in made],
     )
     assert_same_rows(
         policy_effects.policy_counterfactual_emissions(spark, folder),

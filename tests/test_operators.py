@@ -23,8 +23,8 @@ from tests.support import assert_same_rows
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_heavy_key_is_joined_whole_by_many_tasks(spark, how):
     keys = ["hot"] * 60 + ["cold", "cold", None]
-    left = spark.createDataFrame([(key, 1) for key in [*keys, "alone"]], "key string, a int")
-    right = spark.createDataFrame([(key, at % 7) for at, key in enumerate(keys)], "key string, b int")
+    left = spark.createDataFrame([(key, 1) for key in [*keys, "alone"]], ["key", "a"])
+    right = spark.createDataFrame([(key, at % 7) for at, key in enumerate(keys)], ["key", "b"])
     joined = many_to_many_join(left, right, ["key"], how, block_rows=3)
     assert_same_rows(joined, left.join(right, "key", how).collect())
     busiest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
@@ -40,8 +40,9 @@ def test_rows_are_repeated_for_equal_and_null_labels_too(spark):
 
 def test_ranks_equal_those_of_a_plain_window(spark):
     dice = Random(0)
-    values = [*(dice.randint(-50, 200) / 2 for _ in range(900)), math.nan, math.inf, -math.inf, -0.0]
-    rows = spark.createDataFrame([(dice.choice("aab"), value) for value in values], ["key", "value"])
+    values = [dice.randint(-50, 200) / 2 for _ in range(900)]
+    values += [math.nan, math.inf, -math.inf, -0.0]
+    rows = spark.createDataFrame([(dice.choice("aab"), x) for x in values], ["key", "value"])
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
     ranked = with_descending_rank(rows, ["key"], "value", "rank")
     assert_same_rows(ranked, rows.withColumn("rank", plain).collect())
@@ -51,7 +52,7 @@ def test_ranks_equal_those_of_a_plain_window(spark):
 def test_neighbours_equal_those_of_a_plain_window(spark, first):
     dice = Random(0)
     keys = [dice.choice([0, dice.randrange(200)]) for _ in range(900)]
-    rows = spark.createDataFrame([(key, first + 2 * at) for at, key in enumerate(keys)], ["key", "seq"])
+    rows = spark.createDataFrame(list(zip(keys, itertools.count(first, 2))), ["key", "seq"])
     order = Window.partitionBy("key").orderBy("seq")
     plain = [column.over(order) for column in (F.row_number(), F.lag("seq"), F.lead("seq"))]
     found = with_neighbours(rows, ["key"], "seq")

@@ -65,7 +65,7 @@ def test_records_are_cut_rightly_across_splits(spark, tmp_path, tiny_splits, lin
 
 def test_a_stray_quote_spoils_no_other_record(spark, tmp_path):
     # The quoting is broken on purpose.
-    records = ['1;a 5" pipe;x', '2;"closed" early;x', "3;plain;x", '4;"never\nclosed', "5;next file"]
+    records = ['1;a 5" pipe;x', '2;"closed" early;x', "3;plain;x", '4;"never\nclosed', "5;next"]
     (tmp_path / "a.csv").write_text("\n\n".join(records[:4]))
     (tmp_path / "b.csv").write_text(records[4])
     file = read_policy_file(spark, tmp_path)
@@ -75,7 +75,7 @@ def test_a_stray_quote_spoils_no_other_record(spark, tmp_path):
 
 def test_columns_are_found_by_their_names(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
-        'Short_name;Unused;"Year";Index;bm25_score_first;sector;Policy_Type;IPCC_Region;Policy_raw\n'
+        'Short_name;Note;"Year";Index;bm25_score_first;sector;Policy_Type;IPCC_Region;Policy_raw\n'
         "Ul;x;2020;7;1,5;Energy;Target;Europe;Text\n"
     )
     accepted = policies.accepted(policies.parse_records(*read_policy_file(spark, tmp_path)))

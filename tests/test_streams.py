@@ -67,7 +67,7 @@ def change(seq: int, doc_id: str, coal: object = 0, emissions: float = 1) -> tup
     return seq, doc_id, "1-a", None, doc
 
 
-@pytest.mark.parametrize("step", [(Location, "move_to"), (OwnFolder, "remove")], ids=["moving", "moved"])
+@pytest.mark.parametrize("step", [(Location, "move_to"), (OwnFolder, "remove")])
 def test_changes_are_appended_exactly_once(spark, awkward, feed, step):
     lake = scratch_lake(spark)
     feed.deliver_with_a_stop(awkward, lambda: append_changes(lake, feed.stream), stop_after(*step))
@@ -96,8 +96,8 @@ def test_a_started_stream_waits_for_changes_and_counts_the_skipped(spark, feed):
     finally:
         query.stop()
     assert lake.energy.count() == 1
-    counts = [each.observedMetrics["documents"] for each in query.recentProgress if each.numInputRows]
-    assert counts == [(1, 2)]
+    batches = [progress for progress in query.recentProgress if progress.numInputRows]
+    assert [batch.observedMetrics["documents"] for batch in batches] == [(1, 2)]
 
 
 def test_current_documents_do_not_depend_on_arrival(spark, awkward, feed, snapshot, tmp_path):
@@ -184,8 +184,8 @@ def test_temperature_summaries_count_late_lines(spark, awkward, tmp_path, summar
 
 
 def test_disaster_counts_keep_null_groups_across_folds(spark, awkward, tmp_path):
-    events = Landing(spark, tmp_path, "disaster")
-    counts = summaries.disaster_counts(events.stream, FolderTables(spark, awkward), tmp_path / "out")
+    events, lookups = Landing(spark, tmp_path, "disaster"), FolderTables(spark, awkward)
+    counts = summaries.disaster_counts(events.stream, lookups, tmp_path / "counts")
     counts.table.fold_every = 3
     events.deliver_with_a_stop(awkward, lambda: counts.job, stop_after(KeyedTable, "upsert"))
     assert_as_stated(counts.table.read(), awkward, "disaster_stream_counts")
