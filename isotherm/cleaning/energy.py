@@ -1,6 +1,7 @@
 """Energy documents: nested, schemaless JSON with one reporter's figures for one year."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ def _name(key: str) -> Column:
     return F.when(is_respelt, F.from_json("doc", f"{key} string")[key]).otherwise(value.text)
 
 
+@cache
 def _figures() -> dict[str, Column]:
     usual, misspelt = _value(EMISSIONS), _value(MISSPELT_EMISSIONS)
     nested = {

@@ -25,7 +25,7 @@ from isotherm.sources.landing import FILES_PER_BATCH, watch
 from isotherm.sources.policy_file import read_policy_file
 from isotherm.sources.text_files import read_lines, read_numbered_lines
 from isotherm.streaming import summaries
-from isotherm.streaming.energy_appends import append_changes, resume_after_snapshot
+from isotherm.streaming.energy_appends import append_changes
 from isotherm.streaming.energy_revisions import LargeRevisions
 from isotherm.streaming.energy_state import CurrentDocuments, RegionTotals
 from isotherm.streaming.job import POLL_SECONDS, ProgressLog, StreamJob
@@ -58,13 +58,14 @@ _ARGUMENTS = {
     "--raw": {"help": "read this folder of raw tables and not the lake"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
     "--save": {"help": "write the whole result to this new Parquet folder and show nothing"},
-    "--every-change": {"action": "store_true", "help": "ignore the snapshot and keep copies"},
+    "--save-table": {"help": "write the whole result to this table of the lake and show nothing"},
+    "--keep-copies": {"action": "store_true", "help": "append a change as often as it lands"},
     "--once": {"action": "store_true", "help": "stop when all that has arrived is processed"},
     "--poll-seconds": {"type": float, "default": POLL_SECONDS, "help": "pause between polls"},
     "--fold-every": {"type": int, "default": FOLD_EVERY, "help": "batches between table rewrites"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "size of a batch"},
 }
-_RESULT = ("--rows", "--save")
+_RESULT = ("--rows", "--save", "--save-table")
 _STREAM = ("--format", "--files-per-batch", "--poll-seconds", "--fold-every", "--once")
 
 Command = Callable[[SparkSession, Namespace], DataFrame | StreamJob | None]
@@ -189,11 +190,10 @@ def build_lake(spark, given):
     return whole_lake.final_reports(spark)
 
 
-@_command("feed", "--option", "--every-change", *_STREAM)
+@_command("feed", "--option", "--keep-copies", *_STREAM)
 def follow_changes(spark, given):
     """Append the changes made since the loaded snapshot to the lake."""
-    start = append_changes if given.every_change else resume_after_snapshot
-    return start(_lake(spark, given), _changes(spark, given))
+    return append_changes(_lake(spark, given), _changes(spark, given), given.keep_copies)
 
 
 @_command("snapshot", "feed", "output", "--export-at", "--option", *_STREAM)
@@ -302,5 +302,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             _follow(spark, job, given)
         case DataFrame() as rows if given.save:
             rows.write.parquet(given.save)
+        case DataFrame() as rows if given.save_table:
+            _lake(spark, given).replace(given.save_table, rows)
         case DataFrame() as rows:
             rows.show(given.rows, truncate=60)

@@ -2,6 +2,7 @@
 
 import uuid
 from functools import cached_property
+from os import PathLike
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -25,7 +26,7 @@ class Location:
         self._path = path
 
     @staticmethod
-    def of(spark: SparkSession, path: object) -> "Location":
+    def of(spark: SparkSession, path: "AnyPath") -> "Location":
         given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         return Location(system, system.makeQualified(given))
@@ -77,6 +78,9 @@ class Location:
         return max(map(int, self.find("{-,}[0-9]*")), default=None)
 
 
+AnyPath = str | PathLike | Location
+
+
 class OwnFolder(Location):
     """A uniquely named folder that this run creates, and the only kind that it may remove."""
 

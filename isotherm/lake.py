@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from isotherm import schemas
-from isotherm.filesystem import Location
+from isotherm.filesystem import AnyPath, Location
 from isotherm.operators.layout import arranged_for_writing
 from isotherm.sinks.partitioned import PartitionedTable
 from isotherm.tables import Tables
@@ -37,7 +37,7 @@ class Lake(Tables):
     names the same `location` finds the tables there.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: object = None):
+    def __init__(self, spark: SparkSession, database: str, location: AnyPath | None = None):
         self.spark = spark
         self.database = _identifier(database)
         place = f"LOCATION {_literal(Location.of(spark, location))}" if location else ""
@@ -83,7 +83,7 @@ class Lake(Tables):
     def register(
         self,
         name: str,
-        folder: object,
+        folder: AnyPath,
         schema: str,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.cleaning import policies
-from isotherm.filesystem import Location, unique_name
+from isotherm.filesystem import AnyPath, Location, unique_name
 from isotherm.lake import POLICIES, Lake, scratch_lake
 from isotherm.operators.rows import conform, latest_per_key, stack
 from isotherm.schemas import POLICY_COLUMNS, POLICY_EXPORT, POLICY_KEY, POLICY_REJECTS, POLICY_STORE
@@ -15,7 +15,7 @@ from isotherm.tables import FolderTables, Source, open_tables
 from isotherm.workspace import cached, materialise, scratch_folder
 
 
-def policy_store(spark: SparkSession, folder: object) -> KeyedTable:
+def policy_store(spark: SparkSession, folder: AnyPath) -> KeyedTable:
     """The store in a folder: one row per policy, and the `record_id` that a stream took it from."""
     schema = f"{POLICY_STORE}, record_id bigint"
     return KeyedTable(spark, folder, schema, POLICY_KEY, version="record_id", partition="year")
@@ -36,7 +36,7 @@ def import_policies(file: PolicyFile, store: KeyedTable) -> DataFrame:
     return file.records.sparkSession.read.schema(POLICY_REJECTS).parquet(report)
 
 
-def audit_import(file: PolicyFile, stored: DataFrame, rejects_folder: object) -> DataFrame:
+def audit_import(file: PolicyFile, stored: DataFrame, rejects_folder: AnyPath) -> DataFrame:
     """Tell what an import would do with each record, and write the rejects to a new folder."""
     parsed = policies.parse_records(file.records, file.header)
     judged = materialise(parsed.select("record_id", *POLICY_KEY, "reject_reason", "record_text"))
@@ -61,7 +61,7 @@ def audit_import(file: PolicyFile, stored: DataFrame, rejects_folder: object) ->
     ).select("record_id", "outcome", *POLICY_KEY)
 
 
-def publish_policies(lake: Lake, stored: DataFrame, folder: object) -> None:
+def publish_policies(lake: Lake, stored: DataFrame, folder: AnyPath) -> None:
     """Overwrite a Parquet folder with the policies, and make it the lake's policy table."""
     target = Location.of(lake.spark, folder)
     if any(map(target.contains, stored.inputFiles())):
@@ -70,7 +70,7 @@ def publish_policies(lake: Lake, stored: DataFrame, folder: object) -> None:
     lake.register(POLICIES, folder, POLICY_EXPORT)
 
 
-def export_policies(lake: Lake, store: Connection, folder: object) -> None:
+def export_policies(lake: Lake, store: Connection, folder: AnyPath) -> None:
     """Publish the whole of a store that any Spark connector can read."""
     publish_policies(lake, store.read(lake.spark), folder)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.cleaning import temperature
+from isotherm.filesystem import AnyPath
 from isotherm.lake import READINGS, YEARLY_MEANS, Lake, scratch_lake
 from isotherm.sources.text_files import read_lines
 from isotherm.tables import Source, open_tables
@@ -15,7 +16,7 @@ MEAN_FILE_HEADER = ["Region", "Country", "Year", "AverageTemperature"]
 MEAN_FILE_OPTIONS = {"header": "true", "quote": "", "lineSep": "\n"}
 
 
-def write_mean_files(means: DataFrame, folder: object, legacy: bool = False) -> None:
+def write_mean_files(means: DataFrame, folder: AnyPath, legacy: bool = False) -> None:
     """Write yearly means as CSV files with a header each, refusing a folder that exists.
 
     The `legacy` layout has a tab in front of the mean.
@@ -34,18 +35,18 @@ def _with_empty_text(means: DataFrame) -> DataFrame:
     return means.fillna("", ["region", "country", "year"])
 
 
-def read_mean_files(spark: SparkSession, folder: object) -> DataFrame:
+def read_mean_files(spark: SparkSession, folder: AnyPath) -> DataFrame:
     """The rows of a folder of yearly means in either layout, with the year as text."""
     reader = spark.read.schema(schemas.YEARLY_MEAN_FILES).options(**MEAN_FILE_OPTIONS)
     return _with_empty_text(reader.csv(str(folder)))
 
 
-def average_by_year(spark: SparkSession, input_path: object, output_path: object) -> None:
+def average_by_year(spark: SparkSession, input_path: AnyPath, output_path: AnyPath) -> None:
     """Turn text files of daily temperatures into a new CSV folder of yearly means."""
     write_mean_files(temperature.yearly_means(read_lines(spark, input_path)), output_path)
 
 
-def register_mean_files(lake: Lake, folder: object) -> DataFrame:
+def register_mean_files(lake: Lake, folder: AnyPath) -> DataFrame:
     """Declare an external table over a folder of yearly means, and return its typed rows.
 
     The table keeps the year as text, since the CSV reader would accept digits of any script.

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import regions
@@ -22,34 +22,61 @@ MIN_PEERS = 3
 _UNEXPLAINED = 1e-10
 
 
-def _year_equations(panel: DataFrame) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """The years, and the normal equations of their levels once the country means are taken out."""
-    found = collect_at_most(panel.select("year").distinct(), MAX_YEARS, "different years")
-    years = sorted(year for (year,) in found)
+def _year_overlaps(panel: DataFrame, years: list[int]) -> np.ndarray:
+    """For every two years, the countries that have both, each weighing 1 over its year count."""
     has_year = F.transform(
         F.lit(years).cast("array<int>"), lambda year: F.array_contains("years", year).cast("double")
     )
-    overlap = Summarizer.sum(array_to_vector(has_year), 1 / F.size("years")).alias("overlap")
-    sums = panel.groupBy("year").agg(overlap, F.count("*").alias("n"), F.sum("y").alias("y"))
-    rows = sorted(sums.collect(), key=lambda row: row.year)
-    overlaps = np.reshape([row.overlap.toArray() for row in rows], (len(years), len(years)))
-    return years, np.diag([row.n for row in rows]) - overlaps, np.array([row.y for row in rows])
+    sums = (
+        panel.where(F.col("year") == F.array_min("years"))
+        .withColumns({"has_year": array_to_vector(has_year), "weight": 1 / F.size("years")})
+        .withColumn("year", F.explode("years"))
+        .groupBy("year")
+        .agg(Summarizer.sum(F.col("has_year"), F.col("weight")))
+    )
+    by_year = dict(sums.collect())
+    return np.reshape([by_year[year].toArray() for year in years], (len(years), len(years)))
 
 
-def _year_components(panel: DataFrame) -> DataFrame:
-    """An orthonormal basis of what the year levels can explain, as a list of loadings per year.
+def _year_components(panel: DataFrame, totals: list[Row]) -> DataFrame:
+    """An orthonormal basis of what the year levels can explain once country means are taken out.
 
-    With each loading comes the `outcome`'s coordinate on that component.
+    Gives per year and component its `loading`, and the `outcome`'s coordinate on that component.
     """
-    years, matrix, outcome = _year_equations(panel)
-    sizes, directions = np.linalg.eigh(matrix)
+    years = [total.year for total in totals]
+    normal_matrix = np.diag([total.n for total in totals]) - _year_overlaps(panel, years)
+    sizes, directions = np.linalg.eigh(normal_matrix)
     # Adding a constant to all year levels changes nothing, so some directions have no size.
     real = sizes > 1e-13 * sizes.max(initial=1.0)
     loadings = directions[:, real] / np.sqrt(sizes[real])
-    coordinates = (outcome @ loadings).tolist()
-    columns = {"year": years, "loading": loadings.tolist(), "outcome": [coordinates] * len(years)}
-    schema = "year int, loading array<double>, outcome array<double>"
-    return panel.sparkSession.createDataFrame(pa.table(columns), schema)
+    outcome = np.array([total.y for total in totals]) @ loadings
+    at, component = np.indices(loadings.shape).reshape(2, -1)
+    columns = {
+        "year": np.array(years, np.int32)[at],
+        "component": component,
+        "loading": loadings.ravel(),
+        "outcome": outcome[component],
+    }
+    return panel.sparkSession.createDataFrame(pa.table(columns))
+
+
+def _treatment_sums(panel: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per policy type and year, sums of `x`: being treated, less the country's mean of that."""
+    start = F.col("first_policy_year")
+    is_treated, x = F.col("year") >= start, F.col("x")
+    treated_share = F.size(F.filter("years", lambda year: year >= start)) / F.size("years")
+    return (
+        first_policy_years(policies.where(F.col("policy_type") != ""), "policy_type")
+        .join(panel, "country", "left")
+        .withColumn("x", is_treated.cast("double") - treated_share)
+        .groupBy("policy_type", "year")
+        .agg(
+            F.count_if(is_treated).alias("treated"),
+            F.sum(x).alias("x"),
+            F.sum(x * x).alias("xx"),
+            F.sum(x * F.col("y")).alias("xy"),
+        )
+    )
 
 
 def policy_fixed_effect(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,36 +97,21 @@ def policy_fixed_effect(spark: SparkSession, source: Source) -> DataFrame:
             F.collect_list("year").over(country).alias("years"),
         )
     )
-    start = F.col("first_policy_year")
-    is_treated, x = F.col("year") >= start, F.col("x")
-    treated_share = F.size(F.filter("years", lambda year: year >= start)) / F.size("years")
-    by_year = (
-        first_policy_years(tables.policies.where(F.col("policy_type") != ""), "policy_type")
-        .join(panel, "country", "left")
-        .withColumn("x", is_treated.cast("double") - treated_share)
-        .groupBy("policy_type", "year")
-        .agg(
-            F.count_if(is_treated).alias("treated"),
-            F.sum(x).alias("x"),
-            F.sum(x * x).alias("xx"),
-            F.sum(x * F.col("y")).alias("xy"),
-        )
-    )
-    by_year = materialise(by_year)
-    coordinate = F.sum(x * F.col("loading"))
+    by_year = panel.groupBy("year").agg(F.count("*").alias("n"), F.sum("y").alias("y"))
+    totals = sorted(collect_at_most(by_year, MAX_YEARS, "different years"))
+    sums = materialise(_treatment_sums(panel, tables.policies))
+    coordinate = F.sum(F.col("x") * F.col("loading"))
     explained = (
-        by_year.join(_year_components(panel), "year")
-        .select("policy_type", x, F.posexplode(F.arrays_zip("loading", "outcome")))
-        .select("*", "col.*")
-        .groupBy("policy_type", "pos", "outcome")
+        sums.join(_year_components(panel, totals), "year")
+        .groupBy("policy_type", "component", "outcome")
         .agg((-coordinate * coordinate).alias("xx"), (-coordinate * F.col("outcome")).alias("xy"))
     )
     is_determined = F.sum("xx") > _UNEXPLAINED * F.sum(F.abs("xx"))
     return (
-        stack(by_year, explained)
+        stack(sums, explained)
         .groupBy("policy_type")
         .agg(
-            F.lit(panel.count()).cast("bigint").alias("observation_count"),
+            F.lit(sum(total.n for total in totals)).cast("bigint").alias("observation_count"),
             count_or_zero("treated").alias("treated_count"),
             F.when(is_determined, F.sum("xy") / F.sum("xx")).alias("effect"),
         )

@@ -16,19 +16,20 @@ from isotherm.plans.series import along_years, of_listed_countries, yearly_figur
 from isotherm.plans.views import fossil_vs_disasters
 from isotherm.schemas import COUNTRY_YEAR, ENERGY_FAMILIES, ENERGY_SOURCES
 from isotherm.tables import Source, open_tables
+from isotherm.workspace import materialise
 
 
-def _extremes(prefix: str) -> dict[str, Column]:
-    columns = {f"{prefix}_year": F.col("year")}
-    for family, sources in ENERGY_FAMILIES.items():
-        columns[f"{prefix}_max_{family}"] = strict_greatest(sources)
-        columns[f"{prefix}_min_{family}"] = strict_least(sources)
-    return columns
+def _extremes() -> dict[str, Column]:
+    return {
+        f"{name}_{family}": extreme(sources)
+        for family, sources in ENERGY_FAMILIES.items()
+        for name, extreme in (("max", strict_greatest), ("min", strict_least))
+    }
 
 
-def _keyed_by_disaster_year(energy: DataFrame, years_on: int, columns: dict[str, Column]):
-    moved = energy.withColumns(columns).withColumn("year", year_plus(years_on))
-    return moved.select(*COUNTRY_YEAR, *columns)
+def _seen_from(reports: DataFrame, years_on: int, name: str) -> DataFrame:
+    """The reports under the year from which they lie `years_on` away."""
+    return reports.withColumn("year", year_plus(-years_on)).withColumnRenamed("report", name)
 
 
 def energy_around_disasters(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,13 +39,21 @@ def energy_around_disasters(spark: SparkSession, source: Source) -> DataFrame:
     unless all three sources of its family were reported.
     """
     tables = open_tables(spark, source)
-    energy = of_listed_countries(tables.energy, tables)
-    previous, following = _extremes("previous"), _extremes("next")
-    struck = tables.disasters.counts("year", required=(REGION, COUNTRY))
-    before = struck.join(_keyed_by_disaster_year(energy, 1, previous), COUNTRY_YEAR)
-    after = _keyed_by_disaster_year(energy, -1, following)
-    return many_to_many_join(before, after, COUNTRY_YEAR).select(
-        "year", "region_name", F.col("country").alias("country_name"), *previous, *following
+    figures = ["year", *_extremes()]
+    reports = materialise(
+        of_listed_countries(tables.energy, tables)
+        .withColumns(_extremes())
+        .select(*COUNTRY_YEAR, F.struct(*figures).alias("report"))
+    )
+    struck = materialise(tables.disasters.counts("year", required=(REGION, COUNTRY)))
+    before = struck.join(_seen_from(reports, -1, "previous"), COUNTRY_YEAR)
+    sides = [
+        F.col(side)[figure].alias(f"{side}_{figure}")
+        for side in ("previous", "next")
+        for figure in figures
+    ]
+    return many_to_many_join(before, _seen_from(reports, 1, "next"), COUNTRY_YEAR).select(
+        "year", "region_name", F.col("country").alias("country_name"), *sides
     )
 
 

@@ -1,19 +1,21 @@
 """How temperatures relate to disasters and to policies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.disasters import COUNTRY, REGION, SUBGROUP, SUBTYPE, TYPE, Disasters
 from isotherm.functions.numeric import correlation, count_or_zero, previous_year_value, year_plus
 from isotherm.operators.joins import many_to_many_join
 from isotherm.plans.series import along_years, policy_counts, yearly_temperatures
-from isotherm.schemas import COUNTRY_YEAR
+from isotherm.schemas import COUNTRY_YEAR, REGION_YEAR
 from isotherm.tables import Source, Tables, open_tables
 from isotherm.workspace import materialise
 
 BAND_DEGREES = 5
 FIRST_ROWS = 50
 
+_CLASSES = ["subgroup", "type", "subtype"]
+
 
 def policies_by_temperature(spark: SparkSession, source: Source) -> DataFrame:
     """Policy counts by type, sector, country and year, next to that year's mean temperature.
@@ -40,50 +42,45 @@ def _distinct_means(tables: Tables) -> DataFrame:
     )
 
 
-def _disaster_kinds(region_years: DataFrame, disasters: Disasters) -> DataFrame:
-    """Count each region and year's disasters by name and class; none gives nulls and a 0."""
+def _place() -> Column:
+    # As one struct, the key also matches where the year is null.
+    return F.struct(*REGION_YEAR).alias("place")
+
+
+def _disaster_kinds(means: DataFrame, disasters: Disasters) -> DataFrame:
+    """Count the disasters of each `place` with a mean by name and class; none gives nulls and 0."""
     region_ids = disasters.lookup(REGION).withColumnRenamed(REGION.name_column, "region")
-    places = region_years.join(region_ids, "region", "left")
+    places = means.select(*REGION_YEAR).distinct().join(region_ids, "region", "left")
     tally = disasters.only(places, ["regionid", "year"]).tally(
         "regionid", "year", "eventname", optional=(SUBGROUP, TYPE, SUBTYPE)
     )
+    classes = [F.col(f"disaster_{name}").alias(name) for name in _CLASSES]
     return (
         places.join(tally, ["regionid", "year"], "left")
-        .groupBy(
-            "region",
-            "year",
-            "eventname",
-            F.col("disaster_subgroup").alias("subgroup"),
-            F.col("disaster_type").alias("type"),
-            F.col("disaster_subtype").alias("subtype"),
-        )
+        .groupBy(_place(), "eventname", *classes)
         .agg(count_or_zero("disaster_count").alias("disaster_count"))
     )
 
 
-def _rises_with_disasters(later: DataFrame, means: DataFrame, disasters: Disasters) -> DataFrame:
-    earlier = means.select(
-        "region",
-        year_plus(1).alias("year"),
-        F.col("mean").alias("earlier_mean"),
-        F.col("copies").alias("earlier_copies"),
-    )
-    # As one struct, the key also matches where the year is null.
-    place = F.struct("region", "year").alias("place")
-    rises = many_to_many_join(later, earlier, ["region", "year"], "left").select(
-        place,
+def _as_earlier(means: DataFrame) -> DataFrame:
+    """The means under the year that follows theirs."""
+    renamed = means.withColumnsRenamed({"mean": "earlier_mean", "copies": "earlier_copies"})
+    return renamed.withColumn("year", year_plus(1))
+
+
+def _rises(compared: DataFrame) -> DataFrame:
+    return compared.select(
+        _place(),
         (F.col("mean") - F.col("earlier_mean")).alias("temp_increase"),
         (F.col("copies") * F.coalesce("earlier_copies", F.lit(1))).alias("pairs"),
     )
-    names = ["eventname", "subgroup", "type", "subtype"]
-    kinds = _disaster_kinds(later.select("region", "year").distinct(), disasters)
-    kinds = materialise(kinds.select(place, *names, "disaster_count"))
-    return many_to_many_join(kinds, rises, ["place"]).select(
-        "place.*",
-        "temp_increase",
-        *names,
-        (F.col("disaster_count") * F.col("pairs")).alias("disaster_count"),
-    )
+
+
+def _rise_report(matched: DataFrame) -> DataFrame:
+    combinations = (F.col("disaster_count") * F.col("pairs")).alias("disaster_count")
+    report = matched.select("place.*", "temp_increase", "eventname", *_CLASSES, combinations)
+    # The further columns let the sort spread one large region and year over several tasks.
+    return report.orderBy(*report.columns)
 
 
 def temperature_rise_vs_disasters(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,19 +92,26 @@ def temperature_rise_vs_disasters(spark: SparkSession, source: Source) -> DataFr
     """
     tables = open_tables(spark, source)
     means = _distinct_means(tables)
-    report = _rises_with_disasters(means, means, tables.disasters)
-    # The last two columns let the sort spread one large region and year over several tasks.
-    return report.orderBy("region", "year", "temp_increase", "eventname")
+    rises = _rises(many_to_many_join(means, _as_earlier(means), REGION_YEAR, "left"))
+    kinds = materialise(_disaster_kinds(means, tables.disasters))
+    return _rise_report(many_to_many_join(kinds, rises, ["place"]))
 
 
 def temperature_rise_first_50(spark: SparkSession, source: Source) -> DataFrame:
-    """The first 50 rows of `temperature_rise_vs_disasters`, by region and year."""
+    """The first 50 rows of `temperature_rise_vs_disasters`, by region and year.
+
+    Every mean, difference and kind of disaster gives at least one row, so the first 50 of each are
+    enough, and the rest of the report is never computed.
+    """
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*rows.columns).limit(FIRST_ROWS)
+
     tables = open_tables(spark, source)
     means = _distinct_means(tables)
-    # Every mean gives at least one row, so the first rows all stem from the first means.
-    first_means = means.orderBy("region", "year", "mean").limit(FIRST_ROWS)
-    report = _rises_with_disasters(first_means, means, tables.disasters)
-    return report.orderBy(*report.columns).limit(FIRST_ROWS)
+    rises = _rises(first(means).join(_as_earlier(means), REGION_YEAR, "left"))
+    kinds = _disaster_kinds(first(means), tables.disasters)
+    return _rise_report(first(kinds).join(first(rises), "place")).limit(FIRST_ROWS)
 
 
 def disaster_temperature_range(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.filesystem import Location, OwnFolder
+from isotherm.filesystem import AnyPath, Location, OwnFolder
 from isotherm.operators.rows import conform, latest_per_key, stack, with_keys, without_keys
 from isotherm.schemas import column_names
 from isotherm.sinks.partitioned import PartitionedTable
 
+# Buckets are only folders. A large one is written, and read, by as many tasks as it needs.
 BUCKETS = 8
 FOLD_EVERY = 200
 
@@ -28,7 +29,7 @@ class KeyedTable:
     def __init__(
         self,
         spark: SparkSession,
-        folder: object,
+        folder: AnyPath,
         schema: str,
         key: Sequence[str],
         version: str | None = None,

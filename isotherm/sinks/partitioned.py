@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.filesystem import Location, OwnFolder
+from isotherm.filesystem import AnyPath, Location, OwnFolder
 from isotherm.operators.layout import arranged_for_writing
 from isotherm.operators.rows import collect_at_most, conform, without_keys
 from isotherm.schemas import column_names
@@ -29,7 +29,7 @@ class PartitionedTable:
     def __init__(
         self,
         spark: SparkSession,
-        folder: object,
+        folder: AnyPath,
         schema: str,
         partition: str,
         catalog_name: str | None = None,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.filesystem import AnyPath
 from isotherm.functions.text import trim_padding, whole
 from isotherm.sources.text_files import read_lines
 
@@ -29,7 +30,7 @@ def _entries_of_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_export(
-    spark: SparkSession, path: object, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession, path: AnyPath, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
     """The `doc_id`, `rev` and JSON `doc` of every entry that has a document.
 

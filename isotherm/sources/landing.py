@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import schemas
-from isotherm.filesystem import Location
+from isotherm.filesystem import AnyPath, Location
 from isotherm.tables import FolderTables
 
 FILES_PER_BATCH = 1000
@@ -11,7 +11,7 @@ FILES_PER_BATCH = 1000
 
 def watch(
     spark: SparkSession,
-    path: object,
+    path: AnyPath,
     schema: str,
     file_format: str = "parquet",
     files_per_batch: int = FILES_PER_BATCH,

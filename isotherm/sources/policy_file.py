@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.cleaning.policies import USUAL_HEADER
+from isotherm.filesystem import AnyPath
 from isotherm.functions.csv_fields import ends_inside_quotes, raw_fields, unquote
 from isotherm.operators.rows import collect_at_most
 from isotherm.sources.text_files import read_numbered_lines, split_of
@@ -89,7 +90,7 @@ def _header(first_lines: DataFrame) -> tuple[str, ...]:
     return tuple(found[0].names) if found else USUAL_HEADER
 
 
-def _read_csv(spark: SparkSession, path: object) -> PolicyFile:
+def _read_csv(spark: SparkSession, path: AnyPath) -> PolicyFile:
     scanned = materialise(_scanned_lines(read_numbered_lines(spark, path)))
     ended_before = _true("ended") - (~_true("open")).cast("int")
     lines = scanned.join(materialise(_split_starts(scanned)), "split")
@@ -103,7 +104,7 @@ def _read_csv(spark: SparkSession, path: object) -> PolicyFile:
     return PolicyFile(records, _header(lines.where(F.col("starts_file") & (ended_before == 0))))
 
 
-def read_policy_file(spark: SparkSession, path: object, file_format: str = "csv") -> PolicyFile:
+def read_policy_file(spark: SparkSession, path: AnyPath, file_format: str = "csv") -> PolicyFile:
     """The records of a CSV file or folder, numbered in file order, and its column names.
 
     A file without a header has the usual columns. In any other format, such as Parquet, the file

@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotherm.filesystem import AnyPath
 from isotherm.workspace import materialise
 
 # Spark numbers the rows of a task in this many bits.
 _LINE_BITS = 33
 
 
-def read_lines(spark: SparkSession, path: object) -> DataFrame:
+def read_lines(spark: SparkSession, path: AnyPath) -> DataFrame:
     """The `line`s of a file or folder. Only a line feed ends a line."""
     return spark.read.text(str(path), lineSep="\n").select(F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, path: object) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: AnyPath) -> DataFrame:
     """Lines with their `source_file` and a `line_id` that rises with file name and position.
 
     Files are read in splits, in parallel. The id is the number of the line's split followed by its

@@ -1,4 +1,4 @@
-"""Streams that append the changes of energy documents to the lake."""
+"""The stream that appends the changes of energy documents to the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,47 +11,38 @@ from isotherm.schemas import ENERGY_COLUMNS
 from isotherm.sources.landing import watch_table
 from isotherm.streaming.job import StreamJob
 from isotherm.tables import FolderTables
-from isotherm.workspace import cached
+from isotherm.workspace import materialise
 
 
-def _cleaned(changes: DataFrame) -> DataFrame:
-    """The usable changes; each batch's progress report counts them and the skipped ones."""
-    counted = energy.flatten_changes(changes).observe("documents", *energy.load_counts())
-    return energy.usable(counted).select("doc_id", "seq", *ENERGY_COLUMNS)
+def append_changes(lake: Lake, changes: DataFrame, keep_copies: bool = False) -> StreamJob:
+    """Append a row for each change after the position that `load_snapshot` saved, if it saved one.
 
+    Nothing is merged: every revision adds its row, and a deletion adds a row of nulls. Each batch's
+    progress report counts the usable and the skipped documents.
 
-def append_changes(lake: Lake, changes: DataFrame) -> StreamJob:
-    """Append one row for every change from the start of the feed, merging nothing.
-
-    A change that lands twice gives two rows, and a deletion gives a row of nulls.
-    """
-    table = lake.energy_table()
-    return StreamJob(_cleaned(changes), table.append, table.journal / "every_change")
-
-
-def resume_after_snapshot(lake: Lake, changes: DataFrame) -> StreamJob:
-    """Append each change once that is newer than the position saved by `load_snapshot`.
-
-    A copy may land any time later, so no watermark could bound a state of seen changes. The table
-    itself tells which it has, and Parquet's statistics narrow that look to the batch's range.
+    A change that lands again is dropped unless `keep_copies` is set. A copy may come at any time,
+    so no watermark could bound a state of seen changes. Instead the table tells which ones it has,
+    and Parquet's statistics narrow that look to the batch's range of positions.
     """
     table = lake.energy_table()
+    table.finish_merges()
 
     def append_unseen(batch: DataFrame, receipt: Location) -> None:
-        with cached(batch):
-            first, last = batch.agg(F.min("seq"), F.max("seq")).first()
-            seen = table.read().where(F.col("seq").between(first, last))
-            table.append(batch.distinct().join(seen, "seq", "left_anti"), receipt)
+        batch = materialise(batch)
+        first, last = batch.agg(F.min("seq"), F.max("seq")).first()
+        seen = table.read().where(F.col("seq").between(first, last))
+        table.append(batch.distinct().join(seen, "seq", "left_anti"), receipt)
 
-    table.finish_merges()
-    newer = energy.after_mark(changes, saved_mark(table))
-    return StreamJob(_cleaned(newer), append_unseen, table.journal / "after_snapshot")
+    flattened = energy.flatten_changes(energy.after_mark(changes, saved_mark(table)))
+    counted = flattened.observe("documents", *energy.load_counts())
+    rows = energy.usable(counted).select("doc_id", "seq", *ENERGY_COLUMNS)
+    return StreamJob(rows, table.append if keep_copies else append_unseen, table.journal / "stream")
 
 
 def energy_changes_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that `append_changes` adds to an empty lake."""
+    """The rows that `append_changes` adds to an empty lake when it keeps copies."""
     lake = scratch_lake(spark)
-    append_changes(lake, watch_table(spark, folder, "energy_changes")).catch_up()
+    append_changes(lake, watch_table(spark, folder, "energy_changes"), keep_copies=True).catch_up()
     return lake.energy
 
 
@@ -59,5 +50,5 @@ def energy_snapshot_then_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The energy table after the snapshot was loaded and the feed followed from its position."""
     lake = scratch_lake(spark)
     load_snapshot(lake, FolderTables(spark, folder).read("energy_docs"))
-    resume_after_snapshot(lake, watch_table(spark, folder, "energy_changes")).catch_up()
+    append_changes(lake, watch_table(spark, folder, "energy_changes")).catch_up()
     return lake.read(ENERGY)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.cleaning import energy
-from isotherm.filesystem import Location
+from isotherm.filesystem import AnyPath, Location
 from isotherm.operators.ordered import with_neighbours
 from isotherm.operators.rows import latest_per_key, stack
 from isotherm.sinks.keyed import KeyedTable
@@ -28,7 +28,7 @@ class LargeRevisions:
     changes what the next is compared with, which can list or withdraw that one.
     """
 
-    def __init__(self, spark: SparkSession, folder: object, threshold: float = THRESHOLD):
+    def __init__(self, spark: SparkSession, folder: AnyPath, threshold: float = THRESHOLD):
         self.table = KeyedTable(spark, folder, _SCHEMA, ["seq"])
         self.threshold = threshold
 

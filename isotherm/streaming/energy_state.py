@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.cleaning import energy
-from isotherm.filesystem import Location
+from isotherm.filesystem import AnyPath, Location
 from isotherm.functions import regions
 from isotherm.functions.numeric import total
 from isotherm.operators import running_sums
@@ -29,7 +29,7 @@ _SUMS = "fossil_total double, renewable_total double"
 class CurrentDocuments:
     """A table of the newest usable version of every document."""
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         schema = f"{schemas.ENERGY_VERSIONS}, is_deleted boolean"
         self.table = KeyedTable(spark, folder, schema, ["doc_id"], version="seq")
 
@@ -50,10 +50,10 @@ class RegionTotals:
     """A table of the consumption that the current documents report, per continent and year.
 
     A second table remembers each document's share. A batch takes back the old shares of its
-    documents and adds the new ones, so its work does not grow with the documents it leaves alone.
+    documents and adds the new ones, and only the totals that this changes are written.
     """
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         shares = f"doc_id string, seq bigint, is_deleted boolean, {_GROUP}, {_SUMS}"
         totals = f"{_GROUP}, row_count bigint, {_SUMS}, parts {running_sums.PARTS}"
         self.totals = KeyedTable(spark, folder, totals, schemas.REGION_YEAR)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.cleaning import policies
-from isotherm.filesystem import Location
+from isotherm.filesystem import AnyPath, Location
 from isotherm.loads.policies import policy_store
 from isotherm.operators.rows import latest_per_key
 from isotherm.schemas import POLICY_KEY, POLICY_REJECTS
@@ -15,7 +15,7 @@ from isotherm.tables import FolderTables
 from isotherm.workspace import cached, scratch_folder
 
 
-def upsert_policies(records: DataFrame, store: KeyedTable, rejects_folder: object) -> StreamJob:
+def upsert_policies(records: DataFrame, store: KeyedTable, rejects_folder: AnyPath) -> StreamJob:
     """Upsert each batch and append its skipped records to a folder, partitioned by reason.
 
     A key holds the record with the greatest `record_id`, whichever arrived last.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from isotherm.cleaning import temperature
 from isotherm.disasters import REGION, SUBGROUP
+from isotherm.filesystem import AnyPath
 from isotherm.sinks.keyed import KeyedTable
 from isotherm.sources.landing import watch_table
 from isotherm.streaming.job import StreamJob
@@ -22,7 +23,7 @@ from isotherm.workspace import scratch_folder
 class Summary:
     """A table of aggregates, and the `job` that updates it."""
 
-    def __init__(self, aggregates: DataFrame, key: Sequence[str], folder: object):
+    def __init__(self, aggregates: DataFrame, key: Sequence[str], folder: AnyPath):
         schema = ", ".join(f"{name} {data_type}" for name, data_type in aggregates.dtypes)
         self.table = KeyedTable(aggregates.sparkSession, folder, schema, key)
         self.job = StreamJob(
@@ -39,12 +40,12 @@ class Summary:
         return self.table.read()
 
 
-def yearly_means(lines: DataFrame, folder: object) -> Summary:
+def yearly_means(lines: DataFrame, folder: AnyPath) -> Summary:
     """The mean temperature per region, country and year, without reading old files again."""
     return Summary(temperature.yearly_means(lines), ["region", "country", "year"], folder)
 
 
-def weekly_temperatures(lines: DataFrame, folder: object) -> Summary:
+def weekly_temperatures(lines: DataFrame, folder: AnyPath) -> Summary:
     """The readings per country and the week, Monday to Sunday, in which they were measured."""
     monday = F.date_sub("reading_date", F.weekday("reading_date")).alias("week_start")
     weeks = (
@@ -60,7 +61,7 @@ def weekly_temperatures(lines: DataFrame, folder: object) -> Summary:
     return Summary(weeks, ["country", "week_start"], folder)
 
 
-def disaster_counts(events: DataFrame, lookups: Tables, folder: object) -> Summary:
+def disaster_counts(events: DataFrame, lookups: Tables, folder: AnyPath) -> Summary:
     """The disasters per region, year and subgroup, each under the names it was entered with."""
     key = [REGION.name_column, "year", SUBGROUP.name_column]
     counts = (

@@ -6,6 +6,9 @@ import pytest
 from isotherm.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
+# The tests run thousands of tiny jobs, for which optimising compilation costs more than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +17,7 @@ def spark(tmp_path_factory):
         "local[*]",
         settings={
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.checkpoint.dir": str(scratch / "shared"),

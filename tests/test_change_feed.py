@@ -41,7 +41,7 @@ def test_every_change_is_polled_once_across_restarts(spark, tmp_path, position):
     for known in (14, 25):
         file.write_text(json.dumps([position(number) for number in numbers[:known]]))
         changes = poll_changes(spark, str(file), FileFeed, page_size=10, connections=2)
-        query = append_changes(lake, changes).start(poll_seconds=0.1)
+        query = append_changes(lake, changes, keep_copies=True).start(poll_seconds=0.1)
         try:
             query.processAllAvailable()
         finally:

@@ -85,6 +85,8 @@ def test_a_built_lake_answers_sql(run, result, awkward):
     run("build-lake", awkward)
     by_sql = result("sql", "SELECT * FROM disaster_details WHERE EXISTS (SELECT 1 FROM country)")
     assert_as_stated(by_sql, awkward, "disaster_details")
+    run("report", "disaster_rollup", "--save-table", "by_decade")
+    assert_as_stated(result("sql", "SELECT * FROM by_decade"), awkward, "disaster_rollup")
 
 
 def test_a_stream_that_runs_once_leaves_a_plain_table(spark, run, awkward, tmp_path, monkeypatch):

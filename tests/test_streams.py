@@ -16,7 +16,7 @@ from isotherm.loads.policies import policy_store
 from isotherm.sinks.keyed import KeyedTable
 from isotherm.sources.landing import watch
 from isotherm.streaming import summaries
-from isotherm.streaming.energy_appends import append_changes, resume_after_snapshot
+from isotherm.streaming.energy_appends import append_changes
 from isotherm.streaming.energy_revisions import LargeRevisions
 from isotherm.streaming.energy_state import CurrentDocuments, RegionTotals
 from isotherm.streaming.policies import upsert_policies
@@ -70,7 +70,9 @@ def change(seq: int, doc_id: str, coal: object = 0, emissions: float = 1) -> tup
 @pytest.mark.parametrize("step", [(Location, "move_to"), (OwnFolder, "remove")])
 def test_changes_are_appended_exactly_once(spark, awkward, feed, step):
     lake = scratch_lake(spark)
-    feed.deliver_with_a_stop(awkward, lambda: append_changes(lake, feed.stream), stop_after(*step))
+    feed.deliver_with_a_stop(
+        awkward, lambda: append_changes(lake, feed.stream, keep_copies=True), stop_after(*step)
+    )
     assert_as_stated(lake.energy, awkward, "energy_changes_stream")
 
 
@@ -79,7 +81,7 @@ def test_the_stream_takes_over_from_the_snapshot(spark, awkward, feed, snapshot)
 
     def load_and_follow():
         load_snapshot(lake, snapshot)
-        return resume_after_snapshot(lake, feed.stream)
+        return append_changes(lake, feed.stream)
 
     feed.deliver_with_a_stop(awkward, load_and_follow, stop_after(Location, "move_to"))
     assert_as_stated(lake.read(ENERGY), awkward, "energy_snapshot_then_stream")
