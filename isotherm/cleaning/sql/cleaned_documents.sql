@@ -1,3 +1,4 @@
+-- The twelve lake columns of each document text, and the reason if it cannot be used.
 WITH typed AS (
   SELECT doc, text, json_type, [coalesce(parent, '.'), field] AS path,
     CASE

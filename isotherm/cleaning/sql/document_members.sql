@@ -1,3 +1,4 @@
+-- The keys of each document, two levels deep; of a repeated key the last value counts.
 WITH objects AS MATERIALIZED $json_objects,
 top_level AS MATERIALIZED (
   SELECT doc, NULL::VARCHAR AS parent, member.key AS field, member.value, member.type

@@ -1,3 +1,4 @@
+-- Each raw line with its fields as written and trimmed, and its temperature if that is a number.
 SELECT *,
   string_split(line, ',') AS raw,
   list_transform(raw, lambda f: regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+\z', '', 'g'))

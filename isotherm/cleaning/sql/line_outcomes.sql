@@ -1,3 +1,4 @@
+-- Each raw line with the reason why the yearly means drop it, or "kept".
 SELECT *,
   CASE
     WHEN starts_with(line, 'Region') THEN 'header'

@@ -1,3 +1,4 @@
+-- The store's columns of each record, and the reason if the import skips it.
 WITH split AS (
   SELECT record_id,
     regexp_full_match(record_text || ';', '(("([^"]|"")*"|[^";][^;]*|);){8,}') AS well_formed,

@@ -259,7 +259,7 @@ def sql(spark, given):
     """Run SQL over the lake's tables and views."""
     lake = _lake(spark, given)
     register_views(spark, lake)
-    spark.catalog.setCurrentDatabase(lake.database)
+    lake.use()
     return spark.sql(given.statement)
 
 

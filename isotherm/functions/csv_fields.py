@@ -3,7 +3,7 @@
 A field may stand in double quotes and then hold separators, line breaks and doubled quotes. There
 is no other escape, and a quote inside an unquoted field is an ordinary character. Spark's CSV
 parser repairs broken quoting silently, so the grammar is spelt out here to be able to report it.
-The quantifiers are possessive, which keeps matching linear on fields of any length.
+The patterns never backtrack, which keeps matching linear on fields of any length.
 """
 
 from pyspark.sql import Column
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.text import whole
 
-_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'{_OPENED}"|(?!")[^;]*+'
+_OPENED = r'"(?>[^"]*)(?:""(?>[^"]*))*+'
+_FIELD = rf'{_OPENED}"|(?!")(?>[^;]*)'
 
 
 def raw_fields(record: Column) -> Column:

@@ -19,9 +19,11 @@ POLICIES = "climate_policies"
 READINGS = "temperature_readings"
 YEARLY_MEANS = "temperature_yearly"
 
+_NAME = re.compile(r"\w+", re.ASCII)
+
 
 def _identifier(name: str) -> str:
-    if not re.fullmatch(r"\w+", name, re.ASCII):
+    if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is no valid name for a database or a table")
     return name.lower()
 
@@ -42,7 +44,7 @@ class Lake(Tables):
         self.database = _identifier(database)
         place = f"LOCATION {_literal(Location.of(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {place}")
-        address = spark.catalog.getDatabase(f"`{self.database}`").locationUri
+        address = spark.catalog.getDatabase(self.database).locationUri
         self.location = Location.of(spark, unquote(address))
 
     def full_name(self, name: str) -> str:
@@ -69,6 +71,13 @@ class Lake(Tables):
     def yearly_means(self) -> DataFrame:
         return self.read(YEARLY_MEANS)
 
+    def use(self) -> None:
+        """Let this session's SQL address the lake's tables by their bare names."""
+        self.spark.catalog.setCurrentDatabase(self.database)
+        for name in filter(_NAME.fullmatch, self.location.find()):
+            if self._is_unlisted(name) and self.folder(name).find("{*.parquet,*=*}"):
+                self.read(name).createOrReplaceTempView(name)
+
     def preview(self, name: str, count: int = 10) -> DataFrame:
         """Any few rows of a table, to see that a load worked."""
         return self.read(name).limit(count)

@@ -1,3 +1,4 @@
+-- Both reports, with the loaded rows standing in for the energy and policy tables.
 WITH loaded_energy AS MATERIALIZED $energy_snapshot_then_stream,
 loaded_policies AS MATERIALIZED $policy_csv_import
 FROM (

@@ -7,7 +7,7 @@ from isotherm.lake import POLICIES, Lake, scratch_lake
 from isotherm.loads.disasters import as_database, copy_database
 from isotherm.loads.energy import load_snapshot
 from isotherm.loads.policies import import_policies, policy_store, publish_policies
-from isotherm.loads.temperature import load_yearly_means
+from isotherm.loads.temperature import load_readings, load_yearly_means
 from isotherm.operators.rows import stack
 from isotherm.plans.views import register_views
 from isotherm.session import run_together
@@ -19,10 +19,11 @@ from isotherm.tables import FolderTables
 REPORTS = ["policy_effect_on_energy", "fossil_vs_disasters"]
 
 
-def build_lake(lake: Lake, folder: str) -> None:
+def build_lake(lake: Lake, folder: str, with_readings: bool = True) -> None:
     """Load the four sources of a folder of raw tables side by side, then register the views.
 
-    Every load can be repeated, so a build that was stopped is simply started again.
+    Every load can be repeated, so a build that was stopped is simply started again. The table of
+    readings is needed only by the analyses of single days.
     """
     spark = lake.spark
     raw = FolderTables(spark, folder)
@@ -37,13 +38,15 @@ def build_lake(lake: Lake, folder: str) -> None:
         import_policies(PolicyFile(raw.read("policy_csv")), store)
         publish_policies(lake, store.read(), lake.folder(POLICIES))
 
-    run_together(
-        spark,
-        load_energy,
-        load_policies,
-        lambda: load_yearly_means(lake, raw.read("temperature_lines")),
-        lambda: copy_database(lake, as_database(raw)),
-    )
+    def load_temperatures() -> None:
+        load_yearly_means(lake, raw.read("temperature_lines"))
+        if with_readings:
+            load_readings(lake, raw.read("temperature_lines"))
+
+    def load_disasters() -> None:
+        copy_database(lake, as_database(raw))
+
+    run_together(spark, load_energy, load_policies, load_temperatures, load_disasters)
     register_views(spark, lake)
 
 
@@ -54,5 +57,5 @@ def final_reports(spark: SparkSession) -> DataFrame:
 
 def lake_build_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """Both final reports over a lake that is built anew from the raw tables."""
-    build_lake(scratch_lake(spark), folder)
+    build_lake(scratch_lake(spark), folder, with_readings=False)
     return final_reports(spark)

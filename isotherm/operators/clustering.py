@@ -48,18 +48,23 @@ def _even_cut(points: DataFrame, total: int, count: int) -> DataFrame:
     return points.withColumn("cluster", sum((F.col("_order") > cut).cast("int") for cut in cuts))
 
 
+def _farthest(points: DataFrame, centres: Centres) -> Sequence[float] | None:
+    """The point that lies farthest from all centres, unless every point lies on one."""
+    gaps = points.select(F.array_min(_squared_distances(centres)).alias("gap"), "_point")
+    gap, point = gaps.orderBy(F.desc("gap"), "_point").first()
+    return point if gap > _SAME_POINT else None
+
+
 def _settle(points: DataFrame, total: int, dimensions: int, count: int) -> tuple[Centres, Centres]:
     """Centres, and the means of the points nearest to each, which assign nearly the same points."""
     means = [cluster.mean for cluster in _describe(_even_cut(points, total, count), dimensions)]
     moved = F.count_if(F.col("cluster") != F.col("_before")).alias("moved")
-    farthest = F.max(F.struct(F.array_min("_distances"), "_point")).alias("farthest")
     centres = None
     for _ in range(MAX_STEPS):
         before = _with_nearest(points, centres or means, "_before")
-        clusters = _describe(_with_nearest(before, means, "cluster"), dimensions, moved, farthest)
-        gap, outlier = max(cluster.farthest for cluster in clusters)
+        clusters = _describe(_with_nearest(before, means, "cluster"), dimensions, moved)
         next_means = [cluster.mean for cluster in clusters]
-        if len(clusters) < count and gap > _SAME_POINT:
+        if len(clusters) < count and (outlier := _farthest(points, means)):
             centres, means = None, [*next_means, outlier]
         elif centres and sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * total:
             return centres, means

@@ -55,16 +55,16 @@ def many_to_many_join(
 
     Spark splits a hot key by the size of its input, which misses a key of 50,000 rows a side that
     gives billions. Here such a key's rows are cut into blocks, and each pair of blocks is joined
-    on its own. If no key is that heavy, this is the plain join.
+    on its own. If no key is that heavy, the keys are only spread over the tasks.
     """
     key = list(key)
+    tasks = shuffle_partitions(left)
     heavy = _heavy_keys(left, right, key, block_rows)
     if heavy.isEmpty():
-        return left.join(right, key, how)
+        return left.repartition(tasks, *key).join(right, key, how)
 
     heavy = materialise(heavy)
     cell = [*key, "_left_block", "_right_block"]
-    tasks = shuffle_partitions(left)
     left_cells = _in_blocks(left, heavy, key, "_left_block", "_right_block")
     right_cells = _in_blocks(right, heavy, key, "_right_block", "_left_block")
     joined = (

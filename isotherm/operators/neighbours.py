@@ -7,9 +7,7 @@ more cells and not fuller ones.
 """
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,31 +24,35 @@ _DECIMALS = 12
 _JITTER = 1e-13
 
 
-def _distance(axes: range) -> Column:
-    gaps = [F.col("site")[axis] - F.col("other")[axis] for axis in axes]
-    return F.sqrt(reduce(operator.add, (gap * gap for gap in gaps)))
+def _squared_distance(axes: list[str]) -> Column:
+    return F.expr(" + ".join(f"({x} - other{x}) * ({x} - other{x})" for x in axes))
 
 
-def _slab(coordinate: Column) -> Column:
-    return F.size(F.filter("cuts", lambda cut: cut < coordinate))
+def _jitter(axes: list[str]) -> Column:
+    return F.hash(*axes, "cell") * (_JITTER / 2**31)
+
+
+def _along_cut_axis(axes: list[str]) -> Column:
+    return F.array(*axes)[F.col("axis")]
 
 
-def _jittered(axis: Column | int) -> Column:
-    return F.col("site")[axis] + F.hash("site", "cell") * (_JITTER / 2**31)
+def _slab(coordinate: Column) -> Column:
+    return sum((F.col("cuts")[at] < coordinate).cast("int") for at in range(_SLABS_PER_CUT - 1))
 
 
-def _cuts(sites: DataFrame, axes: range) -> DataFrame:
+def _cuts(sites: DataFrame, axes: list[str]) -> DataFrame:
     """For each cell, the `axis` along which it spreads most and the `cuts` into even slabs."""
     shares = [at / _SLABS_PER_CUT for at in range(1, _SLABS_PER_CUT)]
     choices = [
         F.struct(
-            F.var_pop(_jittered(axis)).alias("spread"),
-            F.lit(axis).alias("axis"),
-            F.percentile_approx(_jittered(axis), shares, 200).alias("cuts"),
+            F.var_pop(x).alias("spread"),
+            F.lit(number).alias("axis"),
+            F.percentile_approx(F.col(x) + F.col("jitter"), shares, 200).alias("cuts"),
         )
-        for axis in axes
+        for number, x in enumerate(axes)
     ]
-    widest = sites.groupBy("cell").agg(F.array_max(F.array(*choices)).alias("widest"))
+    cells = sites.withColumn("jitter", _jitter(axes)).groupBy("cell")
+    widest = cells.agg(F.greatest(*choices).alias("widest"))
     return materialise(widest.select("cell", "widest.axis", "widest.cuts"))
 
 
@@ -60,44 +62,62 @@ def _descend(rows: DataFrame, cuts: DataFrame, slab: Column) -> DataFrame:
     return placed.select(*rows.columns)
 
 
-def _meet(visitors: DataFrame, residents: DataFrame, axes: range) -> DataFrame:
-    """The `distance` from each visitor to the residents of the cell that it visits."""
+def _by_cell(rows: DataFrame) -> DataFrame:
     # The work lies in the distances and not in the bytes, so Spark must not merge these tasks.
-    spread = visitors.repartition(shuffle_partitions(visitors), "cell")
-    return spread.join(residents, "cell").withColumn("distance", _distance(axes))
+    return rows.repartition(shuffle_partitions(rows), "cell")
 
 
-def _radii(sites: DataFrame, residents: DataFrame, axes: range, count: int) -> DataFrame:
-    """Give each site a `radius` that holds at least `count` other sites.
+def _with_reach(sites: DataFrame, residents: DataFrame, axes: list[str], count: int) -> DataFrame:
+    """Give each site a `squared_reach` that holds at least `count` other sites.
 
     The sites of a cell are dealt into lots. The nearest members of several lots are different
     sites, so this takes no sort, only a few minima.
     """
-    lots = 3 * (count + 1)
-    nearest = [F.min(F.when(F.col("lot") == lot, F.col("distance"))) for lot in range(lots)]
-    radius = F.coalesce(F.array_sort(F.array(*nearest))[count], F.lit(math.inf))
-    dealt = residents.withColumn("lot", F.pmod(F.xxhash64("other"), F.lit(lots)))
-    return _meet(sites, dealt, axes).groupBy("cell", "site").agg(radius.alias("radius"))
+    lots = 2 * (count + 1)
+    lot = F.pmod(F.xxhash64(*(f"other{x}" for x in axes)), F.lit(lots))
+    nearest = [F.min(F.when(F.col("lot") == at, F.col("squared"))) for at in range(lots)]
+    reach = F.coalesce(F.array_sort(F.array(*nearest))[count], F.lit(math.inf))
+    return (
+        _by_cell(sites)
+        .join(residents.withColumn("lot", lot), "cell")
+        .withColumn("squared", _squared_distance(axes))
+        .groupBy("cell", "site")
+        .agg(*(F.first(x).alias(x) for x in axes), reach.alias("squared_reach"))
+    )
 
 
-def _nearby_sites(sites: DataFrame, axes: range, count: int, cell_points: int) -> DataFrame:
+def _within_reach(visitors: DataFrame, sites: DataFrame, axes: list[str]) -> DataFrame:
+    """Keep the visits to cells whose sites, by the box around them, can be within reach."""
+    bounds = [F.expr(f"{end}({x}) AS {end}{x}") for x in axes for end in ("min", "max")]
+    gap = " + ".join(f"pow(greatest(min{x} - {x}, {x} - max{x}, 0), 2)" for x in axes)
+    boxed = _by_cell(visitors).join(sites.groupBy("cell").agg(*bounds), "cell")
+    return boxed.where(f"{gap} <= squared_reach * 1.000001").select(*visitors.columns)
+
+
+def _nearby_sites(sites: DataFrame, axes: list[str], count: int, cell_points: int) -> DataFrame:
     """Pair each site with the `names` at itself and at no fewer than its `count` nearest others."""
-    sites = materialise(sites.withColumn("cell", F.lit(0).cast("bigint")))
+    whole_space = {"site": F.monotonically_increasing_id(), "cell": F.lit(0).cast("bigint")}
+    sites = materialise(sites.withColumns(whole_space))
+    centre, reach = _along_cut_axis(axes), F.sqrt("squared_reach") + 2 * _JITTER
     levels = []
     per_cell = sites.count()
     while per_cell > cell_points:
         levels.append(_cuts(sites, axes))
-        sites = materialise(_descend(sites, levels[-1], _slab(_jittered(F.col("axis")))))
+        sites = materialise(_descend(sites, levels[-1], _slab(centre + _jitter(axes))))
         per_cell /= _SLABS_PER_CUT
 
-    residents = sites.withColumnRenamed("site", "other")
+    residents = sites.select("cell", "names", *(F.col(x).alias(f"other{x}") for x in axes))
     root = F.expr(f"cell div {_SLABS_PER_CUT ** len(levels)}")
-    visitors = _radii(sites.drop("names"), residents, axes, count).withColumn("cell", root)
-    centre, reach = F.col("site")[F.col("axis")], F.col("radius") + 2 * _JITTER
+    visitors = _with_reach(sites, residents, axes, count).withColumn("cell", root)
     reached = F.explode(F.sequence(_slab(centre - reach), _slab(centre + reach)))
     for cuts in levels:
         visitors = _descend(visitors, cuts, reached)
-    return _meet(visitors, residents, axes).where(F.col("distance") <= F.col("radius"))
+    return (
+        _within_reach(visitors, sites, axes)
+        .join(residents, "cell")
+        .withColumn("squared", _squared_distance(axes))
+        .where(F.col("squared") <= F.col("squared_reach"))
+    )
 
 
 def nearest_neighbours(
@@ -109,24 +129,26 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `count` nearest other points of each point: `position`, `peer` and Euclidean `distance`.
 
-    Names are unique, and coordinates are finite numbers of the order of 1. However many points
-    share a site, only `count` + 1 of them can be anyone's nearest, so these stand for it.
+    Names are unique, and the two or more coordinates are finite numbers of the order of 1. However
+    many points share a site, only `count` + 1 of them are needed as anyone's nearest.
     """
-    site = F.array(*(F.round(column, _DECIMALS) for column in coordinates)).alias("site")
-    points = materialise(points.select(name, site))
-    sites = top_per_key(points, ["site"], [name], count + 1).groupBy("site")
-    sites = sites.agg(F.collect_list(name).alias("names"))
-
-    nearby = _nearby_sites(sites, range(len(coordinates)), count, cell_points)
-    candidates = nearby.select("site", "distance", F.explode("names").alias("peer"))
+    axes = [f"_x{at}" for at in range(len(coordinates))]
+    rounded = [F.round(column, _DECIMALS).alias(x) for column, x in zip(coordinates, axes)]
+    points = materialise(points.select(name, *rounded))
+    delegates = top_per_key(points, axes, [name], count + 1)
+    sites = delegates.groupBy(*axes).agg(F.collect_list(name).alias("names"))
+
+    candidates = _nearby_sites(sites, axes, count, cell_points).select(
+        *axes, F.sqrt("squared").alias("distance"), F.explode("names").alias("peer")
+    )
     shortlists = (
-        top_per_key(candidates, ["site"], ["distance", "peer"], count + 1)
-        .groupBy("site")
+        top_per_key(candidates, axes, ["distance", "peer"], count + 1)
+        .groupBy(*axes)
         .agg(F.sort_array(F.collect_list(F.struct("distance", "peer"))).alias("shortlist"))
     )
     others = F.slice(F.filter("shortlist", lambda entry: entry.peer != F.col(name)), 1, count)
     return (
-        points.join(shortlists, "site")
+        points.join(materialise(shortlists), axes)
         .select(name, F.posexplode(others))
         .select(name, (F.col("pos") + 1).alias("position"), "col.peer", "col.distance")
     )

@@ -75,12 +75,11 @@ def energy_schema_profile(spark: SparkSession, source: Source) -> DataFrame:
         F.map_entries(json_values.as_type(value, _MEMBERS)),
         lambda entry: _member(key, entry.key, entry.value),
     )
+    text = F.when(F.col("json_type") == "string", json_values.as_type(value, "string"))
     return (
         documents.select(F.explode("_object"))
         .select(F.inline(F.coalesce(F.concat(itself, inside), itself)))
-        .groupBy("parent", "field", json_values.json_type(value).alias("json_type"))
-        .agg(
-            F.count("*").alias("doc_count"),
-            F.count_if(json_values.as_type(value, "string") == PLACEHOLDER).alias("na_count"),
-        )
+        .withColumn("json_type", json_values.json_type(value))
+        .groupBy("parent", "field", "json_type")
+        .agg(F.count("*").alias("doc_count"), F.count_if(text == PLACEHOLDER).alias("na_count"))
     )

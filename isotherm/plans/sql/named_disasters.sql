@@ -1,3 +1,4 @@
+-- Each disaster with its names and which of them were found. The map gives a region's continent.
 SELECT *,
   coalesce(
     MAP {

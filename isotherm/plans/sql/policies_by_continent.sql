@@ -1,3 +1,4 @@
+-- The map gives the continent of each region, as the policy file spells it.
 SELECT
   coalesce(
     MAP {

@@ -1,3 +1,4 @@
+-- The least reported figure per country, year and energy source.
 SELECT country, year, source, min(figure) AS figure
 FROM (
   UNPIVOT energy_consumptions

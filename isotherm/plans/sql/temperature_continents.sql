@@ -1,3 +1,4 @@
+-- The regions of the temperature files that the other sources name differently.
 FROM (
   VALUES
     ('Australia/South Pacific', 'Oceania'),

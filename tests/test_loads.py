@@ -177,6 +177,14 @@ def test_a_stopped_build_is_completed_by_a_session_with_a_new_catalog(spark, lak
     assert for_reading.policies.count() == len(stated(awkward, "policy_csv_import"))
 
 
+def test_sql_finds_the_tables_of_an_earlier_session(spark, lake):
+    lake.replace("numbers", spark.range(3))
+    lake.energy_table()
+    later = spark.newSession()
+    Lake(later, unique_name("lake"), lake.location).use()
+    assert later.sql("SELECT sum(id) FROM numbers").first() == (3,)
+
+
 def test_daily_analyses_run_on_the_lakes_readings(spark, lake, raw, awkward):
     temperature.load_readings(lake, raw.read("temperature_lines"))
     days = cities.temperature_daily_dedup(spark, lake)
