@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.numeric import finite_or_zero, weighted_mean
+from isotherm.functions.numeric import weighted_mean
 from isotherm.schemas import CITY
 from isotherm.tables import Source, open_tables
 
 # Monthly means scatter by some 4 degrees while a climate moves by some 0.05 a year. The square of
 # that ratio is how much evidence a trend needs before a forecast believes half of it.
 TREND_DOUBT = (4 / 0.05) ** 2
+# A steeper trend than this many degrees a year comes from a faulty sensor.
+MAX_TREND = 0.1
 
 
 def _dated(readings: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def temperature_monthly_forecast(spark: SparkSession, source: Source) -> DataFra
     is_earlier = year < F.col("last_year")
     earlier_mean, weight = F.when(is_earlier, mean), F.when(is_earlier, F.col("readings"))
     slope = F.sum("covariation").over(city) / (F.sum("variation").over(city) + TREND_DOUBT)
-    drift = slope * (F.col("last_year") - F.col("usual_year"))
+    believed = F.greatest(F.least(slope, F.lit(MAX_TREND)), F.lit(-MAX_TREND))
+    drift = believed * (F.col("last_year") - F.col("usual_year"))
     return (
         _dated(open_tables(spark, source).readings)
         .groupBy(*CITY, "year", "month")
@@ -72,7 +75,7 @@ def temperature_monthly_forecast(spark: SparkSession, source: Source) -> DataFra
             F.col("last_year").alias("year"),
             "month",
             "actual_mean",
-            (F.col("usual_mean") + finite_or_zero(F.col("drift"))).alias("predicted_mean"),
+            (F.col("usual_mean") + F.col("drift")).alias("predicted_mean"),
         )
         .where(F.isnotnull("actual_mean") & F.isnotnull("predicted_mean"))
     )

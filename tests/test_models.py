@@ -147,6 +147,14 @@ def test_disaster_forecast_ignores_the_test_years(spark, tmp_path):
     assert_same_rows(disasters.disaster_count_forecast(spark, folder), expected)
 
 
+def test_one_terrible_year_does_not_set_the_forecast(spark, tmp_path):
+    years = [*range(1990, 2025)] * 10 + [2019] * 1000
+    events = [{"disasterid": at, "year": year, "countryid": 1} for at, year in enumerate(years)]
+    folder = write_tables(tmp_path, disaster=events, country=[(1, "Ul")])
+    forecasts = disasters.disaster_count_forecast(spark, folder).collect()
+    assert [row.predicted_count for row in forecasts] == pytest.approx([10] * 5, abs=2)
+
+
 def test_rate_ratio_maximises_the_poisson_likelihood(spark, folder):
     years = stated(folder, "listed_country_temperatures").df()
     years["t"] = years.temperature - years.groupby("country").temperature.transform("mean")
