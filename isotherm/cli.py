@@ -48,7 +48,7 @@ _ARGUMENTS = {
     "connector": {"help": "Spark source format, such as jdbc"},
     "table": {"help": "name of a table in the lake"},
     "statement": {"help": "Spark SQL"},
-    "report": {"choices": sorted(all_reports()), "metavar": "report", "help": "%(choices)s"},
+    "report": {"choices": sorted(all_reports()), "metavar": "report", "help": "see `reports`"},
     "--format": {"default": "parquet", "help": "format of the input files (default: parquet)"},
     "--export-at": {"type": int, "help": "the snapshot is a bulk export, taken at this position"},
     "--option": {**_PAIRS, "help": "option of the source; $NAME is read from the environment"},
@@ -59,6 +59,7 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
     "--save": {"help": "write the whole result to this new Parquet folder and show nothing"},
     "--save-table": {"help": "write the whole result to this table of the lake and show nothing"},
+    "--in-place": {"action": "store_true", "help": "rewrite the table and make no second one"},
     "--keep-copies": {"action": "store_true", "help": "append a change as often as it lands"},
     "--once": {"action": "store_true", "help": "stop when all that has arrived is processed"},
     "--poll-seconds": {"type": float, "default": POLL_SECONDS, "help": "pause between polls"},
@@ -141,11 +142,14 @@ def merge_snapshot(spark, given):
     energy.merge_snapshot(_lake(spark, given), _snapshot(spark, given))
 
 
-@_command()
+@_command("--in-place")
 def compact_energy(spark, given):
     """Write the energy table without its repeated and empty rows."""
     lake = _lake(spark, given)
-    energy.compact(lake, lake.energy)
+    if given.in_place:
+        energy.compact_in_place(lake)
+    else:
+        energy.compact(lake, lake.energy)
 
 
 @_command("snapshot", "input", "--format", "--export-at")
@@ -248,6 +252,13 @@ def report(spark, given):
     return all_reports()[given.report](spark, given.raw or _lake(spark, given), **parameters)
 
 
+@_command()
+def reports(spark, given):
+    """List the analyses and models."""
+    for name, function in sorted(all_reports().items()):
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
 @_command("table")
 def preview(spark, given):
     """Show ten rows of a table."""

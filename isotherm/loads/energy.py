@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.cleaning import energy
@@ -53,15 +53,30 @@ def merge_snapshot(lake: Lake, snapshot: DataFrame) -> None:
     lake.energy_table().merge(energy.one_per_country_year(snapshot, ENERGY_COLUMNS), COUNTRY_YEAR)
 
 
+def _different_rows(rows: DataFrame, aggregate: Column) -> DataFrame:
+    has_value = F.greatest(*map(F.isnotnull, ENERGY_COLUMNS))
+    return rows.where(has_value).groupBy(*ENERGY_COLUMNS).agg(aggregate)
+
+
 def compact(lake: Lake, rows: DataFrame, name: str = COMPACTED) -> None:
     """Write each different energy row once, with its number of `copies`, and no row of nulls.
 
     The result is a table of its own, so the rows' source stays whole whenever the job stops.
     """
     copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
-    has_value = F.greatest(*map(F.isnotnull, ENERGY_COLUMNS))
-    distinct = rows.where(has_value).groupBy(*ENERGY_COLUMNS).agg(copies.alias("copies"))
-    lake.replace(name, distinct, partition="year")
+    lake.replace(name, _different_rows(rows, copies.alias("copies")), partition="year")
+
+
+def compact_in_place(lake: Lake) -> None:
+    """Rewrite each year of the energy table itself without copies, and in few files.
+
+    Of equal rows, the one from the newest change stays. Rows of nulls go along with the rewrite of
+    the rows that lack only a year, so they remain for as long as there is no such row.
+    """
+    table = lake.energy_table()
+    table.finish_merges()
+    newest = F.max(F.struct("seq", "doc_id")).alias("origin")
+    table.merge(_different_rows(table.read(), newest).select("*", "origin.*"), ["year"])
 
 
 def quarantine(lake: Lake, snapshot: DataFrame, changes: DataFrame) -> None:

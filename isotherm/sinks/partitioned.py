@@ -82,7 +82,8 @@ class PartitionedTable:
             touched = incoming.select(partition).distinct()
             values = [value for (value,) in collect_at_most(touched, MAX_PARTITIONS, "partitions")]
             is_touched = partition.isin(values) | (partition.isNull() & F.lit(None in values))
-            kept = without_keys(self.read().where(is_touched), incoming, key)
+            replaced = incoming.select(*key).distinct()
+            kept = without_keys(self.read().where(is_touched), replaced, key)
             staged = self._stage(kept.unionByName(incoming))
         (self.journal / "begun" / staged.name).touch()
         self.finish_merges()

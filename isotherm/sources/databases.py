@@ -17,11 +17,11 @@ class Connection:
     """
 
     source_format: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    options: Mapping[str, object] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, table: str = "") -> DataFrame:
         """A table with the column names and types that the source gives it."""
-        options = {name: value.replace("{table}", table) for name, value in self.options.items()}
+        options = {key: str(value).replace("{table}", table) for key, value in self.options.items()}
         if self.source_format == "jdbc":
             return _read_in_ranges(spark, {**JDBC_DEFAULTS, "dbtable": table, **options})
         return _load(spark, self.source_format, options)

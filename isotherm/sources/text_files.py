@@ -28,6 +28,8 @@ def read_numbered_lines(spark: SparkSession, path: AnyPath) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         (F.monotonically_increasing_id() % (1 << _LINE_BITS)).alias("place"),
     )
+    # The splits depend on the number of executors, so a second scan might cut the files elsewhere.
+    lines = materialise(lines)
     number = F.row_number().over(Window.orderBy(*split)).cast("bigint")
     splits = materialise(lines.select(*split).distinct().withColumn("split", number))
     line_id = (F.shiftleft("split", _LINE_BITS) + F.col("place")).alias("line_id")

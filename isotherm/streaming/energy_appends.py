@@ -8,35 +8,57 @@ from isotherm.filesystem import Location
 from isotherm.lake import ENERGY, Lake, scratch_lake
 from isotherm.loads.energy import load_snapshot, saved_mark
 from isotherm.schemas import ENERGY_COLUMNS
+from isotherm.sinks.partitioned import PartitionedTable
 from isotherm.sources.landing import watch_table
 from isotherm.streaming.job import StreamJob
 from isotherm.tables import FolderTables
 from isotherm.workspace import materialise
 
 
-def append_changes(lake: Lake, changes: DataFrame, keep_copies: bool = False) -> StreamJob:
-    """Append a row for each change after the position that `load_snapshot` saved, if it saved one.
+class _EachChangeOnce:
+    """Appends the changes of a batch that the table does not hold yet.
 
-    Nothing is merged: every revision adds its row, and a deletion adds a row of nulls. Each batch's
-    progress report counts the usable and the skipped documents.
-
-    A change that lands again is dropped unless `keep_copies` is set. A copy may come at any time,
-    so no watermark could bound a state of seen changes. Instead the table tells which ones it has,
+    A copy may land at any time, so no watermark could bound a state of seen changes. Instead the
+    table is asked, but only about a batch that reaches back behind the newest change it may hold,
     and Parquet's statistics narrow that look to the batch's range of positions.
     """
-    table = lake.energy_table()
-    table.finish_merges()
 
-    def append_unseen(batch: DataFrame, receipt: Location) -> None:
+    def __init__(self, table: PartitionedTable):
+        self._table = table
+        self._newest: int | None = None
+
+    def __call__(self, batch: DataFrame, receipt: Location) -> None:
         batch = materialise(batch)
         first, last = batch.agg(F.min("seq"), F.max("seq")).first()
-        seen = table.read().where(F.col("seq").between(first, last))
-        table.append(batch.distinct().join(seen, "seq", "left_anti"), receipt)
+        if first is None:
+            return
+        if self._newest is None:
+            self._newest = self._stored_from(first).agg(F.max("seq")).first()[0]
+        unseen = batch.distinct()
+        if self._newest is not None and first <= self._newest:
+            seen = self._stored_from(first).where(F.col("seq") <= last)
+            unseen, last = unseen.join(seen, "seq", "left_anti"), max(last, self._newest)
+        self._newest = last
+        self._table.append(unseen, receipt)
+
+    def _stored_from(self, first: int) -> DataFrame:
+        return self._table.read().where(F.col("seq") >= first)
 
+
+def append_changes(lake: Lake, changes: DataFrame, keep_copies: bool = False) -> StreamJob:
+    """Append a row for each change after the position that `load_snapshot` saved, if it saved one.
+
+    Nothing is merged: every revision adds its row, and a deletion adds a row of nulls. A change
+    that lands again is dropped unless `keep_copies` is set. Each batch's progress report counts
+    the usable and the skipped documents.
+    """
+    table = lake.energy_table()
+    table.finish_merges()
     flattened = energy.flatten_changes(energy.after_mark(changes, saved_mark(table)))
     counted = flattened.observe("documents", *energy.load_counts())
     rows = energy.usable(counted).select("doc_id", "seq", *ENERGY_COLUMNS)
-    return StreamJob(rows, table.append if keep_copies else append_unseen, table.journal / "stream")
+    write = table.append if keep_copies else _EachChangeOnce(table)
+    return StreamJob(rows, write, table.journal / "stream")
 
 
 def energy_changes_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The commands, from files on disk to what they show and write."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -41,6 +42,13 @@ def test_reports_are_the_analyses_and_not_their_helpers():
     assert not {"register_views", "open_tables", "_daily", "yearly_emissions"} & names
 
 
+def test_every_report_is_listed_and_documented(run, capsys):
+    run("reports")
+    listed = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]
+    guide = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert listed == sorted(all_reports()) == sorted(re.findall(r"^### (\w+)", guide, re.MULTILINE))
+
+
 def test_temperature_commands(run, result, tmp_path):
     daily = written(tmp_path / "daily.csv", DAILY)
     run("yearly-mean", daily, tmp_path / "means")

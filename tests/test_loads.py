@@ -109,6 +109,15 @@ def test_compacting_again_removes_nothing(lake, raw):
     assert "year=2020" in lake.folder(energy.COMPACTED).find()
 
 
+def test_compacting_in_place_survives_a_stop(lake, raw, awkward):
+    lake.energy_table().seed(raw.energy)
+    with stop_after(Location, "touch"):
+        energy.compact_in_place(lake)
+    energy.compact_in_place(lake)
+    expected = stated(awkward, "energy_lake_compaction").fetchall()
+    assert_same_rows(lake.energy, [row[:-1] for row in expected])
+
+
 def test_importing_twice_changes_nothing_and_reports_the_skipped(spark, raw, awkward, tmp_path):
     store = policies.policy_store(spark, tmp_path / "store")
     store.seed(raw.policies)

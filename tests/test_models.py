@@ -7,7 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.models import disasters, emissions, policy_effects, policy_text, similarity
+from isotherm.models import emissions, policy_text, similarity
+from isotherm.models.counterfactual import policy_counterfactual_emissions
+from isotherm.models.disaster_forecast import disaster_count_forecast
+from isotherm.models.disaster_rates import disaster_temperature_sensitivity
+from isotherm.models.disaster_severity import disaster_severity_analysis
+from isotherm.models.policy_effects import policy_fixed_effect
 from isotherm.models.temperature import temperature_monthly_forecast, warming_trend
 from isotherm.schemas import CITY, FOSSIL_SOURCES, LOW_CARBON_SOURCES, POLICY_KEY
 from isotherm.tables import FolderTables, FrameTables
@@ -42,7 +47,7 @@ def assert_settled_clusters(result: pd.DataFrame, points: pd.DataFrame, count: i
     assert (to_means.min(axis=1) < own - 1e-12).sum() <= math.ceil(len(points) / 100)
 
 
-@pytest.mark.parametrize("model", [warming_trend, disasters.disaster_severity_analysis])
+@pytest.mark.parametrize("model", [warming_trend, disaster_severity_analysis])
 def test_matches_its_statement(spark, folder, model):
     assert_as_stated(model(spark, folder), folder, model.__name__)
 
@@ -52,12 +57,12 @@ def test_matches_its_statement(spark, folder, model):
     [
         warming_trend,
         temperature_monthly_forecast,
-        disasters.disaster_count_forecast,
-        disasters.disaster_severity_analysis,
-        disasters.disaster_temperature_sensitivity,
+        disaster_count_forecast,
+        disaster_severity_analysis,
+        disaster_temperature_sensitivity,
         emissions.emissions_model,
-        policy_effects.policy_counterfactual_emissions,
-        policy_effects.policy_fixed_effect,
+        policy_counterfactual_emissions,
+        policy_fixed_effect,
         policy_text.policy_text_themes,
         policy_text.policy_type_classifier,
         similarity.city_climate_clusters,
@@ -132,7 +137,7 @@ def test_disaster_forecast_beats_each_countrys_mean(spark, sample):
         for year in range(cutoff, cutoff + 5)
     ]
 
-    result = disasters.disaster_count_forecast(spark, sample).collect()
+    result = disaster_count_forecast(spark, sample).collect()
     assert_same_rows([row[:3] for row in result], expected)
     assert min(row.predicted_count for row in result) >= 0
     error = sum((row.actual_count - row.predicted_count) ** 2 for row in result)
@@ -144,14 +149,14 @@ def test_disaster_forecast_ignores_the_test_years(spark, tmp_path):
     events = [{"disasterid": at, "year": year, "countryid": 1} for at, year in enumerate(years)]
     folder = write_tables(tmp_path, disaster=events, country=[(1, "Ul")])
     expected = [("Ul", year, 50 if year == 2024 else 0, 1.0) for year in range(2020, 2025)]
-    assert_same_rows(disasters.disaster_count_forecast(spark, folder), expected)
+    assert_same_rows(disaster_count_forecast(spark, folder), expected)
 
 
 def test_one_terrible_year_does_not_set_the_forecast(spark, tmp_path):
     years = [*range(1990, 2025)] * 10 + [2019] * 1000
     events = [{"disasterid": at, "year": year, "countryid": 1} for at, year in enumerate(years)]
     folder = write_tables(tmp_path, disaster=events, country=[(1, "Ul")])
-    forecasts = disasters.disaster_count_forecast(spark, folder).collect()
+    forecasts = disaster_count_forecast(spark, folder).collect()
     assert [row.predicted_count for row in forecasts] == pytest.approx([10] * 5, abs=2)
 
 
@@ -173,7 +178,7 @@ def test_rate_ratio_maximises_the_poisson_likelihood(spark, folder):
 
     subgroups = events.groupby("disaster_subgroup")
     expected = [(name, len(struck), best_ratio(struck)) for name, struck in subgroups]
-    assert_same_rows(disasters.disaster_temperature_sensitivity(spark, folder), expected)
+    assert_same_rows(disaster_temperature_sensitivity(spark, folder), expected)
 
 
 def test_rate_ratio_is_null_where_no_finite_one_is_best(spark, tmp_path):
@@ -187,7 +192,7 @@ def test_rate_ratio_is_null_where_no_finite_one_is_best(spark, tmp_path):
         disaster=[(at, year, land, None, kind) for at, (year, land, kind) in enumerate(events)],
     )
     assert_same_rows(
-        disasters.disaster_temperature_sensitivity(spark, folder),
+        disaster_temperature_sensitivity(spark, folder),
         [("Steep", 11, 1e4), ("Warmest", 1, None), ("Coldest", 1, None), ("One year", 1, None)],
     )
 
@@ -205,7 +210,7 @@ def test_severity_can_come_from_a_column(spark, tmp_path):
         ),
         **{name: FolderTables(spark, folder).read(name) for name in others},
     )
-    result = disasters.disaster_severity_analysis(spark, tables, severity="deaths")
+    result = disaster_severity_analysis(spark, tables, severity="deaths")
     assert_same_rows(result, [("Flood", "before", 2, 20.0, 2, 10.0)])
 
 
@@ -223,7 +228,7 @@ def dummy_regression_effects(folder) -> list[tuple]:
 
 
 def test_fixed_effects_equal_a_regression_on_dummies(spark, folder):
-    result = policy_effects.policy_fixed_effect(spark, folder)
+    result = policy_fixed_effect(spark, folder)
     assert_same_rows(result, dummy_regression_effects(folder))
 
 
@@ -249,7 +254,7 @@ def test_fixed_effect_is_null_where_the_levels_explain_the_treatment(spark, tmp_
             for country, year in countries.items()
         ],
     )
-    result = policy_effects.policy_fixed_effect(spark, folder).collect()
+    result = policy_fixed_effect(spark, folder).collect()
     assert_same_rows(result, dummy_regression_effects(folder))
     assert [row.policy_type for row in result if row.effect is not None] == ["Staggered"]
 
@@ -274,7 +279,7 @@ def test_counterfactual_follows_the_countries_without_a_policy(spark, tmp_path):
         climate_policies=[{"pays": country, "year": year} for country, year in made],
     )
     assert_same_rows(
-        policy_effects.policy_counterfactual_emissions(spark, folder),
+        policy_counterfactual_emissions(spark, folder),
         [
             ("Acted", 2001, 2001, 3, 12.0, 20.0, 8.0),
             ("Acted", 2002, 2001, 3, 9.0, 40.0, 31.0),

@@ -35,8 +35,9 @@ class Landing:
         self.stream = watch(spark, self._folder, schemas.BY_TABLE[table], files_per_batch=1)
 
     def drop(self, rows) -> None:
-        file = self._folder / f"{next(self._numbers)}.parquet"
-        pq.write_table(arrow_table(schemas.BY_TABLE[self._table], rows), file)
+        unfinished = self._folder / "_unfinished"
+        pq.write_table(arrow_table(schemas.BY_TABLE[self._table], rows), unfinished)
+        unfinished.rename(self._folder / f"{next(self._numbers)}.parquet")
 
     def deliver_with_a_stop(self, folder: str, new_job, stop) -> None:
         """Land a table shuffled in three files; the run that takes the second one is stopped."""
@@ -87,6 +88,18 @@ def test_the_stream_takes_over_from_the_snapshot(spark, awkward, feed, snapshot)
     assert_as_stated(lake.read(ENERGY), awkward, "energy_snapshot_then_stream")
 
 
+def test_copies_are_dropped_within_one_run_whether_or_not_in_order(spark, feed):
+    lake = scratch_lake(spark)
+    query = append_changes(lake, feed.stream).start(poll_seconds=0.1)
+    try:
+        for positions in ([3, 3], [], [8, 9], [1], [8], [9, 10]):
+            feed.drop([change(seq, "a") for seq in positions])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(row.seq for row in lake.read(ENERGY).collect()) == [1, 3, 8, 9, 10]
+
+
 def test_a_started_stream_waits_for_changes_and_counts_the_skipped(spark, feed):
     lake = scratch_lake(spark)
     query = append_changes(lake, feed.stream).start(poll_seconds=0.2)
