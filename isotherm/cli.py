@@ -63,7 +63,7 @@ _ARGUMENTS = {
     "--keep-copies": {"action": "store_true", "help": "append a change as often as it lands"},
     "--once": {"action": "store_true", "help": "stop when all that has arrived is processed"},
     "--poll-seconds": {"type": float, "default": POLL_SECONDS, "help": "pause between polls"},
-    "--fold-every": {"type": int, "default": FOLD_EVERY, "help": "batches between table rewrites"},
+    "--fold-every": {"type": int, "default": FOLD_EVERY, "help": "batches between folds"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "size of a batch"},
 }
 _RESULT = ("--rows", "--save", "--save-table")

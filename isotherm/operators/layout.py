@@ -7,7 +7,7 @@ _SPLIT_BYTES = 4 * 2**20
 _WORTH_SPREADING_BYTES = 2**19
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of all that `rows` are computed from; Spark takes an unknown size to be huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
@@ -24,7 +24,7 @@ def spread_for_parsing(rows: DataFrame, text: str) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    is_small = _WORTH_SPREADING_BYTES < _input_bytes(rows) < _cores(rows) * _SPLIT_BYTES / 2
+    is_small = _WORTH_SPREADING_BYTES < input_bytes(rows) < _cores(rows) * _SPLIT_BYTES / 2
     return rows.repartition(_cores(rows), text) if is_small else rows
 
 
@@ -34,6 +34,6 @@ def arranged_for_writing(rows: DataFrame, partition: str) -> DataFrame:
     Rebalancing shares a large partition among many tasks. It would leave all files of a small table
     to a single task, so such a table is dealt out to the cores instead.
     """
-    if _input_bytes(rows) < 8 * _SPLIT_BYTES:
+    if input_bytes(rows) < 8 * _SPLIT_BYTES:
         return rows.repartition(_cores(rows), partition)
     return rows.hint("rebalance", partition)

@@ -14,8 +14,8 @@ SCORE = "bm25_score_first"
 LEVELS = ["both", "type", "sector", "all"]
 
 FREQUENT_ONE_IN = 100
-# A sketch of this many counters overcounts by less than 0.05% of the rows.
-SKETCH_COUNTERS = 10_000
+# A sketch of this many counters overcounts by less than 0.2% of the rows.
+SKETCH_COUNTERS = 1500
 
 
 def policy_categories(spark: SparkSession, source: Source) -> DataFrame:

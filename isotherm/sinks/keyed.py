@@ -1,8 +1,9 @@
 """A table with one row per key, for streams that change a few keys at a time.
 
 Merging every small batch would rewrite the table again and again. An upsert therefore only writes
-its own rows, as a numbered revision beside the table, and reading lays the revisions over it. From
-time to time they are folded in, after which the folder is a plain, current Parquet table.
+its own rows, as a numbered revision beside the table, and reading lays the revisions over it. Once
+they amount to a fair share of the table they are folded in, after which the folder is a plain,
+current Parquet table. So what is written stays in proportion to what arrives.
 """
 
 from collections.abc import Sequence
@@ -11,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.filesystem import AnyPath, Location, OwnFolder
+from isotherm.operators.layout import input_bytes
 from isotherm.operators.rows import conform, latest_per_key, stack, with_keys, without_keys
 from isotherm.schemas import column_names
 from isotherm.sinks.partitioned import PartitionedTable
 
 # Buckets are only folders. A large one is written, and read, by as many tasks as it needs.
 BUCKETS = 8
+# After this many upserts, the revisions are folded in if they have reached this share of the
+# table's size. Otherwise they are only combined with each other.
 FOLD_EVERY = 200
+FOLD_SHARE = 0.05
+
+_COMBINED, _FOLDED = "combined", "folded"
 
 
 class KeyedTable:
@@ -34,10 +41,9 @@ class KeyedTable:
         key: Sequence[str],
         version: str | None = None,
         partition: str | None = None,
-        fold_every: int = FOLD_EVERY,
     ):
         self.key = list(key)
-        self.fold_every = fold_every
+        self.fold_every = FOLD_EVERY
         self._schema = schema
         self._order = [version, "_revision"] if version else ["_revision"]
         stored = schema if partition else f"{schema}, bucket int"
@@ -48,7 +54,8 @@ class KeyedTable:
     @property
     def revision(self) -> int:
         """The number of upserts that have been completed."""
-        return self._last_folded() + len(self._unfolded())
+        start = self._last_tidied()
+        return start + len(self._revisions_after(start).find("[0-9]*/_complete"))
 
     @property
     def is_seeded(self) -> bool:
@@ -60,11 +67,12 @@ class KeyedTable:
         if revised is None:
             return settled
         contested = stack(with_keys(settled, revised, self.key), revised)
-        return stack(without_keys(settled, revised, self.key), self._latest(contested))
+        newest = self._latest(contested).drop("_revision")
+        return stack(without_keys(settled, revised, self.key), newest)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `wanted`."""
-        return self._latest(with_keys(self.all_written(), wanted, self.key))
+        return self._latest(with_keys(self.all_written(), wanted, self.key)).drop("_revision")
 
     def all_written(self) -> DataFrame:
         """The current rows along with some that they replaced, which takes no shuffle to read."""
@@ -77,14 +85,17 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Write one row per key, all or nothing. Repeating an upsert changes nothing."""
-        revision = self.revision + 1
-        folder = OwnFolder(self._revisions(), str(revision))
+        start, revision = self._last_tidied(), self.revision + 1
         numbered = conform(rows, self._schema).withColumn("_revision", F.lit(revision))
-        numbered.write.parquet(str(folder))
-        (folder / "_complete").touch()
-        self._written.append(folder)
-        if revision - self._last_folded() >= self.fold_every:
+        self._written.append(self._write(numbered, start, str(revision)))
+        if revision - start < self.fold_every:
+            return
+        if input_bytes(self._revised()) >= FOLD_SHARE * input_bytes(self._settled()):
             self.fold()
+        else:
+            combined = self._write(self._latest(self._revised()), revision, _COMBINED)
+            self._retire_revisions(_COMBINED)
+            self._written.append(combined)
 
     def merge(self, rows: DataFrame) -> None:
         """Put one row per key straight into the Parquet table, whatever the versions."""
@@ -96,9 +107,7 @@ class KeyedTable:
         self.recover()
         if (revised := self._revised()) is not None:
             self._table.merge(self._in_buckets(self.lookup(revised)), self.key)
-            (self.journal / "folded").save_number(self.revision)
-        while self._written:
-            self._written.pop().remove()
+            self._retire_revisions(_FOLDED)
 
     def recover(self) -> None:
         """Finish a fold that was stopped. A writer does this before it reads the table."""
@@ -107,23 +116,37 @@ class KeyedTable:
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(BUCKETS)))
 
-    def _last_folded(self) -> int:
-        return (self.journal / "folded").saved_number() or 0
+    def _last(self, step: str) -> int:
+        """The revision up to which all were combined, or folded."""
+        return (self.journal / step).saved_number() or 0
+
+    def _last_tidied(self) -> int:
+        return max(self._last(_COMBINED), self._last(_FOLDED))
 
-    def _revisions(self) -> Location:
-        return self.journal / f"revisions_after_{self._last_folded()}"
+    def _revisions_after(self, start: int) -> Location:
+        return self.journal / f"revisions_after_{start}"
 
-    def _unfolded(self) -> list[str]:
-        revisions = self._revisions()
-        return [f"{revisions}/{found.partition('/')[0]}" for found in revisions.find("*/_complete")]
+    def _write(self, rows: DataFrame, start: int, label: str) -> OwnFolder:
+        folder = OwnFolder(self._revisions_after(start), label)
+        rows.write.parquet(str(folder))
+        (folder / "_complete").touch()
+        return folder
+
+    def _retire_revisions(self, step: str) -> None:
+        (self.journal / step).save_number(self.revision)
+        while self._written:
+            self._written.pop().remove()
 
     def _settled(self) -> DataFrame:
         return self._table.read().select(*column_names(self._schema))
 
     def _revised(self) -> DataFrame | None:
-        folders = self._unfolded()
+        parent = self._revisions_after(self._last_tidied())
+        has_combined = self._last(_COMBINED) > self._last(_FOLDED)
+        complete = parent.find("*/_complete" if has_combined else "[0-9]*/_complete")
+        folders = [f"{parent}/{marker.partition('/')[0]}" for marker in complete]
         reader = self._table.spark.read.schema(f"{self._schema}, _revision int")
         return reader.parquet(*folders) if folders else None
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, *self._order).drop("_revision")
+        return latest_per_key(rows, self.key, *self._order)

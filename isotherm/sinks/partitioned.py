@@ -60,7 +60,7 @@ class PartitionedTable:
             self._move_in(self.journal / staged_before[0])
             return
         staged = self._stage(rows)
-        if self._data_files(staged):
+        if self._partitions_in(staged):
             (receipt / staged.name).touch()
             self._move_in(staged)
         staged.remove()
@@ -108,18 +108,21 @@ class PartitionedTable:
         arranged.write.partitionBy(self._partition).parquet(str(staged))
         return staged
 
-    def _data_files(self, folder: Location) -> list[str]:
-        return folder.find(f"{self._partition}=*/*.parquet")
+    def _partitions_in(self, folder: Location) -> list[str]:
+        return folder.find(f"{self._partition}=*")
 
     def _move_in(self, staged: Location) -> None:
-        for name in self._data_files(staged):
-            (staged / name).move_to(self.folder / name)
+        existing = set(self._partitions_in(self.folder))
+        for partition in self._partitions_in(staged):
+            names = staged.find(f"{partition}/*.parquet") if partition in existing else [partition]
+            for name in names:
+                (staged / name).move_to(self.folder / name)
         self._tell_catalog()
 
     def _tell_catalog(self) -> None:
         if not self._catalog_name:
             return
-        partitions = self.folder.find(f"{self._partition}=*")
+        partitions = self._partitions_in(self.folder)
         if partitions == self._listed_partitions:
             self.spark.catalog.refreshTable(self._catalog_name)
         else:

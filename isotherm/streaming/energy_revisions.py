@@ -36,7 +36,6 @@ class LargeRevisions:
         return self.table.read().where("is_listed").drop("is_listed")
 
     def follow(self, changes: DataFrame) -> StreamJob:
-        self.table.recover()
         versions = (
             energy.flatten(changes.where(~energy.is_deletion()))
             .withColumnRenamed(energy.EMISSIONS, "current_ton")

@@ -66,7 +66,6 @@ class RegionTotals:
     def follow(self, snapshot: DataFrame, changes: DataFrame) -> StreamJob:
         """Start from a snapshot, on the first run, and apply the changes that came after it."""
         self.shares.recover()
-        self.totals.recover()
         versions = energy.feed_versions(changes, _starting_mark(self.shares, snapshot))
         self.shares.seed(_shares(energy.snapshot_versions(snapshot)))
         first_shares = energy.live(self.shares.read()).withColumn("sign", F.lit(1))

@@ -60,5 +60,7 @@ class StreamJob:
             with scratch_scope():
                 self.write(batch, self.progress / "receipts" / number)
 
+        if self.table:
+            self.table.recover()
         writer = self.rows.writeStream.foreachBatch(write_batch).outputMode(self.output_mode)
         return writer.option("checkpointLocation", str(self.progress))

@@ -86,6 +86,49 @@ def test_an_upsert_does_not_rewrite_the_table(spark, tmp_path, frame):
     assert_same_rows(table.read(), [("a", 2000, 1)])
 
 
+def test_small_revisions_of_a_large_table_are_only_combined(spark, tmp_path, frame):
+    table = KeyedTable(spark, tmp_path, SCHEMA, KEY)
+    table.fold_every = 2
+    large = spark.range(5000).selectExpr("sha1(string(id)) AS name", "2000 AS year", "0 AS figure")
+    table.seed(large)
+    files = sorted(tmp_path.glob("bucket=*/*"))
+    revisions = [("a", 2000, 5), ("b", 2000, 4), ("a", 2000, 3), ("c", 2000, 2), ("c", 2000, 1)]
+    for row in revisions:
+        table.upsert(frame(row))
+    assert table.revision == 5 and sorted(tmp_path.glob("bucket=*/*")) == files
+    assert len(list(tmp_path.glob("_journal/*/*/_complete"))) == 2
+    expected = [("a", 2000, 3), ("b", 2000, 4), ("c", 2000, 1)]
+    assert_same_rows(table.read().where("figure > 0"), expected)
+
+    table.upsert(large)
+    folded = spark.read.parquet(str(tmp_path)).drop("bucket")
+    assert_same_rows(folded.where("figure > 0"), expected)
+
+
+def test_a_merge_overrides_what_an_earlier_run_combined(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr("isotherm.sinks.keyed.FOLD_SHARE", 1000)
+    table = KeyedTable(spark, tmp_path, SCHEMA, KEY)
+    table.fold_every = 1
+    table.seed(frame(("a", 2000, 1)))
+    table.upsert(frame(("a", 2000, 2)))
+    KeyedTable(spark, tmp_path, SCHEMA, KEY).merge(frame(("a", 2000, 3)))
+    assert_same_rows(table.read(), [("a", 2000, 3)])
+
+
+@pytest.mark.parametrize("markers", [1, 2, 3])
+def test_a_stopped_fold_is_finished_by_the_next_writer(spark, tmp_path, frame, markers):
+    table = KeyedTable(spark, tmp_path, SCHEMA, KEY)
+    table.seed(frame(("a", 2000, 1), ("b", 2000, 1)))
+    table.upsert(frame(("a", 2000, 2), ("c", 2000, 2)))
+    with stop_after(Location, "touch", markers):
+        table.fold()
+    resumed = KeyedTable(spark, tmp_path, SCHEMA, KEY)
+    resumed.upsert(frame(("c", 2000, 3)))
+    resumed.fold()
+    assert resumed.revision == 2
+    assert_same_rows(resumed.read(), [("a", 2000, 2), ("b", 2000, 1), ("c", 2000, 3)])
+
+
 def test_a_failed_upsert_is_never_seen(spark, tmp_path, frame):
     table = KeyedTable(spark, tmp_path, SCHEMA, KEY)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
