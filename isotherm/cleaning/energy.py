@@ -18,15 +18,14 @@ EMISSIONS = "gas_emissions_ton"
 MISSPELT_EMISSIONS = "gas_emmissions_ton"
 
 
-def _texts(keys: list[str]) -> str:
-    return ", ".join(f"{key}: string" for key in keys)
-
-
-def _document_type() -> str:
-    """The keys that the lake uses, each read as text."""
-    figures = ["nuclear_twh", EMISSIONS, MISSPELT_EMISSIONS, "population", "year"]
-    families = [f"{name}: struct<{_texts(keys)}>" for name, keys in ENERGY_FAMILIES.items()]
-    return f"struct<{_texts(['country', 'region', *figures])}, {', '.join(families)}>"
+def _document_type(columns: Sequence[str]) -> str:
+    """A struct of the keys that `columns` come from, each read as text."""
+    nested = {source for sources in ENERGY_FAMILIES.values() for source in sources}
+    fields = [f"{key}: string" for key in [*columns, MISSPELT_EMISSIONS] if key not in nested]
+    for family, sources in ENERGY_FAMILIES.items():
+        wanted = ", ".join(f"{key}: string" for key in sources if key in columns)
+        fields.append(f"{family}: struct<{wanted}>")
+    return f"struct<{', '.join(fields)}>"
 
 
 def _value(path: str) -> JsonValue:
@@ -76,19 +75,19 @@ def parse_objects(documents: DataFrame, data_type: str) -> DataFrame:
     return evaluate_once(parsed, "_object", as_object)
 
 
-def flatten(documents: DataFrame) -> DataFrame:
-    """Add the twelve lake columns of each `doc`, and a `reject_reason` where it cannot be used.
+def flatten(documents: DataFrame, columns: Sequence[str] = ENERGY_COLUMNS) -> DataFrame:
+    """Add the lake's `columns` of each `doc`, and a `reject_reason` where it cannot be used.
 
     A bad figure only makes its own column null. A document is rejected when it is no JSON object,
-    or when `renewable` or `fossil` is present but no object; all twelve columns are then null.
+    or when `renewable` or `fossil` is present but no object; all its columns are then null.
     """
-    parsed = parse_objects(documents, _document_type())
+    parsed = parse_objects(documents, _document_type(columns))
     judged = evaluate_once(parsed, "reject_reason", _reject_reason())
-    usable = F.isnull("reject_reason")
+    is_usable = F.isnull("reject_reason")
     return judged.select(
         *documents.columns,
         "reject_reason",
-        *(F.when(usable, figure).alias(name) for name, figure in _figures().items()),
+        *(F.when(is_usable, _figures()[name]).alias(name) for name in columns),
     )
 
 
@@ -107,9 +106,9 @@ def usable(flattened: DataFrame) -> DataFrame:
 
 def one_per_country_year(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `columns` of the document with the greatest id among those for a country and year."""
-    placed = flatten(snapshot).where(F.isnotnull("country") & F.isnotnull("year"))
-    wanted = dict.fromkeys(["doc_id", *COUNTRY_YEAR, *columns])
-    return latest_per_key(placed.select(*wanted), COUNTRY_YEAR, "doc_id")
+    wanted = list(dict.fromkeys([*COUNTRY_YEAR, *columns]))
+    placed = flatten(snapshot, wanted).where(F.isnotnull("country") & F.isnotnull("year"))
+    return latest_per_key(placed.select("doc_id", *wanted), COUNTRY_YEAR, "doc_id")
 
 
 def load_counts() -> list[Column]:
@@ -120,11 +119,6 @@ def load_counts() -> list[Column]:
     ]
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """The feed without the copies of changes that landed more than once."""
-    return changes.dropDuplicates(["seq"])
-
-
 def is_deletion() -> Column:
     return F.col("deleted").eqNullSafe(True)
 

@@ -86,7 +86,7 @@ def quarantine(lake: Lake, snapshot: DataFrame, changes: DataFrame) -> None:
         changes.withColumn("origin", F.lit("feed")),
     )
     rejected = (
-        energy.flatten(documents)
+        energy.flatten(documents, columns=[])
         .where(F.isnotnull("reject_reason"))
         .select("origin", "doc_id", "seq", F.col("reject_reason").alias("reason"), "doc")
     )

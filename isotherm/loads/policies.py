@@ -71,8 +71,9 @@ def publish_policies(lake: Lake, stored: DataFrame, folder: AnyPath) -> None:
 
 
 def export_policies(lake: Lake, store: Connection, folder: AnyPath) -> None:
-    """Publish the whole of a store that any Spark connector can read."""
-    publish_policies(lake, store.read(lake.spark), folder)
+    """Publish a store that any Spark connector can read; columns may be named as in the file."""
+    stored = store.read(lake.spark).withColumnsRenamed(policies.FILE_COLUMNS)
+    publish_policies(lake, stored.select(*POLICY_COLUMNS), folder)
 
 
 def policy_csv_import(spark: SparkSession, folder: str) -> DataFrame:

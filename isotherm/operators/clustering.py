@@ -17,7 +17,7 @@ MAX_STEPS = 300
 # The clusters count as settled once a step moves no more than this share of the points.
 SETTLED_SHARE = 0.005
 
-_SAME_POINT = 1e-20
+_SAME_POINT = 1e-16
 
 Centres = Sequence[Sequence[float]]
 
@@ -44,7 +44,7 @@ def _even_cut(points: DataFrame, total: int, count: int) -> DataFrame:
     """Assign the points to groups of near-equal size along `_order`, the larger groups first."""
     size, larger = divmod(total, count)
     shares = [(group * size + min(group, larger) - 0.5) / total for group in range(1, count)]
-    cuts = points.agg(F.percentile_approx("_order", shares, 100_000)).first()[0]
+    cuts = points.agg(F.percentile_approx("_order", shares)).first()[0]
     return points.withColumn("cluster", sum((F.col("_order") > cut).cast("int") for cut in cuts))
 
 

@@ -24,10 +24,10 @@ def energy_current_documents(spark: SparkSession, source: Source) -> DataFrame:
 def energy_document_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every change as a numbered version of its document, with the change that ended it."""
     figures = ["country", "year", "gas_emissions_ton"]
-    changes = energy.flatten(open_tables(spark, source).read("energy_changes")).select(
+    changes = energy.flatten(open_tables(spark, source).read("energy_changes"), figures).select(
         "seq", "doc_id", energy.is_deletion().alias("is_deletion"), *figures
     )
-    return with_neighbours(energy.distinct_changes(changes), ["doc_id"], "seq").select(
+    return with_neighbours(changes.distinct(), ["doc_id"], "seq").select(
         "seq",
         "doc_id",
         F.col("position").cast("int").alias("version"),

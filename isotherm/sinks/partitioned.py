@@ -41,6 +41,9 @@ class PartitionedTable:
         self._partition = partition
         self._catalog_name = catalog_name
         self._listed_partitions: list[str] = []
+        # Spark ignores loose files once there are partitions beside them, so they would be lost.
+        if set(self.folder.find("[!_.]*")) - set(self._partitions_in(self.folder)):
+            raise ValueError(f"{self.folder} holds more than partitions by {partition}")
         self.folder.make_folder()
 
     @property

@@ -7,6 +7,7 @@ from isotherm.cleaning import energy
 from isotherm.filesystem import AnyPath, Location
 from isotherm.operators.ordered import with_neighbours
 from isotherm.operators.rows import latest_per_key, stack
+from isotherm.schemas import COUNTRY_YEAR
 from isotherm.sinks.keyed import KeyedTable
 from isotherm.sources.landing import watch_table
 from isotherm.streaming.job import StreamJob
@@ -37,7 +38,7 @@ class LargeRevisions:
 
     def follow(self, changes: DataFrame) -> StreamJob:
         versions = (
-            energy.flatten(changes.where(~energy.is_deletion()))
+            energy.flatten(changes.where(~energy.is_deletion()), [*COUNTRY_YEAR, energy.EMISSIONS])
             .withColumnRenamed(energy.EMISSIONS, "current_ton")
             .where(F.isnotnull("current_ton"))
             .select(*_VERSION)

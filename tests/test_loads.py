@@ -139,6 +139,17 @@ def test_an_export_replaces_what_the_folder_held(spark, lake, raw, awkward, tmp_
     assert table_type(lake, POLICIES) == "EXTERNAL"
 
 
+def test_an_export_takes_the_files_column_names_but_needs_all_columns(lake, raw, awkward, tmp_path):
+    def export(rows) -> None:
+        rows.write.parquet(path := str(tmp_path / unique_name("store")))
+        policies.export_policies(lake, Connection("parquet", {"path": path}), tmp_path / "export")
+
+    export(raw.policies.withColumnRenamed("policy_index", "Index"))
+    with pytest.raises(AnalysisException, match="sector"):
+        export(raw.policies.drop("sector"))
+    assert_as_stated(lake.policies, awkward, "policy_store_export")
+
+
 def test_an_export_never_overwrites_its_own_source(lake, raw, tmp_path):
     raw.policies.write.parquet(str(tmp_path / "all data" / "store"))
     store = Connection("parquet", {"path": str(tmp_path / "all data" / "store")})

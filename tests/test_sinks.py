@@ -43,6 +43,12 @@ def test_a_table_is_seeded_once_even_with_no_rows(spark, tmp_path, frame):
     assert table.read().isEmpty()
 
 
+def test_a_folder_with_other_content_is_refused(spark, tmp_path, frame):
+    frame(*ROWS).write.parquet(str(tmp_path / "loose"))
+    with pytest.raises(ValueError, match="more than partitions by year"):
+        PartitionedTable(spark, tmp_path / "loose", SCHEMA, "year")
+
+
 def test_a_merge_rewrites_only_the_partitions_that_get_rows(table, frame, tmp_path):
     untouched = list(tmp_path.glob("year=2001/*"))
     merged = [("a", 2000, 9), (None, None, 8), ("a", 2002, 7)]
