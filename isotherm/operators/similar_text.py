@@ -8,6 +8,8 @@ on segments, and none is missed (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.rows import shuffle_partitions
+
 
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.floor(dividend / divisor).cast("int")
@@ -53,8 +55,10 @@ def similar_pairs(
         & (F.abs(shift - growth) <= F.col("_budget") - F.col("_index"))
         & (F.col("_budget") == _quotient(longer, characters_per_edit))
     )
+    # A text has many substrings, so even a small table of them is work for all tasks.
+    spread = left.repartition(shuffle_partitions(left), left_text)
     return (
-        _substrings(left, left_text, characters_per_edit)
+        _substrings(spread, left_text, characters_per_edit)
         .join(_segments(right, right_text, characters_per_edit), "_piece")
         .where(in_reach)
         .withColumn("distance", F.levenshtein(left_text, right_text))
