@@ -24,52 +24,61 @@ Centres = Sequence[Sequence[float]]
 log = logging.getLogger(__name__)
 
 
-def _squared_distances(centres: Centres) -> Column:
-    rows = ", ".join(f"array({', '.join(f'{value!r}D' for value in row)})" for row in centres)
-    squares = " + ".join(f"pow(_point[{at}] - centre[{at}], 2)" for at in range(len(centres[0])))
-    return F.expr(f"transform(array({rows}), centre -> {squares})")
+def _squared_distances(axes: Sequence[str], centres: Centres) -> Column:
+    sums = [" + ".join(f"pow({x} - ({at!r}D), 2)" for x, at in zip(axes, c)) for c in centres]
+    return F.expr(f"array({', '.join(sums)})")
 
 
-def _with_nearest(points: DataFrame, centres: Centres, name: str) -> DataFrame:
+def _assign(points: DataFrame, axes: Sequence[str], centres: Centres, name: str) -> DataFrame:
+    """Add the number of the nearest centre."""
+    measured = points.withColumn("_distances", _squared_distances(axes, centres))
     nearest = F.expr("int(array_position(_distances, array_min(_distances))) - 1")
-    return points.withColumn("_distances", _squared_distances(centres)).withColumn(name, nearest)
+    return measured.withColumn(name, nearest)
 
 
-def _describe(assigned: DataFrame, dimensions: int, *others: Column) -> list[Row]:
-    mean = F.expr(f"array({', '.join(f'avg(_point[{at}])' for at in range(dimensions))}) AS mean")
+def _describe(assigned: DataFrame, axes: Sequence[str], *others: Column) -> list[Row]:
+    mean = F.expr(f"array({', '.join(f'avg({x})' for x in axes)}) AS mean")
     return sorted(assigned.groupBy("cluster").agg(mean, *others).collect())
 
 
 def _even_cut(points: DataFrame, total: int, count: int) -> DataFrame:
     """Assign the points to groups of near-equal size along `_order`, the larger groups first."""
     size, larger = divmod(total, count)
-    shares = [(group * size + min(group, larger) - 0.5) / total for group in range(1, count)]
+    shares = [(group * size + min(group, larger) - 0.5) / total for group in range(1, count + 1)]
     cuts = points.agg(F.percentile_approx("_order", shares)).first()[0]
-    return points.withColumn("cluster", sum((F.col("_order") > cut).cast("int") for cut in cuts))
+    above = [(F.col("_order") > cut).cast("int") for cut in cuts[:-1]]
+    return points.withColumn("cluster", sum(above, F.lit(0)))
 
 
-def _farthest(points: DataFrame, centres: Centres) -> Sequence[float] | None:
+def _farthest(points: DataFrame, axes: Sequence[str], centres: Centres) -> list[float] | None:
     """The point that lies farthest from all centres, unless every point lies on one."""
-    gaps = points.select(F.array_min(_squared_distances(centres)).alias("gap"), "_point")
-    gap, point = gaps.orderBy(F.desc("gap"), "_point").first()
+    gaps = points.select(F.array_min(_squared_distances(axes, centres)).alias("gap"), *axes)
+    gap, *point = gaps.orderBy(F.desc("gap"), *axes).first()
     return point if gap > _SAME_POINT else None
 
 
-def _settle(points: DataFrame, total: int, dimensions: int, count: int) -> tuple[Centres, Centres]:
+def _settle(points: DataFrame, axes: Sequence[str], count: int) -> tuple[Centres, Centres]:
     """Centres, and the means of the points nearest to each, which assign nearly the same points."""
-    means = [cluster.mean for cluster in _describe(_even_cut(points, total, count), dimensions)]
+    total = points.count()
+    if not total:
+        return [[0.0] * len(axes)], [[0.0] * len(axes)]
+
     moved = F.count_if(F.col("cluster") != F.col("_before")).alias("moved")
+    means = [cluster.mean for cluster in _describe(_even_cut(points, total, count), axes)]
+    # `centres` are those that `means` came from, and None if the clusters were formed otherwise.
     centres = None
     for _ in range(MAX_STEPS):
-        before = _with_nearest(points, centres or means, "_before")
-        clusters = _describe(_with_nearest(before, means, "cluster"), dimensions, moved)
+        before = _assign(points, axes, centres or means, "_before")
+        clusters = _describe(_assign(before, axes, means, "cluster"), axes, moved)
         next_means = [cluster.mean for cluster in clusters]
-        if len(clusters) < count and (outlier := _farthest(points, means)):
+        if len(clusters) < count and (outlier := _farthest(points, axes, means)):
             centres, means = None, [*next_means, outlier]
+        elif len(clusters) < len(means):
+            centres, means = None, next_means
         elif centres and sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * total:
             return centres, means
         else:
-            centres, means = means if len(clusters) == len(means) else None, next_means
+            centres, means = means, next_means
     log.warning("the clusters did not settle within %d steps", MAX_STEPS)
     return centres or means, means
 
@@ -77,12 +86,9 @@ def _settle(points: DataFrame, total: int, dimensions: int, count: int) -> tuple
 def k_means(rows: DataFrame, coordinates: Sequence[str], count: int, order: Column) -> DataFrame:
     """Put in place of the finite `coordinates` a `cluster` and the `distance` to its mean."""
     others = [column for column in rows.columns if column not in coordinates]
-    points = materialise(
-        rows.select(*others, F.array(*coordinates).alias("_point"), order.alias("_order"))
-    )
-    if total := points.count():
-        centres, means = _settle(points, total, len(coordinates), count)
-    else:
-        centres = means = [[0.0] * len(coordinates)]
-    distance = F.sqrt(_squared_distances(means)[F.col("cluster")]).alias("distance")
-    return _with_nearest(points, centres, "cluster").select(*others, "cluster", distance)
+    # Without checks for null, the generated code stays small enough for the JVM to compile.
+    never_null = {x: F.coalesce(x, F.lit(0.0)) for x in coordinates}
+    points = materialise(rows.withColumn("_order", order)).withColumns(never_null)
+    centres, means = _settle(points, coordinates, count)
+    distance = F.sqrt(_squared_distances(coordinates, means)[F.col("cluster")]).alias("distance")
+    return _assign(points, coordinates, centres, "cluster").select(*others, "cluster", distance)
