@@ -17,31 +17,32 @@ FIRST_ROWS = 50
 _CLASSES = ["subgroup", "type", "subtype"]
 
 
+def _distinct_means(tables: Tables, key: list[str]) -> DataFrame:
+    """Each different yearly `mean` per key, and how many `copies` of it there are."""
+    # Rounding makes means equal that differ only by the order of summation.
+    return (
+        tables.yearly_means.groupBy(*key, F.round("avgtemperature", 9).alias("rounded"))
+        .agg(F.min("avgtemperature").alias("mean"), F.count("*").alias("copies"))
+        .drop("rounded")
+    )
+
+
 def policies_by_temperature(spark: SparkSession, source: Source) -> DataFrame:
     """Policy counts by type, sector, country and year, next to that year's mean temperature.
 
     A country that reports under two regions has two means, and its policies count under each.
     """
     tables = open_tables(spark, source)
-    means = tables.yearly_means.groupBy(*COUNTRY_YEAR, "avgtemperature").count()
+    means = _distinct_means(tables, COUNTRY_YEAR).withColumnRenamed("mean", "avgtemperature")
     return (
         policy_counts(tables.policies, "policy_type", "sector")
         .join(means, COUNTRY_YEAR)
-        .withColumn("policy_count", F.col("policy_count") * F.col("count"))
+        .withColumn("policy_count", F.col("policy_count") * F.col("copies"))
         .select("policy_type", "sector", *COUNTRY_YEAR, "avgtemperature", "policy_count")
         .orderBy("year", "country", "policy_type", "sector")
     )
 
 
-def _distinct_means(tables: Tables) -> DataFrame:
-    """The different means of each region and year, and how many `copies` of each there are."""
-    return materialise(
-        tables.yearly_means.groupBy("region", "year", F.round("avgtemperature", 9).alias("rounded"))
-        .agg(F.min("avgtemperature").alias("mean"), F.count("*").alias("copies"))
-        .drop("rounded")
-    )
-
-
 def _place() -> Column:
     # As one struct, the key also matches where the year is null.
     return F.struct(*REGION_YEAR).alias("place")
@@ -91,7 +92,7 @@ def temperature_rise_vs_disasters(spark: SparkSession, source: Source) -> DataFr
     multiplied, so no row is produced that the result does not hold.
     """
     tables = open_tables(spark, source)
-    means = _distinct_means(tables)
+    means = materialise(_distinct_means(tables, REGION_YEAR))
     rises = _rises(many_to_many_join(means, _as_earlier(means), REGION_YEAR, "left"))
     kinds = materialise(_disaster_kinds(means, tables.disasters))
     return _rise_report(many_to_many_join(kinds, rises, ["place"]))
@@ -108,7 +109,7 @@ def temperature_rise_first_50(spark: SparkSession, source: Source) -> DataFrame:
         return rows.orderBy(*rows.columns).limit(FIRST_ROWS)
 
     tables = open_tables(spark, source)
-    means = _distinct_means(tables)
+    means = materialise(_distinct_means(tables, REGION_YEAR))
     rises = _rises(first(means).join(_as_earlier(means), REGION_YEAR, "left"))
     kinds = _disaster_kinds(first(means), tables.disasters)
     return _rise_report(first(kinds).join(first(rises), "place")).limit(FIRST_ROWS)

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from isotherm.filesystem import AnyPath, Location, OwnFolder
 from isotherm.operators.layout import input_bytes
-from isotherm.operators.rows import conform, latest_per_key, stack, with_keys, without_keys
+from isotherm.operators.rows import (
+    conform,
+    latest_per_key,
+    shuffle_partitions,
+    stack,
+    with_keys,
+    without_keys,
+)
 from isotherm.schemas import column_names
 from isotherm.sinks.partitioned import PartitionedTable
 
-# Buckets are only folders. A large one is written, and read, by as many tasks as it needs.
-BUCKETS = 8
 # After this many upserts, the revisions are folded in if they have reached this share of the
 # table's size. Otherwise they are only combined with each other.
 FOLD_EVERY = 200
@@ -30,7 +35,9 @@ _COMBINED, _FOLDED = "combined", "folded"
 class KeyedTable:
     """Of the rows written for a key, the one with the greatest `version` counts, then the last.
 
-    The table is partitioned by `partition`, one of the key's columns, or else by a hash of the key.
+    The table is partitioned by `partition`, one of the key's columns, or else into buckets by a
+    hash of the key's first column, so that looking up a few keys reads a small part of it. Like
+    Spark's own stream state, it has as many buckets as its first session had shuffle partitions.
     """
 
     def __init__(
@@ -72,12 +79,14 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `wanted`."""
-        return self._latest(with_keys(self.all_written(), wanted, self.key)).drop("_revision")
+        found = with_keys(self.written_near(wanted), wanted, self.key)
+        return self._latest(found).drop("_revision")
 
-    def all_written(self) -> DataFrame:
-        """The current rows along with some that they replaced, which takes no shuffle to read."""
-        settled, revised = self._settled().withColumn("_revision", F.lit(0)), self._revised()
-        return settled if revised is None else stack(settled, revised)
+    def written_near(self, wanted: DataFrame) -> DataFrame:
+        """At least all rows, current or replaced, in the partitions that `wanted` belongs in."""
+        near = self._table.read_partitions_of(self._in_buckets(wanted))
+        settled = conform(near, self._schema).withColumn("_revision", F.lit(0))
+        return settled if (revised := self._revised()) is None else stack(settled, revised)
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first rows, one per key, unless that has been done."""
@@ -114,7 +123,11 @@ class KeyedTable:
         self._table.finish_merges()
 
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(BUCKETS)))
+        buckets = self.journal / "buckets"
+        if not buckets.saved_number():
+            buckets.save_number(shuffle_partitions(rows))
+        hashed = F.xxhash64(F.col(self.key[0]).cast("string"))
+        return rows.withColumn("bucket", F.pmod(hashed, F.lit(buckets.saved_number())))
 
     def _last(self, step: str) -> int:
         """The revision up to which all were combined, or folded."""

@@ -53,6 +53,13 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return self._read(self.folder)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions that `rows` belong in."""
+        partition = F.col(self._partition)
+        touched = collect_at_most(rows.select(partition).distinct(), MAX_PARTITIONS, "partitions")
+        values = [value for (value,) in touched]
+        return self.read().where(partition.isin(values) | (partition.isNull() & (None in values)))
+
     def append(self, rows: DataFrame, receipt: Location) -> None:
         """Add `rows` exactly once, however often this is called with the same `receipt`.
 
@@ -80,13 +87,9 @@ class PartitionedTable:
         The key must determine the partition. Partitions that get no row are not even read.
         """
         self.finish_merges()
-        partition = F.col(self._partition)
         with cached(conform(rows, self.schema)) as incoming:
-            touched = incoming.select(partition).distinct()
-            values = [value for (value,) in collect_at_most(touched, MAX_PARTITIONS, "partitions")]
-            is_touched = partition.isin(values) | (partition.isNull() & F.lit(None in values))
             replaced = incoming.select(*key).distinct()
-            kept = without_keys(self.read().where(is_touched), replaced, key)
+            kept = without_keys(self.read_partitions_of(incoming), replaced, key)
             staged = self._stage(kept.unionByName(incoming))
         (self.journal / "begun" / staged.name).touch()
         self.finish_merges()

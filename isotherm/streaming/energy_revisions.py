@@ -30,7 +30,7 @@ class LargeRevisions:
     """
 
     def __init__(self, spark: SparkSession, folder: AnyPath, threshold: float = THRESHOLD):
-        self.table = KeyedTable(spark, folder, _SCHEMA, ["seq"])
+        self.table = KeyedTable(spark, folder, _SCHEMA, ["doc_id", "seq"])
         self.threshold = threshold
 
     def read(self) -> DataFrame:
@@ -50,7 +50,7 @@ class LargeRevisions:
         firsts = incoming.groupBy("doc_id").agg(F.min("seq").alias("first_new"))
         is_later = F.col("seq") >= F.col("first_new")
         stored = (
-            self.table.all_written()
+            self.table.written_near(incoming)
             .join(firsts, "doc_id")
             .select(*_VERSION, F.when(is_later, F.col("seq")).alias("later_seq"))
         )

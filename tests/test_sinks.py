@@ -1,5 +1,6 @@
 """Appends, merges and upserts, also when they are stopped halfway."""
 
+import re
 import shutil
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from isotherm.filesystem import Location
 from isotherm.sinks.keyed import KeyedTable
 from isotherm.sinks.partitioned import PartitionedTable
-from tests.support import assert_same_rows, stop_after
+from tests.support import assert_same_rows, settings, stop_after
 
 SCHEMA = "name string, year int, figure int"
 KEY = ["name", "year"]
@@ -82,6 +83,16 @@ def test_the_greatest_version_counts_before_and_after_a_fold(spark, tmp_path, fr
     assert not list(tmp_path.glob("_journal/**/*.parquet"))
 
 
+def test_a_lookup_reads_one_bucket_whatever_the_later_settings(spark, tmp_path, frame, capsys):
+    rows = [(f"n{at}", 2000, at) for at in range(99)]
+    KeyedTable(spark, tmp_path, SCHEMA, KEY).seed(frame(*rows))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        found = KeyedTable(spark, tmp_path, SCHEMA, KEY).lookup(frame(("n7", 2000, None)))
+        found.explain()
+        assert_same_rows(found, [("n7", 2000, 7)])
+    assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d\)", capsys.readouterr().out)
+
+
 def test_an_upsert_does_not_rewrite_the_table(spark, tmp_path, frame):
     table = KeyedTable(spark, tmp_path, SCHEMA, KEY, partition="year")
     table.seed(frame(("a", 2000, 5)))
