@@ -6,8 +6,13 @@ import pytest
 from isotherm.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
-# The tests run thousands of tiny jobs, for which optimising compilation costs more than it saves.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn512m"
+# The tests run thousands of tiny jobs, so they gain from keeping generated code and a steady heap.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn512m"
+FOR_TINY_JOBS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +21,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         settings={
+            **FOR_TINY_JOBS,
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.checkpoint.dir": str(scratch / "shared"),
