@@ -105,6 +105,18 @@ def test_a_stream_that_runs_once_leaves_a_plain_table(spark, run, awkward, tmp_p
     assert_as_stated(counts, awkward, "disaster_stream_counts")
 
 
+def test_a_followed_store_can_be_exported(run, result, tmp_path):
+    records = [
+        {"record_id": number, "record_text": f"1;Version {number};2020;Europe;Target;;1;Ul"}
+        for number in (2, 1)
+    ]
+    landed = written(tmp_path / "records.json", "\n".join(map(json.dumps, records)))
+    store = tmp_path / "store"
+    run("follow-policies", landed, store, tmp_path / "rejects", "--format", "json", "--once")
+    run("export-policies", "parquet", tmp_path / "export", "--option", f"path={store}")
+    assert_same_rows(result("report", "policy_top_scored").select("policy_raw"), [("Version 2",)])
+
+
 @pytest.mark.parametrize("command", ["follow-yearly-means", "follow-weeks"])
 def test_text_files_can_be_followed(spark, run, tmp_path, command):
     daily = written(tmp_path / "daily.csv", DAILY)
