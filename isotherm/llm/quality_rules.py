@@ -34,6 +34,8 @@ MAX_LANGUAGES = 10_000
 
 _AROUND_WORDS = ".,;:!?\"'()"
 _SHARE_STEPS = 2000
+# A date or an amount says nothing against a text, so digits are left out of the comparison.
+_COMPARED_CLASSES = [name for name in CHARACTER_CLASSES if name != "digit"]
 _FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, nearest_lang string, char_distance double, "
@@ -47,7 +49,7 @@ class Limits:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.17
     min_chars_to_compare: int = 100
     max_word_distance: float = 0.35
     min_words_to_compare: int = 100
@@ -66,31 +68,37 @@ class Reference(NamedTuple):
     word_shares: np.ndarray
 
 
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+
 def js_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The Jensen-Shannon distance, from 0 to 1, of each row of `counts` from `shares`."""
-    totals = counts.sum(axis=1, keepdims=True)
-    own = counts / np.maximum(totals, 1)
+    own = _shares(counts)
 
     def entropy(values: np.ndarray) -> np.ndarray:
         return -(values * np.log2(np.where(values > 0, values, 1))).sum(axis=-1)
 
     divergence = entropy((own + shares) / 2) - (entropy(own) + entropy(shares)) / 2
-    return np.where(totals[:, 0] > 0, np.sqrt(divergence.clip(0, 1)), 1.0)
+    return np.where(counts.any(axis=1), np.sqrt(divergence.clip(0, 1)), 1.0)
 
 
 def _plain_words(stats: TextStats) -> pa.Array:
     return pc.utf8_lower(pc.ascii_trim(stats.words.distinct, _AROUND_WORDS))
 
 
+def _char_counts(stats: TextStats) -> np.ndarray:
+    return np.column_stack([stats.characters(name) for name in _COMPARED_CLASSES])
+
+
 def _tally(texts: pa.Array, limits: Limits) -> pa.Table:
     """Of the texts that pass the base rules: each word's count, and the texts per class share."""
     stats = TextStats(texts)
     passed = ~limits.base_failed(stats.n_words, stats.repeat_words()) & (stats.n_words > 0)
     words = _plain_words(stats)
     counts = np.bincount(stats.words.codes[passed[stats.owners]], minlength=len(words))
-    classes = stats.classes[passed]
-    steps = np.rint(_SHARE_STEPS * classes / classes.sum(axis=1, keepdims=True)).astype(np.int64)
-    names = pa.array(CHARACTER_CLASSES * len(steps), pa.string())
+    steps = np.rint(_SHARE_STEPS * _shares(_char_counts(stats)[passed])).astype(np.int64)
+    names = pa.array(_COMPARED_CLASSES * len(steps), pa.string())
     return pa.concat_tables(
         [
             pa.table({"item": words, "step": pa.nulls(len(words), pa.int64()), "n": counts}),
@@ -136,7 +144,7 @@ def learn_references(
         .agg(F.percentile("step", 0.5, F.col("n")).alias("median"), F.sum("n").alias("texts"))
         .where(F.col("texts") >= min_texts)
         .groupBy("lang")
-        .pivot("item", list(CHARACTER_CLASSES))
+        .pivot("item", _COMPARED_CLASSES)
         .max("median")
     )
     lettered = words.where(F.col("item").rlike(r"\p{L}"))
@@ -160,7 +168,7 @@ def _distances(stats: TextStats, words: pa.Array, reference: Reference) -> list[
     cells = stats.owners * width + np.asarray(places)[stats.words.codes]
     counts = np.bincount(cells, minlength=len(stats.n_words) * width).reshape(-1, width)
     return [
-        js_distance(stats.classes, reference.char_shares),
+        js_distance(_char_counts(stats), reference.char_shares),
         js_distance(counts, reference.word_shares),
     ]
 
@@ -186,8 +194,8 @@ def _judge(texts: pa.Array, references: list[Reference], limits: Limits) -> pa.S
         word_bins = np.array([len(known.word_shares) for known in references])[nearest]
         odd_chars = _too_far(
             by_chars,
-            stats.classes.sum(axis=1),
-            len(CHARACTER_CLASSES),
+            _char_counts(stats).sum(axis=1),
+            len(_COMPARED_CLASSES),
             limits.max_char_distance,
             limits.min_chars_to_compare,
         )
