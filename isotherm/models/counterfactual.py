@@ -7,7 +7,7 @@ from isotherm.functions import regions
 from isotherm.functions.numeric import is_finite, previous_year_value
 from isotherm.operators.rows import stack
 from isotherm.plans.series import along_years, first_policy_years, placed
-from isotherm.schemas import COUNTRY_YEAR, FIRST_YEAR, LAST_YEAR, REGION_YEAR
+from isotherm.schemas import COUNTRY_YEAR, REGION_YEAR
 from isotherm.tables import Source, Tables, open_tables
 from isotherm.workspace import materialise
 
@@ -16,7 +16,7 @@ MIN_PEERS = 3
 
 def _emission_histories(tables: Tables) -> DataFrame:
     """Each country's yearly emissions, with its continent and the year of its first policy."""
-    reports = placed(tables.energy).where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
+    reports = placed(tables.energy)
     emissions, country = F.col("emissions_ton"), Window.partitionBy("country")
     year_before = previous_year_value(emissions, along_years("country"))
     usual_region = F.mode("region", deterministic=True).over(country)
@@ -40,8 +40,8 @@ def _untreated_paths(histories: DataFrame) -> DataFrame:
     """
     has_policy = F.coalesce(F.col("year") >= F.col("first_policy_year"), F.lit(False))
     growth = F.when(~has_policy, F.col("growth"))
-    every_year = F.explode(F.sequence(F.lit(FIRST_YEAR), F.lit(LAST_YEAR))).alias("year")
-    calendar = histories.select("region").distinct().select("region", every_year)
+    seen = histories.agg(*(F.collect_set(name).alias(name) for name in REGION_YEAR))
+    calendar = seen.withColumn("region", F.explode("region")).withColumn("year", F.explode("year"))
     world, so_far = Window.partitionBy("year"), along_years("region")
     has_peers = F.col("peer_count") >= MIN_PEERS
     pooled = {

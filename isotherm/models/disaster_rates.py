@@ -1,49 +1,41 @@
 """How the number of disasters follows the temperature, by Poisson regression."""
 
 import math
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.disasters import COUNTRY, SUBGROUP, Disasters
 from isotherm.functions.numeric import weighted_mean
-from isotherm.operators.rows import collect_at_most
+from isotherm.operators.rows import stack
 from isotherm.plans.series import yearly_temperatures
 from isotherm.schemas import COUNTRY_YEAR, FIRST_YEAR, LAST_YEAR
 from isotherm.tables import Source, open_tables
 from isotherm.workspace import materialise
 
-MAX_SUBGROUPS = 10_000
-MAX_NEWTON_STEPS = 200
-
-
-@dataclass
-class _RootSearch:
-    """Newton's method on a falling function, kept inside what is known to enclose the root."""
-
-    at: float = 0.0
-    low: float = -math.inf
-    high: float = math.inf
-    is_done: bool = False
-
-    def step(self, value: float, steepness: float) -> None:
-        self.low, self.high = (self.at, self.high) if value > 0 else (self.low, self.at)
-        longest = 1 + abs(self.at)
-        is_flat = abs(value) >= longest * steepness
-        move = math.copysign(longest, value) if is_flat else value / steepness
-        self.is_done = min(abs(move), self.high - self.low) < 1e-7
-        is_inside = self.low <= self.at + move <= self.high
-        self.at = self.at + move if is_inside else (self.low + self.high) / 2
-
-
-def _by_subgroup(searches: dict[str, _RootSearch]) -> Column:
-    names = F.lit(list(searches)).cast("array<string>")
-    values = F.lit([search.at for search in searches.values()]).cast("array<double>")
-    return F.try_element_at(F.map_from_arrays(names, values), "disaster_subgroup")
+_PRECISION = 1e-7
+
+
+def _newton_step(searches: DataFrame) -> DataFrame:
+    """Newton's method on the falling `score`, kept inside what is known to enclose its root."""
+    at, score, steepness = F.col("log_ratio"), F.col("score"), F.col("information")
+    low = F.when(score > 0, at).otherwise(F.col("low"))
+    high = F.when(score > 0, F.col("high")).otherwise(at)
+    longest = 1 + F.abs(at)
+    is_flat = F.abs(score) >= longest * steepness
+    move = F.when(is_flat, F.signum(score) * longest).otherwise(score / steepness)
+    is_close = F.abs(move) < _PRECISION
+    is_inside = is_close | ((low < at + move) & (at + move < high))
+    return searches.select(
+        "disaster_subgroup",
+        F.when(is_inside, at + move).otherwise((low + high) / 2).alias("log_ratio"),
+        low.alias("low"),
+        high.alias("high"),
+        (is_close | (high - low < _PRECISION) | F.isnan(move)).alias("is_done"),
+    )
 
 
-def _likelihood_slopes(observations: DataFrame, log_ratio: Column) -> DataFrame:
+def _likelihood_slopes(observations: DataFrame, searches: DataFrame) -> DataFrame:
     """Per subgroup, the first and the negated second derivative of the log-likelihood.
 
     Given its total, a country's disasters fall on its years in proportion to r^t, so the country's
@@ -54,15 +46,14 @@ def _likelihood_slopes(observations: DataFrame, log_ratio: Column) -> DataFrame:
     chance, disasters = F.exp(F.col("log_ratio") * t), F.col("disaster_count")
     mean, mean_square = weighted_mean(t, chance), weighted_mean(t * t, chance)
     return (
-        observations.withColumn("log_ratio", log_ratio)
-        .where(F.isnotnull("log_ratio"))
+        observations.join(searches, "disaster_subgroup")
         .groupBy("disaster_subgroup", "country")
         .agg(
             (F.sum(disasters * t) - F.sum(disasters) * mean).alias("score"),
             (F.sum(disasters) * (mean_square - mean * mean)).alias("information"),
         )
         .groupBy("disaster_subgroup")
-        .agg(F.sum("score"), F.sum("information"))
+        .agg(F.sum("score").alias("score"), F.sum("information").alias("information"))
     )
 
 
@@ -102,12 +93,15 @@ def disaster_temperature_sensitivity(spark: SparkSession, source: Source) -> Dat
         .groupBy("disaster_subgroup")
         .agg(F.sum("disaster_count").alias("disaster_count"), has_best.alias("has_best"))
     )
-    solvable = collect_at_most(subgroups.where("has_best"), MAX_SUBGROUPS, "disaster subgroups")
-    searches = {row.disaster_subgroup: _RootSearch() for row in solvable}
-    for _ in range(MAX_NEWTON_STEPS):
-        going = {name: search for name, search in searches.items() if not search.is_done}
-        if not going:
-            break
-        for name, *slopes in _likelihood_slopes(observations, _by_subgroup(going)).collect():
-            searches[name].step(*slopes)
-    return subgroups.drop("has_best").withColumn("rate_ratio", F.exp(_by_subgroup(searches)))
+    start = {"log_ratio": 0.0, "low": -math.inf, "high": math.inf, "is_done": False}
+    searches = materialise(
+        subgroups.where("has_best")
+        .select("disaster_subgroup")
+        .withColumns({name: F.lit(value) for name, value in start.items()})
+    )
+    while not (going := searches.where(~F.col("is_done"))).isEmpty():
+        slopes = going.join(_likelihood_slopes(observations, going), "disaster_subgroup")
+        searches = materialise(stack(searches.where("is_done"), _newton_step(slopes)))
+    return subgroups.join(searches, "disaster_subgroup", "left").select(
+        "disaster_subgroup", "disaster_count", F.exp("log_ratio").alias("rate_ratio")
+    )

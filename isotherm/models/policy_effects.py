@@ -1,74 +1,61 @@
-"""What each type of policy did to emissions, by a two-way fixed-effects regression."""
+"""What each type of policy did to emissions, by a two-way fixed-effects regression.
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+The country levels are removed by subtracting means. What the year levels explain of the outcome and
+of each type's treatment is then found by conjugate gradients, all of these series in step. A step
+is two joins with the panel, so the numbers of years, countries and types are all free.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import count_or_zero
-from isotherm.operators.rows import collect_at_most, stack
+from isotherm.operators.rows import stack
 from isotherm.plans.series import first_policy_years, yearly_emissions
 from isotherm.schemas import COUNTRY_YEAR
 from isotherm.tables import Source, open_tables
 from isotherm.workspace import materialise
 
-# The system of the year levels is solved in memory, which limits their number.
-MAX_YEARS = 4000
-
+# The outcome goes through the same steps as the treatments, under a name that no type has.
+_OUTCOME = ""
 # A treatment counts as explained by the levels if they leave less than this share of its variation.
 _UNEXPLAINED = 1e-10
+_SETTLED = 1e-16
 
 
-def _year_overlaps(panel: DataFrame, years: list[int]) -> np.ndarray:
-    """For every two years, the countries that have both, each weighing 1 over its year count."""
-    has_year = F.transform(
-        F.lit(years).cast("array<int>"), lambda year: F.array_contains("years", year).cast("double")
-    )
-    sums = (
-        panel.where(F.col("year") == F.array_min("years"))
-        .withColumns({"has_year": array_to_vector(has_year), "weight": 1 / F.size("years")})
-        .withColumn("year", F.explode("years"))
-        .groupBy("year")
-        .agg(Summarizer.sum(F.col("has_year"), F.col("weight")))
-    )
-    by_year = dict(sums.collect())
-    return np.reshape([by_year[year].toArray() for year in years], (len(years), len(years)))
+def _centred(value: Column, *key: str) -> Column:
+    return value - F.avg(value).over(Window.partitionBy(*key))
 
 
-def _year_components(panel: DataFrame, totals: list[Row]) -> DataFrame:
-    """An orthonormal basis of what the year levels can explain once country means are taken out.
+def _series_sum(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("policy_type"))
 
-    Gives per year and component its `loading`, and the `outcome`'s coordinate on that component.
-    """
-    years = [total.year for total in totals]
-    normal_matrix = np.diag([total.n for total in totals]) - _year_overlaps(panel, years)
-    sizes, directions = np.linalg.eigh(normal_matrix)
-    # Adding a constant to all year levels changes nothing, so some directions have no size.
-    real = sizes > 1e-13 * sizes.max(initial=1.0)
-    loadings = directions[:, real] / np.sqrt(sizes[real])
-    outcome = np.array([total.y for total in totals]) @ loadings
-    at, component = np.indices(loadings.shape).reshape(2, -1)
-    columns = {
-        "year": np.array(years, np.int32)[at],
-        "component": component,
-        "loading": loadings.ravel(),
-        "outcome": outcome[component],
-    }
-    return panel.sparkSession.createDataFrame(pa.table(columns))
 
+def _panel(energy: DataFrame) -> DataFrame:
+    """Centred log emissions `y`, with their country's `years` and their year's `countries`."""
+    observed = materialise(
+        yearly_emissions(energy)
+        .where(F.col("emissions_ton") > 0)
+        .select(
+            *COUNTRY_YEAR,
+            _centred(F.log("emissions_ton"), "country").alias("y"),
+            F.count("*").over(Window.partitionBy("country")).alias("years"),
+        )
+    )
+    sizes = observed.groupBy("year").agg(F.count("*").alias("countries"))
+    return materialise(observed.join(sizes, "year"))
 
-def _treatment_sums(panel: DataFrame, policies: DataFrame) -> DataFrame:
-    """Per policy type and year, sums of `x`: being treated, less the country's mean of that."""
-    start = F.col("first_policy_year")
-    is_treated, x = F.col("year") >= start, F.col("x")
-    treated_share = F.size(F.filter("years", lambda year: year >= start)) / F.size("years")
-    return (
+
+def _yearly_sums(panel: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per series and year, sums of `x`: being treated, less the country's mean of that."""
+    is_treated, x = F.col("year") >= F.col("first_policy_year"), F.col("x")
+    treatments = (
         first_policy_years(policies.where(F.col("policy_type") != ""), "policy_type")
         .join(panel, "country", "left")
-        .withColumn("x", is_treated.cast("double") - treated_share)
-        .groupBy("policy_type", "year")
+        .withColumn("x", _centred(is_treated.cast("double"), "policy_type", "country"))
+    )
+    return (
+        stack(treatments, panel.withColumns({"policy_type": F.lit(_OUTCOME), "x": F.col("y")}))
+        .groupBy("policy_type", "year", "countries")
         .agg(
             F.count_if(is_treated).alias("treated"),
             F.sum(x).alias("x"),
@@ -78,39 +65,85 @@ def _treatment_sums(panel: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def _misfit() -> Column:
+    return _series_sum(F.col("residual") ** 2 / F.col("countries"))
+
+
+def _is_unsettled() -> Column:
+    return ~F.isnan(_misfit()) & (_misfit() > _SETTLED * (1 + _series_sum(F.col("xx"))))
+
+
+def _gradient_step(state: DataFrame, panel: DataFrame) -> DataFrame:
+    """Move each series' year `level`s along its `direction`, and find the next direction."""
+    direction, countries = F.col("direction"), F.col("countries")
+    country_means = (
+        state.drop("countries")
+        .join(panel, "year")
+        .groupBy("policy_type", "country")
+        .agg(F.sum(direction / F.col("years")).alias("mean"))
+    )
+    summed = ["x", "xx", "level", "residual", "direction", "mean"]
+    change = countries * direction - F.col("mean")
+    curvature = _series_sum(direction * change)
+    stride = F.when(curvature > 0, _misfit() / curvature).otherwise(0.0)
+    moved = {
+        "level": F.col("level") + F.col("stride") * direction,
+        "residual": F.col("residual") - F.col("stride") * change,
+    }
+    onward = {
+        "direction": F.col("residual") / countries + _misfit() / F.col("misfit") * direction,
+        "is_unsettled": _is_unsettled() & (F.col("stride") > 0),
+    }
+    return (
+        stack(state, country_means.join(panel, "country"))
+        .groupBy("policy_type", "year", "countries")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in summed))
+        .withColumns({"misfit": _misfit(), "stride": stride})
+        .withColumns(moved)
+        .withColumns(onward)
+        .select(*state.columns)
+    )
+
+
+def _year_levels(sums: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per series and year the fitted `level`, and the `residual` that it leaves of the sum `x`."""
+    x, is_unsettled = F.col("x"), F.col("is_unsettled")
+    state = materialise(
+        sums.where(F.isnotnull("year"))
+        .drop("treated", "xy")
+        .withColumns({"level": F.lit(0.0), "residual": x, "direction": x / F.col("countries")})
+        .withColumn("is_unsettled", _is_unsettled())
+    )
+    while not state.where(is_unsettled).isEmpty():
+        moved = _gradient_step(state.where(is_unsettled), panel)
+        state = materialise(stack(state.where(~is_unsettled), moved))
+    return state
+
+
 def policy_fixed_effect(spark: SparkSession, source: Source) -> DataFrame:
     """Per policy type, the shift in log emissions once a country has such a policy.
 
-    Each type has a least-squares fit with a level per country and per year. The country levels are
-    removed by subtracting means. The year levels are the same small system for all types, which is
-    solved once, so the fits are exact and need no iteration.
+    Each type has a least-squares fit with a level per country and per year. The effect is null
+    where those levels alone can reproduce the treatment.
     """
     tables = open_tables(spark, source)
-    country, outcome = Window.partitionBy("country"), F.log("emissions_ton")
-    panel = materialise(
-        yearly_emissions(tables.energy)
-        .where(F.col("emissions_ton") > 0)
-        .select(
-            *COUNTRY_YEAR,
-            (outcome - F.avg(outcome).over(country)).alias("y"),
-            F.collect_list("year").over(country).alias("years"),
-        )
-    )
-    by_year = panel.groupBy("year").agg(F.count("*").alias("n"), F.sum("y").alias("y"))
-    totals = sorted(collect_at_most(by_year, MAX_YEARS, "different years"))
-    sums = materialise(_treatment_sums(panel, tables.policies))
-    coordinate = F.sum(F.col("x") * F.col("loading"))
-    explained = (
-        sums.join(_year_components(panel, totals), "year")
-        .groupBy("policy_type", "component", "outcome")
-        .agg((-coordinate * coordinate).alias("xx"), (-coordinate * F.col("outcome")).alias("xy"))
+    panel = _panel(tables.energy)
+    sums = materialise(_yearly_sums(panel, tables.policies))
+    levels, is_outcome = _year_levels(sums, panel), F.col("policy_type") == _OUTCOME
+    outcome = levels.where(is_outcome).select("year", F.struct("x", "level").alias("outcome"))
+    level, residual = F.col("level"), F.col("residual")
+    explained = levels.join(outcome, "year").select(
+        "policy_type",
+        (-level * (F.col("x") + residual)).alias("xx"),
+        (-level * F.col("outcome.x") - residual * F.col("outcome.level")).alias("xy"),
     )
     is_determined = F.sum("xx") > _UNEXPLAINED * F.sum(F.abs("xx"))
     return (
         stack(sums, explained)
+        .where(~is_outcome)
         .groupBy("policy_type")
         .agg(
-            F.lit(sum(total.n for total in totals)).cast("bigint").alias("observation_count"),
+            F.lit(panel.count()).cast("bigint").alias("observation_count"),
             count_or_zero("treated").alias("treated_count"),
             F.when(is_determined, F.sum("xy") / F.sum("xx")).alias("effect"),
         )

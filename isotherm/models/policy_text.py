@@ -1,134 +1,174 @@
 """What the texts of the policies say."""
 
-import numpy as np
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotherm.functions.numeric import count_or_zero
 from isotherm.functions.text import words
-from isotherm.operators.layout import spread_for_parsing
+from isotherm.operators.rows import stack
 from isotherm.schemas import POLICY_KEY
 from isotherm.tables import Source, open_tables
 from isotherm.workspace import materialise
 
 TEST_EVERY_YEARS = 5
-# The classifier holds one weight per hashed word for each type that it can propose.
-WORD_SLOTS = 2**15
-MAX_TYPES = 500
-
-VOCABULARY_SIZE = 5000
-# A theme's word occurs in at least the first and at most the second share of the policies.
-WORD_SHARES = (0.005, 0.5)
-# A word restates a type or a sector if it makes that one more likely by this much.
+# Most words never occur with most types, so the usual smoothing of 1 would drown the rarer types.
+SMOOTHING = 0.1
+# A word restates a type if it makes that one more likely by this much, beyond what chance does.
 RESTATING_GAIN = 0.2
 
+# Every text holds the empty word, so its counts are those of the texts.
+_EVERY_TEXT = ""
 
-def _with_words(policies: DataFrame) -> DataFrame:
-    texts = spread_for_parsing(policies, "policy_raw")
-    return texts.withColumn("words", words(F.col("policy_raw")))
 
+def _each_word() -> Column:
+    distinct = F.array_distinct(words(F.col("policy_raw")))
+    return F.explode(F.array_append(distinct, _EVERY_TEXT)).alias("word")
 
-def _commonest_types(policies: DataFrame) -> list[str]:
-    counts = policies.groupBy("policy_type").count().orderBy(F.desc("count"), "policy_type")
-    return [row.policy_type for row in counts.take(MAX_TYPES)]
+
+def _likeliest_types(texts: DataFrame, training: DataFrame) -> DataFrame:
+    """Per `text_id`, the best of the commonest type and the types that share a word with it."""
+    uses = training.select("policy_type", _each_word()).groupBy("policy_type", "word")
+    uses = materialise(uses.count())
+    is_word, count = F.col("word") != _EVERY_TEXT, F.col("count")
+    text_count, word_count = (count_or_zero(F.when(kind, count)) for kind in (~is_word, is_word))
+    vocabulary, all_texts = uses.agg(F.count_distinct("word"), text_count).first()
+    types = uses.groupBy("policy_type").agg(
+        (text_count / all_texts).alias("prior"),
+        F.log(SMOOTHING / (word_count + SMOOTHING * vocabulary)).alias("per_unseen_word"),
+    )
+    # A word's shares add up to 1, so those of a text add up to its number of known words.
+    evidence = uses.where(is_word).withColumns(
+        {
+            "gain": F.log1p(count / SMOOTHING).cast("decimal(8,6)"),
+            "share": count / F.sum(count).over(Window.partitionBy("word")),
+        }
+    )
+    commonest = uses.where(~is_word).orderBy(count.desc(), "policy_type").limit(1)
+    rivals, score = Window.partitionBy("text_id"), F.col("score")
+    confidence = F.when(F.max("known") > 0, 1 / F.sum(F.exp(score))).otherwise(F.max("prior"))
+    return (
+        texts.select("text_id", _each_word())
+        .join(materialise(stack(evidence, commonest)), "word")
+        .groupBy("text_id", "policy_type")
+        .agg(count_or_zero("gain").alias("gain"), count_or_zero("share").alias("share"))
+        .join(types, "policy_type")
+        .withColumn("known", F.round(F.sum("share").over(rivals)))
+        .withColumn("score", F.log("prior") + F.col("gain") + F.expr("known * per_unseen_word"))
+        .withColumn("score", score - F.max(score).over(rivals))
+        .groupBy("text_id")
+        .agg(
+            F.min(F.when(score == 0, F.col("policy_type"))).alias("predicted_type"),
+            confidence.alias("confidence"),
+        )
+    )
 
 
 def policy_type_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """The type that each policy's text suggests, and the confidence in it, by naive Bayes.
 
     Every fifth year is held out as a "test"; the "unlabelled" policies are those that need a type.
+    The model is a table of counts per word and type, so neither of them is limited in number.
     """
     role = (
         F.when(F.coalesce("policy_type", F.lit("")) == "", "unlabelled")
         .when(F.col("year") % TEST_EVERY_YEARS == 0, "test")
         .otherwise("train")
     )
-    policies = open_tables(spark, source).policies.withColumn("role", role)
-    is_training = F.col("role") == "train"
-    types = _commonest_types(policies.where(is_training))
-    policies = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS).transform(
-        _with_words(policies)
+    text_id = F.md5(F.coalesce("policy_raw", F.lit("")))
+    policies = open_tables(spark, source).policies.withColumns({"role": role, "text_id": text_id})
+    predictions = _likeliest_types(
+        policies.dropDuplicates(["text_id"]), policies.where(F.col("role") == "train")
     )
-    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if types:
-        label = (F.array_position(F.lit(types), F.col("policy_type")) - 1).alias("label")
-        training = policies.where(is_training & F.col("policy_type").isin(types))
-        # Most slots are empty, so the usual smoothing of 1 would drown the rarer types' words.
-        model = NaiveBayes(smoothing=0.1).fit(training.select(label, "features"))
-        policies = model.transform(policies)
-        predicted = F.lit(types)[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array("probability"))
-    return policies.select(
-        *POLICY_KEY, "role", predicted.alias("predicted_type"), confidence.alias("confidence")
+    return policies.join(predictions, "text_id", "left").select(
+        *POLICY_KEY, "role", "predicted_type", "confidence"
     )
 
 
-def _theme_words(texts: DataFrame) -> list[str]:
-    """The recurring words that tell nothing about a policy's type or sector, commonest first."""
-    # Every policy holds the empty word, so its counts are those of all policies.
-    uses = materialise(
-        texts.select("policy_type", "sector", F.explode(F.array_append("words", "")).alias("word"))
-        .unpivot("word", ["policy_type", "sector"], "facet", "category")
-        .groupBy("word", F.struct("facet", "category").alias("category"))
-        .count()
-        .withColumn("policies", F.sum("count").over(Window.partitionBy("word")) / 2)
-        .withColumn("share", F.col("count") / F.col("policies"))
-    )
-    overall = uses.where(F.col("word") == "").select(
-        "category", F.col("policies").alias("all_policies"), F.col("share").alias("usual_share")
-    )
+def _phrases(texts: DataFrame) -> DataFrame:
+    """Each run of content words, with a hash of the `clause` that it stands in."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    candidates = (
-        uses.join(overall, "category")
-        .where((F.col("policies") / F.col("all_policies")).between(*WORD_SHARES))
-        .where((F.length("word") > 2) & (F.col("policies") > 1) & ~F.col("word").isin(stop_words))
-        .groupBy("word", "policies")
-        .agg(F.max(F.col("share") - F.col("usual_share")).alias("gain"))
-        .where(F.col("gain") < RESTATING_GAIN)
-        .orderBy(F.desc("policies"), "word")
+
+    def or_break(word: Column) -> Column:
+        return F.when(word.isin(stop_words) | word.rlike(r"^..?$|\p{N}"), "|").otherwise(word)
+
+    tokens = F.regexp_extract_all("clause", F.lit(r"[\p{L}\p{N}]+"), 0)
+    runs = F.split(F.array_join(F.transform(tokens, or_break), " "), r" ?\| ?")
+    return (
+        texts.withColumn("clause", F.explode(F.split(F.lower("policy_raw"), r"[^\p{L}\p{N} '-]+")))
+        .withColumn("phrase", F.explode(F.array_remove(runs, "")))
+        .withColumn("clause", F.xxhash64(F.trim("clause")))
+        .drop("policy_raw")
     )
-    return [row.word for row in candidates.take(VOCABULARY_SIZE)]
 
 
-def _unit_vectors(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(texts)
-    scaled = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    return materialise(scaled.select("year", "features"))
+def _shares(mentions: DataFrame, item: str, facet: str, texts: DataFrame, total: int) -> DataFrame:
+    """Of the `policies` that mention an item, each category's `share`, and its `usual_share`."""
+    usual = texts.groupBy(facet).agg((F.count("*") / total).alias("usual_share"))
+    return (
+        mentions.groupBy(item, facet)
+        .agg(F.count_distinct("policy").alias("count"))
+        .withColumn("policies", F.sum("count").over(Window.partitionBy(item)))
+        .withColumn("share", F.col("count") / F.col("policies"))
+        .join(usual, facet)
+    )
+
+
+def _subjects(phrases: DataFrame, texts: DataFrame, total: int) -> DataFrame:
+    """The phrases as `theme`s: without the words that merely restate a type of policy."""
+    each_word = F.posexplode(F.split("phrase", " ")).alias("position", "word")
+    gain = F.col("share") - F.col("usual_share") - 0.5 / F.sqrt("policies")
+    by_type = _shares(phrases.select("*", each_word), "word", "policy_type", texts, total)
+    rest = F.array_join(F.array_sort(F.collect_list(F.struct("position", "word")))["word"], " ")
+    themes = (
+        phrases.dropDuplicates(["phrase"])
+        .select("phrase", each_word)
+        .join(by_type.where(gain >= RESTATING_GAIN), "word", "left_anti")
+        .groupBy("phrase")
+        .agg(rest.alias("theme"))
+    )
+    return phrases.join(themes, "phrase").where(F.col("theme") != F.lower("sector"))
 
 
-def _keywords(centre: np.ndarray, vocabulary: list[str]) -> str:
-    ranked = sorted(zip(-centre.round(9), vocabulary))[:6]
-    return " ".join(word for weight, word in ranked if -weight >= centre.max() / 2)
+def _salience(subjects: DataFrame, texts: DataFrame, total: int) -> DataFrame:
+    """How well each recurring theme tells policies apart."""
+    policies, share = F.col("policies"), F.col("share")
+    focus = F.sum(share * F.log(share / F.col("usual_share")))
+    variety = subjects.groupBy("theme").agg(F.log1p(F.count_distinct("clause")).alias("variety"))
+    weight = F.log(policies) * F.log((total + 1) / policies) * F.col("variety") * (1 + focus)
+    return (
+        _shares(subjects, "theme", "sector", texts, total)
+        .where(policies > 1)
+        .join(variety, "theme")
+        .groupBy("theme", "policies", "variety")
+        .agg(F.round(weight, 6).alias("salience"))
+    )
 
 
-def policy_text_themes(spark: SparkSession, source: Source, count: int = 8) -> DataFrame:
-    """Themes that cut across the types and sectors, with each one's share of a year's policies.
+def policy_text_themes(spark: SparkSession, source: Source) -> DataFrame:
+    """What the policies are about, with each theme's share of a year's policies.
 
-    Words that merely restate a type or a sector are set aside, and the policies are clustered by
-    the cosine of the words that remain. Those without any count under a null theme.
+    A policy's theme is its most salient recurring phrase, after the words that restate its type are
+    set aside. Stock phrases lose out because they are everywhere, always stand in the same clause
+    and favour no sector. Policies without a recurring phrase count under a null theme.
     """
-    distinct_words = F.array_distinct("words").alias("words")
-    policies = _with_words(open_tables(spark, source).policies)
-    texts = materialise(policies.select("year", "policy_type", "sector", distinct_words))
-    theme, keywords = F.lit(None).cast("int"), F.lit([]).cast("array<string>")
-    if vocabulary := _theme_words(texts):
-        texts = _unit_vectors(texts, vocabulary)
-        has_theme = F.size(F.unwrap_udt("features")["values"]) > 0
-        model = KMeans(k=count, seed=1, tol=0.01).fit(texts.where(has_theme))
-        texts, theme = model.transform(texts), F.when(has_theme, F.col("prediction"))
-        keywords = F.lit([_keywords(centre, vocabulary) for centre in model.clusterCenters()])
-    policy_count = F.col("count")
-    return (
-        texts.groupBy(theme.alias("theme"), "year")
+    policies = open_tables(spark, source).policies.fillna("", ["policy_type", "sector"])
+    number = F.monotonically_increasing_id().alias("policy")
+    texts = materialise(policies.select(number, "year", "policy_type", "sector", "policy_raw"))
+    total = texts.count()
+    subjects = materialise(_subjects(materialise(_phrases(texts)), texts, total))
+    standing = F.struct(F.sqrt("count") * F.col("salience"), "theme")
+    main_themes = (
+        subjects.groupBy("policy", "theme")
         .count()
-        .select(
-            "theme",
-            F.get(keywords, "theme").alias("keywords"),
-            "year",
-            policy_count.alias("policy_count"),
-            (policy_count / F.sum(policy_count).over(Window.partitionBy("year"))).alias("share"),
-        )
+        .join(_salience(subjects, texts, total), "theme")
+        .groupBy("policy")
+        .agg(F.max_by("theme", standing).alias("theme"))
+    )
+    policy_count = F.col("policy_count")
+    return (
+        texts.join(main_themes, "policy", "left")
+        .groupBy("theme", "year")
+        .agg(F.count("*").alias("policy_count"))
+        .withColumn("share", policy_count / F.sum(policy_count).over(Window.partitionBy("year")))
     )

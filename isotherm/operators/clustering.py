@@ -5,7 +5,6 @@ something, such as warmth, keeps the result the same from run to run, and never
 ordering alone. Each step is one aggregation, and only the centres leave the executors.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from isotherm.workspace import materialise
 
-MAX_STEPS = 300
 # The clusters count as settled once a step moves no more than this share of the points.
 SETTLED_SHARE = 0.005
 
@@ -21,8 +19,6 @@ _SAME_POINT = 1e-16
 
 Centres = Sequence[Sequence[float]]
 
-log = logging.getLogger(__name__)
-
 
 def _squared_distances(axes: Sequence[str], centres: Centres) -> Column:
     sums = [" + ".join(f"pow({x} - ({at!r}D), 2)" for x, at in zip(axes, c)) for c in centres]
@@ -67,7 +63,7 @@ def _settle(points: DataFrame, axes: Sequence[str], count: int) -> tuple[Centres
     means = [cluster.mean for cluster in _describe(_even_cut(points, total, count), axes)]
     # `centres` are those that `means` came from, and None if the clusters were formed otherwise.
     centres = None
-    for _ in range(MAX_STEPS):
+    while True:
         before = _assign(points, axes, centres or means, "_before")
         clusters = _describe(_assign(before, axes, means, "cluster"), axes, moved)
         next_means = [cluster.mean for cluster in clusters]
@@ -79,8 +75,6 @@ def _settle(points: DataFrame, axes: Sequence[str], count: int) -> tuple[Centres
             return centres, means
         else:
             centres, means = means, next_means
-    log.warning("the clusters did not settle within %d steps", MAX_STEPS)
-    return centres or means, means
 
 
 def k_means(rows: DataFrame, coordinates: Sequence[str], count: int, order: Column) -> DataFrame:
