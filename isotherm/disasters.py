@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.functions.numeric import is_finite
+
 
 class Lookup(NamedTuple):
     table: str
@@ -20,6 +22,8 @@ TYPE = Lookup("disastertype", "disastertypeid", "disaster_type")
 SUBTYPE = Lookup("disastersubtype", "disastersubtypeid", "disaster_subtype")
 LOOKUPS = (COUNTRY, REGION, SUBGROUP, TYPE, SUBTYPE)
 DISASTER_TABLES = ("disaster", *(lookup.table for lookup in LOOKUPS))
+OPTIONAL_TABLES = ("continent", "disaster_impact")
+IMPACT_FIGURES = ["deaths", "affected", "damage_usd"]
 
 
 class Disasters:
@@ -37,6 +41,15 @@ class Disasters:
         """The disasters whose `key` occurs in `wanted`."""
         return Disasters(self._read, self.events.join(wanted, list(key), "left_semi"))
 
+    def assessed(self) -> DataFrame:
+        """Every disaster with its `IMPACT_FIGURES`; negative and non-finite ones mean unknown."""
+        known = {
+            name: F.when((F.col(name) >= 0) & is_finite(F.col(name).cast("double")), F.col(name))
+            for name in IMPACT_FIGURES
+        }
+        impacts = self._read("disaster_impact").withColumns(known)
+        return self.events.join(impacts, "disasterid", "left")
+
     def lookup(self, lookup: Lookup) -> DataFrame:
         """A lookup table's id, and its name under the column name that results use."""
         name = F.col("name").alias(lookup.name_column)

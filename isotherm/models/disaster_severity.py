@@ -1,59 +1,47 @@
 """How the severity of disasters follows the temperature and the policies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.disasters import COUNTRY, TYPE, Disasters
-from isotherm.functions.numeric import count_or_zero, weighted_mean
+from isotherm.disasters import COUNTRY, IMPACT_FIGURES, TYPE
 from isotherm.plans.series import first_policy_years, placed, yearly_temperatures
 from isotherm.schemas import COUNTRY_YEAR
 from isotherm.tables import Source, open_tables
 
 
-def _reach(disasters: Disasters) -> DataFrame:
-    """Counts of the named disasters, with the number of countries that their event struck."""
-    event = ["disaster_type", "year", "event"]
-    name = F.lower(F.trim("eventname")).alias("event")
-    named = placed(disasters.counts("year", name, required=(COUNTRY, TYPE))).where("event != ''")
-    return named.withColumn("severity", F.count("*").over(Window.partitionBy(*event)))
+def disaster_severity_analysis(spark: SparkSession, source: Source) -> DataFrame:
+    """Deaths, people affected and damage per disaster, by type and policy period, against warmth.
 
-
-def disaster_severity_analysis(
-    spark: SparkSession, source: Source, severity: str | None = None
-) -> DataFrame:
-    """Severity by disaster type, before and after the country's first policy, against warmth.
-
-    `severity` names a column of the disaster table, such as deaths or damage. Without one, a named
-    event's reach stands in: the countries that record its name under one type in one year.
-    `severity_per_degree` is the slope on how far the year lay above the country's usual warmth.
+    The period is "before" or "after" the country's first policy, or "no policy" if it never had
+    one. Every disaster counts, and `assessed_count` tells how many have the figure. Since a few
+    catastrophes dominate the mean, `typical_severity` is geometric, and `factor_per_degree` tells
+    how it changes with each degree by which a year lay above the country's usual warmth.
     """
     tables = open_tables(spark, source)
-    if severity:
-        figure = F.col(severity).alias("severity")
-        rated = placed(tables.disasters.tally("year", figure, required=(COUNTRY, TYPE)))
-    else:
-        rated = _reach(tables.disasters)
+    disasters, group = tables.disasters, ["disaster_type", "policy_period"]
     anomalies = yearly_temperatures(tables).withColumn(
         "anomaly", F.col("temperature") - F.avg("temperature").over(Window.partitionBy("country"))
     )
-    x, y, disasters = F.col("anomaly"), F.col("severity").cast("double"), F.col("disaster_count")
-    measured = F.when(x.isNotNull(), disasters)
-
-    def covariance(a: Column, b: Column) -> Column:
-        means = weighted_mean(a, measured) * weighted_mean(b, measured)
-        return weighted_mean(a * b, measured) - means
-
-    period = F.when(F.col("year") >= F.col("first_policy_year"), "after").otherwise("before")
-    slope = F.when(covariance(x, x) > 1e-9, covariance(x, y) / covariance(x, x))
+    period = (
+        F.when(F.isnull("first_policy_year"), "no policy")
+        .when(F.col("year") < F.col("first_policy_year"), "before")
+        .otherwise("after")
+    )
+    size, anomaly = F.log1p("severity"), F.col("anomaly")
+    varies = F.regr_sxx(size, anomaly) > 1e-9 * F.regr_count(size, anomaly)
     return (
-        rated.where(y.isNotNull())
+        placed(disasters.with_names(disasters.assessed(), required=(COUNTRY, TYPE)))
         .join(anomalies, COUNTRY_YEAR, "left")
         .join(first_policy_years(tables.policies), "country", "left")
-        .groupBy("disaster_type", period.alias("policy_period"))
+        .withColumn("policy_period", period)
+        .unpivot([*group, "anomaly"], IMPACT_FIGURES, "figure", "severity")
+        .groupBy(*group, "figure")
         .agg(
-            F.sum(disasters).alias("disaster_count"),
-            weighted_mean(y, disasters).alias("mean_severity"),
-            count_or_zero(measured).alias("measured_count"),
-            slope.alias("severity_per_degree"),
+            F.count("*").alias("disaster_count"),
+            F.count("severity").alias("assessed_count"),
+            F.avg("severity").alias("mean_severity"),
+            F.expm1(F.avg(size)).alias("typical_severity"),
+            F.regr_count(size, anomaly).alias("measured_count"),
+            F.when(varies, F.exp(F.regr_slope(size, anomaly))).alias("factor_per_degree"),
         )
     )

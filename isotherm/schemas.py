@@ -1,7 +1,8 @@
 """Declared schemas of the raw inputs and the lake tables, as Spark DDL."""
 
 TEMPERATURE_LINES = "line_id bigint, source_file string, line string"
-YEARLY_MEAN_FILES = "region string, country string, year string, avgtemperature double"
+YEARLY_MEANS = "region string, country string, year int, avgtemperature double"
+YEARLY_MEAN_FILES = YEARLY_MEANS.replace("year int", "year string")
 
 ENERGY_DOCS = "doc_id string, rev string, update_seq bigint, doc string"
 ENERGY_CHANGES = "seq bigint, doc_id string, rev string, deleted boolean, doc string"
@@ -34,6 +35,7 @@ BY_TABLE = {
     "policy_csv": POLICY_RECORDS,
     "climate_policies": POLICY_STORE,
     "disaster": DISASTER,
+    "disaster_impact": "disasterid bigint, deaths bigint, affected bigint, damage_usd double",
     "country": "countryid bigint, name string",
     "disasterregion": "regionid bigint, name string",
     "disastersubgroup": "disastersubgroupid bigint, name string",

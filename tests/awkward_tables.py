@@ -129,7 +129,7 @@ def _policy(dice: _Dice) -> tuple:
         dice.choice(YEARS[3:]),
         dice.randint(1, 5),
         dice.mostly(dice.randint(1, 4) / 2, [None]),
-        dice.choice(["Taxes coal.", 'Bans "oil";\r\nfunds wind.', " padded ", "", None]),
+        dice.choice(["Storm, FLOOD1, storm.", 'Bans "oil";\r\nflood', " éstorm floods ", "", None]),
         dice.choice(["Target", "Subsidy", "target", "", None]),
         dice.choice(["Energy", "Energy; Transport", "", None]),
         dice.choice([*COUNTRIES[:-2], "", None]),
@@ -174,6 +174,18 @@ def _disasters(dice: _Dice) -> list[tuple]:
     ]
 
 
+def _impacts(dice: _Dice) -> list[tuple]:
+    unusable = [None, -1.0, float("nan"), float("inf")]
+    return [
+        (
+            disaster_id,
+            *(dice.choice([None, -1, 0, 5, 5, 900]) for _ in range(2)),
+            dice.choice([0.0, 0.9, 1000.0, 1000.5, 3e12, *unusable]),
+        )
+        for disaster_id in dice.sample(range(750), 600)
+    ]
+
+
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     dice = _Dice(seed)
     regions = ["Western Europe", "Eastern Asia", "Southern Asia", "Europe", "Europe", "Asia", None]
@@ -186,6 +198,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         policy_csv=_records(dice),
         climate_policies=_policies(dice),
         disaster=_disasters(dice),
+        disaster_impact=_impacts(dice),
         country=enumerate([*COUNTRIES[:4], "Ul", "", None, "Never Struck"]),
         disasterregion=enumerate(regions),
         disastersubgroup=enumerate(["Biological", "Geophysical", "Geophysical", "Cosmic", None]),

@@ -1,6 +1,9 @@
 """The models against brute-force fits and held-out data."""
 
+import itertools
 import math
+from collections import Counter
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -197,21 +200,26 @@ def test_rate_ratio_is_null_where_no_finite_one_is_best(spark, tmp_path):
     )
 
 
-def test_severity_can_come_from_a_column(spark, tmp_path):
-    lines = [(0, "f", "R,Ul,,Ost,1,1,2000,50"), (1, "f", "R,Ul,,Ost,1,1,2001,52")]
+def test_severity_counts_every_disaster_under_its_countrys_period(spark, tmp_path):
+    lines = [f"R,Ul,,Ost,1,1,{year},{warmth}" for year, warmth in [(2000, 50), (2001, 52)]]
+    events = [(2000, 1, 9), (2001, 1, 39), (2001, 1, -1), (2002, 1, 5), (2000, 2, 0)]
     folder = write_tables(
-        tmp_path, temperature_lines=lines, country=[(1, "Ul")], disastertype=[(1, "Flood")]
+        tmp_path,
+        temperature_lines=[(0, "f", line) for line in lines],
+        country=[(1, "Ul"), (2, "Idle")],
+        disastertype=[(1, "Flood")],
+        climate_policies=[{"pays": "Ul", "year": 2002}],
+        disaster=[(at, year, land, None, None, 1) for at, (year, land, _) in enumerate(events)],
+        disaster_impact=[(at, deaths) for at, (*_, deaths) in enumerate(events)],
     )
-    others = ["temperature_lines", "country", "disastertype", "climate_policies"]
-    tables = FrameTables(
-        disaster=spark.createDataFrame(
-            [(2000, 1, 1, 10), (2001, 1, 1, 30), (2001, 1, 1, None)],
-            "year int, countryid bigint, disastertypeid bigint, deaths int",
-        ),
-        **{name: FolderTables(spark, folder).read(name) for name in others},
+    assert_same_rows(
+        disaster_severity_analysis(spark, folder).where("figure = 'deaths'").drop("figure"),
+        [
+            ("Flood", "before", 3, 2, 24.0, 19.0, 2, 2.0),
+            ("Flood", "after", 1, 1, 5.0, 5.0, 0, None),
+            ("Flood", "no policy", 1, 1, 0.0, 0.0, 0, None),
+        ],
     )
-    result = disaster_severity_analysis(spark, tables, severity="deaths")
-    assert_same_rows(result, [("Flood", "before", 2, 20.0, 2, 10.0)])
 
 
 def dummy_regression_effects(folder) -> list[tuple]:
@@ -259,6 +267,40 @@ def test_fixed_effect_is_null_where_the_levels_explain_the_treatment(spark, tmp_
     assert [row.policy_type for row in result if row.effect is not None] == ["Staggered"]
 
 
+def test_fixed_effect_takes_any_number_of_years(spark, tmp_path):
+    starts = {"A": 1000, "B": 3000, "C": 9999}
+    reports = [
+        (country, year, math.exp(math.sin(year) + level - 0.25 * (year >= starts[country])))
+        for level, country in enumerate(starts)
+        for year in range(100 * level, 5000)
+    ]
+    folder = write_tables(
+        tmp_path,
+        energy_consumptions=[
+            {"country": country, "year": year, "gas_emissions_ton": tons}
+            for country, year, tons in reports
+        ],
+        climate_policies=[
+            {"policy_type": "Tax", "pays": country, "year": starts[country]} for country in starts
+        ],
+    )
+    assert_same_rows(policy_fixed_effect(spark, folder), [("Tax", 14_700, 6000, -0.25)])
+
+
+def test_counterfactual_takes_years_of_any_century(spark, tmp_path):
+    reports = [("Acted", 1850, 10), ("Acted", 1851, 12), ("Peer", 1850, 1), ("Peer", 1851, 2)]
+    folder = write_tables(
+        tmp_path,
+        energy_consumptions=[
+            {"country": country, "year": year, "gas_emissions_ton": tons}
+            for country, year, tons in reports
+        ],
+        climate_policies=[{"pays": "Acted", "year": 1851}],
+    )
+    expected = [("Acted", 1851, 1851, 1, 12.0, 20.0, 8.0)]
+    assert_same_rows(policy_counterfactual_emissions(spark, folder), expected)
+
+
 def test_counterfactual_follows_the_countries_without_a_policy(spark, tmp_path):
     series = {
         ("Acted", "Europe/Asia"): [10, 12, 9, 8],
@@ -336,6 +378,39 @@ def test_classifier_answers_for_null_and_empty_texts(spark, awkward):
     assert result.confidence.between(0, 1).all()
 
 
+def test_classifier_can_propose_each_of_thousands_of_types(spark, tmp_path):
+    kinds = ["".join(letters) for letters in itertools.product("abcdefghijklm", repeat=3)][:2000]
+    policies = [
+        ("Europe", year, index, None, f"Concerns {kind}." if index % 50 == 0 else kind, kind)
+        for index, kind in enumerate(kinds)
+        for year in (2000, 2001, 2002)
+    ]
+    folder = write_tables(tmp_path, climate_policies=policies)
+    tested = policy_text.policy_type_classifier(spark, folder).where("role = 'test'").collect()
+    assert [row.predicted_type for row in sorted(tested)] == kinds
+
+
+def test_themes_are_the_subjects_and_not_the_commoner_stock_phrases(spark, tmp_path):
+    dice = Random(0)
+    subjects = ["boilers", "cement kilns", "dairy herds", "ferries", "peat bogs", "wind parks"]
+    stock = [", with a review every three years", " (see annex B)", "; small operators are exempt"]
+    wording = {"Tax": "Levies charges on", "Grant": "Pays money to upgrade"}
+    chosen = [(dice.choice(subjects), dice.choice(list(wording))) for _ in range(600)]
+    policies = [
+        {
+            "policy_type": kind,
+            "sector": "Industry" if subject == "cement kilns" else dice.choice(["Energy", "Land"]),
+            "policy_raw": f"{wording[kind]} {subject} in {''.join(dice.choices('aeklmnor', k=3))}"
+            f"{''.join(dice.sample(stock, 2))}.",
+        }
+        for subject, kind in chosen
+    ]
+    folder = write_tables(tmp_path, climate_policies=policies)
+    themes = policy_text.policy_text_themes(spark, folder)
+    expected = Counter(subject for subject, _ in chosen)
+    assert_same_rows(themes.select("theme", "policy_count"), expected.items())
+
+
 def test_themes_cut_across_types_and_are_followed_over_the_years(spark, tmp_path):
     wording = {"Tax": "Levies charges on", "Grant": "Pays money for"}
     topics = [("coastal dykes", 2000, 3), ("forest fires", 2000, 1), ("forest fires", 2001, 3)]
@@ -347,11 +422,11 @@ def test_themes_cut_across_types_and_are_followed_over_the_years(spark, tmp_path
     ]
     folder = write_tables(tmp_path, climate_policies=policies)
     assert_same_rows(
-        policy_text.policy_text_themes(spark, folder, count=2).drop("theme"),
+        policy_text.policy_text_themes(spark, folder),
         [
             ("coastal dykes", 2000, 6, 0.75),
-            ("fires forest", 2000, 2, 0.25),
-            ("fires forest", 2001, 6, 0.75),
+            ("forest fires", 2000, 2, 0.25),
+            ("forest fires", 2001, 6, 0.75),
             (None, 2001, 2, 0.25),
         ],
     )
