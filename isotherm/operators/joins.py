@@ -1,6 +1,7 @@
 """Joins whose result is much larger than their input."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from isotherm.workspace import materialise
 
 BLOCK_ROWS = 500
 MAX_BLOCKS = 4096
-REPLICAS = 256
+BUNDLE_ROWS = 64
 
 
 def _block_count(row_count: str, block_rows: int) -> Column:
@@ -78,17 +79,29 @@ def many_to_many_join(
     )
 
 
-def repeat_for_each(rows: DataFrame, labels: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Repeat every row once for each row of the short list `labels`.
-
-    The list is replicated over a fixed number of slots and the rows are hashed to them. That makes
-    an ordinary equi-join, which needs no shuffle while Spark finds the list small enough to
-    broadcast, and still runs in parallel when it does not.
-    """
-    slot = F.pmod(F.hash(*spread_by), F.lit(REPLICAS))
-    every_slot = F.explode(F.sequence(F.lit(0), F.lit(REPLICAS - 1)))
+def _bundled(rows: DataFrame, key: str, side: int, bundle_rows: int) -> DataFrame:
+    others = [column for column in rows.columns if column != key]
+    bundles = rows.groupBy(key).agg(F.ceil(F.count("*") / bundle_rows).alias("_bundles"))
     return (
-        rows.withColumn("_slot", slot)
-        .join(labels.withColumn("_slot", every_slot), "_slot")
-        .drop("_slot")
+        rows.join(bundles, key)
+        .groupBy(key, F.pmod(F.xxhash64(*others), "_bundles").alias(f"_bundle{side}"))
+        .agg(F.collect_list(F.struct(*others)).alias(f"_rows{side}"))
     )
+
+
+def sorted_product(
+    sides: Sequence[DataFrame], key: str, bundle_rows: int = BUNDLE_ROWS
+) -> DataFrame:
+    """The join of several sets of distinct rows on one `key`, in the order of that key.
+
+    Each side's rows are bundled, and it is the combinations of bundles that are joined, shared out
+    and sorted. They are unpacked last, so the product is made once and never shuffled.
+    """
+    bundled = [_bundled(rows, key, side, bundle_rows) for side, rows in enumerate(sides)]
+    numbers = [f"_bundle{side}" for side in range(len(sides))]
+    cells = reduce(lambda a, b: a.join(b, key), bundled)
+    cells = cells.repartitionByRange(shuffle_partitions(cells), key, *numbers)
+    product = cells.sortWithinPartitions(key).drop(*numbers)
+    for side in range(len(sides)):
+        product = product.select("*", F.inline(f"_rows{side}")).drop(f"_rows{side}")
+    return product

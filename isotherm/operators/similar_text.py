@@ -2,7 +2,8 @@
 
 If two texts are at most `e` edits apart and one is cut into `e + 1` segments, some segment is left
 untouched and occurs in the other text near its own position. So candidates come from an equi-join
-on segments, and none is missed (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
+on a segment, its number, the length of its text and `e`, and none is missed (Li, Deng, Wang and
+Feng, "Pass-Join", VLDB 2011).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,32 +11,54 @@ from pyspark.sql import functions as F
 
 from isotherm.operators.rows import shuffle_partitions
 
+_SEGMENT = ["_length", "_budget", "_index", "_piece"]
+
 
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.floor(dividend / divisor).cast("int")
 
 
-def _segments(rows: DataFrame, text: str, characters_per_edit: int) -> DataFrame:
-    """Cut each text once for every edit budget that a partner's length could give it."""
-    length = F.length(text).cast("bigint")
-    budgets = F.sequence(
-        _quotient(length, characters_per_edit), _quotient(length, characters_per_edit - 1)
-    )
-    start = _quotient(length * F.col("_index"), F.col("_budget") + 1)
-    end = _quotient(length * (F.col("_index") + 1), F.col("_budget") + 1)
-    return (
-        rows.withColumn("_budget", F.explode(budgets))
-        .withColumn("_index", F.explode(F.sequence(F.lit(0), "_budget")))
-        .withColumns({"_start": start, "_piece": F.substr(text, start + 1, end - start)})
+def _piece(text: str, shift: Column | int = 0) -> Column:
+    """What stands in `text` at the place of a segment, moved by `shift`."""
+    start, end = (
+        _quotient(F.col("_length").cast("bigint") * (F.col("_index") + at), F.col("_budget") + 1)
+        for at in (0, 1)
     )
+    return F.substr(text, start + shift + 1, end - start)
+
 
+def _each_segment(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_index", F.explode(F.sequence(F.lit(0), "_budget")))
+
+
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, left_text: str, right_text: str, characters_per_edit: int
+) -> DataFrame:
+    """The pairs that share a segment, once for each, with the `_budget` of edits that they have."""
 
-def _substrings(rows: DataFrame, text: str, longest: int) -> DataFrame:
-    starts = F.sequence(F.lit(0), F.greatest(F.length(text) - F.col("_size"), F.lit(0)))
+    def with_budgets(rows: DataFrame, text: str) -> DataFrame:
+        least, most = (_quotient(F.length(text), characters_per_edit - less) for less in (0, 1))
+        return rows.withColumn("_budget", F.explode(F.sequence(least, most)))
+
+    own, budget, index = F.length(left_text), F.col("_budget"), F.col("_index")
+    growth = own - F.col("_length")
+    shifts = F.sequence(
+        F.greatest(-index, growth - budget + index), F.least(index, growth + budget - index)
+    )
+    partners = with_budgets(right, right_text).withColumn("_length", F.length(right_text))
+    # A text has many probes, so even a small table of them is work for all tasks.
+    spread = left.repartition(shuffle_partitions(left), left_text)
+    sought = (
+        with_budgets(spread, left_text)
+        .join(partners.select("_budget", "_length").distinct(), "_budget")
+        .where(budget == _quotient(F.greatest(own, "_length"), characters_per_edit))
+        .where(F.abs(growth) <= budget)
+    )
+    probes = _each_segment(sought).withColumn("_shift", F.explode(shifts))
     return (
-        rows.withColumn("_size", F.explode(F.sequence(F.lit(1), F.lit(longest))))
-        .withColumn("_at", F.explode(starts))
-        .withColumn("_piece", F.substr(text, F.col("_at") + 1, "_size"))
+        probes.withColumn("_piece", _piece(left_text, F.col("_shift")))
+        .join(_each_segment(partners).withColumn("_piece", _piece(right_text)), _SEGMENT)
+        .select(*left.columns, *right.columns, "_budget")
     )
 
 
@@ -44,24 +67,12 @@ def similar_pairs(
 ) -> DataFrame:
     """Pair the rows whose texts need at most one edit per `characters_per_edit` of the longer.
 
-    Returns the columns of both sides and the `distance`. A pair comes once for each segment that
-    found it, which suits callers that go on to pick the best partner.
+    Returns each different pair once, with the columns of both sides and the `distance`.
     """
-    growth = F.length(left_text) - F.length(right_text)
-    shift = F.col("_at") - F.col("_start")
-    longer = F.greatest(F.length(left_text), F.length(right_text))
-    in_reach = (
-        (F.abs(shift) <= F.col("_index"))
-        & (F.abs(shift - growth) <= F.col("_budget") - F.col("_index"))
-        & (F.col("_budget") == _quotient(longer, characters_per_edit))
-    )
-    # A text has many substrings, so even a small table of them is work for all tasks.
-    spread = left.repartition(shuffle_partitions(left), left_text)
+    within = F.call_function("levenshtein", F.col(left_text), F.col(right_text), F.max("_budget"))
     return (
-        _substrings(spread, left_text, characters_per_edit)
-        .join(_segments(right, right_text, characters_per_edit), "_piece")
-        .where(in_reach)
-        .withColumn("distance", F.levenshtein(left_text, right_text))
-        .where(F.col("distance") <= F.col("_budget"))
-        .select(*left.columns, *right.columns, "distance")
+        candidate_pairs(left, right, left_text, right_text, characters_per_edit)
+        .groupBy(*left.columns, *right.columns)
+        .agg(within.alias("distance"))
+        .where(F.col("distance") >= 0)
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from isotherm.disasters import COUNTRY, LOOKUPS, REGION, SUBGROUP, SUBTYPE, TYPE
 from isotherm.functions import regions
 from isotherm.functions.numeric import count_or_zero, total, year_plus
-from isotherm.operators.joins import repeat_for_each
 from isotherm.plans.series import along_years
 from isotherm.schemas import FOSSIL_SOURCES, LOW_CARBON_SOURCES, REGION_YEAR
 from isotherm.tables import Source, open_tables
@@ -83,7 +82,7 @@ def disaster_details_fanout(spark: SparkSession, source: Source) -> DataFrame:
     disasters = open_tables(spark, source).disasters
     classified = disasters.events.where(F.isnotnull(SUBGROUP.id_column))
     named = disasters.with_names(classified, required=_ALL_BUT_SUBGROUP)
-    repeated = repeat_for_each(named, disasters.names(SUBGROUP), ["disasterid"])
+    repeated = named.crossJoin(disasters.names(SUBGROUP))
     return _as_view(_detail_columns(repeated), "disaster_details_fanout")
 
 

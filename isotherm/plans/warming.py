@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm.disasters import COUNTRY, REGION, SUBGROUP, SUBTYPE, TYPE, Disasters
 from isotherm.functions.numeric import correlation, count_or_zero, previous_year_value, year_plus
-from isotherm.operators.joins import many_to_many_join
+from isotherm.operators.joins import sorted_product
 from isotherm.plans.series import along_years, policy_counts, yearly_temperatures
 from isotherm.schemas import COUNTRY_YEAR, REGION_YEAR
 from isotherm.tables import Source, Tables, open_tables
@@ -70,18 +70,14 @@ def _as_earlier(means: DataFrame) -> DataFrame:
 
 
 def _rises(compared: DataFrame) -> DataFrame:
-    return compared.select(
-        _place(),
-        (F.col("mean") - F.col("earlier_mean")).alias("temp_increase"),
-        (F.col("copies") * F.coalesce("earlier_copies", F.lit(1))).alias("pairs"),
-    )
+    pairs = F.col("copies") * F.coalesce("earlier_copies", F.lit(1))
+    rise = F.col("mean") - F.col("earlier_mean")
+    return compared.withColumns({"temp_increase": rise, "pairs": pairs})
 
 
 def _rise_report(matched: DataFrame) -> DataFrame:
     combinations = (F.col("disaster_count") * F.col("pairs")).alias("disaster_count")
-    report = matched.select("place.*", "temp_increase", "eventname", *_CLASSES, combinations)
-    # The further columns let the sort spread one large region and year over several tasks.
-    return report.orderBy(*report.columns)
+    return matched.select("place.*", "temp_increase", "eventname", *_CLASSES, combinations)
 
 
 def temperature_rise_vs_disasters(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,9 +89,13 @@ def temperature_rise_vs_disasters(spark: SparkSession, source: Source) -> DataFr
     """
     tables = open_tables(spark, source)
     means = materialise(_distinct_means(tables, REGION_YEAR))
-    rises = _rises(many_to_many_join(means, _as_earlier(means), REGION_YEAR, "left"))
-    kinds = materialise(_disaster_kinds(means, tables.disasters))
-    return _rise_report(many_to_many_join(kinds, rises, ["place"]))
+    earlier = means.select(*REGION_YEAR).distinct().join(_as_earlier(means), REGION_YEAR, "left")
+    sides = [
+        means.select(_place(), "mean", "copies"),
+        earlier.select(_place(), "earlier_mean", "earlier_copies"),
+        materialise(_disaster_kinds(means, tables.disasters)),
+    ]
+    return _rise_report(_rises(sorted_product(sides, "place")))
 
 
 def temperature_rise_first_50(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,7 +112,8 @@ def temperature_rise_first_50(spark: SparkSession, source: Source) -> DataFrame:
     means = materialise(_distinct_means(tables, REGION_YEAR))
     rises = _rises(first(means).join(_as_earlier(means), REGION_YEAR, "left"))
     kinds = _disaster_kinds(first(means), tables.disasters)
-    return _rise_report(first(kinds).join(first(rises), "place")).limit(FIRST_ROWS)
+    rises = rises.select(_place(), "temp_increase", "pairs")
+    return first(_rise_report(first(kinds).join(first(rises), "place")))
 
 
 def disaster_temperature_range(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from isotherm.operators import running_sums
 from isotherm.operators.clipping import sigma_clip
 from isotherm.operators.clustering import k_means
-from isotherm.operators.joins import many_to_many_join, repeat_for_each
+from isotherm.operators.joins import many_to_many_join, sorted_product
 from isotherm.operators.neighbours import nearest_neighbours
 from isotherm.operators.ordered import with_descending_rank, with_neighbours
-from isotherm.operators.similar_text import similar_pairs
+from isotherm.operators.similar_text import candidate_pairs, similar_pairs
 from tests.brute_force import clipped, distances, edit_distance
 from tests.support import assert_same_rows
 
@@ -31,11 +31,13 @@ def test_a_heavy_key_is_joined_whole_by_many_tasks(spark, how):
     assert busiest < 60 * 60 / 3
 
 
-def test_rows_are_repeated_for_equal_and_null_labels_too(spark):
-    labels = ["x", "x", None]
-    listed = spark.createDataFrame([(label,) for label in labels], "label string")
-    repeated = repeat_for_each(spark.range(300), listed, ["id"])
-    assert_same_rows(repeated, itertools.product(range(300), labels))
+def test_a_sorted_product_is_whole_in_order_and_shared_among_tasks(spark):
+    rows = list(enumerate(["hot"] * 20 + ["cold", "cold", "warm"]))
+    sides = [spark.createDataFrame([*rows, (0, name)], [name, "key"]) for name in "abc"]
+    product = sorted_product(sides, "key", bundle_rows=4)
+    *columns, tasks = zip(*product.withColumn("task", F.spark_partition_id()).collect())
+    assert_same_rows(zip(*columns), sides[0].join(sides[1], "key").join(sides[2], "key").collect())
+    assert list(columns[0]) == sorted(columns[0]) and max(np.bincount(tasks)) < 20**3 / 3
 
 
 def test_ranks_equal_those_of_a_plain_window(spark):
@@ -86,7 +88,15 @@ def test_no_similar_pair_is_missed(spark):
         for a, b in itertools.product(texts, repeat=2)
         if 3 * (distance := edit_distance(a, b)) <= max(len(a), len(b))
     ]
-    assert_same_rows(similar_pairs(left, right, "a", "b").distinct(), expected)
+    assert_same_rows(similar_pairs(left, right, "a", "b"), expected)
+
+
+def test_few_pairs_of_names_are_candidates(spark):
+    dice = Random(0)
+    syllables = [consonant + vowel for consonant in "klmnrstv" for vowel in "aeiou"]
+    names = [("".join(dice.choices(syllables, k=dice.randint(3, 6))),) for _ in range(300)]
+    left, right = (spark.createDataFrame(names, [side]) for side in "ab")
+    assert candidate_pairs(left, right, "a", "b", 3).count() < len(names) ** 2 / 10
 
 
 @pytest.mark.parametrize("cell_points", [4, 40, 1000])

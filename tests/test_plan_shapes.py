@@ -1,6 +1,9 @@
 """Properties of the physical plans that the results alone would not show."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from isotherm.cleaning import energy, temperature
 from isotherm.lake import scratch_lake
@@ -25,11 +28,30 @@ def plan_of(spark, capsys):
 
 
 @pytest.mark.parametrize("name", all_reports())
-def test_no_report_needs_a_broadcast_a_cross_join_or_python(spark, awkward, plan_of, name):
+def test_no_step_of_a_report_needs_a_broadcast_a_cross_join_or_python(
+    spark, awkward, plan_of, monkeypatch, name
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     with settings(spark, NO_BROADCAST):
-        plan = plan_of(all_reports()[name](spark, awkward))
-    for forbidden in ("Broadcast", "CartesianProduct", "Python", "Exchange SinglePartition"):
-        assert forbidden not in plan
+        last = plan_of(all_reports()[name](spark, awkward))
+    assert "Exchange SinglePartition" not in last
+    for plan in (*plans, last):
+        assert "Broadcast" not in plan and "Python" not in plan
+        # This view is by definition the product of the disasters and the subgroups.
+        assert "CartesianProduct" not in plan or name == "disaster_details_fanout"
+        # Only one partial aggregate per task may go to a single task.
+        assert not re.search(r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])", plan)
+
+
+def test_the_temperature_differences_are_made_after_the_last_shuffle(spark, awkward, plan_of):
+    plan = plan_of(warming.temperature_rise_vs_disasters(spark, awkward))
+    assert plan.count("Generate") == 3 and plan.rindex("Generate") < plan.index("Exchange")
 
 
 def test_a_lookup_reads_one_partition_of_the_lake(spark, awkward, plan_of):
