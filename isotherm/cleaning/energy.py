@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import json_values
 from isotherm.functions.json_values import JsonValue
-from isotherm.operators.layout import spread_for_parsing
 from isotherm.operators.rows import evaluate_once, latest_per_key
 from isotherm.schemas import COUNTRY_YEAR, ENERGY_COLUMNS, ENERGY_FAMILIES
 
@@ -69,7 +68,6 @@ def _reject_reason() -> Column:
 def parse_objects(documents: DataFrame, data_type: str) -> DataFrame:
     """Add `doc` as the variant `_json` and, if it is a JSON object, as the typed `_object`."""
     json_values.accept_repeated_keys(documents.sparkSession)
-    documents = spread_for_parsing(documents, "doc")
     parsed = evaluate_once(documents, "_json", json_values.enclose(F.col("doc")))
     as_object = json_values.enclosed_value(F.col("_json"), data_type)
     return evaluate_once(parsed, "_object", as_object)
@@ -91,10 +89,10 @@ def flatten(documents: DataFrame, columns: Sequence[str] = ENERGY_COLUMNS) -> Da
     )
 
 
-def flatten_changes(changes: DataFrame) -> DataFrame:
+def flatten_changes(changes: DataFrame, columns: Sequence[str] = ENERGY_COLUMNS) -> DataFrame:
     """As `flatten`, but a change whose document is the empty object is rejected too."""
     is_empty = F.col("doc").rlike(r"\A[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*+\z")
-    return flatten(changes).withColumn(
+    return flatten(changes, columns).withColumn(
         "reject_reason", F.coalesce("reject_reason", F.when(is_empty, "empty_doc"))
     )
 

@@ -1,7 +1,5 @@
 """Raw records of the semicolon-separated policy file."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,22 +22,25 @@ FILE_COLUMNS = {
 USUAL_HEADER = tuple(FILE_COLUMNS)
 
 
-def parse_records(records: DataFrame, header: Sequence[str] = USUAL_HEADER) -> DataFrame:
+def parse_records(records: DataFrame) -> DataFrame:
     """The store's columns of each record; one without a key keeps its text and a `reject_reason`.
 
-    `header` names the file's columns in order; those that the store does not keep are ignored.
-    Key fields are not trimmed, so a header line is rejected like any record with a bad index. A
-    bad score only becomes null, and empty text stays empty.
+    Fields come in the usual order, unless a record has `positions` that say where they stand. Key
+    fields are not trimmed, so a header line is rejected like any record with a bad index. A bad
+    score only becomes null, and empty text stays empty.
     """
-    if missing := [name for name in FILE_COLUMNS if name not in header]:
-        raise ValueError(f"the policy file lacks the columns {missing}")
-    positions = {column: header.index(name) for name, column in FILE_COLUMNS.items()}
-    values = {column: unquote(F.get("_fields", at)) for column, at in positions.items()}
+    positions = F.lit(list(range(len(FILE_COLUMNS))))
+    if "positions" in records.columns:
+        positions = F.coalesce("positions", positions)
+    values = {
+        column: unquote(F.get("_fields", positions[at]))
+        for at, column in enumerate(FILE_COLUMNS.values())
+    }
     values["policy_index"] = strict_integer(values["policy_index"], "bigint")
     values["year"] = strict_integer(values["year"])
     values["bm25_score_first"] = decimal_comma_float(values["bm25_score_first"])
     reason = (
-        F.when(F.get("_fields", max(positions.values())).isNull(), "malformed")
+        F.when(F.get("_fields", F.array_max(positions)).isNull(), "malformed")
         .when(F.isnull("policy_index"), "bad_index")
         .when(F.isnull("year"), "bad_year")
         .when(F.col("ipcc_region") == "", "missing_region")

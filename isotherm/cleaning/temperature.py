@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import is_finite
 from isotherm.functions.text import DECIMAL, PAD, padded, strict_integer, whole
-from isotherm.operators.layout import spread_for_parsing
 from isotherm.operators.rows import evaluate_once
 from isotherm.schemas import FIRST_YEAR, LAST_YEAR
 
@@ -44,7 +43,7 @@ def _with_fields(lines: DataFrame, pattern: str) -> DataFrame:
     line = F.col("line")
     trimmed = F.regexp_replace(line, _FIELD_PADDING, "")
     tidied = F.when(line.rlike(_TIDY), line).when(line.rlike(pattern), trimmed)
-    data = spread_for_parsing(lines.where(~line.startswith(HEADER_PREFIX)), "line")
+    data = lines.where(~line.startswith(HEADER_PREFIX))
     return evaluate_once(data, "_fields", _split(tidied))
 
 

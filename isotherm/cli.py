@@ -6,19 +6,29 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import schemas
-from isotherm.disasters import DISASTER_TABLES
+from isotherm.filesystem import AnyPath, Location
 from isotherm.lake import Lake
-from isotherm.loads import disasters, energy, policies, temperature, whole_lake
+from isotherm.loads import (
+    analysis_run,
+    disasters,
+    energy,
+    policies,
+    stored_views,
+    temperature,
+    whole_lake,
+)
 from isotherm.plans.views import register_views
 from isotherm.reports import all_reports
 from isotherm.session import build_session
 from isotherm.sinks.keyed import FOLD_EVERY
-from isotherm.sources.change_feed import poll_changes
+from isotherm.sinks.partitioned import JOURNAL
+from isotherm.sources.change_feed import LiveFeed, Position, Store, number_of, parse_position
 from isotherm.sources.databases import Connection
 from isotherm.sources.export_files import read_export
 from isotherm.sources.landing import FILES_PER_BATCH, watch
@@ -26,10 +36,10 @@ from isotherm.sources.policy_file import read_policy_file
 from isotherm.sources.text_files import read_lines, read_numbered_lines
 from isotherm.streaming import summaries
 from isotherm.streaming.energy_appends import append_changes
-from isotherm.streaming.energy_revisions import LargeRevisions
-from isotherm.streaming.energy_state import CurrentDocuments, RegionTotals
+from isotherm.streaming.energy_revisions import REVISIONS_VIEW, LargeRevisions
+from isotherm.streaming.energy_state import DOCUMENTS_VIEW, CurrentDocuments, RegionTotals
 from isotherm.streaming.job import POLL_SECONDS, ProgressLog, StreamJob
-from isotherm.streaming.policies import upsert_policies
+from isotherm.streaming.policies import STORE_VIEW, upsert_policies
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -50,11 +60,12 @@ _ARGUMENTS = {
     "statement": {"help": "Spark SQL"},
     "report": {"choices": sorted(all_reports()), "metavar": "report", "help": "see `reports`"},
     "--format": {"default": "parquet", "help": "format of the input files (default: parquet)"},
-    "--export-at": {"type": int, "help": "the snapshot is a bulk export, taken at this position"},
+    "--export-at": {"type": parse_position, "help": "the snapshot is an export at this position"},
     "--option": {**_PAIRS, "help": "option of the source; $NAME is read from the environment"},
     "--rename": {**_PAIRS, "help": "give a source table another name in the lake"},
     "--set": {**_PAIRS, "help": "parameter of the report"},
-    "--tables": {"nargs": "+", "default": DISASTER_TABLES, "help": "tables to copy"},
+    "--tables": {"nargs": "+", "help": "tables to copy, in place of the usual ones"},
+    "--view": {"help": "name of the lake's view of the current rows"},
     "--raw": {"help": "read this folder of raw tables and not the lake"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
     "--save": {"help": "write the whole result to this new Parquet folder and show nothing"},
@@ -90,13 +101,35 @@ def _lake(spark: SparkSession, given: Namespace) -> Lake:
 def _snapshot(spark: SparkSession, given: Namespace) -> DataFrame:
     if given.export_at is None:
         return spark.read.load(given.snapshot, given.format, schemas.ENERGY_DOCS)
-    return read_export(spark, given.snapshot).withColumn("update_seq", F.lit(given.export_at))
-
-
-def _changes(spark: SparkSession, given: Namespace) -> DataFrame:
-    if given.feed.startswith(("http://", "https://")):
-        return poll_changes(spark, given.feed, **dict(given.option))
-    return watch(spark, given.feed, schemas.ENERGY_CHANGES, given.format, given.files_per_batch)
+    mark = F.lit(number_of(given.export_at))
+    return read_export(spark, given.snapshot).withColumn("update_seq", mark)
+
+
+def _on_changes(
+    spark: SparkSession,
+    given: Namespace,
+    job: Callable[[DataFrame], StreamJob],
+    table: AnyPath,
+    since: Position = 0,
+) -> StreamJob:
+    """A job on landed changes, or on a live feed that is landed in the journal of its `table`."""
+    per_batch = given.files_per_batch
+    if not given.feed.startswith(("http://", "https://")):
+        return job(watch(spark, given.feed, schemas.ENERGY_CHANGES, given.format, per_batch))
+    store = Store({**dict(given.option), "url": given.feed})
+    feed = LiveFeed(spark, store, Location.of(spark, table) / JOURNAL / "feed", since)
+    return job(feed.changes(per_batch)).fed_by(feed)
+
+
+def _from_snapshot(
+    spark: SparkSession, given: Namespace, target: CurrentDocuments | RegionTotals
+) -> StreamJob:
+    job = partial(target.follow, _snapshot(spark, given))
+    # Only the snapshot of the first run seeds the table, so only its position may be skipped to.
+    first = Location.of(spark, given.output) / JOURNAL / "first_position"
+    if not first.exists():
+        first.write_text(str(given.export_at or 0))
+    return _on_changes(spark, given, job, given.output, parse_position(first.read_text()))
 
 
 def _arrivals(spark: SparkSession, given: Namespace, schema: str) -> DataFrame:
@@ -133,7 +166,8 @@ def load_temperatures(spark, given):
 @_command("snapshot", "--format", "--export-at")
 def load_snapshot(spark, given):
     """Append a snapshot of energy documents to the lake and save its feed position."""
-    energy.load_snapshot(_lake(spark, given), _snapshot(spark, given))
+    token = given.export_at if isinstance(given.export_at, str) else None
+    energy.load_snapshot(_lake(spark, given), _snapshot(spark, given), token)
 
 
 @_command("snapshot", "--format", "--export-at")
@@ -194,29 +228,46 @@ def build_lake(spark, given):
     return whole_lake.final_reports(spark)
 
 
+@_command()
+def store_views(spark, given):
+    """Keep the four standing views in the lake's catalog, for other sessions to read."""
+    stored_views.store_views(_lake(spark, given))
+
+
+@_command("input", *_RESULT)
+def run_analyses(spark, given):
+    """Publish the eight analyses as tables, with temperatures from a folder of yearly means."""
+    return analysis_run.run_analyses(_lake(spark, given), given.input)
+
+
 @_command("feed", "--option", "--keep-copies", *_STREAM)
 def follow_changes(spark, given):
     """Append the changes made since the loaded snapshot to the lake."""
-    return append_changes(_lake(spark, given), _changes(spark, given), given.keep_copies)
+    lake = _lake(spark, given)
+    job, table = partial(append_changes, lake, keep_copies=given.keep_copies), lake.energy_table()
+    return _on_changes(spark, given, job, table.folder, energy.saved_position(table))
 
 
-@_command("snapshot", "feed", "output", "--export-at", "--option", *_STREAM)
+@_command("snapshot", "feed", "output", "--export-at", "--option", "--view", *_STREAM)
 def follow_documents(spark, given):
     """Keep a table of the current energy documents."""
     documents = CurrentDocuments(spark, given.output)
-    return documents.follow(_snapshot(spark, given), _changes(spark, given))
+    documents.table.publish(_lake(spark, given), given.view or DOCUMENTS_VIEW)
+    return _from_snapshot(spark, given, documents)
 
 
 @_command("snapshot", "feed", "output", "--export-at", "--option", *_STREAM)
 def follow_totals(spark, given):
     """Keep a table of the energy totals per continent and year."""
-    return RegionTotals(spark, given.output).follow(_snapshot(spark, given), _changes(spark, given))
+    return _from_snapshot(spark, given, RegionTotals(spark, given.output))
 
 
-@_command("feed", "output", "--option", *_STREAM)
+@_command("feed", "output", "--option", "--view", *_STREAM)
 def follow_revisions(spark, given):
     """Keep a list of the revisions that move emissions by more than five percent."""
-    return LargeRevisions(spark, given.output).follow(_changes(spark, given))
+    revisions = LargeRevisions(spark, given.output)
+    revisions.table.publish(_lake(spark, given), given.view or REVISIONS_VIEW)
+    return _on_changes(spark, given, revisions.follow, given.output)
 
 
 @_command("input", "output", *_STREAM)
@@ -238,11 +289,12 @@ def follow_disasters(spark, given):
     return summaries.disaster_counts(events, _lake(spark, given), given.output).job
 
 
-@_command("input", "store", "rejects", *_STREAM)
+@_command("input", "store", "rejects", "--view", *_STREAM)
 def follow_policies(spark, given):
     """Upsert numbered policy records into the store as they arrive."""
-    records = _arrivals(spark, given, schemas.POLICY_RECORDS)
-    return upsert_policies(records, policies.policy_store(spark, given.store), given.rejects)
+    store = policies.policy_store(spark, given.store)
+    store.publish(_lake(spark, given), given.view or STORE_VIEW)
+    return upsert_policies(_arrivals(spark, given, schemas.POLICY_RECORDS), store, given.rejects)
 
 
 @_command("report", "--raw", "--set", *_RESULT)
@@ -295,8 +347,10 @@ def _follow(spark: SparkSession, job: StreamJob, given: Namespace) -> None:
         job.table.fold_every = given.fold_every
     spark.streams.addListener(listener := ProgressLog())
     try:
-        query = job.catch_up() if given.once else job.start(given.poll_seconds)
-        query.awaitTermination()
+        if given.once:
+            job.catch_up()
+        else:
+            job.run(given.poll_seconds)
     finally:
         spark.streams.removeListener(listener)
     if job.table:

@@ -1,6 +1,7 @@
 """Metadata operations on any file system that the session's Hadoop configuration knows."""
 
 import uuid
+from contextlib import closing
 from functools import cached_property
 from os import PathLike
 from urllib.parse import unquote, urlsplit
@@ -64,6 +65,17 @@ class Location:
         """Create an empty file. Having no content, it cannot be left half written."""
         self._system.createNewFile(self._path)
 
+    def write_text(self, text: str) -> None:
+        """Create a small file under another name first, so that it is never seen half written."""
+        draft = self._path.getParent().suffix(f"/{unique_name('_draft')}")
+        with closing(self._system.create(draft)) as stream:
+            stream.write(bytearray(text.encode()))
+        Location(self._system, draft).move_to(self)
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move_to(self, target: "Location") -> None:
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
@@ -82,11 +94,16 @@ AnyPath = str | PathLike | Location
 
 
 class OwnFolder(Location):
-    """A uniquely named folder that this run creates, and the only kind that it may remove."""
+    """A folder that this run creates, and the only kind that it may remove.
+
+    Its name is the `label` made unique or, if `exact`, the label itself, which must not be taken.
+    """
 
-    def __init__(self, parent: Location, label: str):
-        self.name = unique_name(label)
+    def __init__(self, parent: Location, label: str, exact: bool = False):
+        self.name = label if exact else unique_name(label)
         super().__init__(parent._system, (parent / self.name)._path)
+        if exact and self.exists():
+            raise FileExistsError(str(self))
 
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._path)

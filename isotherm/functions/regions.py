@@ -42,6 +42,12 @@ def _translate(column: str, names: Mapping[str, str], fallback: Column) -> Colum
     return F.coalesce(F.try_element_at(table, F.col(column)), fallback).alias("region")
 
 
+def as_sql(column: str, names: Mapping[str, str], fallback: str = f"'{UNMAPPED}'") -> str:
+    """A translation as SQL text, for views that are kept in the catalog."""
+    arms = " ".join(f"WHEN '{region}' THEN '{continent}'" for region, continent in names.items())
+    return f"CASE {column} {arms} ELSE {fallback} END"
+
+
 def temperature_continent(column: str = "region") -> Column:
     """Regions that need no translation keep their name."""
     return _translate(column, TEMPERATURE_REGIONS, F.col(column))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ ENERGY = "energy_consumptions"
 POLICIES = "climate_policies"
 READINGS = "temperature_readings"
 YEARLY_MEANS = "temperature_yearly"
+MEAN_FILES = "temperature_yearly_files"
 
 _NAME = re.compile(r"\w+", re.ASCII)
 
@@ -36,7 +38,8 @@ class Lake(Tables):
     """A database, created if absent, that the loads write to and the analyses read from.
 
     Without a metastore the catalog ends with the session. The files stay, and a later session that
-    names the same `location` finds the tables there.
+    names the same `location` finds the tables there. Yearly means are read from `means_table`: the
+    loaded table or, if the catalog has only that, the table over a folder of CSV files.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: AnyPath | None = None):
@@ -47,12 +50,30 @@ class Lake(Tables):
         address = spark.catalog.getDatabase(self.database).locationUri
         self.location = Location.of(spark, unquote(address))
 
+    @cached_property
+    def means_table(self) -> str:
+        has_files_only = self.kind_of(MEAN_FILES) and not self.folder(YEARLY_MEANS).exists()
+        return MEAN_FILES if has_files_only else YEARLY_MEANS
+
     def full_name(self, name: str) -> str:
         return f"`{self.database}`.`{_identifier(name)}`"
 
     def folder(self, name: str) -> Location:
         return self.location / _identifier(name)
 
+    def kind_of(self, name: str) -> str | None:
+        """MANAGED, EXTERNAL or VIEW, or None for a name that the catalog does not list."""
+        catalog, full_name = self.spark.catalog, self.full_name(name)
+        return catalog.getTable(full_name).tableType if catalog.tableExists(full_name) else None
+
+    def listed_name(self, name: str) -> str:
+        """A table's name for use in SQL. One that an earlier session left is listed again."""
+        if self._is_unlisted(name):
+            self.spark.catalog.createTable(self.full_name(name), str(self.folder(name)), "parquet")
+            if self.folder(name).find("*=*"):
+                self.spark.catalog.recoverPartitions(self.full_name(name))
+        return self.full_name(name)
+
     def _is_unlisted(self, name: str) -> bool:
         """Whether an earlier session wrote the table and took its catalog with it."""
         listed = self.spark.catalog.tableExists(self.full_name(name))
@@ -69,7 +90,8 @@ class Lake(Tables):
 
     @property
     def yearly_means(self) -> DataFrame:
-        return self.read(YEARLY_MEANS)
+        # CSV cannot tell empty text from null.
+        return self.read(self.means_table).fillna("", ["region", "country"])
 
     def use(self) -> None:
         """Let this session's SQL address the lake's tables by their bare names."""
@@ -98,15 +120,24 @@ class Lake(Tables):
         options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Declare an external table over a folder, in place of an earlier declaration."""
+        self.undeclare(name)
         catalog, full_name = self.spark.catalog, self.full_name(name)
-        if catalog.tableExists(full_name):
-            if catalog.getTable(full_name).tableType != "EXTERNAL":
-                raise ValueError(f"{full_name} exists and is no external table")
-            self.spark.sql(f"DROP TABLE {full_name}")
         path = str(Location.of(self.spark, folder))
         declared = StructType.fromDDL(schema)
         return catalog.createTable(full_name, path, file_format, declared, **(options or {}))
 
+    def undeclare(self, name: str) -> None:
+        """Take an external table or a view out of the catalog, which touches no file."""
+        kind, full_name = self.kind_of(name), self.full_name(name)
+        if kind == "MANAGED":
+            raise ValueError(f"{full_name} exists and is no external table")
+        if kind:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {full_name}")
+
+    def store_view(self, name: str, query: str) -> None:
+        """Create or replace a view that stays in the catalog, for every session to read."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+
     def by_year(self, name: str, schema: str) -> PartitionedTable:
         """A table with one partition per year, created if absent."""
         folder, full_name = self.folder(name), self.full_name(name)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.disasters import DISASTER_TABLES, LOOKUPS
+from isotherm.disasters import DISASTER_TABLES, LOOKUPS, OPTIONAL_TABLES
 from isotherm.lake import Lake, scratch_lake
 from isotherm.operators.rows import stack
 from isotherm.session import run_together
@@ -17,10 +17,15 @@ from isotherm.tables import FolderTables
 def copy_database(
     lake: Lake,
     database: Connection,
-    tables: Sequence[str] = DISASTER_TABLES,
+    tables: Sequence[str] | None = None,
     renamed: Mapping[str, str] | None = None,
 ) -> None:
-    """Refresh one managed table per source table, under its lower-case name unless `renamed`."""
+    """Refresh one managed table per source table, under its lower-case name unless `renamed`.
+
+    By default these are the disaster table, its lookups, and the optional tables that exist.
+    """
+    if tables is None:
+        tables = [*DISASTER_TABLES, *filter(partial(database.has, lake.spark), OPTIONAL_TABLES)]
 
     def copy(table: str) -> None:
         lake.replace((renamed or {}).get(table, table.lower()), database.read(lake.spark, table))
@@ -36,7 +41,7 @@ def as_database(tables: FolderTables) -> Connection:
 def disaster_database_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every table that `copy_database` writes, in one list."""
     lake = scratch_lake(spark)
-    copy_database(lake, as_database(FolderTables(spark, folder)))
+    copy_database(lake, as_database(FolderTables(spark, folder)), DISASTER_TABLES)
 
     def listed(table: str) -> DataFrame:
         rows = lake.read(table)

@@ -10,6 +10,7 @@ from isotherm.lake import ENERGY, Lake, scratch_lake
 from isotherm.operators.rows import stack
 from isotherm.schemas import BY_TABLE, COUNTRY_YEAR, ENERGY_COLUMNS
 from isotherm.sinks.partitioned import PartitionedTable
+from isotherm.sources.change_feed import Position
 from isotherm.tables import FolderTables, Source, open_tables
 
 COMPACTED = "energy_compacted"
@@ -23,11 +24,19 @@ def saved_mark(table: PartitionedTable) -> int | None:
     return (table.journal / "mark").saved_number()
 
 
-def load_snapshot(lake: Lake, snapshot: DataFrame) -> None:
+def saved_position(table: PartitionedTable) -> Position:
+    """The saved mark as the store spelt it, for polling on from there; 0 if there is none."""
+    mark = saved_mark(table) or 0
+    token = table.journal / "tokens" / mark
+    return token.read_text() if token.exists() else mark
+
+
+def load_snapshot(lake: Lake, snapshot: DataFrame, token: str | None = None) -> None:
     """Append the usable documents of a snapshot, then save its feed position for the stream.
 
     A snapshot is known by its position and its documents' revisions, and loading the same one
-    again adds nothing. One without a usable document saves no position.
+    again adds nothing. One without a usable document saves no position. If the store's positions
+    are opaque, `token` is the one that stands for the snapshot's `update_seq`.
     """
     table = lake.energy_table()
     mark, digest = snapshot.agg(F.max("update_seq"), F.bit_xor(F.xxhash64("doc_id", "rev"))).first()
@@ -41,6 +50,8 @@ def load_snapshot(lake: Lake, snapshot: DataFrame) -> None:
         log.warning("the snapshot has no usable document, so nothing was written")
         return
     if mark is not None:
+        if token and not (table.journal / "tokens" / mark).exists():
+            (table.journal / "tokens" / mark).write_text(token)
         (table.journal / "mark").save_number(mark)
     log.info("snapshot at position %s: %s", mark, "loaded before" if was_staged else counts.get)
 
@@ -82,13 +93,11 @@ def compact_in_place(lake: Lake) -> None:
 def quarantine(lake: Lake, snapshot: DataFrame, changes: DataFrame) -> None:
     """Refresh the table of the documents that the loads skip, each with its reason."""
     documents = stack(
-        snapshot.withColumn("origin", F.lit("snapshot")),
-        changes.withColumn("origin", F.lit("feed")),
+        energy.flatten(snapshot, columns=[]).withColumn("origin", F.lit("snapshot")),
+        energy.flatten_changes(changes, columns=[]).withColumn("origin", F.lit("feed")),
     )
-    rejected = (
-        energy.flatten(documents, columns=[])
-        .where(F.isnotnull("reject_reason"))
-        .select("origin", "doc_id", "seq", F.col("reject_reason").alias("reason"), "doc")
+    rejected = documents.where(F.isnotnull("reject_reason")).select(
+        "origin", "doc_id", "seq", F.col("reject_reason").alias("reason"), "doc"
     )
     lake.replace(QUARANTINE, rejected.distinct())
 

@@ -9,8 +9,9 @@ from isotherm.lake import POLICIES, Lake, scratch_lake
 from isotherm.operators.rows import conform, latest_per_key, stack
 from isotherm.schemas import POLICY_COLUMNS, POLICY_EXPORT, POLICY_KEY, POLICY_REJECTS, POLICY_STORE
 from isotherm.sinks.keyed import KeyedTable
+from isotherm.sinks.partitioned import JOURNAL
 from isotherm.sources.databases import Connection
-from isotherm.sources.policy_file import PolicyFile, read_policy_file
+from isotherm.sources.policy_file import read_policy_file
 from isotherm.tables import FolderTables, Source, open_tables
 from isotherm.workspace import cached, materialise, scratch_folder
 
@@ -21,7 +22,7 @@ def policy_store(spark: SparkSession, folder: AnyPath) -> KeyedTable:
     return KeyedTable(spark, folder, schema, POLICY_KEY, version="record_id", partition="year")
 
 
-def import_policies(file: PolicyFile, store: KeyedTable) -> DataFrame:
+def import_policies(records: DataFrame, store: KeyedTable) -> DataFrame:
     """Upsert a file's records into the store, and return those that were skipped.
 
     Of several records with one key, the last in the file replaces the whole stored row. Only the
@@ -29,16 +30,16 @@ def import_policies(file: PolicyFile, store: KeyedTable) -> DataFrame:
     records of each import are kept in the store's journal.
     """
     report = str(store.journal / "rejects" / unique_name("import"))
-    with cached(policies.parse_records(file.records, file.header)) as parsed:
+    with cached(policies.parse_records(records)) as parsed:
         policies.rejected(parsed).write.parquet(report)
         latest = latest_per_key(policies.accepted(parsed), POLICY_KEY, "record_id")
         store.merge(latest.drop("record_id"))
-    return file.records.sparkSession.read.schema(POLICY_REJECTS).parquet(report)
+    return records.sparkSession.read.schema(POLICY_REJECTS).parquet(report)
 
 
-def audit_import(file: PolicyFile, stored: DataFrame, rejects_folder: AnyPath) -> DataFrame:
+def audit_import(records: DataFrame, stored: DataFrame, rejects_folder: AnyPath) -> DataFrame:
     """Tell what an import would do with each record, and write the rejects to a new folder."""
-    parsed = policies.parse_records(file.records, file.header)
+    parsed = policies.parse_records(records)
     judged = materialise(parsed.select("record_id", *POLICY_KEY, "reject_reason", "record_text"))
     rejected = policies.rejected(judged)
     rejected.write.parquet(str(rejects_folder))
@@ -71,8 +72,15 @@ def publish_policies(lake: Lake, stored: DataFrame, folder: AnyPath) -> None:
 
 
 def export_policies(lake: Lake, store: Connection, folder: AnyPath) -> None:
-    """Publish a store that any Spark connector can read; columns may be named as in the file."""
-    stored = store.read(lake.spark).withColumnsRenamed(policies.FILE_COLUMNS)
+    """Publish a store that any Spark connector can read; columns may be named as in the file.
+
+    The folder of a `policy_store` is read with all that a stream has upserted so far.
+    """
+    path = store.options.get("path") if store.source_format == "parquet" else None
+    if path and (Location.of(lake.spark, path) / JOURNAL).exists():
+        stored = policy_store(lake.spark, path).read()
+    else:
+        stored = store.read(lake.spark).withColumnsRenamed(policies.FILE_COLUMNS)
     publish_policies(lake, stored.select(*POLICY_COLUMNS), folder)
 
 
@@ -89,7 +97,7 @@ def policy_import_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For every waiting record, whether the import rejects, supersedes, inserts or updates it."""
     tables = open_tables(spark, source)
     rejects_folder = scratch_folder(spark, "policies") / "rejects"
-    return audit_import(PolicyFile(tables.read("policy_csv")), tables.policies, rejects_folder)
+    return audit_import(tables.read("policy_csv"), tables.policies, rejects_folder)
 
 
 def policy_store_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ FROM (
     CASE
       WHEN given.doc IS NULL THEN 'missing_doc'
       WHEN cleaned.doc IS NULL THEN 'not_an_object'
+      WHEN origin = 'feed' AND regexp_replace(given.doc, '\s', '', 'g') = '{}' THEN 'empty_doc'
       ELSE cleaned.reason
     END AS reason,
     given.doc

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from isotherm import schemas
 from isotherm.cleaning import temperature
 from isotherm.filesystem import AnyPath
-from isotherm.lake import READINGS, YEARLY_MEANS, Lake, scratch_lake
+from isotherm.functions.text import INTEGER, whole
+from isotherm.lake import MEAN_FILES, READINGS, YEARLY_MEANS, Lake, scratch_lake
 from isotherm.sources.text_files import read_lines
 from isotherm.tables import Source, open_tables
 
-MEAN_FILES = "temperature_yearly_files"
 # The header of a file of yearly means. As in the daily files, nothing is quoted.
 MEAN_FILE_HEADER = ["Region", "Country", "Year", "AverageTemperature"]
 MEAN_FILE_OPTIONS = {"header": "true", "quote": "", "lineSep": "\n"}
@@ -31,14 +31,10 @@ def write_mean_files(means: DataFrame, folder: AnyPath, legacy: bool = False) ->
     ).csv(str(folder), mode="errorifexists")
 
 
-def _with_empty_text(means: DataFrame) -> DataFrame:
-    return means.fillna("", ["region", "country", "year"])
-
-
 def read_mean_files(spark: SparkSession, folder: AnyPath) -> DataFrame:
     """The rows of a folder of yearly means in either layout, with the year as text."""
     reader = spark.read.schema(schemas.YEARLY_MEAN_FILES).options(**MEAN_FILE_OPTIONS)
-    return _with_empty_text(reader.csv(str(folder)))
+    return reader.csv(str(folder)).fillna("", ["region", "country", "year"])
 
 
 def average_by_year(spark: SparkSession, input_path: AnyPath, output_path: AnyPath) -> None:
@@ -47,17 +43,28 @@ def average_by_year(spark: SparkSession, input_path: AnyPath, output_path: AnyPa
 
 
 def register_mean_files(lake: Lake, folder: AnyPath) -> DataFrame:
-    """Declare an external table over a folder of yearly means, and return its typed rows.
+    """Declare an external table over a folder of yearly means, for the lake's analyses to read.
 
-    The table keeps the year as text, since the CSV reader would accept digits of any script.
+    Its year is an integer, and null where the text spells none. The CSV reader would also accept
+    digits of other scripts, so a folder that has any gets a view that holds them back.
     """
-    table = lake.register(MEAN_FILES, folder, schemas.YEARLY_MEAN_FILES, "csv", MEAN_FILE_OPTIONS)
-    return temperature.with_integer_year(_with_empty_text(table))
+    if read_mean_files(lake.spark, folder).where(F.col("year").rlike(r"[\p{Nd}&&\D]")).isEmpty():
+        lake.register(MEAN_FILES, folder, schemas.YEARLY_MEANS, "csv", MEAN_FILE_OPTIONS)
+    else:
+        as_text = f"{MEAN_FILES}_as_text"
+        lake.register(as_text, folder, schemas.YEARLY_MEAN_FILES, "csv", MEAN_FILE_OPTIONS)
+        year = f"if(year RLIKE r'{whole(INTEGER)}', try_cast(year AS int), NULL) AS year"
+        columns = f"region, country, {year}, avgtemperature"
+        lake.undeclare(MEAN_FILES)
+        lake.store_view(MEAN_FILES, f"SELECT {columns} FROM {lake.full_name(as_text)}")
+    lake.means_table = MEAN_FILES
+    return lake.yearly_means
 
 
 def load_yearly_means(lake: Lake, lines: DataFrame) -> None:
     """Refresh the lake's table of yearly means from raw lines."""
     lake.replace(YEARLY_MEANS, temperature.with_integer_year(temperature.yearly_means(lines)))
+    lake.means_table = YEARLY_MEANS
 
 
 def load_readings(lake: Lake, lines: DataFrame) -> None:

@@ -7,12 +7,12 @@ from isotherm.lake import POLICIES, Lake, scratch_lake
 from isotherm.loads.disasters import as_database, copy_database
 from isotherm.loads.energy import load_snapshot
 from isotherm.loads.policies import import_policies, policy_store, publish_policies
+from isotherm.loads.stored_views import store_views
 from isotherm.loads.temperature import load_readings, load_yearly_means
 from isotherm.operators.rows import stack
 from isotherm.plans.views import register_views
 from isotherm.session import run_together
 from isotherm.sources.landing import watch_table
-from isotherm.sources.policy_file import PolicyFile
 from isotherm.streaming.energy_appends import append_changes
 from isotherm.tables import FolderTables
 
@@ -35,7 +35,7 @@ def build_lake(lake: Lake, folder: str, with_readings: bool = True) -> None:
     def load_policies() -> None:
         store = policy_store(spark, lake.folder("policy_store"))
         store.seed(raw.policies)
-        import_policies(PolicyFile(raw.read("policy_csv")), store)
+        import_policies(raw.read("policy_csv"), store)
         publish_policies(lake, store.read(), lake.folder(POLICIES))
 
     def load_temperatures() -> None:
@@ -47,6 +47,7 @@ def build_lake(lake: Lake, folder: str, with_readings: bool = True) -> None:
         copy_database(lake, as_database(raw))
 
     run_together(spark, load_energy, load_policies, load_temperatures, load_disasters)
+    store_views(lake)
     register_views(spark, lake)
 
 

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-# Spark makes no split smaller than the first size, and below the second a shuffle does not pay.
-_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**19
+_SMALL_TABLE_BYTES = 32 * 2**20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -13,27 +11,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def spread_for_parsing(rows: DataFrame, text: str) -> DataFrame:
-    """Share costly work on a `text` column among all cores if its files would occupy few of them.
-
-    An input with enough splits is left as it is.
-    """
-    if rows.isStreaming:
-        return rows
-    is_small = _WORTH_SPREADING_BYTES < input_bytes(rows) < _cores(rows) * _SPLIT_BYTES / 2
-    return rows.repartition(_cores(rows), text) if is_small else rows
-
-
 def arranged_for_writing(rows: DataFrame, partition: str) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files.
 
     Rebalancing shares a large partition among many tasks. It would leave all files of a small table
     to a single task, so such a table is dealt out to the cores instead.
     """
-    if input_bytes(rows) < 8 * _SPLIT_BYTES:
-        return rows.repartition(_cores(rows), partition)
+    if input_bytes(rows) < _SMALL_TABLE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
     return rows.hint("rebalance", partition)

@@ -1,43 +1,48 @@
-"""A table with one row per key, for streams that change a few keys at a time.
+"""A large table with one row per key, for streams that change a few keys at a time.
 
 Merging every small batch would rewrite the table again and again. An upsert therefore only writes
-its own rows, as a numbered revision beside the table, and reading lays the revisions over it. Once
-they amount to a fair share of the table they are folded in, after which the folder is a plain,
-current Parquet table. So what is written stays in proportion to what arrives.
+its own rows, as a numbered revision beside the table, and a view in the catalog lays the revisions
+over it. Readers use that view, or `read`, which runs the same statement; both are current after
+every upsert. Revisions are folded in once they amount to a fair share of the table, so that what is
+written stays in proportion to what arrives.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.filesystem import AnyPath, Location, OwnFolder
+from isotherm.lake import Lake
 from isotherm.operators.layout import input_bytes
-from isotherm.operators.rows import (
-    conform,
-    latest_per_key,
-    shuffle_partitions,
-    stack,
-    with_keys,
-    without_keys,
-)
-from isotherm.schemas import column_names
-from isotherm.sinks.partitioned import PartitionedTable
+from isotherm.operators.rows import conform, latest_per_key, shuffle_partitions, stack, with_keys
+from isotherm.schemas import column_names, column_types
+from isotherm.sinks.partitioned import SHORT_PAGES, PartitionedTable
 
 # After this many upserts, the revisions are folded in if they have reached this share of the
 # table's size. Otherwise they are only combined with each other.
 FOLD_EVERY = 200
 FOLD_SHARE = 0.05
+# Up to this many keys of a lookup are named to the scan; more are found by the join alone.
+MAX_NAMED_KEYS = 1024
 
 _COMBINED, _FOLDED = "combined", "folded"
 
 
+def _is_one_of(column: str, values: list[int]) -> Column:
+    """Spark gives Parquet only the range of a long list, but each value of several short ones."""
+    if len(values) <= 10:
+        return F.col(column).isin(values)
+    return _is_one_of(column, values[::2]) | _is_one_of(column, values[1::2])
+
+
 class KeyedTable:
     """Of the rows written for a key, the one with the greatest `version` counts, then the last.
 
-    The table is partitioned by `partition`, one of the key's columns, or else into buckets by a
-    hash of the key's first column, so that looking up a few keys reads a small part of it. Like
+    The table is partitioned by `partition`, one of the key's columns. Without one it is bucketed
+    and sorted by a hash of the key's first column, so that a lookup reads a few rows per key. Like
     Spark's own stream state, it has as many buckets as its first session had shuffle partitions.
+    `shown` is the query over the `current` rows that the table's view stands for.
     """
 
     def __init__(
@@ -48,13 +53,20 @@ class KeyedTable:
         key: Sequence[str],
         version: str | None = None,
         partition: str | None = None,
+        shown: str = "SELECT * FROM current",
     ):
         self.key = list(key)
         self.fold_every = FOLD_EVERY
+        self._spark = spark
         self._schema = schema
+        self._shown = shown
         self._order = [version, "_revision"] if version else ["_revision"]
-        stored = schema if partition else f"{schema}, bucket int"
-        self._table = PartitionedTable(spark, folder, stored, partition or "bucket")
+        self._is_bucketed = not partition
+        if partition:
+            self._table = PartitionedTable(spark, folder, schema, partition)
+        else:
+            bucketed = f"{schema}, slot bigint, bucket int"
+            self._table = PartitionedTable(spark, folder, bucketed, "bucket", sorted_by="slot")
         self.journal = self._table.journal
         self._written: list[OwnFolder] = []
 
@@ -68,14 +80,20 @@ class KeyedTable:
     def is_seeded(self) -> bool:
         return self._table.is_seeded
 
+    def publish(self, lake: Lake, name: str) -> None:
+        """Show the table as a view of the lake. Every later writer keeps that view current."""
+        lake.store_view(name, self._statement(self._shown))
+        (self.journal / "views" / lake.database / name).touch()
+
     def read(self) -> DataFrame:
-        """The current rows. Only those whose key has been revised are compared."""
-        settled, revised = self._settled(), self._revised()
-        if revised is None:
-            return settled
-        contested = stack(with_keys(settled, revised, self.key), revised)
-        newest = self._latest(contested).drop("_revision")
-        return stack(without_keys(settled, revised, self.key), newest)
+        """The current rows."""
+        if not self._revision_names():
+            return self._settled()
+        return self._spark.sql(self._statement("SELECT * FROM current"))
+
+    def read_shown(self) -> DataFrame:
+        """The rows of the table's view, whether or not it is published."""
+        return self._spark.sql(self._statement(self._shown))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `wanted`."""
@@ -83,20 +101,28 @@ class KeyedTable:
         return self._latest(found).drop("_revision")
 
     def written_near(self, wanted: DataFrame) -> DataFrame:
-        """At least all rows, current or replaced, in the partitions that `wanted` belongs in."""
-        near = self._table.read_partitions_of(self._in_buckets(wanted))
-        settled = conform(near, self._schema).withColumn("_revision", F.lit(0))
-        return settled if (revised := self._revised()) is None else stack(settled, revised)
+        """At least all rows, current or replaced, that match `wanted` in the key's first column."""
+        wanted = self._in_buckets(wanted)
+        near = self._table.read_partitions_of(wanted).withColumn("_revision", F.lit(0))
+        if (revised := self._revised()) is not None:
+            near = stack(near, revised)
+        if self._is_bucketed:
+            slots = [slot for (slot,) in wanted.select("slot").distinct().take(MAX_NAMED_KEYS + 1)]
+            if len(slots) <= MAX_NAMED_KEYS:
+                near = near.where(F.isnull("slot") | _is_one_of("slot", slots))
+        return near.select(*column_names(self._schema), "_revision")
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first rows, one per key, unless that has been done."""
         self._table.seed(self._in_buckets(rows))
+        self._update_views()
 
     def upsert(self, rows: DataFrame) -> None:
         """Write one row per key, all or nothing. Repeating an upsert changes nothing."""
         start, revision = self._last_tidied(), self.revision + 1
         numbered = conform(rows, self._schema).withColumn("_revision", F.lit(revision))
         self._written.append(self._write(numbered, start, str(revision)))
+        self._update_views()
         if revision - start < self.fold_every:
             return
         if input_bytes(self._revised()) >= FOLD_SHARE * input_bytes(self._settled()):
@@ -110,6 +136,7 @@ class KeyedTable:
         """Put one row per key straight into the Parquet table, whatever the versions."""
         self.fold()
         self._table.merge(self._in_buckets(rows), self.key)
+        self._update_views()
 
     def fold(self) -> None:
         """Merge the revisions into the Parquet table."""
@@ -122,12 +149,54 @@ class KeyedTable:
         """Finish a fold that was stopped. A writer does this before it reads the table."""
         self._table.finish_merges()
 
+    def _scan(self, path: str | None, revision: str) -> str:
+        """SQL for the rows in a path, or for no rows, with their `_revision` and `_key`."""
+        types = column_types(self._schema)
+        if path is None:
+            nulls = ", ".join(f"NULL AS {name}" for name in types)
+            source = f"(SELECT {nulls}, 0 AS _revision WHERE false)"
+        else:
+            source = f"parquet.`{path.replace('`', '``')}`"
+        casts = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        typed = f"SELECT {casts}, {revision} AS _revision FROM {source}"
+        return f"SELECT *, struct({', '.join(self.key)}) AS _key FROM ({typed})"
+
+    def _statement(self, query: str) -> str:
+        """A query over the `current` rows. Only those whose key has been revised are compared."""
+        columns, names = ", ".join(column_names(self._schema)), ",".join(self._revision_names())
+        settled = str(self._table.folder) if self._table.has_partitions else None
+        revised = f"{self._revisions_after(self._last_tidied())}/{{{names}}}" if names else None
+        return f"""
+            WITH settled AS ({self._scan(settled, "0")}),
+            revised AS ({self._scan(revised, "_revision")}),
+            contested AS (
+              SELECT max_by(struct({columns}), struct({", ".join(self._order)})) AS newest
+              FROM (
+                SELECT * FROM settled LEFT SEMI JOIN revised ON settled._key = revised._key
+                UNION ALL SELECT * FROM revised
+              )
+              GROUP BY _key
+            ),
+            current AS (
+              SELECT {columns} FROM settled LEFT ANTI JOIN revised ON settled._key = revised._key
+              UNION ALL SELECT newest.* FROM contested
+            )
+            {query}"""
+
+    def _update_views(self) -> None:
+        for database, name in (view.split("/") for view in (self.journal / "views").find("*/*")):
+            if self._spark.catalog.databaseExists(database):
+                Lake(self._spark, database).store_view(name, self._statement(self._shown))
+
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         buckets = self.journal / "buckets"
         if not buckets.saved_number():
             buckets.save_number(shuffle_partitions(rows))
         hashed = F.xxhash64(F.col(self.key[0]).cast("string"))
-        return rows.withColumn("bucket", F.pmod(hashed, F.lit(buckets.saved_number())))
+        bucket = F.pmod(hashed, F.lit(buckets.saved_number()))
+        # Each bucket has its own range of slots, so a slot matches no page of any other bucket.
+        slot = F.shiftleft(bucket, 32) + F.shiftrightunsigned(hashed, 32)
+        return rows.withColumns({"bucket": bucket, "slot": slot})
 
     def _last(self, step: str) -> int:
         """The revision up to which all were combined, or folded."""
@@ -141,24 +210,30 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, start: int, label: str) -> OwnFolder:
         folder = OwnFolder(self._revisions_after(start), label)
-        rows.write.parquet(str(folder))
+        in_order = self._in_buckets(rows).drop("bucket").sortWithinPartitions("slot")
+        in_order.write.options(**SHORT_PAGES).parquet(str(folder))
         (folder / "_complete").touch()
         return folder
 
     def _retire_revisions(self, step: str) -> None:
         (self.journal / step).save_number(self.revision)
+        self._update_views()
         while self._written:
             self._written.pop().remove()
 
     def _settled(self) -> DataFrame:
         return self._table.read().select(*column_names(self._schema))
 
-    def _revised(self) -> DataFrame | None:
-        parent = self._revisions_after(self._last_tidied())
+    def _revision_names(self) -> list[str]:
         has_combined = self._last(_COMBINED) > self._last(_FOLDED)
+        parent = self._revisions_after(self._last_tidied())
         complete = parent.find("*/_complete" if has_combined else "[0-9]*/_complete")
-        folders = [f"{parent}/{marker.partition('/')[0]}" for marker in complete]
-        reader = self._table.spark.read.schema(f"{self._schema}, _revision int")
+        return [marker.partition("/")[0] for marker in complete]
+
+    def _revised(self) -> DataFrame | None:
+        parent = self._revisions_after(self._last_tidied())
+        folders = [f"{parent}/{name}" for name in self._revision_names()]
+        reader = self._spark.read.schema(f"{self._schema}, slot bigint, _revision int")
         return reader.parquet(*folders) if folders else None
 
     def _latest(self, rows: DataFrame) -> DataFrame:

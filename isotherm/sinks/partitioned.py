@@ -1,29 +1,45 @@
 """Appends and merges on a plain partitioned Parquet folder.
 
 Spark's own append doubles rows when a job is repeated, and its overwrite loses a partition if it
-is stopped between deleting and renaming. So rows are first written in full to the `_journal`
-subfolder, which readers ignore, and an empty file then records that. The step that follows can be
-repeated until it succeeds. A table has one writer at a time.
+is stopped between deleting and renaming. So rows are written once, to the `_journal` subfolder,
+which readers ignore, and an empty file then records that. The renames that follow can be repeated
+until they succeed. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.filesystem import AnyPath, Location, OwnFolder
 from isotherm.operators.layout import arranged_for_writing
-from isotherm.operators.rows import collect_at_most, conform, without_keys
+from isotherm.operators.rows import conform, with_keys, without_keys
 from isotherm.schemas import column_names
 from isotherm.workspace import cached
 
-MAX_PARTITIONS = 100_000
+JOURNAL = "_journal"
+# Up to this many partitions are named to the scan; more are picked by a join.
+MAX_NAMED_PARTITIONS = 10_000
+# In sorted files, Parquet's page index leads to the one short page that can hold a key.
+SHORT_PAGES = {"parquet.page.row.count.limit": "64", "parquet.enable.dictionary": "false"}
+
+_RENAMES_AT_ONCE = 8
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_READY_TO_SWAP = "_swap"
+
+
+def _side_by_side(step: Callable[[str], None], names: Iterable[str]) -> None:
+    """On an object store a rename is a copy, so several are kept going."""
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(step, names))
 
 
 class PartitionedTable:
     """A folder with one subfolder per value of the `partition` column, created if absent.
 
-    With a `catalog_name`, that table of the catalog is told about every change.
+    With a `catalog_name`, that table of the catalog is told about every change. With `sorted_by`,
+    the files are laid out for finding single values of that column.
     """
 
     def __init__(
@@ -33,14 +49,17 @@ class PartitionedTable:
         schema: str,
         partition: str,
         catalog_name: str | None = None,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.folder = Location.of(spark, folder)
-        self.journal = self.folder / "_journal"
+        self.journal = self.folder / JOURNAL
         self._partition = partition
         self._catalog_name = catalog_name
+        self._sorted_by = sorted_by
         self._listed_partitions: list[str] = []
+        self._own_partitions: set[str] = set()
         # Spark ignores loose files once there are partitions beside them, so they would be lost.
         if set(self.folder.find("[!_.]*")) - set(self._partitions_in(self.folder)):
             raise ValueError(f"{self.folder} holds more than partitions by {partition}")
@@ -50,14 +69,21 @@ class PartitionedTable:
     def is_seeded(self) -> bool:
         return (self.journal / "seeded").exists()
 
+    @property
+    def has_partitions(self) -> bool:
+        return bool(self._partitions_in(self.folder))
+
     def read(self) -> DataFrame:
-        return self._read(self.folder)
+        rows = self.spark.read.schema(self.schema).parquet(str(self.folder))
+        return rows.select(*column_names(self.schema))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that `rows` belong in."""
         partition = F.col(self._partition)
-        touched = collect_at_most(rows.select(partition).distinct(), MAX_PARTITIONS, "partitions")
-        values = [value for (value,) in touched]
+        touched = rows.select(partition).distinct()
+        values = [value for (value,) in touched.take(MAX_NAMED_PARTITIONS + 1)]
+        if len(values) > MAX_NAMED_PARTITIONS:
+            return with_keys(self.read(), touched, [self._partition])
         return self.read().where(partition.isin(values) | (partition.isNull() & (None in values)))
 
     def append(self, rows: DataFrame, receipt: Location) -> None:
@@ -72,7 +98,7 @@ class PartitionedTable:
         staged = self._stage(rows)
         if self._partitions_in(staged):
             (receipt / staged.name).touch()
-            self._move_in(staged)
+            self._own_partitions |= self._move_in(staged)
         staged.remove()
 
     def seed(self, rows: DataFrame) -> None:
@@ -81,49 +107,84 @@ class PartitionedTable:
             self.append(rows, self.journal / "seed")
             (self.journal / "seeded").touch()
 
-    def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        deleted: Column | None = None,
+        receipt: Location | None = None,
+    ) -> None:
         """Put `rows` in place of all rows with the same key, and add those with a new key.
 
-        The key must determine the partition. Partitions that get no row are not even read.
+        The key must determine the partition, an integer. Partitions that get no row are not even
+        read. Rows that are `deleted` only remove their key. Rows that build on the stored ones need
+        a `receipt`, as in `append`. A replaced partition that this writer did not write itself is
+        kept in `_journal/replaced`.
         """
         self.finish_merges()
+        if receipt and (staged_before := receipt.find("rows_*")):
+            self._swap_in(staged_before[0])
+            return
         with cached(conform(rows, self.schema)) as incoming:
             replaced = incoming.select(*key).distinct()
             kept = without_keys(self.read_partitions_of(incoming), replaced, key)
-            staged = self._stage(kept.unionByName(incoming))
-        (self.journal / "begun" / staged.name).touch()
-        self.finish_merges()
+            if deleted is None:
+                staged = self._stage(kept.unionByName(incoming))
+            else:
+                staged = self._stage(kept.unionByName(incoming.where(~deleted)))
+                self._make_partitions_of(incoming.where(deleted), staged)
+        if receipt:
+            (receipt / staged.name).touch()
+        (staged / _READY_TO_SWAP).touch()
+        self._own_partitions |= self._swap_in(staged.name)
         staged.remove()
 
     def finish_merges(self) -> None:
-        """Copy in the partitions of any merge that was staged but has not come to its end."""
-        begun, ended = self.journal / "begun", self.journal / "ended"
-        for name in set(begun.find()) - set(ended.find()):
-            writer = self._read(self.journal / name).write.options(partitionOverwriteMode="dynamic")
-            writer.parquet(str(self.folder), "overwrite", self._partition)
-            self._tell_catalog()
-            (ended / name).touch()
-
-    def _read(self, folder: Location) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(str(folder))
-        return rows.select(*column_names(self.schema))
+        """Swap in the partitions of any merge that was staged but has not come to its end."""
+        for marker in self.journal.find(f"rows_*/{_READY_TO_SWAP}"):
+            self._swap_in(marker.partition("/")[0])
 
     def _stage(self, rows: DataFrame) -> OwnFolder:
-        staged = OwnFolder(self.journal, "rows")
+        staged, options = OwnFolder(self.journal, "rows"), {}
         arranged = arranged_for_writing(conform(rows, self.schema), self._partition)
-        arranged.write.partitionBy(self._partition).parquet(str(staged))
+        if self._sorted_by:
+            arranged = arranged.sortWithinPartitions(self._partition, self._sorted_by)
+            options = SHORT_PAGES
+        arranged.write.options(**options).partitionBy(self._partition).parquet(str(staged))
         return staged
 
+    def _make_partitions_of(self, rows: DataFrame, staged: Location) -> None:
+        """A partition that loses all its rows needs an empty one to take its place."""
+        for (value,) in rows.select(self._partition).distinct().toLocalIterator():
+            name = _NULL_PARTITION if value is None else value
+            (staged / f"{self._partition}={name}").make_folder()
+
     def _partitions_in(self, folder: Location) -> list[str]:
         return folder.find(f"{self._partition}=*")
 
-    def _move_in(self, staged: Location) -> None:
-        existing = set(self._partitions_in(self.folder))
-        for partition in self._partitions_in(staged):
-            names = staged.find(f"{partition}/*.parquet") if partition in existing else [partition]
-            for name in names:
-                (staged / name).move_to(self.folder / name)
+    def _move_in(self, staged: Location) -> set[str]:
+        """Add the staged files to the table, and return the partitions that are new."""
+        partitions = set(self._partitions_in(staged))
+        new = partitions - set(self._partitions_in(self.folder))
+        files = [name for known in partitions - new for name in staged.find(f"{known}/*.parquet")]
+        _side_by_side(lambda name: (staged / name).move_to(self.folder / name), [*new, *files])
         self._tell_catalog()
+        return new
+
+    def _swap_in(self, name: str) -> set[str]:
+        staged, existing = self.journal / name, set(self._partitions_in(self.folder))
+
+        def swap(partition: str) -> None:
+            if partition in existing:
+                is_own = partition in self._own_partitions
+                aside = staged / "_replaced" if is_own else self.journal / "replaced" / name
+                (self.folder / partition).move_to(aside / partition)
+            (staged / partition).move_to(self.folder / partition)
+
+        if partitions := set(self._partitions_in(staged)):
+            _side_by_side(swap, partitions)
+            self._tell_catalog()
+        return partitions
 
     def _tell_catalog(self) -> None:
         if not self._catalog_name:

@@ -1,10 +1,8 @@
-"""The live change feed of the document store, as a streaming source.
+"""The live change feed of the document store.
 
-The store answers `<url>/_changes?since=...&limit=...` with one page of changes. If its positions
-are numbers, a batch is cut into ranges that the executors poll in parallel. If they are opaque
-tokens, the feed can only be followed in order, so each batch is a single page.
-
-This module is sent to the workers whole, and so imports nothing else from the package.
+The store answers `<url>/_changes?since=...&limit=...` with one page of changes. Spark tasks fetch
+the pages and land each as a file, and a file stream does the rest. Positions that are numbers are
+cut into ranges for several tasks. Opaque tokens can only be followed in order, by one task.
 """
 
 import base64
@@ -13,37 +11,61 @@ import inspect
 import itertools
 import json
 import logging
+import re
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceStreamReader,
-    InputPartition,
-    SimpleDataSourceStreamReader,
-)
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from isotherm.filesystem import AnyPath, Location, OwnFolder
+from isotherm.schemas import ENERGY_CHANGES
+from isotherm.sources.landing import watch
 
 DEFAULTS = {
-    "since": "0",
     "page_size": "500",
     "timeout_seconds": "60",
     "retry_seconds": "5",
-    "attempts": "720",
+    "attempts": "inf",
     "connections": "8",
+    "pages_per_landing": "200",
 }
 
+Position = int | str
+
+_LANDED = f"{ENERGY_CHANGES}, position string"
+
 log = logging.getLogger(__name__)
 
 
+def parse_position(text: str) -> Position:
+    return int(text) if re.fullmatch(r"-?\d+", text) else text
+
+
+def number_of(position: Position) -> int:
+    """A token starts with the count of the changes so far."""
+    return position if isinstance(position, int) else int(position.partition("-")[0])
+
+
+def _row(change: dict) -> tuple:
+    doc, at = change.get("doc"), change["seq"]
+    text = None if doc is None else json.dumps(doc, separators=(",", ":"))
+    rev = change["changes"][0]["rev"]
+    return number_of(at), change["id"], rev, change.get("deleted"), text, str(at)
+
+
 class Store:
-    """The document store's HTTP interface."""
+    """The document store's HTTP interface. Options are `url`, `user`, `password` and `DEFAULTS`."""
 
-    def __init__(self, options: Mapping[str, str]):
+    def __init__(self, options: Mapping[str, object]):
         self.options = {**DEFAULTS, **options}
+        self.page_size = int(self.options["page_size"])
 
     def request(self, path: str, **parameters: object) -> dict:
         url = f"{self.options['url'].rstrip('/')}{path}?{urllib.parse.urlencode(parameters)}"
@@ -55,111 +77,100 @@ class Store:
         with urllib.request.urlopen(request, None, float(self.options["timeout_seconds"])) as reply:
             return json.load(reply)
 
+    def pause(self) -> None:
+        time.sleep(float(self.options["retry_seconds"]))
+
     def poll(self, path: str, **parameters: object) -> dict:
         """A request that is repeated, after a pause, while the store fails to answer."""
-        for _ in range(int(self.options["attempts"]) - 1):
+        for attempt in itertools.count(1):
             try:
                 return self.request(path, **parameters)
             except (OSError, http.client.HTTPException, json.JSONDecodeError) as failure:
-                if getattr(failure, "code", None) in (400, 401, 403, 404):
+                is_refusal = getattr(failure, "code", None) in (400, 401, 403, 404)
+                if is_refusal or attempt >= float(self.options["attempts"]):
                     raise
                 log.warning("the document store did not answer: %s", failure)
-                time.sleep(float(self.options["retry_seconds"]))
-        return self.request(path, **parameters)
+                self.pause()
 
-    def head(self) -> int | str:
+    def head(self) -> Position:
         """The position of the newest change."""
         return self.poll("")["update_seq"]
 
-    def page(self, since: int | str, size: int | None = None) -> dict:
-        limit = size or int(self.options["page_size"])
+    def page(self, since: Position, size: int | None = None) -> dict:
+        limit = size or self.page_size
         return self.poll("/_changes", since=since, limit=limit, include_docs="true")
 
-    def rows(self, since: int | str, until: int | str) -> Iterator[tuple]:
-        """The changes after `since` and up to `until`, fetched page by page."""
-        while _number(since) < _number(until) and (page := self.page(since))["results"]:
-            yield from (row for row in map(_row, page["results"]) if row[0] <= _number(until))
+    def pages(self, since: Position, until: Position) -> Iterator[list[tuple]]:
+        """The changes after `since` and up to `until`, as rows, page by page."""
+        while number_of(since) < number_of(until) and (page := self.page(since))["results"]:
+            yield [row for row in map(_row, page["results"]) if row[0] <= number_of(until)]
             since = page["last_seq"]
 
 
-def _number(position: int | str) -> int:
-    """A token starts with the count of the changes so far."""
-    return position if isinstance(position, int) else int(position.partition("-")[0])
-
+class LiveFeed:
+    """Lands the changes that a `store` has after position `since` in a `folder`.
 
-def _row(change: dict) -> tuple:
-    doc = change.get("doc")
-    text = None if doc is None else json.dumps(doc, separators=(",", ":"))
-    rev = change["changes"][0]["rev"]
-    return _number(change["seq"]), change["id"], rev, change.get("deleted"), text
-
-
-class _RangeReader(DataSourceStreamReader):
-    def __init__(self, store: Store):
-        self.store = store
-
-    def initialOffset(self) -> dict:
-        return {"since": int(self.store.options["since"])}
-
-    def latestOffset(self) -> dict:
-        return {"since": self.store.head()}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        # Positions have gaps, so the ranges begin at the first change that there really is.
-        first = [change["seq"] - 1 for change in self.store.page(start["since"], 1)["results"]]
-        low, high = min([*first, end["since"]]), end["since"]
-        most = int(self.store.options["connections"])
-        count = min(most, 1 + (high - low) // int(self.store.options["page_size"]))
-        cuts = [low + (high - low) * at // count for at in range(count + 1)]
-        return [InputPartition(bounds) for bounds in itertools.pairwise(cuts)]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        return self.store.rows(*partition.value)
-
-
-class _TokenReader(SimpleDataSourceStreamReader):
-    def __init__(self, store: Store):
-        self.store = store
-
-    def initialOffset(self) -> dict:
-        return {"since": self.store.options["since"]}
-
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        page = self.store.page(start["since"])
-        rows = [_row(change) for change in page["results"]]
-        return iter(rows), {"since": page["last_seq"]} if rows else start
-
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        return self.store.rows(start["since"], end["since"])
-
-
-class ChangeFeed(DataSource):
-    """The Spark data source; a subclass may name another `store_class` to change the transport."""
-
-    store_class = Store
-
-    def schema(self) -> str:
-        return "seq bigint, doc_id string, rev string, deleted boolean, doc string"
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        store = self.store_class(self.options)
-        if isinstance(store.head(), int):
-            return _RangeReader(store)
-        # The inherited method declines, upon which Spark asks for the simple reader.
-        return super().streamReader(schema)
-
-    def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
-        return _TokenReader(self.store_class(self.options))
-
-
-def poll_changes(
-    spark: SparkSession, url: str, source: type[ChangeFeed] = ChangeFeed, **options: object
-) -> DataFrame:
-    """A stream of the changes of the database at `url`, shaped like a landed change feed.
-
-    The options are `user`, `password` and those in `DEFAULTS`.
+    Each landing appears by one rename and holds the position to go on from, so a poller that is
+    stopped at any point loses and doubles nothing.
     """
-    for shipped in (ChangeFeed, source):
-        cloudpickle.register_pickle_by_value(inspect.getmodule(shipped))
-    spark.dataSource.register(source)
-    return spark.readStream.format(source.name()).options(url=url, **options).load()
+
+    def __init__(self, spark: SparkSession, store: Store, folder: AnyPath, since: Position = 0):
+        cloudpickle.register_pickle_by_value(inspect.getmodule(type(store)))
+        self._spark = spark
+        self._store = store
+        self._folder = Location.of(spark, folder)
+        self.position = since
+        if (newest := self._folder.saved_number()) is not None and newest > number_of(since):
+            self.position = self._last_position(self._folder / newest)
+
+    def changes(self, pages_per_batch: int = 1) -> DataFrame:
+        """A stream of the changes that have landed or will land."""
+        landings = self._folder / "[!_]*"
+        return watch(self._spark, landings, ENERGY_CHANGES, files_per_batch=pages_per_batch)
+
+    def land(self) -> bool:
+        """Fetch the next changes, and tell whether there were any."""
+        if not (upcoming := self._store.page(self.position, 1)["results"]):
+            return False
+        staged = OwnFolder(self._folder, "_landing")
+        pages = self._fetched(upcoming[0]["seq"], self._store.head())
+        pages.write.option("maxRecordsPerFile", self._store.page_size).parquet(str(staged))
+        if (reached := self._last_position(staged)) is None:
+            staged.remove()
+            return False
+        staged.move_to(self._folder / number_of(reached))
+        self.position = reached
+        return True
+
+    def catch_up(self) -> None:
+        """Land all that the store holds now."""
+        goal = number_of(self._store.head())
+        while number_of(self.position) < goal and self.land():
+            log.info("landed the changes up to %s", self.position)
+
+    def keep_landing(self, is_wanted: Callable[[], bool]) -> None:
+        """Poll for as long as it `is_wanted`, with a pause only after an empty or failed poll."""
+        while is_wanted():
+            if not self.land():
+                self._store.pause()
+
+    def _last_position(self, landing: Location) -> Position | None:
+        landed = self._spark.read.schema(_LANDED).parquet(f"{landing}/*.parquet")
+        last = landed.agg(F.max_by("position", "seq")).first()[0]
+        return None if last is None else parse_position(last)
+
+    def _fetched(self, first: Position, head: Position) -> DataFrame:
+        store, row_type = self._store, pa.struct(to_arrow_schema(StructType.fromDDL(_LANDED)))
+        tasks, cuts, most_pages = 1, [self.position, head], int(store.options["pages_per_landing"])
+        if isinstance(head, int):
+            # Positions have gaps, so the ranges begin at the first change that there really is.
+            span = max(head - first + 1, 0)
+            tasks = min(int(store.options["connections"]), 1 + span // store.page_size)
+            cuts, most_pages = [first - 1 + span * at // tasks for at in range(tasks + 1)], None
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for task in (task for batch in batches for task in batch["id"].to_pylist()):
+                for page in itertools.islice(store.pages(cuts[task], cuts[task + 1]), most_pages):
+                    yield pa.RecordBatch.from_struct_array(pa.array(page, row_type))
+
+        return self._spark.range(tasks, numPartitions=tasks).mapInArrow(fetch, _LANDED)

@@ -1,13 +1,19 @@
 """Tables of an external database, through JDBC or any other Spark connector."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
 JDBC_DEFAULTS = {"numPartitions": "16", "fetchsize": "10000"}
 
+# Connectors share no error class for a missing table, only these ways of saying so.
+_NO_SUCH_TABLE = re.compile("not.found|not exist|n't exist|no such table|invalid object name", re.I)
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -26,6 +32,16 @@ class Connection:
             return _read_in_ranges(spark, {**JDBC_DEFAULTS, "dbtable": table, **options})
         return _load(spark, self.source_format, options)
 
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether the source has a table. Any other failure to open it is passed on."""
+        try:
+            self.read(spark, table)
+        except (PySparkException, Py4JJavaError) as failure:
+            if _NO_SUCH_TABLE.search(str(failure)):
+                return False
+            raise
+        return True
+
 
 def _load(spark: SparkSession, source_format: str, options: Mapping[str, object]) -> DataFrame:
     return spark.read.format(source_format).options(**options).load()

@@ -1,47 +1,151 @@
-"""Bulk exports of the document store: JSON objects whose `rows` list one entry per document."""
+"""Bulk exports of the document store: JSON objects whose `rows` list one entry per document.
 
-from pyspark.sql import DataFrame, SparkSession
+An export may be one line of any length, so it is cut at opening braces, wherever they stand, and
+stored in chunks. A pass over one summary row per chunk tells how deep each chunk begins and whether
+that is inside a string. Each chunk can then find its entries by itself, and only the entries that
+straddle chunks are shuffled.
+"""
+
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.filesystem import AnyPath
-from isotherm.functions.text import trim_padding, whole
-from isotherm.sources.text_files import read_lines
+from isotherm.sources.text_files import read_placed_lines, runs_of, split_key
+from isotherm.workspace import materialise
 
 ENTRY = "struct<id: string, value: struct<rev: string>, doc: string>"
-MAX_WHOLE_FILE_BYTES = 64 * 2**20
 
-_STRICT = {"mode": "FAILFAST"}
-# The lines around the entries: the opening up to the list's bracket, and the closing.
-_FRAME = r'\{[^\[{]*"rows"\s*:\s*\[|\][^\[{]*\}|'
+_LIST_DEPTH = 2
+_STEPS = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)], np.int8)
+_ROWS_OPENING = re.compile(rb'[{,]\s*"rows"\s*:\s*\[')
+_PARTS = pa.struct(
+    {"file": pa.int64(), "position": pa.int64(), "kind": pa.string(), "text": pa.string()}
+)
+
+
+def _brackets(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of all brackets, the step in depth of each, and the places of the real quotes."""
+    data = np.frombuffer(re.sub(rb"\\.", b"__", text), np.uint8)
+    places = np.flatnonzero(_STEPS[data])
+    return places, _STEPS[data[places]], np.flatnonzero(data == ord('"'))
+
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join fragments again, and note the change in depth for a start outside or inside a string."""
+    for fragments, begins_split in runs_of(batches, "split_key"):
+        text = "{".join(["", *fragments["line"].to_pylist()]).encode()
+        if begins_split and fragments["split_start"][0].as_py() == 0:
+            text = text[1:]
+        places, steps, quotes = _brackets(text)
+        is_odd = np.searchsorted(quotes, places) % 2 == 1
+        summary = {
+            "text": [text],
+            "quotes": [len(quotes)],
+            "if_outside": [steps[~is_odd].sum()],
+            "if_inside": [steps[is_odd].sum()],
+        }
+        place = {name: fragments[name][:1] for name in ("source_file", "split_start", "place")}
+        yield pa.record_batch(place | summary)
 
-def _entries_of_whole_files(files: DataFrame) -> DataFrame:
-    export = F.from_json("value", f"rows array<{ENTRY}>", _STRICT)
-    return files.select(F.inline(export["rows"]))
 
+def _chunk_starts(chunks: DataFrame) -> DataFrame:
+    """Each chunk's `file`, its `position` and `depth` there, and whether it starts in a string."""
+    in_file = Window.partitionBy("source_file")
 
-def _entries_of_lines(lines: DataFrame) -> DataFrame:
-    line = F.rtrim(trim_padding(F.col("line")), F.lit(","))
-    entries = lines.where(~line.rlike(whole(_FRAME))).select(
-        F.inline(F.array(F.from_json(line, ENTRY, _STRICT)))
+    def before(name: str) -> Column:
+        return F.sum(name).over(in_file.orderBy("split_start", "place")) - F.col(name)
+
+    step = F.when(F.col("inside") == 1, F.col("if_inside")).otherwise(F.col("if_outside"))
+    is_whole = (F.sum("step").over(in_file) == 0) & (F.sum("quotes").over(in_file) % 2 == 0)
+    complaint = F.raise_error(F.concat(F.lit("the export is cut short: "), "source_file"))
+    return (
+        chunks.withColumn("inside", before("quotes") % 2)
+        .withColumn("step", step)
+        .select(
+            "chunk",
+            F.min("chunk").over(in_file).alias("file"),
+            before("bytes").alias("position"),
+            F.when(is_whole, before("step")).otherwise(complaint).alias("depth"),
+            "inside",
+        )
     )
-    complaint = F.raise_error("a large export file must hold one entry per line")
-    return entries.withColumn("doc", F.when(F.isnull("id"), complaint).otherwise(F.col("doc")))
 
 
-def read_export(
-    spark: SparkSession, path: AnyPath, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
+def _cut(text: bytes, depth: int, inside: int) -> Iterator[tuple[int, str, bytes | None]]:
+    """A chunk's entries, as `whole`, `first` or `rest`, and where `rows` or an `other` opens."""
+    places, steps, quotes = _brackets(text)
+    is_real = np.searchsorted(quotes, places) % 2 == inside
+    places, steps = places[is_real], steps[is_real]
+    depths = depth + np.cumsum(steps)
+    rows_openings = {found.end() - 1 for found in _ROWS_OPENING.finditer(text)}
+    for place in places[(steps > 0) & (depths == _LIST_DEPTH)].tolist():
+        yield place, "rows" if place in rows_openings else "other", None
+    starts = places[(steps > 0) & (depths == _LIST_DEPTH + 1)].tolist()
+    ends = (places[(steps < 0) & (depths == _LIST_DEPTH)] + 1).tolist()
+    if depth > _LIST_DEPTH:
+        yield 0, "rest", text[: ends.pop(0) if ends else None]
+    for start, end in zip(starts, [*ends, None]):
+        yield start, "whole" if end else "first", text[start:end]
+
+
+def _parts(placed: DataFrame, whole: bool) -> DataFrame:
+    """Either the whole entries of all chunks, or all else that `_cut` finds."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
+            parts = [
+                (chunk["file"], chunk["position"] + place, kind, text)
+                for place, kind, text in _cut(chunk["text"], chunk["depth"], chunk["inside"])
+                if (kind == "whole") == whole
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(parts, _PARTS))
+
+    return placed.mapInArrow(cut, "file long, position long, kind string, text string")
+
+
+def read_export(spark: SparkSession, path: AnyPath) -> DataFrame:
     """The `doc_id`, `rev` and JSON `doc` of every entry that has a document.
 
-    A small file is parsed whole and may be laid out in any way. A large one must have one entry per
-    line, as the store writes it, and is shared among many tasks. Broken JSON fails the read.
+    A file may have any layout and any size, and is shared among many tasks. A broken entry or a
+    file that was cut short fails the read.
     """
-    is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
-    small = _entries_of_whole_files(spark.read.text(str(path), wholetext=True).where(is_small))
-    large = _entries_of_lines(read_lines(spark, path).where(~is_small))
+    fragments = read_placed_lines(spark, path, "{").withColumn("split_key", split_key())
+    chunks = fragments.mapInArrow(
+        _chunks,
+        "source_file string, split_start long, place long, "
+        "text binary, quotes long, if_outside long, if_inside long",
+    )
+    chunks = materialise(
+        chunks.withColumns({"chunk": F.monotonically_increasing_id(), "bytes": F.length("text")})
+    )
+    placed = chunks.select("chunk", "text").join(materialise(_chunk_starts(chunks)), "chunk")
+    edges = materialise(_parts(placed, whole=False))
+
+    kind, in_file = F.col("kind"), Window.partitionBy("file").orderBy("position")
+    joined = F.array_join(F.array_sort(F.collect_list(F.struct("position", "text")))["text"], "")
+    straddling = (
+        edges.where(kind.isin("first", "rest"))
+        .withColumn("entry", F.count_if(kind == "first").over(in_file))
+        .groupBy("file", "entry")
+        .agg(F.min("position").alias("position"), joined.alias("text"))
+    )
+    lists = (
+        edges.where(kind.isin("rows", "other"))
+        .withColumn("closed", F.lead("position", 1, 2**63 - 1).over(in_file))
+        .where(kind == "rows")
+        .select("file", F.col("position").alias("opened"), "closed")
+    )
     return (
-        small.unionByName(large)
+        _parts(placed, whole=True)
+        .unionByName(straddling, allowMissingColumns=True)
+        .join(materialise(lists), "file")
+        .where(F.col("position").between(F.col("opened"), F.col("closed")))
+        .select(F.inline(F.array(F.from_json("text", ENTRY, {"mode": "FAILFAST"}))))
         .where(F.isnotnull("doc"))
         .select(F.col("id").alias("doc_id"), "value.rev", "doc")
     )

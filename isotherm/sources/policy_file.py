@@ -2,60 +2,57 @@
 
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot tell
 whether it is inside quotes. Spark's multi-line CSV reader therefore gives a whole file to one task.
-Here each split is scanned under both assumptions, and a pass over one summary row per split then
-decides which of the two holds.
+Here each split is scanned under both assumptions as it is read, and a pass over one summary row per
+split then decides which of the two holds. Only the records that span lines are shuffled.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.cleaning.policies import USUAL_HEADER
 from isotherm.filesystem import AnyPath
 from isotherm.functions.csv_fields import ends_inside_quotes, raw_fields, unquote
-from isotherm.operators.rows import collect_at_most
-from isotherm.sources.text_files import read_numbered_lines, split_of
+from isotherm.sources.text_files import SPLIT, first_line_id, read_placed_lines, runs_of, split_key
 from isotherm.workspace import materialise
 
 _STARTS = {"outside": False, "inside": True}
+_FACTS = {"continues": "boolean", "open": "boolean", "ended": "bigint"}
 
 
-class PolicyFile(NamedTuple):
-    records: DataFrame
-    header: tuple[str, ...] = USUAL_HEADER
+def _left_open(if_outside: np.ndarray, if_inside: np.ndarray, is_open: bool) -> np.ndarray:
+    """The state after each line. A line leaves it alone, flips it, or settles it for either."""
+    flipped = np.cumsum(if_outside & ~if_inside) % 2 == 1
+    settled = np.maximum.accumulate(np.where(if_outside == if_inside, np.arange(len(flipped)), -1))
+    return np.where(settled >= 0, (if_outside != flipped)[settled], is_open) != flipped
 
 
-def _chained(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Extend `open_if_outside` and `open_if_inside` from single rows to all rows so far.
-
-    A row either leaves the state alone, flips it, or settles it whatever came before.
-    """
-    outside, inside, flipped = F.col("open_if_outside"), F.col("open_if_inside"), F.col("flipped")
-    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
-    flips = F.count_if(outside & ~inside).over(order)
-    return rows.withColumn("flipped", flips % 2 == 1).withColumns(
-        {
-            f"open_if_{start}": F.coalesce(settled, F.lit(is_open)) != flipped
-            for start, is_open in _STARTS.items()
-        }
-    )
+def _follow_quotes(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    batches = (pa.record_batch(list(batch), ["split", *_STARTS]) for batch in columns)
+    for lines, begins_split in runs_of(batches, "split"):
+        if begins_split:
+            so_far = {start: (is_open, 0) for start, is_open in _STARTS.items()}
+        facts = {}
+        for start, (was_open, ended) in so_far.items():
+            is_open = _left_open(*(np.asarray(lines[name]) for name in _STARTS), was_open)
+            facts[f"continues_if_{start}"] = np.concatenate([[was_open], is_open[:-1]])
+            facts[f"open_if_{start}"] = is_open
+            facts[f"ended_if_{start}"] = ended + np.cumsum(~is_open)
+            so_far[start] = is_open[-1], ended + np.count_nonzero(~is_open)
+        yield pa.record_batch(facts).to_struct_array()
 
 
 def _scanned_lines(lines: DataFrame) -> DataFrame:
-    """For either state at the start of its split: is a line left open, how many records ended?"""
-    in_split = Window.partitionBy("split").orderBy("line_id")
-    states = {
-        f"open_if_{start}": ends_inside_quotes(F.col("line"), is_open)
-        for start, is_open in _STARTS.items()
-    }
-    ended = {
-        f"ended_if_{start}": F.count_if(~F.col(f"open_if_{start}")).over(in_split)
-        for start in _STARTS
-    }
-    marked = lines.withColumns({"split": split_of("line_id"), **states})
-    return _chained(marked, in_split).withColumns(ended)
+    """For either state at the start of its split: a line's state, and the records ended so far."""
+    fields = [f"{fact}_if_{start} {kind}" for start in _STARTS for fact, kind in _FACTS.items()]
+    follow = F.arrow_udf(_follow_quotes, ", ".join(fields))
+    alone = [ends_inside_quotes(F.col("line"), is_open) for is_open in _STARTS.values()]
+    facts = follow.asNondeterministic()(split_key(), *alone)
+    return lines.withColumn("facts", facts).select(*lines.columns, "facts.*")
 
 
 def _true(fact: str) -> Column:
@@ -65,51 +62,85 @@ def _true(fact: str) -> Column:
 
 
 def _split_starts(scanned: DataFrame) -> DataFrame:
-    """Whether each split `starts_inside` quotes, and the id of the record that it starts with."""
+    """Whether each split `starts_inside` quotes, and how many records of its file ended before."""
     facts = [f"{fact}_if_{start}" for fact in ("open", "ended") for start in _STARTS]
-    in_file = Window.partitionBy("source_file").orderBy("split")
-    summaries = scanned.groupBy("source_file", "split").agg(
-        *(F.max_by(fact, "line_id").alias(fact) for fact in facts)
+    in_file = Window.partitionBy("source_file").orderBy("split_start")
+    outside, inside, flipped = F.col("open_if_outside"), F.col("open_if_inside"), F.col("flipped")
+    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_file)
+    return (
+        scanned.groupBy(*SPLIT)
+        .agg(*(F.max_by(fact, "place").alias(fact) for fact in facts))
+        .withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
+        .withColumn("left_open", F.coalesce(settled, F.lit(False)) != flipped)
+        .withColumn("starts_inside", F.lag("left_open", 1, False).over(in_file))
+        .withColumn("ended_before", F.sum(_true("ended")).over(in_file) - _true("ended"))
+        .select(*SPLIT, "starts_inside", "ended_before", first_line_id().alias("first_id"))
     )
-    # Skipping an id at each new file keeps an unclosed quote from reaching into it.
-    ids_used = _true("ended") + F.col("starts_file").cast("int")
-    first_id = F.sum(ids_used).over(Window.orderBy("split")) - _true("ended")
+
+
+def _layouts(scanned: DataFrame) -> DataFrame:
+    """For each file that has a header, the `positions` of the usual columns in it."""
+    is_alone = ~F.col("continues_if_outside") & ~F.col("open_if_outside")
+    names = F.transform(raw_fields(F.rtrim("line", F.lit("\r"))), unquote)
+    usual = F.lit(list(USUAL_HEADER))
+    missing = F.array_except(usual, "names")
+    complaint = F.raise_error(F.concat_ws(" ", "source_file", F.lit("lacks the columns"), missing))
+    positions = F.transform(usual, lambda name: (F.array_position("names", name) - 1).cast("int"))
     return (
-        _chained(summaries, in_file)
-        .withColumn("starts_inside", F.lag("open_if_outside", 1, False).over(in_file))
-        .withColumn("starts_file", F.row_number().over(in_file) == 1)
-        .select("split", "starts_inside", "starts_file", first_id.alias("first_id"))
+        scanned.where((F.col("split_start") == 0) & (F.col("ended_if_outside") == 1) & is_alone)
+        .withColumn("names", names)
+        .where(F.array_size(missing) <= len(USUAL_HEADER) / 2)
+        .withColumn("positions", F.when(F.array_size(missing) > 0, complaint).otherwise(positions))
+        .select("source_file", "positions")
     )
 
 
-def _header(first_lines: DataFrame) -> tuple[str, ...]:
-    names = F.transform(raw_fields(F.rtrim("line", F.lit("\r"))), unquote).alias("names")
-    known = F.size(F.array_intersect("names", F.lit(list(USUAL_HEADER))))
-    headers = first_lines.select(names).where(known >= len(USUAL_HEADER) / 2).distinct()
-    found = collect_at_most(headers, 1, "layout among the policy files")
-    return tuple(found[0].names) if found else USUAL_HEADER
+def _regrouped(spanning: DataFrame) -> DataFrame:
+    """Join the lines of each record whose quoting is sound. All other lines stay by themselves."""
+    quote = F.lit('"')
+    closed = F.concat(
+        F.when(F.col("continues"), quote).otherwise(""),
+        F.when(F.col("open"), F.concat("text", quote)).otherwise(F.rtrim("text", F.lit("\r"))),
+    )
+    is_sound = F.bool_and(raw_fields(closed).isNotNull()) & ~F.bool_and("open")
+    records = spanning.groupBy("record").agg(F.when(is_sound, F.min("line_id")).alias("first_id"))
+    in_order = F.array_sort(F.collect_list(F.struct("line_id", "text")))
+    return (
+        spanning.join(records, "record")
+        .groupBy(F.coalesce("first_id", "line_id").alias("record_id"), "positions")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    )
 
 
-def _read_csv(spark: SparkSession, path: AnyPath) -> PolicyFile:
-    scanned = materialise(_scanned_lines(read_numbered_lines(spark, path)))
-    ended_before = _true("ended") - (~_true("open")).cast("int")
-    lines = scanned.join(materialise(_split_starts(scanned)), "split")
-    in_order = F.array_sort(F.collect_list(F.struct("line_id", "line")))
-    text = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
-    records = (
-        lines.groupBy((F.col("first_id") + ended_before).alias("record_id"))
-        .agg(text.alias("record_text"))
+def _read_csv(spark: SparkSession, path: AnyPath) -> DataFrame:
+    scanned = materialise(_scanned_lines(read_placed_lines(spark, path)))
+    splits = materialise(_split_starts(scanned).join(_layouts(scanned), "source_file", "left"))
+    number = F.col("ended_before") + _true("ended") + _true("open").cast("int")
+    lines = scanned.join(splits, SPLIT).select(
+        (F.col("first_id") + F.col("place")).alias("line_id"),
+        "positions",
+        F.col("line").alias("text"),
+        F.struct("source_file", number).alias("record"),
+        *(_true(fact).alias(fact) for fact in ("continues", "open")),
+    )
+    spans_lines = F.col("continues") | F.col("open")
+    return (
+        lines.where(~spans_lines)
+        .select(F.col("line_id").alias("record_id"), "positions", "text")
+        .unionByName(_regrouped(lines.where(spans_lines)))
+        .withColumn("record_text", F.regexp_replace("text", r"\r\z", ""))
         .where(F.col("record_text") != "")
+        .select("record_id", "record_text", "positions")
     )
-    return PolicyFile(records, _header(lines.where(F.col("starts_file") & (ended_before == 0))))
 
 
-def read_policy_file(spark: SparkSession, path: AnyPath, file_format: str = "csv") -> PolicyFile:
-    """The records of a CSV file or folder, numbered in file order, and its column names.
+def read_policy_file(spark: SparkSession, path: AnyPath, file_format: str = "csv") -> DataFrame:
+    """The `record_text`s of a CSV file or folder, with a `record_id` that rises in file order.
 
-    A file without a header has the usual columns. In any other format, such as Parquet, the file
-    holds records that were cut already, as `record_id` and `record_text`.
+    Each file's header gives the `positions` of its columns; without one they are the usual ones.
+    Where a quote is never closed, or closed wrongly, each line up to there is a record by itself.
+    In any other format, such as Parquet, the file holds records that were cut already.
     """
     if file_format == "csv":
         return _read_csv(spark, path)
-    return PolicyFile(spark.read.load(str(path), file_format, schemas.POLICY_RECORDS))
+    return spark.read.load(str(path), file_format, schemas.POLICY_RECORDS)

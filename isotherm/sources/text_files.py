@@ -1,41 +1,65 @@
 """Text files, line by line."""
 
+import itertools
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.filesystem import AnyPath
 from isotherm.workspace import materialise
 
+SPLIT = ["source_file", "split_start"]
+
 # Spark numbers the rows of a task in this many bits.
 _LINE_BITS = 33
 
 
-def read_lines(spark: SparkSession, path: AnyPath) -> DataFrame:
-    """The `line`s of a file or folder. Only a line feed ends a line."""
-    return spark.read.text(str(path), lineSep="\n").select(F.col("value").alias("line"))
+def read_lines(spark: SparkSession, path: AnyPath, separator: str = "\n") -> DataFrame:
+    """The `line`s of a file or folder. Only the `separator` ends a line."""
+    return spark.read.text(str(path), lineSep=separator).select(F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, path: AnyPath) -> DataFrame:
-    """Lines with their `source_file` and a `line_id` that rises with file name and position.
+def read_placed_lines(spark: SparkSession, path: AnyPath, separator: str = "\n") -> DataFrame:
+    """Lines with the `SPLIT` that they were read from and their `place` in the task that read it.
 
-    Files are read in splits, in parallel. The id is the number of the line's split followed by its
-    place in the task, so only the list of splits has to be sorted.
+    The splits depend on the number of executors, so a second scan might cut the files elsewhere.
     """
-    split = ["source_file", "split_start"]
-    lines = read_lines(spark, path).select(
+    return read_lines(spark, path, separator).select(
         "line",
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         (F.monotonically_increasing_id() % (1 << _LINE_BITS)).alias("place"),
     )
-    # The splits depend on the number of executors, so a second scan might cut the files elsewhere.
-    lines = materialise(lines)
-    number = F.row_number().over(Window.orderBy(*split)).cast("bigint")
-    splits = materialise(lines.select(*split).distinct().withColumn("split", number))
-    line_id = (F.shiftleft("split", _LINE_BITS) + F.col("place")).alias("line_id")
-    return lines.join(splits, split).select(line_id, "source_file", "line")
 
 
-def split_of(line_id: str) -> Column:
-    """The number of the split that a numbered line was read from."""
-    return F.shiftright(line_id, _LINE_BITS)
+def split_key() -> Column:
+    return F.xxhash64(*SPLIT)
+
+
+def first_line_id() -> Column:
+    """Over one row per split: what to add to a line's `place` for an id in file order."""
+    return F.shiftleft(F.row_number().over(Window.orderBy(*SPLIT)).cast("bigint"), _LINE_BITS)
+
+
+def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Cut batches wherever `key` changes; tells of each part whether it is the first of its key."""
+    previous = None
+    for batch in batches:
+        keys = np.asarray(batch[key])
+        for start, end in itertools.pairwise([0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]):
+            yield batch[start:end], keys[start] != previous
+            previous = keys[start]
+
+
+def read_numbered_lines(spark: SparkSession, path: AnyPath) -> DataFrame:
+    """Lines with their `source_file` and a `line_id` that rises with file name and position.
+
+    Files are read in splits, in parallel, and only the list of splits has to be sorted.
+    """
+    lines = materialise(read_placed_lines(spark, path))
+    splits = materialise(lines.select(*SPLIT).distinct().withColumn("first_id", first_line_id()))
+    line_id = (F.col("first_id") + F.col("place")).alias("line_id")
+    return lines.join(splits, SPLIT).select(line_id, "source_file", "line")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm.cleaning import energy
 from isotherm.filesystem import AnyPath, Location
+from isotherm.lake import scratch_lake
 from isotherm.operators.ordered import with_neighbours
 from isotherm.operators.rows import latest_per_key, stack
 from isotherm.schemas import COUNTRY_YEAR
@@ -13,6 +14,7 @@ from isotherm.sources.landing import watch_table
 from isotherm.streaming.job import StreamJob
 from isotherm.workspace import materialise, scratch_folder
 
+REVISIONS_VIEW = "energy_revisions"
 THRESHOLD = 0.05
 
 _VERSION = ["seq", "doc_id", "country", "year", "current_ton"]
@@ -30,11 +32,12 @@ class LargeRevisions:
     """
 
     def __init__(self, spark: SparkSession, folder: AnyPath, threshold: float = THRESHOLD):
-        self.table = KeyedTable(spark, folder, _SCHEMA, ["doc_id", "seq"])
+        listed = "SELECT * EXCEPT (is_listed) FROM current WHERE is_listed"
+        self.table = KeyedTable(spark, folder, _SCHEMA, ["doc_id", "seq"], shown=listed)
         self.threshold = threshold
 
     def read(self) -> DataFrame:
-        return self.table.read().where("is_listed").drop("is_listed")
+        return self.table.read_shown()
 
     def follow(self, changes: DataFrame) -> StreamJob:
         versions = (
@@ -78,6 +81,8 @@ class LargeRevisions:
 
 def energy_stream_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The revisions in the whole feed that move emissions by more than five percent."""
+    lake = scratch_lake(spark)
     revisions = LargeRevisions(spark, scratch_folder(spark, "revisions"))
+    revisions.table.publish(lake, REVISIONS_VIEW)
     revisions.follow(watch_table(spark, folder, "energy_changes")).catch_up()
-    return revisions.read()
+    return lake.read(REVISIONS_VIEW)

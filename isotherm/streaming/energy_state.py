@@ -12,14 +12,17 @@ from isotherm.cleaning import energy
 from isotherm.filesystem import AnyPath, Location
 from isotherm.functions import regions
 from isotherm.functions.numeric import total
+from isotherm.lake import scratch_lake
 from isotherm.operators import running_sums
-from isotherm.operators.rows import latest_per_key
+from isotherm.operators.rows import latest_per_key, with_keys
 from isotherm.sinks.keyed import KeyedTable
+from isotherm.sinks.partitioned import PartitionedTable
 from isotherm.sources.landing import watch_table
 from isotherm.streaming.job import StreamJob
 from isotherm.tables import FolderTables
 from isotherm.workspace import materialise, scratch_folder
 
+DOCUMENTS_VIEW = "energy_documents"
 SUMMED = {"fossil_total": schemas.FOSSIL_SOURCES, "renewable_total": schemas.LOW_CARBON_SOURCES}
 
 _GROUP = "region string, year int"
@@ -31,10 +34,11 @@ class CurrentDocuments:
 
     def __init__(self, spark: SparkSession, folder: AnyPath):
         schema = f"{schemas.ENERGY_VERSIONS}, is_deleted boolean"
-        self.table = KeyedTable(spark, folder, schema, ["doc_id"], version="seq")
+        live = "SELECT * EXCEPT (is_deleted) FROM current WHERE NOT is_deleted"
+        self.table = KeyedTable(spark, folder, schema, ["doc_id"], version="seq", shown=live)
 
     def read(self) -> DataFrame:
-        return energy.live(self.table.read())
+        return self.table.read_shown()
 
     def follow(self, snapshot: DataFrame, changes: DataFrame) -> StreamJob:
         """Start from a snapshot, on the first run, and apply the changes that came after it."""
@@ -47,39 +51,39 @@ class CurrentDocuments:
 
 
 class RegionTotals:
-    """A table of the consumption that the current documents report, per continent and year.
+    """A plain Parquet table of what the current documents report, per continent and year.
 
     A second table remembers each document's share. A batch takes back the old shares of its
-    documents and adds the new ones, and only the totals that this changes are written.
+    documents and adds the new ones, and only the years that this changes are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: AnyPath):
         shares = f"doc_id string, seq bigint, is_deleted boolean, {_GROUP}, {_SUMS}"
         totals = f"{_GROUP}, row_count bigint, {_SUMS}, parts {running_sums.PARTS}"
-        self.totals = KeyedTable(spark, folder, totals, schemas.REGION_YEAR)
+        self.totals = PartitionedTable(spark, folder, totals, "year")
         self.shares = KeyedTable(spark, self.totals.journal / "shares", shares, ["doc_id"], "seq")
 
     def read(self) -> DataFrame:
         doc_count = F.col("row_count").alias("doc_count")
-        return self.totals.read().where(doc_count > 0).select(*self.totals.key, doc_count, *SUMMED)
+        return self.totals.read().select(*schemas.REGION_YEAR, doc_count, *SUMMED)
 
     def follow(self, snapshot: DataFrame, changes: DataFrame) -> StreamJob:
         """Start from a snapshot, on the first run, and apply the changes that came after it."""
-        self.shares.recover()
         versions = energy.feed_versions(changes, _starting_mark(self.shares, snapshot))
-        self.shares.seed(_shares(energy.snapshot_versions(snapshot)))
-        first_shares = energy.live(self.shares.read()).withColumn("sign", F.lit(1))
-        self.totals.seed(running_sums.updated(None, first_shares, self.totals.key, SUMMED))
+        if not self.totals.is_seeded:
+            self.shares.seed(_shares(energy.snapshot_versions(snapshot)))
+            first_shares = energy.live(self.shares.read()).withColumn("sign", F.lit(1))
+            self.totals.seed(running_sums.updated(None, first_shares, schemas.REGION_YEAR, SUMMED))
         progress = self.totals.journal / "stream"
-        return StreamJob(_shares(versions), self._apply, progress, self.totals)
+        return StreamJob(_shares(versions), self._apply, progress, self.shares)
 
-    def _apply(self, batch: DataFrame, _: Location) -> None:
+    def _apply(self, batch: DataFrame, receipt: Location) -> None:
         incoming = materialise(latest_per_key(batch, ["doc_id"], "seq"))
-        # Totals that are a revision ahead of the shares got this batch before a stop.
-        if self.totals.revision == self.shares.revision:
-            moves = materialise(_moves(self.shares.lookup(incoming), incoming))
-            before = self.totals.lookup(moves.select(*self.totals.key).distinct())
-            self.totals.upsert(running_sums.updated(before, moves, self.totals.key, SUMMED))
+        moves = materialise(_moves(self.shares.lookup(incoming), incoming))
+        groups = moves.select(*schemas.REGION_YEAR).distinct()
+        before = with_keys(self.totals.read_partitions_of(groups), groups, schemas.REGION_YEAR)
+        after = running_sums.updated(before, moves, schemas.REGION_YEAR, SUMMED)
+        self.totals.merge(after, schemas.REGION_YEAR, F.col("row_count") == 0, receipt)
         self.shares.upsert(incoming)
 
 
@@ -106,17 +110,22 @@ def _moves(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return energy.live(newer.select(F.inline(F.array("new", "old"))))
 
 
-def _followed(spark: SparkSession, folder: str, target: CurrentDocuments | RegionTotals):
+def _follow_folder(spark: SparkSession, folder: str, target: CurrentDocuments | RegionTotals):
     snapshot = FolderTables(spark, folder).read("energy_docs")
     target.follow(snapshot, watch_table(spark, folder, "energy_changes")).catch_up()
-    return target.read()
 
 
 def energy_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The `CurrentDocuments` once the whole feed has been applied."""
-    return _followed(spark, folder, CurrentDocuments(spark, scratch_folder(spark, "documents")))
+    """The view of the `CurrentDocuments` once the whole feed has been applied."""
+    lake = scratch_lake(spark)
+    documents = CurrentDocuments(spark, scratch_folder(spark, "documents"))
+    documents.table.publish(lake, DOCUMENTS_VIEW)
+    _follow_folder(spark, folder, documents)
+    return lake.read(DOCUMENTS_VIEW)
 
 
 def energy_stream_region_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The `RegionTotals` once the whole feed has been applied."""
-    return _followed(spark, folder, RegionTotals(spark, scratch_folder(spark, "totals")))
+    totals = RegionTotals(spark, scratch_folder(spark, "totals"))
+    _follow_folder(spark, folder, totals)
+    return totals.read()

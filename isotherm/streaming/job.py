@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-from isotherm.filesystem import Location
+from isotherm.filesystem import Location, OwnFolder
 from isotherm.sinks.keyed import KeyedTable
+from isotherm.sources.change_feed import LiveFeed
 from isotherm.workspace import scratch_scope
 
 POLL_SECONDS = 5
@@ -36,7 +37,7 @@ class StreamJob:
 
     After a stop, Spark hands the unfinished batch to `write` again. The second argument of `write`
     is a folder that belongs to the batch, for the receipt that keeps an append from doubling. A job
-    that upserts names its `table`.
+    that upserts names its `table`, and one whose rows have to be polled for names its `feed`.
     """
 
     rows: DataFrame
@@ -44,21 +45,44 @@ class StreamJob:
     progress: Location
     table: KeyedTable | None = None
     output_mode: str = "append"
+    feed: LiveFeed | None = None
+
+    def fed_by(self, feed: LiveFeed) -> "StreamJob":
+        return replace(self, feed=feed)
 
     def start(self, poll_seconds: float = POLL_SECONDS) -> StreamingQuery:
         """Run in the background until stopped, looking for new data every few seconds."""
         return self._writer().trigger(processingTime=f"{poll_seconds} seconds").start()
 
+    def run(self, poll_seconds: float = POLL_SECONDS) -> None:
+        """Run until stopped. A `feed` is polled all the while, and makes its own pauses."""
+        query = self.start(0 if self.feed else poll_seconds)
+        try:
+            if self.feed:
+                self.feed.keep_landing(lambda: query.isActive)
+            query.awaitTermination()
+        finally:
+            query.stop()
+
     def catch_up(self) -> StreamingQuery:
-        """Process all that has arrived and return when that is done."""
+        """Process all that has arrived, or that the `feed` holds, and return when that is done."""
+        if self.feed:
+            self.feed.catch_up()
         query = self._writer().trigger(availableNow=True).start()
         query.awaitTermination()
         return query
 
     def _writer(self) -> DataStreamWriter:
+        receipts, issued = self.progress / "receipts", []
+
         def write_batch(batch: DataFrame, number: int) -> None:
+            # Spark has committed the earlier batches by now, so their receipts are spent.
+            while issued:
+                issued.pop().remove()
+            if not (receipts / number).exists():
+                issued.append(OwnFolder(receipts, str(number), exact=True))
             with scratch_scope():
-                self.write(batch, self.progress / "receipts" / number)
+                self.write(batch, receipts / number)
 
         if self.table:
             self.table.recover()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.cleaning import policies
 from isotherm.filesystem import AnyPath, Location
+from isotherm.lake import scratch_lake
 from isotherm.loads.policies import policy_store
 from isotherm.operators.rows import latest_per_key
 from isotherm.schemas import POLICY_KEY, POLICY_REJECTS
@@ -14,6 +15,8 @@ from isotherm.streaming.job import StreamJob
 from isotherm.tables import FolderTables
 from isotherm.workspace import cached, scratch_folder
 
+STORE_VIEW = "current_policies"
+
 
 def upsert_policies(records: DataFrame, store: KeyedTable, rejects_folder: AnyPath) -> StreamJob:
     """Upsert each batch and append its skipped records to a folder, partitioned by reason.
@@ -32,8 +35,9 @@ def upsert_policies(records: DataFrame, store: KeyedTable, rejects_folder: AnyPa
 
 def policy_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the policy store once all waiting records have arrived."""
-    scratch = scratch_folder(spark, "policies")
+    lake, scratch = scratch_lake(spark), scratch_folder(spark, "policies")
     store = policy_store(spark, scratch / "store")
     store.seed(FolderTables(spark, folder).policies)
+    store.publish(lake, STORE_VIEW)
     upsert_policies(watch_table(spark, folder, "policy_csv"), store, scratch / "rejects").catch_up()
-    return store.read()
+    return lake.read(STORE_VIEW)

@@ -1,48 +1,55 @@
 """Streams that keep a table of aggregates current.
 
 Spark holds one small state per group and reduces each batch before shuffling it, and only the
-groups that a batch changes are written. The groups are places and periods, so the state does not
+years that a batch changes are rewritten. The groups are places and periods, so the state does not
 grow with the rows, and needs no watermark that would drop late ones.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.cleaning import temperature
 from isotherm.disasters import REGION, SUBGROUP
 from isotherm.filesystem import AnyPath
-from isotherm.sinks.keyed import KeyedTable
+from isotherm.functions.text import strict_integer
+from isotherm.sinks.partitioned import PartitionedTable
 from isotherm.sources.landing import watch_table
 from isotherm.streaming.job import StreamJob
 from isotherm.tables import FolderTables, Tables
 from isotherm.workspace import scratch_folder
 
+PERIOD = "period"
+
 
 class Summary:
-    """A table of aggregates, and the `job` that updates it."""
+    """A plain Parquet table of aggregates, partitioned by a `year`, and the `job` that keeps it."""
 
-    def __init__(self, aggregates: DataFrame, key: Sequence[str], folder: AnyPath):
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in aggregates.dtypes)
-        self.table = KeyedTable(aggregates.sparkSession, folder, schema, key)
+    def __init__(self, aggregates: DataFrame, key: Sequence[str], year: Column, folder: AnyPath):
+        rows = aggregates.withColumn(PERIOD, year)
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+        self.table = PartitionedTable(rows.sparkSession, folder, schema, PERIOD)
         self.job = StreamJob(
-            aggregates,
-            lambda changed, _: self.table.upsert(changed),
+            rows,
+            lambda changed, _: self.table.merge(changed, key),
             self.table.journal / "stream",
-            self.table,
             output_mode="update",
         )
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop(PERIOD)
+
     def caught_up(self) -> DataFrame:
         """The table once all that has arrived is counted."""
         self.job.catch_up()
-        return self.table.read()
+        return self.read()
 
 
 def yearly_means(lines: DataFrame, folder: AnyPath) -> Summary:
     """The mean temperature per region, country and year, without reading old files again."""
-    return Summary(temperature.yearly_means(lines), ["region", "country", "year"], folder)
+    means, year = temperature.yearly_means(lines), strict_integer(F.col("year"))
+    return Summary(means, ["region", "country", "year"], year, folder)
 
 
 def weekly_temperatures(lines: DataFrame, folder: AnyPath) -> Summary:
@@ -58,7 +65,7 @@ def weekly_temperatures(lines: DataFrame, folder: AnyPath) -> Summary:
             F.max("temperature").alias("max_temperature"),
         )
     )
-    return Summary(weeks, ["country", "week_start"], folder)
+    return Summary(weeks, ["country", "week_start"], F.year("week_start"), folder)
 
 
 def disaster_counts(events: DataFrame, lookups: Tables, folder: AnyPath) -> Summary:
@@ -69,7 +76,7 @@ def disaster_counts(events: DataFrame, lookups: Tables, folder: AnyPath) -> Summ
         .groupBy(*key)
         .agg(F.count("*").alias("disaster_count"), F.max("disasterid").alias("last_disasterid"))
     )
-    return Summary(counts, key, folder)
+    return Summary(counts, key, F.col("year"), folder)
 
 
 def temperature_stream_yearly_mean(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,13 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from isotherm.cli import main
 from isotherm.lake import ENERGY, scratch_lake
-from isotherm.sources.change_feed import ChangeFeed, Store, poll_changes
+from isotherm.loads.energy import load_snapshot, saved_position
+from isotherm.schemas import ENERGY_DOCS
+from isotherm.sources.change_feed import LiveFeed, Store
 from isotherm.streaming.energy_appends import append_changes
+from tests.support import stop_after
 
 
 def count_of(position: int | str) -> int:
@@ -30,26 +34,80 @@ class FileStore(Store):
         return {"results": [{"seq": at, **change} for at in page], "last_seq": [since, *page][-1]}
 
 
-class FileFeed(ChangeFeed):
-    store_class = FileStore
+def as_token(number: int) -> str:
+    return f"{number}-token"
 
 
-@pytest.mark.parametrize("position", [int, "{}-token".format], ids=["numbers", "tokens"])
+def store_of(folder: Path, positions, **options) -> FileStore:
+    (folder / "positions.json").write_text(json.dumps(list(positions)))
+    return FileStore({"url": str(folder / "positions.json"), **options})
+
+
+@pytest.mark.parametrize("position", [int, as_token], ids=["numbers", "tokens"])
 def test_every_change_is_polled_once_across_restarts(spark, tmp_path, position):
-    lake, file = scratch_lake(spark), tmp_path / "positions.json"
-    numbers = [10**9 + number**2 for number in range(25)]
+    lake, numbers = scratch_lake(spark), [10**9 + number**2 for number in range(25)]
+
+    def follow(known: int) -> None:
+        store = store_of(tmp_path, map(position, numbers[:known]), page_size=10, connections=2)
+        feed = LiveFeed(spark, store, tmp_path / "landed")
+        append_changes(lake, feed.changes(9), keep_copies=True).fed_by(feed).catch_up()
+
     for known in (14, 25):
-        file.write_text(json.dumps([position(number) for number in numbers[:known]]))
-        changes = poll_changes(spark, str(file), FileFeed, page_size=10, connections=2)
-        query = append_changes(lake, changes, keep_copies=True).start(poll_seconds=0.1)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+        with stop_after(LiveFeed, "_last_position"):
+            follow(known)
+        follow(known)
         rows = sorted(lake.read(ENERGY).select("seq", "country").collect())
         assert rows == [(number, "Côte") for number in numbers[:known]]
 
 
+def test_catching_up_takes_the_whole_backlog_in_bounded_batches(spark, tmp_path):
+    store = store_of(tmp_path, map(as_token, range(1, 1801)), pages_per_landing=3)
+    lake, feed = scratch_lake(spark), LiveFeed(spark, store, tmp_path / "landed")
+    query = append_changes(lake, feed.changes(), keep_copies=True).fed_by(feed).catch_up()
+    assert sorted(batch.numInputRows for batch in query.recentProgress) == [300, 500, 500, 500]
+    assert lake.read(ENERGY).select("seq").distinct().count() == 1800
+
+
+def test_the_command_polls_on_from_the_token_of_the_snapshot(spark, tmp_path, monkeypatch):
+    lake, store = scratch_lake(spark), store_of(tmp_path, map(as_token, range(1, 13)))
+    snapshot = spark.createDataFrame([("a", "1-a", 10, "{}")], ENERGY_DOCS)
+    load_snapshot(lake, snapshot, token=as_token(10))
+    assert saved_position(lake.energy_table()) == as_token(10)
+
+    monkeypatch.setattr("isotherm.cli.Store", lambda options: store)
+    main(["--database", lake.database, "follow-changes", "http://store.invalid/energy", "--once"])
+    landed = spark.read.parquet(f"{lake.energy_table().journal}/feed/*")
+    assert sorted(row.seq for row in landed.collect()) == [11, 12] and lake.energy.count() == 3
+
+
+def test_the_poller_pauses_only_when_there_was_nothing(spark, tmp_path):
+    store = store_of(tmp_path, map(as_token, range(1, 5)), page_size=2, pages_per_landing=1)
+    feed, pauses_before_each_poll = LiveFeed(spark, store, tmp_path / "landed"), []
+
+    def is_wanted() -> bool:
+        pauses_before_each_poll.append(pause.call_count)
+        return len(pauses_before_each_poll) < 5
+
+    with patch("time.sleep") as pause:
+        feed.keep_landing(is_wanted)
+    assert pauses_before_each_poll == [0, 0, 0, 1, 2] and pause.call_args.args == (5,)
+
+
+def test_a_refusal_ends_a_running_stream(spark, tmp_path):
+    feed = LiveFeed(spark, Store({"url": "http://store.invalid/energy"}), tmp_path)
+    refusal = HTTPError("http://store.invalid", 401, "no", None, None)
+    with patch("urllib.request.urlopen", side_effect=refusal), pytest.raises(HTTPError):
+        append_changes(scratch_lake(spark), feed.changes()).fed_by(feed).run()
+    assert not spark.streams.active
+
+
+def test_by_default_an_outage_is_waited_out(caplog):
+    caplog.set_level("ERROR", "isotherm")
+    replies = [*[URLError("down")] * 5000, io.BytesIO(b'{"update_seq": 3}')]
+    with patch("urllib.request.urlopen", side_effect=replies), patch("time.sleep"):
+        assert Store({"url": "http://store.invalid/energy"}).head() == 3
+
+
 def test_a_failed_poll_is_repeated_after_five_seconds():
     # The address and the login are made up for the test.
     store = Store({"url": "http://store.invalid/energy/", "user": "reader", "password": "made-up"})

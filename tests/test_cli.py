@@ -67,7 +67,7 @@ def test_energy_commands_from_a_bulk_export(run, result, tmp_path, capsys):
     feed = written(tmp_path / "feed.json", "\n".join(map(json.dumps, changes)))
     lookup = ("report", "energy_point_lookup", "--set", "country=Ul", "--set", "year=2001")
 
-    run("load-snapshot", export, "--export-at", 7)
+    run("load-snapshot", export, "--export-at", "7-token")
     run("follow-changes", feed, "--format", "json", "--once")
     assert result(*lookup).count() == 2
     run("compact-energy")
@@ -93,6 +93,9 @@ def test_a_built_lake_answers_sql(run, result, awkward):
     run("build-lake", awkward)
     by_sql = result("sql", "SELECT * FROM disaster_details WHERE EXISTS (SELECT 1 FROM country)")
     assert_as_stated(by_sql, awkward, "disaster_details")
+    run("store-views")
+    stored = result("sql", "SELECT * FROM vw_disaster_details")
+    assert_as_stated(stored, awkward, "disaster_details")
     run("report", "disaster_rollup", "--save-table", "by_decade")
     assert_as_stated(result("sql", "SELECT * FROM by_decade"), awkward, "disaster_rollup")
 
@@ -101,7 +104,7 @@ def test_a_stream_that_runs_once_leaves_a_plain_table(spark, run, awkward, tmp_p
     monkeypatch.setenv("RAW_TABLES", awkward)
     run("copy-database", "parquet", "--option", "path=$RAW_TABLES/{table}.parquet")
     run("follow-disasters", f"{awkward}/disaster.parquet", tmp_path / "counts", "--once")
-    counts = spark.read.parquet(str(tmp_path / "counts")).drop("bucket")
+    counts = spark.read.parquet(str(tmp_path / "counts")).drop("period")
     assert_as_stated(counts, awkward, "disaster_stream_counts")
 
 

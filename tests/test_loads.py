@@ -8,13 +8,15 @@ from pyspark.errors import AnalysisException
 
 from isotherm import schemas
 from isotherm.filesystem import Location, unique_name
-from isotherm.lake import ENERGY, POLICIES, Lake
+from isotherm.lake import ENERGY, MEAN_FILES, POLICIES, Lake
 from isotherm.loads import disasters, energy, policies, temperature, whole_lake
+from isotherm.loads.analysis_run import run_analyses
+from isotherm.loads.copies import copied_lake
+from isotherm.loads.stored_views import DETAILS, POLICY_REPORT, TEMPERATURES, store_views
 from isotherm.plans import cities, warming
 from isotherm.sources.databases import Connection
-from isotherm.sources.policy_file import PolicyFile
 from isotherm.tables import FolderTables
-from tests.support import assert_as_stated, assert_same_rows, stated, stop_after
+from tests.support import assert_as_stated, assert_same_rows, stated, stop_after, write_tables
 
 MEAN_HEADER = "Region,Country,Year,AverageTemperature"
 
@@ -53,8 +55,9 @@ def test_the_yearly_job_writes_unquoted_csv_and_refuses_an_existing_folder(spark
         temperature.average_by_year(spark, daily, tmp_path / "means")
 
 
-def test_the_table_over_legacy_files_skips_each_files_header(spark, lake, tmp_path):
-    means = [("Region", "Country", "Year", 1.5), ("#", "", "+2020", 2.0), ("", '"', "٣", 1e-9)]
+@pytest.mark.parametrize(("year", "kind"), [("20xx", "EXTERNAL"), ("٣", "VIEW")])
+def test_the_table_over_legacy_files_skips_each_files_header(spark, lake, tmp_path, year, kind):
+    means = [("Region", "Country", "Year", 1.5), ("#", "", "+2020", 2.0), ("", '"', year, 1e-9)]
     files = spark.createDataFrame(means, schemas.YEARLY_MEAN_FILES)
     temperature.write_mean_files(files, tmp_path / "means", legacy=True)
     assert len(list(tmp_path.glob("means/part-*"))) > 1
@@ -63,7 +66,7 @@ def test_the_table_over_legacy_files_skips_each_files_header(spark, lake, tmp_pa
         temperature.register_mean_files(lake, tmp_path / "means"),
         [("Region", "Country", None, 1.5), ("#", "", 2020, 2.0), ("", '"', None, 1e-9)],
     )
-    assert table_type(lake, temperature.MEAN_FILES) == "EXTERNAL"
+    assert table_type(lake, MEAN_FILES) == kind and ("year", "int") in lake.read(MEAN_FILES).dtypes
 
 
 def test_a_snapshot_is_appended_once_and_a_newer_one_again(spark, lake, caplog):
@@ -122,7 +125,7 @@ def test_importing_twice_changes_nothing_and_reports_the_skipped(spark, raw, awk
     store = policies.policy_store(spark, tmp_path / "store")
     store.seed(raw.policies)
     for _ in range(2):
-        reported = policies.import_policies(PolicyFile(raw.read("policy_csv")), store)
+        reported = policies.import_policies(raw.read("policy_csv"), store)
     assert_as_stated(store.read().drop("record_id"), awkward, "policy_csv_import")
     skipped = stated(awkward, "parsed_policy_records").query(
         "parsed", "SELECT record_id, reason, record_text FROM parsed NATURAL JOIN policy_csv"
@@ -161,7 +164,7 @@ def test_an_export_never_overwrites_its_own_source(lake, raw, tmp_path):
 
 def test_the_audit_writes_the_rejected_records_with_their_text(spark, raw, tmp_path):
     records = raw.read("policy_csv")
-    audit = policies.audit_import(PolicyFile(records), raw.policies, tmp_path / "rejects")
+    audit = policies.audit_import(records, raw.policies, tmp_path / "rejects")
     expected = audit.where("year IS NULL").join(records, "record_id")
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "rejects")),
@@ -180,6 +183,22 @@ def test_a_database_is_copied_over_jdbc_as_a_full_refresh(spark, lake):
         assert_same_rows(lake.read("disastertype"), rows)
         assert_same_rows(lake.read("disasterregion"), rows)
     assert table_type(lake, "disastertype") == "MANAGED"
+    assert source.has(spark, "Region") and not source.has(spark, "Continent")
+
+
+def test_the_continents_are_copied_where_the_source_has_them(spark, lake, tmp_path):
+    source = FolderTables(spark, write_tables(tmp_path / "source"))
+    spark.createDataFrame([(1, "Asia")], ["id", "name"]).write.parquet(source.path("continent"))
+    disasters.copy_database(lake, disasters.as_database(source))
+    assert_same_rows(lake.read("continent"), [(1, "Asia")])
+
+
+def test_running_the_analyses_again_replaces_their_tables(spark, awkward):
+    lake = copied_lake(spark, awkward)
+    lake.replace("disaster_temperature_range", spark.range(3))
+    assert_as_stated(run_analyses(lake, lake.folder(MEAN_FILES)), awkward, "lake_analysis_run")
+    for name in ("disaster_temperature_range", "temperature_rise_vs_disasters"):
+        assert_as_stated(lake.read(name), awkward, name)
 
 
 def test_a_stopped_build_is_completed_by_a_session_with_a_new_catalog(spark, lake, awkward):
@@ -196,6 +215,14 @@ def test_a_stopped_build_is_completed_by_a_session_with_a_new_catalog(spark, lak
     assert_as_stated(ranges, awkward, "disaster_temperature_range")
     assert for_reading.policies.count() == len(stated(awkward, "policy_csv_import"))
 
+    for _ in range(2):
+        store_views(for_reading)
+    client = spark.newSession()
+    client.catalog.setCurrentDatabase(for_reading.database)
+    assert_as_stated(client.table(TEMPERATURES), awkward, "temperature_harmonised")
+    assert_as_stated(client.table(DETAILS), awkward, "disaster_details")
+    assert_same_rows(client.table(POLICY_REPORT), spark.table("policy_effect_on_energy").collect())
+
 
 def test_sql_finds_the_tables_of_an_earlier_session(spark, lake):
     lake.replace("numbers", spark.range(3))

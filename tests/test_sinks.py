@@ -4,6 +4,7 @@ import re
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from isotherm.filesystem import Location
 from isotherm.sinks.keyed import KeyedTable
@@ -62,12 +63,49 @@ def test_a_merge_rewrites_only_the_partitions_that_get_rows(table, frame, tmp_pa
 def test_a_partition_lost_in_a_stopped_merge_comes_back(table, frame, tmp_path):
     with stop_after(Location, "touch"):
         table.merge(frame(("a", 2000, 9)), KEY)
-    # Spark's overwrite deletes a partition before it renames the new one into place.
+    # A partition is moved aside before the new one is renamed into place.
     shutil.rmtree(tmp_path / "year=2000")
     table.merge(frame(("a", 2000, 9)), KEY)
     assert_same_rows(table.read(), [("a", 2000, 9), *ROWS[2:]])
 
 
+@pytest.mark.parametrize(("step", "calls"), [("touch", 1), ("touch", 2), ("move_to", 1)])
+def test_a_merge_with_a_receipt_takes_effect_once(table, step, calls):
+    def lower_figures() -> None:
+        lowered = table.read().where("year > 0").distinct().selectExpr(*KEY, "figure - 1 AS figure")
+        table.merge(lowered, KEY, deleted=F.col("figure") == 2, receipt=table.journal / "receipt")
+
+    with stop_after(Location, step, calls):
+        lower_figures()
+    for _ in range(2):
+        lower_figures()
+    assert_same_rows(table.read(), [("a", 2000, 0), ("b", 2000, 1), (None, None, 4)])
+
+
+def test_a_writer_keeps_the_replaced_partitions_that_are_not_its_own(spark, table, frame, tmp_path):
+    later = PartitionedTable(spark, tmp_path, SCHEMA, "year")
+    for figure in (8, 9):
+        later.merge(frame(("a", 2001, figure)), KEY)
+    (kept,) = tmp_path.glob("_journal/**/*.parquet")
+    assert_same_rows(spark.read.parquet(str(kept)), [("a", 3)])
+
+
+def test_more_partitions_than_can_be_named_are_found_by_a_join(table, frame, monkeypatch):
+    monkeypatch.setattr("isotherm.sinks.partitioned.MAX_NAMED_PARTITIONS", 1)
+    assert_same_rows(table.read_partitions_of(frame(*ROWS[3:])), ROWS[3:])
+
+
+def test_a_lookup_reads_a_few_rows_per_key_however_large_the_table(spark, tmp_path):
+    rows = spark.range(300_000).selectExpr("sha1(string(id)) AS name", "0 AS year", "id AS figure")
+    table = KeyedTable(spark, tmp_path, SCHEMA, KEY)
+    table.seed(rows)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        near = table.written_near(rows.where("figure < 500"))
+        assert sorted(row.figure for row in near.collect()) == list(range(500))
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 500 * 64
+
+
 def test_the_greatest_version_counts_before_and_after_a_fold(spark, tmp_path, frame):
     table = KeyedTable(spark, tmp_path, SCHEMA, KEY, version="figure")
     table.seed(frame(("a", 2000, 5), ("b", 2000, None), (None, None, 1), ("kept", 2000, 0)))
@@ -79,7 +117,7 @@ def test_the_greatest_version_counts_before_and_after_a_fold(spark, tmp_path, fr
 
     table.fold()
     assert table.revision == 2
-    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("bucket"), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("bucket", "slot"), expected)
     assert not list(tmp_path.glob("_journal/**/*.parquet"))
 
 
@@ -118,7 +156,7 @@ def test_small_revisions_of_a_large_table_are_only_combined(spark, tmp_path, fra
     assert_same_rows(table.read().where("figure > 0"), expected)
 
     table.upsert(large)
-    folded = spark.read.parquet(str(tmp_path)).drop("bucket")
+    folded = spark.read.parquet(str(tmp_path)).drop("bucket", "slot")
     assert_same_rows(folded.where("figure > 0"), expected)
 
 
@@ -132,12 +170,12 @@ def test_a_merge_overrides_what_an_earlier_run_combined(spark, tmp_path, frame,
     assert_same_rows(table.read(), [("a", 2000, 3)])
 
 
-@pytest.mark.parametrize("markers", [1, 2, 3])
-def test_a_stopped_fold_is_finished_by_the_next_writer(spark, tmp_path, frame, markers):
+@pytest.mark.parametrize(("step", "calls"), [("touch", 1), ("move_to", 1), ("touch", 2)])
+def test_a_stopped_fold_is_finished_by_the_next_writer(spark, tmp_path, frame, step, calls):
     table = KeyedTable(spark, tmp_path, SCHEMA, KEY)
     table.seed(frame(("a", 2000, 1), ("b", 2000, 1)))
     table.upsert(frame(("a", 2000, 2), ("c", 2000, 2)))
-    with stop_after(Location, "touch", markers):
+    with stop_after(Location, step, calls):
         table.fold()
     resumed = KeyedTable(spark, tmp_path, SCHEMA, KEY)
     resumed.upsert(frame(("c", 2000, 3)))

@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, settings
 HEADER = ";".join(policies.USUAL_HEADER)
 DOCUMENTS = {
     "a": {"year": 2020, "text": "2020", "gone": None, "nested": {"big": 10**30, "small": 1e-300}},
-    "b": {"note": 'é "quoted" \\ \n ]},', "list": [1, [2.5], {}]},
+    "b": {"note": 'é "quoted" \\ \n ]},{"id":{[ \\', "list": [1, [2.5], {}]},
     "_design/index": {},
 }
 ENTRIES = [
@@ -57,20 +57,21 @@ def test_records_are_cut_rightly_across_splits(spark, tmp_path, tiny_splits, lin
         writer.writerow([at, text, 2020, "Europe", "", "", "1,5", text[:3]])
     (tmp_path / "policy.csv").write_bytes(f"\ufeff{HEADER}{line_end}{content.getvalue()}".encode())
 
-    parsed = policies.parse_records(*read_policy_file(spark, tmp_path / "policy.csv"))
+    parsed = policies.parse_records(read_policy_file(spark, tmp_path / "policy.csv"))
     accepted = policies.accepted(parsed).orderBy("record_id").collect()
     assert [(row.policy_raw, row.pays) for row in accepted] == [(text, text[:3]) for text in texts]
     assert [row.record_text for row in policies.rejected(parsed).collect()] == [HEADER]
 
 
-def test_a_stray_quote_spoils_no_other_record(spark, tmp_path):
+def test_a_stray_quote_spoils_no_other_record(spark, tmp_path, tiny_splits):
     # The quoting is broken on purpose.
-    records = ['1;a 5" pipe;x', '2;"closed" early;x', "3;plain;x", '4;"never\nclosed', "5;next"]
-    (tmp_path / "a.csv").write_text("\n\n".join(records[:4]))
-    (tmp_path / "b.csv").write_text(records[4])
-    file = read_policy_file(spark, tmp_path)
-    assert [row.record_text for row in sorted(file.records.collect())] == records
-    assert file.header == policies.USUAL_HEADER
+    plain = [f"{number};plain;x" for number in range(100)]
+    records = ['1;a 5" pipe;x', '2;"closed" early;x', '3;"closed by the next', *plain, '4;"a;b";x']
+    records += ['5;"sound\n;and long";x', '6;"never closed', *plain, "7;next file"]
+    (tmp_path / "a.csv").write_text("\n\n".join(records[:-1]))
+    (tmp_path / "b.csv").write_text(records[-1])
+    found = sorted(read_policy_file(spark, tmp_path).collect())
+    assert [row[1:] for row in found] == [(record, None) for record in records]
 
 
 def test_columns_are_found_by_their_names(spark, tmp_path):
@@ -78,44 +79,39 @@ def test_columns_are_found_by_their_names(spark, tmp_path):
         'Short_name;Note;"Year";Index;bm25_score_first;sector;Policy_Type;IPCC_Region;Policy_raw\n'
         "Ul;x;2020;7;1,5;Energy;Target;Europe;Text\n"
     )
-    accepted = policies.accepted(policies.parse_records(*read_policy_file(spark, tmp_path)))
+    (tmp_path / "b.csv").write_text(f"{HEADER}\n7;Text;2020;Europe;Target;Energy;1,5;Ul")
+    accepted = policies.accepted(policies.parse_records(read_policy_file(spark, tmp_path)))
     expected = ("Europe", 2020, 7, 1.5, "Text", "Target", "Energy", "Ul")
-    assert_same_rows(accepted.drop("record_id"), [expected])
+    assert_same_rows(accepted.drop("record_id"), [expected] * 2)
 
-    (tmp_path / "b.csv").write_text(HEADER)
-    with pytest.raises(ValueError, match="layout"):
+    (tmp_path / "c.csv").write_text(HEADER.replace("sector", "Note"))
+    with pytest.raises(Exception, match="c.csv lacks the columns sector"):
         read_policy_file(spark, tmp_path)
 
 
-def assert_unpacked(unpacked) -> None:
-    assert {row.doc_id: json.loads(row.doc) for row in unpacked.collect()} == DOCUMENTS
-
-
-@pytest.mark.parametrize("indent", [None, 2])
-def test_a_small_export_may_have_any_layout(spark, tmp_path, indent):
-    (tmp_path / "a.json").write_text(json.dumps({"rows": ENTRIES, "offset": 0}, indent=indent))
-    (tmp_path / "b.json").write_text('{"rows": []}')
-    assert_unpacked(read_export(spark, tmp_path))
-
-
-def test_a_large_export_is_read_line_by_line(spark, tmp_path, tiny_splits):
+@pytest.mark.parametrize("split_bytes", [64, 2**27])
+def test_an_export_may_have_any_layout_and_be_split_anywhere(spark, tmp_path, split_bytes):
+    decoys = {"before": [ENTRIES[0]], "nested": {"rows": [ENTRIES[0]]}, "text": ',"rows":[{'}
+    export = {**decoys, "rows": ENTRIES, "after": [ENTRIES[0]]}
     lines = ",\r\n".join(map(json.dumps, ENTRIES))
-    (tmp_path / "a.json").write_text(f'{{"total_rows":5,"offset":0,"rows":[\r\n{lines}\r\n]}}\n')
-    unpacked = read_export(spark, tmp_path, max_whole_file_bytes=10)
-    assert unpacked.rdd.getNumPartitions() > 1
-    assert_unpacked(unpacked)
-
-
-@pytest.mark.parametrize("indent", [None, 2])
-def test_a_large_export_in_another_layout_is_refused(spark, tmp_path, indent):
-    (tmp_path / "a.json").write_text(json.dumps({"rows": ENTRIES}, indent=indent))
-    with pytest.raises(Exception, match="one entry per line|MALFORMED_RECORD"):
-        read_export(spark, tmp_path, max_whole_file_bytes=10).collect()
-
-
-def test_a_truncated_export_is_refused(spark, tmp_path):
-    (tmp_path / "a.json").write_text(json.dumps({"rows": ENTRIES})[:-40])
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    (tmp_path / "a.json").write_text(json.dumps(export, ensure_ascii=False), encoding="utf-8")
+    (tmp_path / "b.json").write_text(json.dumps(export, indent=2))
+    (tmp_path / "c.json").write_text(f' {{"total_rows":5,"offset":0,"rows":[\r\n{lines}\r\n]}}\n')
+    (tmp_path / "d.json").write_text('{"rows": []}')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        unpacked = sorted(read_export(spark, tmp_path).collect())
+    expected = [(name, DOCUMENTS[name]) for name in sorted([*DOCUMENTS] * 3)]
+    assert [(row.doc_id, json.loads(row.doc)) for row in unpacked] == expected
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [(json.dumps({"rows": ENTRIES})[:-40], "cut short"), ('{"rows":[{"id" 1}]}', "MALFORMED")],
+    ids=["truncated", "corrupted"],
+)
+def test_a_broken_export_is_refused(spark, tmp_path, text, complaint):
+    (tmp_path / "a.json").write_text(text)
+    with pytest.raises(Exception, match=complaint):
         read_export(spark, tmp_path).collect()
 
 

@@ -12,8 +12,10 @@ from isotherm import schemas
 from isotherm.filesystem import Location, OwnFolder
 from isotherm.lake import ENERGY, scratch_lake
 from isotherm.loads.energy import load_snapshot
-from isotherm.loads.policies import policy_store
+from isotherm.loads.policies import export_policies, policy_store
 from isotherm.sinks.keyed import KeyedTable
+from isotherm.sinks.partitioned import PartitionedTable
+from isotherm.sources.databases import Connection
 from isotherm.sources.landing import watch
 from isotherm.streaming import summaries
 from isotherm.streaming.energy_appends import append_changes
@@ -98,6 +100,7 @@ def test_copies_are_dropped_within_one_run_whether_or_not_in_order(spark, feed):
     finally:
         query.stop()
     assert sorted(row.seq for row in lake.read(ENERGY).collect()) == [1, 3, 8, 9, 10]
+    assert len(lake.energy_table().journal.find("stream/receipts/*")) == 1
 
 
 def test_a_started_stream_waits_for_changes_and_counts_the_skipped(spark, feed):
@@ -135,12 +138,12 @@ def test_a_later_snapshot_does_not_hide_changes_from_a_seeded_table(spark, feed,
     assert_same_rows(documents.read().select("doc_id", "seq"), [("a", 20)])
 
 
-@pytest.mark.parametrize("tables_written", [1, 2])
-def test_region_totals_survive_a_stop(spark, awkward, feed, snapshot, tmp_path, tables_written):
+@pytest.mark.parametrize("step", [(PartitionedTable, "merge"), (KeyedTable, "upsert")])
+def test_region_totals_survive_a_stop(spark, awkward, feed, snapshot, tmp_path, step):
     feed.deliver_with_a_stop(
         awkward,
         lambda: RegionTotals(spark, tmp_path / "totals").follow(snapshot, feed.stream),
-        stop_after(KeyedTable, "upsert", tables_written),
+        stop_after(*step),
     )
     totals = RegionTotals(spark, tmp_path / "totals").read()
     assert_as_stated(totals, awkward, "energy_stream_region_totals")
@@ -148,7 +151,7 @@ def test_region_totals_survive_a_stop(spark, awkward, feed, snapshot, tmp_path,
 
 def test_a_corrected_figure_leaves_no_trace_in_the_totals(spark, feed, snapshot, tmp_path):
     totals = RegionTotals(spark, tmp_path / "totals")
-    totals.totals.fold_every = 2
+    totals.shares.fold_every = 2
 
     def after(*changes) -> list:
         feed.drop(changes)
@@ -193,17 +196,16 @@ def test_a_late_version_withdraws_a_revision_and_leaves_no_scratch(spark, feed,
 def test_temperature_summaries_count_late_lines(spark, awkward, tmp_path, summarise, statement):
     lines = Landing(spark, tmp_path, "temperature_lines")
     summary = summarise(lines.stream, tmp_path / "summary")
-    summary.table.fold_every = 3
-    lines.deliver_with_a_stop(awkward, lambda: summary.job, stop_after(KeyedTable, "upsert"))
-    assert_as_stated(summary.table.read(), awkward, statement)
+    lines.deliver_with_a_stop(awkward, lambda: summary.job, stop_after(PartitionedTable, "merge"))
+    plain = spark.newSession().read.parquet(str(tmp_path / "summary"))
+    assert_as_stated(plain.drop(summaries.PERIOD), awkward, statement)
 
 
-def test_disaster_counts_keep_null_groups_across_folds(spark, awkward, tmp_path):
+def test_disaster_counts_keep_null_groups_across_batches(spark, awkward, tmp_path):
     events, lookups = Landing(spark, tmp_path, "disaster"), FolderTables(spark, awkward)
     counts = summaries.disaster_counts(events.stream, lookups, tmp_path / "counts")
-    counts.table.fold_every = 3
-    events.deliver_with_a_stop(awkward, lambda: counts.job, stop_after(KeyedTable, "upsert"))
-    assert_as_stated(counts.table.read(), awkward, "disaster_stream_counts")
+    events.deliver_with_a_stop(awkward, lambda: counts.job, stop_after(Location, "move_to"))
+    assert_as_stated(counts.read(), awkward, "disaster_stream_counts")
 
 
 def test_the_greatest_policy_record_wins_whenever_it_arrives(spark, awkward, tmp_path):
@@ -221,3 +223,21 @@ def test_the_greatest_policy_record_wins_whenever_it_arrives(spark, awkward, tmp
         spark.read.parquet(str(tmp_path / "rejects")).select("record_id", "reason"),
         skipped.select("record_id", "reason").fetchall(),
     )
+
+
+@pytest.mark.parametrize("fold_share", [0, 1000], ids=["folded", "combined"])
+def test_every_reader_sees_each_batch_at_once(spark, tmp_path, monkeypatch, fold_share):
+    monkeypatch.setattr("isotherm.sinks.keyed.FOLD_SHARE", fold_share)
+    lake, records = scratch_lake(spark), Landing(spark, tmp_path, "policy_csv")
+    folder, client = tmp_path / "the store", spark.newSession()
+    policy_store(spark, folder).publish(lake, "current_policies")
+    store = policy_store(spark, folder)
+    store.fold_every = 2
+    for batch in range(1, 4):
+        texts = [f"{index};Batch {batch};2020;Europe;;;;" for index in (0, batch)]
+        records.drop(enumerate(texts, 2 * batch))
+        upsert_policies(records.stream, store, tmp_path / "rejects").catch_up()
+        export_policies(lake, Connection("parquet", {"path": folder}), tmp_path / "export")
+        expected = [(index, f"Batch {index or batch}") for index in range(batch + 1)]
+        for rows in (client.table(lake.full_name("current_policies")), lake.policies):
+            assert_same_rows(rows.select("policy_index", "policy_raw"), expected)

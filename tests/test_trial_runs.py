@@ -3,6 +3,8 @@
 import pytest
 
 from isotherm.loads import disasters, energy, policies, temperature, whole_lake
+from isotherm.loads.analysis_run import lake_analysis_run
+from isotherm.loads.stored_views import lake_stored_views
 from isotherm.streaming import energy_appends, energy_revisions, energy_state, summaries
 from isotherm.streaming.policies import policy_stream_upsert
 from tests.support import assert_as_stated, write_tables
@@ -19,6 +21,8 @@ STATEMENTS = {
     policies.policy_store_export: "policy_store_export",
     disasters.disaster_database_copy: "disaster_database_copy",
     whole_lake.lake_build_and_report: "lake_build_and_report",
+    lake_analysis_run: "lake_analysis_run",
+    lake_stored_views: "lake_stored_views",
     energy_appends.energy_changes_stream: "energy_changes_stream",
     energy_appends.energy_snapshot_then_stream: "energy_snapshot_then_stream",
     energy_state.energy_stream_upsert: "energy_current_documents",
