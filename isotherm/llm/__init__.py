@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so that executors need not have this library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -91,7 +91,8 @@ def final_messages(events: DataFrame, rewinding: Sequence[str] = ("regenerate",)
     other, and events of null or unknown kind are skipped. Other columns are ignored.
     """
     log = (
-        events.select("conv_id", "message_id", "seq", "kind", "role", _or_empty("text").alias("text"))
+        events.select("conv_id", "message_id", "seq", "kind", "role", "text")
+        .withColumn("text", _or_empty("text"))
         .where(F.col("kind").isin(*KINDS))
         .distinct()
     )

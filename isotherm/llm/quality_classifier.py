@@ -54,7 +54,7 @@ def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def with_features(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add or replace `features`: the `FEATURES` of each whole text, all 0 if it is null or empty."""
+    """Add or replace `features`: the `FEATURES` of each whole text, all 0 if null or empty."""
     return docs.withColumn("features", per_text(_measure, "array<double>", text))
 
 

@@ -200,7 +200,11 @@ def _judge(texts: pa.Array, references: list[Reference], limits: Limits) -> pa.S
             limits.min_chars_to_compare,
         )
         odd_words = _too_far(
-            by_words, stats.n_words, word_bins, limits.max_word_distance, limits.min_words_to_compare
+            by_words,
+            stats.n_words,
+            word_bins,
+            limits.max_word_distance,
+            limits.min_words_to_compare,
         )
         rejected = base_failed | odd_chars | odd_words
     return as_struct(
