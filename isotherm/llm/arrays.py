@@ -106,11 +106,11 @@ def unpack(packed: bytes) -> np.ndarray:
     """The numbers that `pack` was given."""
     data = np.frombuffer(zstandard.decompress(packed), np.uint8)
     widths, data = np.split(data[8:], data[:8].view("<i8"))
-    numbers = np.zeros(len(widths), np.int64)
-    for width in range(1, int(widths.max(initial=0)) + 1):
-        places = np.flatnonzero(widths == width)
-        planes, data = np.split(data, [width * len(places)])
-        padded = np.zeros((len(places), 8), np.uint8)
-        padded[:, :width] = planes.reshape(width, -1).T
-        numbers[places] = padded.view("<i8").ravel()
+    widest = int(widths.max(initial=0))
+    numbers = np.zeros(len(widths), np.int32 if widest < 4 else np.int64)
+    for width in range(1, widest + 1):
+        places = widths == width
+        planes, data = np.split(data, [width * np.count_nonzero(places)])
+        planes = enumerate(planes.reshape(width, -1))
+        numbers[places] = sum(plane.astype(numbers.dtype) << 8 * at for at, plane in planes)
     return numbers

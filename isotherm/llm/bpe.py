@@ -14,10 +14,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import Words, as_lists, list_lengths, list_values, row_sums, unpack
+from isotherm.llm.arrays import (
+    Words,
+    as_binary,
+    as_lists,
+    bounds_of,
+    list_lengths,
+    list_values,
+    raw_bytes,
+    row_sums,
+    unpack,
+)
 from isotherm.llm.blocks import word_blocks
-from isotherm.llm.tasks import MIB, gathered, stored, type_of
-from isotherm.llm.tokenizer import WordTokenizer, ids_in_place, split_words
+from isotherm.llm.tasks import MIB, gathered, slices, stored, type_of
+from isotherm.llm.tokenizer import TOKEN, WordTokenizer, ids_in_place, split_words
+
+_DOCS_AT_ONCE = 256
 
 
 def word_table(words: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -50,9 +62,17 @@ def _fill_block(block: pa.Table, bundles: pa.Table) -> pa.Table:
     """Replace each word of a block's documents by its ids."""
     word_ids = as_lists(list_values(bundles["ids"]), list_values(bundles["sizes"]))
     rows_of_slots = np.argsort(list_values(bundles["slots"])).astype(np.int32)
-    codes = rows_of_slots[unpack(block["codes"][0].as_py())]
-    ids = ids_in_place(word_ids, codes, list_values(block["lengths"]))
-    return pa.table({"key": pc.list_flatten(block["docs"]), "ids": ids})
+    keys, lengths = block["docs"][0].values, list_values(block["lengths"])
+    slots, bounds = unpack(block["codes"][0].as_buffer()), bounds_of(lengths)
+
+    def filled(start: int) -> pa.RecordBatch:
+        end = min(start + _DOCS_AT_ONCE, len(keys))
+        codes = rows_of_slots[slots[bounds[start] : bounds[end]]]
+        ids = ids_in_place(word_ids, codes, lengths[start:end])
+        tokens = as_binary(list_values(ids).astype(TOKEN), list_lengths(ids))
+        return pa.record_batch({"key": keys[start:end], "tokens": tokens})
+
+    return pa.Table.from_batches(map(filled, range(0, len(keys), _DOCS_AT_ONCE)))
 
 
 def encode(
@@ -62,7 +82,7 @@ def encode(
     text: str = "text",
     block_bytes: int = 32 * MIB,
 ) -> DataFrame:
-    """Each row's `key` and the `ids` of its whole text, as the tokenizer itself would give them.
+    """Each row's `key` and the `tokens` of its whole text, as the tokenizer would give them.
 
     Null and empty texts have no ids. Null keys and repeated rows are encoded like any others, other
     columns are ignored, and no rows give no rows. A text longer than a block makes its block grow.
@@ -77,47 +97,64 @@ def encode(
         blocks.drop("words")
         .groupBy("block")
         .cogroup(stored(bundles).groupBy("block"))
-        .applyInArrow(_fill_block, f"key {type_of(docs, key)}, ids array<int>")
+        .applyInArrow(_fill_block, f"key {type_of(docs, key)}, tokens binary")
         .withColumnRenamed("key", key)
     )
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run of pieces that ends in a non-null `row`. A run may span batches."""
-    begun = []
+def _ids_of(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, sizes = raw_bytes(tokens)
+    return data.view(TOKEN), sizes // TOKEN.itemsize
+
+
+def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put a row for each id ahead of the first row of the task that uses it."""
+    announced = np.array([], np.int64)
     for batch in batches:
-        ends = np.flatnonzero(batch["row"].is_valid())
-        known = np.cumsum(batch["piece"].is_valid())
-        lengths = np.diff(known[ends], prepend=0, append=known[-1:])
-        runs = pc.binary_join(as_lists(batch["piece"].drop_null(), lengths), " ").to_pylist()
-        begun.extend(filter(None, runs[:1]))
-        if len(ends):
-            texts = pa.array([" ".join(begun), *runs[1:-1]], pa.string())
-            begun = list(filter(None, runs[-1:]))
-            yield pa.record_batch({"row": batch["row"].take(ends), "text": texts})
+        new = np.setdiff1d(pc.unique(_ids_of(batch["tokens"])[0]), announced).astype(np.int64)
+        announced = np.concatenate([announced, new])
+        yield batch.take(pa.nulls(len(new), pa.int32())).append_column("id", pa.array(new))
+        yield batch.append_column("id", pa.nulls(len(batch), pa.int64()))
+
+
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Note the piece that was joined to each announced id, and put the pieces in place."""
+    ids, pieces = pa.array([], pa.uint32()), pa.array([], pa.string())
+
+    def spelt(tokens: pa.Array) -> pa.Array:
+        used, lengths = _ids_of(tokens)
+        placed = pieces.take(pc.index_in(used, ids).to_numpy())
+        known = row_sums(np.asarray(placed.is_valid()), lengths)
+        return pc.binary_join(as_lists(placed.drop_null(), known), " ")
+
+    for batch in batches:
+        joined, rows = batch.filter(batch["id"].is_valid()), batch.filter(batch["id"].is_null())
+        ids = pa.concat_arrays([ids, joined["id"].cast(ids.type)])
+        pieces = pa.concat_arrays([pieces, joined["piece"]])
+        if len(rows):
+            texts = pa.concat_arrays([spelt(part) for part in slices(rows["tokens"])])
+            yield pa.record_batch({"row": rows["row"], "text": texts})
 
 
 def decode(
-    encoded: DataFrame, tokenizer: WordTokenizer, ids: str = "ids", text: str = "text"
+    encoded: DataFrame, tokenizer: WordTokenizer, tokens: str = "tokens", text: str = "text"
 ) -> DataFrame:
-    """Replace `ids` by the `text` that the tokenizer decodes them to: their pieces, with spaces.
+    """Replace `tokens` by the `text` that the tokenizer decodes them to: their pieces, with spaces.
+
+    Each task joins its distinct ids with the table of pieces. That table is broadcast, so all rows
+    stay in their task and in their order, and nothing is shuffled.
 
-    Special tokens are kept. Null and unknown ids are skipped, so a null or empty list gives an
-    empty text. Other columns pass through, except one named like `text`. The vocabulary is
-    broadcast, so a row's ids stay in their task and in their order, and nothing is shuffled.
+    Special tokens are kept and unknown ids skipped. Null or empty `tokens` give an empty text.
+    Every row gives one row, and other columns pass through, except one named like `text`.
     """
-    others = encoded.drop(ids, text).columns
+    others = encoded.drop(tokens, text).columns
     row = F.struct(*(encoded[f"`{name}`"].alias(f"c{at}") for at, name in enumerate(others)))
-    closed = F.array_append(F.coalesce(F.col(ids), F.array()), None)
-    tokens = encoded.select(
-        (row if others else F.lit(0)).alias("row"),
-        (F.size(closed) - 1).alias("last"),
-        closed.alias("closed"),
-    ).select("row", "last", F.posexplode("closed").alias("position", "id"))
-    pieces = tokens.join(F.broadcast(tokenizer.pieces(encoded.sparkSession)), "id", "left").select(
-        F.when(F.col("position") == F.col("last"), F.col("row")).alias("row"), "piece"
+    rows = encoded.select((row if others else F.lit(0)).alias("row"), F.col(tokens).alias("tokens"))
+    decoded = (
+        rows.mapInArrow(_announce_ids, f"row {type_of(rows, 'row')}, tokens binary, id long")
+        .join(F.broadcast(tokenizer.pieces(encoded.sparkSession)), "id", "left")
+        .mapInArrow(_spell_out, f"row {type_of(rows, 'row')}, text string")
     )
-    decoded = pieces.mapInArrow(_join_pieces, f"row {type_of(pieces, 'row')}, text string")
     return decoded.select(
         *(F.col("row")[f"c{at}"].alias(name) for at, name in enumerate(others)),
         F.col("text").alias(text),

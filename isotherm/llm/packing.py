@@ -24,9 +24,7 @@ from isotherm.llm.arrays import (
     raw_bytes,
 )
 from isotherm.llm.tasks import MIB, as_text, gathered, stored, type_of
-from isotherm.llm.tokenizer import WordTokenizer
-
-TOKEN = np.dtype("<u4")
+from isotherm.llm.tokenizer import TOKEN, WordTokenizer
 
 
 def balanced_layout(

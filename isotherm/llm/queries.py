@@ -26,9 +26,8 @@ from isotherm.llm import (
     simhash,
     top_k,
 )
-from isotherm.llm.arrays import as_binary, list_lengths, list_values
 from isotherm.llm.tasks import stored, type_of
-from isotherm.llm.tokenizer import WordTokenizer
+from isotherm.llm.tokenizer import TOKEN, WordTokenizer
 
 END_OF_DOCUMENT = 1
 
@@ -97,20 +96,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of their decoded text."""
+def _token_digests(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
+    count = (F.length("tokens") / TOKEN.itemsize).cast("long")
+    encoded = encoded.withColumns({"n_tokens": count, "ids_sha256": F.sha2("tokens", 256)})
+    decoded = bpe.decode(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
-    @F.arrow_udf("string")
-    def sha256_of_ids(ids: pa.Array) -> pa.Array:
-        rows = as_binary(list_values(ids).astype("<u4"), list_lengths(ids))
-        return pa.array([hashlib.sha256(row.as_buffer()).hexdigest() for row in rows], pa.string())
 
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
     tokenizer = WordTokenizer(spark)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": sha256_of_ids("ids")}
-    )
-    decoded = bpe.decode(encoded, tokenizer)
-    return stored(decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text"))
+    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer)
+    return stored(_token_digests(encoded, tokenizer))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from isotherm.llm.arrays import Words, as_lists, list_lengths, row_sums
 from isotherm.llm.tasks import Shared, as_text
 
 DEFAULT_FILE = "word_bpe_49k.json"
+# A `tokens` column holds the raw bytes of ids of this type, as trainers read them.
+TOKEN = np.dtype("<u4")
 
 # Words end at white space, and where one of these marks follows one of these letters.
 _LETTER, _MARK = "[A-Za-z]", "[.,;:!?]"
@@ -25,7 +28,7 @@ def split_words(text: Column | str) -> Column:
     return F.split(as_text(text), rf"\s+|(?={_MARK})(?<={_LETTER})")
 
 
-def ids_in_place(word_ids: pa.ListArray, codes, lengths) -> pa.ListArray:
+def ids_in_place(word_ids: pa.ListArray, codes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Each text's ids, from those of the distinct words and the `codes` that place them."""
     placed = word_ids.take(codes)
     return as_lists(placed.flatten(), row_sums(list_lengths(placed), lengths))
@@ -77,5 +80,5 @@ class WordTokenizer:
     def pieces(self, spark: SparkSession) -> DataFrame:
         """The vocabulary as `id` and `piece`. It is no larger than the size-checked file."""
         ids = self._tokenizer.get_vocab(with_added_tokens=True)
-        table = pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
+        table = pa.table({"id": list(ids.values()), "piece": list(ids)})
         return spark.createDataFrame(table)
