@@ -46,3 +46,8 @@ def word_blocks(
     )
     blocks = source.mapInArrow(cut, schema)
     return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def task_of(block: str) -> Column:
+    """The number of the task that cut a block."""
+    return F.shiftright(block, 33)

@@ -25,7 +25,7 @@ from isotherm.llm.arrays import (
     row_sums,
     unpack,
 )
-from isotherm.llm.blocks import word_blocks
+from isotherm.llm.blocks import task_of, word_blocks
 from isotherm.llm.tasks import MIB, gathered, slices, stored, type_of
 from isotherm.llm.tokenizer import TOKEN, WordTokenizer, ids_in_place, split_words
 
@@ -75,31 +75,52 @@ def _fill_block(block: pa.Table, bundles: pa.Table) -> pa.Table:
     return pa.Table.from_batches(map(filled, range(0, len(keys), _DOCS_AT_ONCE)))
 
 
-def encode(
+def _slots(blocks: DataFrame) -> DataFrame:
+    return blocks.select("block", F.posexplode("words").alias("slot", "word"))
+
+
+def encode_in_waves(
     docs: DataFrame,
     tokenizer: WordTokenizer,
+    waves: int,
     key: str = "doc_id",
     text: str = "text",
     block_bytes: int = 32 * MIB,
+) -> list[DataFrame]:
+    """The rows of `encode` in up to `waves` parts, which share one word table.
+
+    A caller that stores one part after the other needs shuffle space for only one of them.
+    """
+    blocks = word_blocks(docs, F.col(key), split_words(text), Words.of_lists, block_bytes)
+    words = stored(word_table(_slots(blocks), tokenizer))
+
+    def encoded(some: DataFrame) -> DataFrame:
+        filled = _slots(some).join(words, "word").select("block", "slot", "ids")
+        bundles = filled.mapInArrow(
+            _bundle_by_block, "block long, slots array<int>, sizes array<int>, ids array<int>"
+        )
+        return (
+            some.drop("words")
+            .groupBy("block")
+            .cogroup(bundles.groupBy("block"))
+            .applyInArrow(_fill_block, f"key {type_of(docs, key)}, tokens binary")
+            .withColumnRenamed("key", key)
+        )
+
+    wave = task_of("block") % waves
+    in_use = sorted(number for (number,) in blocks.select(wave).distinct().collect())
+    return [encoded(blocks.where(wave == number)) for number in in_use or [0]]
+
+
+def encode(
+    docs: DataFrame, tokenizer: WordTokenizer, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Each row's `key` and the `tokens` of its whole text, as the tokenizer would give them.
 
     Null and empty texts have no ids. Null keys and repeated rows are encoded like any others, other
     columns are ignored, and no rows give no rows. A text longer than a block makes its block grow.
     """
-    blocks = word_blocks(docs, F.col(key), split_words(text), Words.of_lists, block_bytes)
-    slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    filled = slots.join(stored(word_table(slots, tokenizer)), "word").select("block", "slot", "ids")
-    bundles = filled.mapInArrow(
-        _bundle_by_block, "block long, slots array<int>, sizes array<int>, ids array<int>"
-    )
-    return (
-        blocks.drop("words")
-        .groupBy("block")
-        .cogroup(stored(bundles).groupBy("block"))
-        .applyInArrow(_fill_block, f"key {type_of(docs, key)}, tokens binary")
-        .withColumnRenamed("key", key)
-    )
+    return encode_in_waves(docs, tokenizer, 1, key, text)[0]
 
 
 def _ids_of(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -125,10 +125,10 @@ def pack(
     group_tokens = group_sequences * capacity
     groups = max(1, math.ceil((stretches.agg(F.sum("length")).first()[0] or 0) / group_tokens))
 
-    def fill(group: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(group: tuple[pa.Scalar], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
         # Only masses of repeated rows overfill a group; it is then balanced part by part.
-        for part in gathered(batches, max(2 * group_tokens * TOKEN.itemsize, MIB)):
+        for part in gathered(rows, max(2 * group_tokens * TOKEN.itemsize, MIB)):
             part = part.sort_by([("draw", "ascending")])
             pieces = _cut_pieces(part, capacity, attention_weight)
             numbers = pieces["sequence_id"] + used

@@ -28,6 +28,7 @@ from isotherm.llm import (
 )
 from isotherm.llm.tasks import stored, type_of
 from isotherm.llm.tokenizer import TOKEN, WordTokenizer
+from isotherm.operators.rows import stack
 
 END_OF_DOCUMENT = 1
 
@@ -106,8 +107,8 @@ def _token_digests(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     tokenizer = WordTokenizer(spark)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer)
-    return stored(_token_digests(encoded, tokenizer))
+    parts = bpe.encode_in_waves(read_table(spark, folder, "documents"), tokenizer, waves=4)
+    return stack(*(stored(_token_digests(encoded, tokenizer)) for encoded in parts))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
