@@ -94,7 +94,8 @@ def per_text(
 
 
 def as_text(column: Column | str) -> Column:
-    return (F.col(column) if isinstance(column, str) else column).cast("string")
+    """A column as text, with the replacement character for any bytes that are not UTF-8."""
+    return F.make_valid_utf8((F.col(column) if isinstance(column, str) else column).cast("string"))
 
 
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:

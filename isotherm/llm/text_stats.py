@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from isotherm.llm.arrays import Words, owners_of, pair_codes, raw_bytes, row_sums
+from isotherm.llm.arrays import Words, bounds_of, owners_of, pair_codes, raw_bytes, row_sums
 
 WINDOW_WORDS = 5
 
+_STRETCH = 2**19
+
 # Classes of characters: first those given by their members, then those given by Unicode category.
 _BY_MEMBER = {
     "space": " \t\x0b\x0c",
@@ -36,13 +38,19 @@ def _class_of(character: str) -> int:
 
 
 def _count_classes(texts: pa.Array) -> np.ndarray:
-    points = np.frombuffer(raw_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    classes = np.bincount(points)
-    present = np.flatnonzero(classes)
-    classes[present] = [_class_of(chr(point)) for point in present]
-    size = len(texts) * len(CHARACTER_CLASSES)
-    cells = np.arange(0, size, len(CHARACTER_CLASSES)).repeat(pc.utf8_length(texts).fill_null(0))
-    return np.bincount(cells + classes[points], minlength=size).reshape(len(texts), -1)
+    """Count a stretch of characters at a time, so that a long text needs no long arrays."""
+    characters = str(raw_bytes(texts)[0], "utf-8")
+    bounds = bounds_of(np.asarray(pc.utf8_length(texts).fill_null(0)))
+    counts = np.zeros(len(texts) * len(CHARACTER_CLASSES), np.int64)
+    for start in range(0, len(characters), _STRETCH):
+        points = np.frombuffer(characters[start : start + _STRETCH].encode("utf-32-le"), "<u4")
+        classes = np.bincount(points)
+        present = np.flatnonzero(classes)
+        classes[present] = [_class_of(chr(point)) for point in present]
+        inside = np.diff(bounds.clip(start, start + _STRETCH))
+        cells = np.arange(0, len(counts), len(CHARACTER_CLASSES)).repeat(inside)
+        counts += np.bincount(cells + classes[points], minlength=len(counts))
+    return counts.reshape(len(texts), len(CHARACTER_CLASSES))
 
 
 def _is_first(codes: np.ndarray) -> np.ndarray:

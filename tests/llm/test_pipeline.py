@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from isotherm.llm.tasks import stored
@@ -48,6 +49,14 @@ def test_every_stage_takes_rows_of_nulls_and_repeats(spark, stage, rows):
     assert len(stage[1](spark, docs, "").collect()) == rows
 
 
+@pytest.mark.parametrize("stage", corpus_pipeline.STAGES, ids=lambda stage: stage[0])
+def test_every_stage_takes_bytes_that_are_not_utf_8(spark, stage):
+    # The end of the text is corrupted on purpose.
+    broken = F.concat("text", F.lit(b" \xff\xed\xa0\x80 \xc3").cast("string"))
+    docs = documents(spark, [prose(0)], langs=["ka"]).withColumn("text", broken)
+    assert stage[1](spark, docs, "").count() == 1
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -62,6 +62,12 @@ def test_windows_do_not_reach_into_the_next_text():
     assert TextStats(pa.array(texts)).repeat_words().tolist() == expected
 
 
+def test_characters_are_counted_across_stretches(monkeypatch):
+    at_once = TextStats(pa.array(ODD_TEXTS[:12])).classes
+    monkeypatch.setattr("isotherm.llm.text_stats._STRETCH", 7)
+    assert (TextStats(pa.array(ODD_TEXTS[:12])).classes == at_once).all()
+
+
 def test_distances_have_their_textbook_values():
     counts = np.array([[3, 3, 0], [0, 0, 9], [4, 0, 0], [0, 0, 0]])
     distances = quality_rules.js_distance(counts, np.array([0.5, 0.5, 0]))
