@@ -11,8 +11,8 @@ from isotherm.plans import policy_outcomes, policy_timing, views, warming
 from isotherm.plans.breakdowns import policy_top_scored
 from isotherm.plans.energy import energy_point_lookup
 from isotherm.reports import all_reports
+from isotherm.session import changed_settings
 from isotherm.tables import FolderTables
-from tests.support import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -20,7 +20,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 @pytest.fixture
 def plan_of(spark, capsys):
     def explained(rows) -> str:
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
             rows.explain()
         return capsys.readouterr().out
 
@@ -38,7 +38,7 @@ def test_no_step_of_a_report_needs_a_broadcast_a_cross_join_or_python(
         write(writer, *arguments)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    with settings(spark, NO_BROADCAST):
+    with changed_settings(spark, NO_BROADCAST):
         last = plan_of(all_reports()[name](spark, awkward))
     assert "Exchange SinglePartition" not in last
     for plan in (*plans, last):

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.filesystem import Location
+from isotherm.session import changed_settings
 from isotherm.sinks.keyed import KeyedTable
 from isotherm.sinks.partitioned import PartitionedTable
-from tests.support import assert_same_rows, settings, stop_after
+from tests.support import assert_same_rows, stop_after
 
 SCHEMA = "name string, year int, figure int"
 KEY = ["name", "year"]
@@ -99,7 +100,7 @@ def test_a_lookup_reads_a_few_rows_per_key_however_large_the_table(spark, tmp_pa
     rows = spark.range(300_000).selectExpr("sha1(string(id)) AS name", "0 AS year", "id AS figure")
     table = KeyedTable(spark, tmp_path, SCHEMA, KEY)
     table.seed(rows)
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         near = table.written_near(rows.where("figure < 500"))
         assert sorted(row.figure for row in near.collect()) == list(range(500))
     scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
@@ -124,7 +125,7 @@ def test_the_greatest_version_counts_before_and_after_a_fold(spark, tmp_path, fr
 def test_a_lookup_reads_one_bucket_whatever_the_later_settings(spark, tmp_path, frame, capsys):
     rows = [(f"n{at}", 2000, at) for at in range(99)]
     KeyedTable(spark, tmp_path, SCHEMA, KEY).seed(frame(*rows))
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         found = KeyedTable(spark, tmp_path, SCHEMA, KEY).lookup(frame(("n7", 2000, None)))
         found.explain()
         assert_same_rows(found, [("n7", 2000, 7)])

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.cleaning import policies
+from isotherm.session import changed_settings
 from isotherm.sources.databases import Connection
 from isotherm.sources.export_files import read_export
 from isotherm.sources.policy_file import read_policy_file
 from isotherm.sources.text_files import read_numbered_lines
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 HEADER = ";".join(policies.USUAL_HEADER)
 DOCUMENTS = {
@@ -31,7 +32,7 @@ ENTRIES = [
 
 @pytest.fixture
 def tiny_splits(spark):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
         yield
 
 
@@ -98,7 +99,7 @@ def test_an_export_may_have_any_layout_and_be_split_anywhere(spark, tmp_path, sp
     (tmp_path / "b.json").write_text(json.dumps(export, indent=2))
     (tmp_path / "c.json").write_text(f' {{"total_rows":5,"offset":0,"rows":[\r\n{lines}\r\n]}}\n')
     (tmp_path / "d.json").write_text('{"rows": []}')
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         unpacked = sorted(read_export(spark, tmp_path).collect())
     expected = [(name, DOCUMENTS[name]) for name in sorted([*DOCUMENTS] * 3)]
     assert [(row.doc_id, json.loads(row.doc)) for row in unpacked] == expected
