@@ -1,9 +1,9 @@
 WITH addressed AS (
   SELECT ipcc_region, year, policy_index, disaster_type, policy_type, pays
   FROM climate_policies, (SELECT DISTINCT name AS disaster_type FROM disastertype WHERE name <> '')
-  WHERE regexp_matches(
+  WHERE CASE WHEN contains(lower(policy_raw), lower(disaster_type)) THEN regexp_matches(
     lower(policy_raw), '(^|\PL)' || regexp_escape(lower(disaster_type)) || '($|\PL)'
-  )
+  ) END
 ),
 matched AS (
   SELECT addressed.*, disasterid, deaths, addressed.year::BIGINT - struck.year AS delay
