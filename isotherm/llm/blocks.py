@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import Words, as_lists, pack
-from isotherm.llm.tasks import gathered, stored, type_of
+from isotherm.llm.tasks import gathered, map_heavy, stored, type_of
 
 
 def word_blocks(
@@ -44,7 +44,7 @@ def word_blocks(
         f"docs array<{type_of(source, 'label')}>, lengths array<long>, "
         "words array<string>, codes binary"
     )
-    blocks = source.mapInArrow(cut, schema)
+    blocks = map_heavy(source, cut, schema)
     return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 

@@ -26,20 +26,21 @@ from isotherm.llm.arrays import (
     unpack,
 )
 from isotherm.llm.blocks import task_of, word_blocks
-from isotherm.llm.tasks import MIB, gathered, slices, stored, type_of
+from isotherm.llm.tasks import MIB, gathered, map_heavy, release_memory, slices, stored, type_of
 from isotherm.llm.tokenizer import TOKEN, WordTokenizer, ids_in_place, split_words
 
+_BUNDLES = "block long, slots array<int>, sizes array<int>, ids array<int>"
 _DOCS_AT_ONCE = 256
 
 
 def word_table(words: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """Each distinct `word` with its `ids`."""
 
-    @F.arrow_udf("array<int>")
-    def encoded(distinct: pa.Array) -> pa.Array:
-        return tokenizer.encode_words(distinct)
+    def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("ids", tokenizer.encode_words(batch["word"]))
 
-    return words.select("word").distinct().withColumn("ids", encoded("word"))
+    return map_heavy(words.select("word").distinct(), add_ids, "word string, ids array<int>")
 
 
 def _bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +73,7 @@ def _fill_block(block: pa.Table, bundles: pa.Table) -> pa.Table:
         tokens = as_binary(list_values(ids).astype(TOKEN), list_lengths(ids))
         return pa.record_batch({"key": keys[start:end], "tokens": tokens})
 
+    release_memory()
     return pa.Table.from_batches(map(filled, range(0, len(keys), _DOCS_AT_ONCE)))
 
 
@@ -96,9 +98,7 @@ def encode_in_waves(
 
     def encoded(some: DataFrame) -> DataFrame:
         filled = _slots(some).join(words, "word").select("block", "slot", "ids")
-        bundles = filled.mapInArrow(
-            _bundle_by_block, "block long, slots array<int>, sizes array<int>, ids array<int>"
-        )
+        bundles = map_heavy(filled, _bundle_by_block, _BUNDLES)
         return (
             some.drop("words")
             .groupBy("block")
@@ -171,11 +171,10 @@ def decode(
     others = encoded.drop(tokens, text).columns
     row = F.struct(*(encoded[f"`{name}`"].alias(f"c{at}") for at, name in enumerate(others)))
     rows = encoded.select((row if others else F.lit(0)).alias("row"), F.col(tokens).alias("tokens"))
-    decoded = (
-        rows.mapInArrow(_announce_ids, f"row {type_of(rows, 'row')}, tokens binary, id long")
-        .join(F.broadcast(tokenizer.pieces(encoded.sparkSession)), "id", "left")
-        .mapInArrow(_spell_out, f"row {type_of(rows, 'row')}, text string")
-    )
+    row_field = f"row {type_of(rows, 'row')}"
+    announced = map_heavy(rows, _announce_ids, f"{row_field}, tokens binary, id long")
+    joined = announced.join(F.broadcast(tokenizer.pieces(encoded.sparkSession)), "id", "left")
+    decoded = map_heavy(joined, _spell_out, f"{row_field}, text string")
     return decoded.select(
         *(F.col("row")[f"c{at}"].alias(name) for at, name in enumerate(others)),
         F.col("text").alias(text),

@@ -23,7 +23,7 @@ from isotherm.llm.arrays import (
     owners_of,
     raw_bytes,
 )
-from isotherm.llm.tasks import MIB, as_text, gathered, stored, type_of
+from isotherm.llm.tasks import MIB, as_text, gathered, map_heavy, stored, type_of
 from isotherm.llm.tokenizer import TOKEN, WordTokenizer
 
 
@@ -81,7 +81,7 @@ def _stretches(
             yield from pa.table(stretches).to_batches(max_chunksize=512)
 
     schema = f"key {type_of(texts, 'key')}, start long, length long, doc_tokens long, tokens binary"
-    return texts.mapInArrow(tokenise, schema)
+    return map_heavy(texts, tokenise, schema)
 
 
 def _cut_pieces(stretches: pa.RecordBatch, capacity: int, attention_weight: float) -> dict:

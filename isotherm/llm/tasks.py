@@ -1,5 +1,7 @@
 """How the operators hand work to Spark tasks while keeping memory and scratch space bounded."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -16,6 +18,8 @@ from isotherm.workspace import materialise
 MIB = 2**20
 MAX_SHARED_BYTES = 256 * MIB
 
+Batches = Iterator[pa.RecordBatch]
+
 _FOR_BULKY_ROWS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * MIB),
@@ -54,6 +58,24 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialise(rows)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses workers, so each would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def map_heavy(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` for a task that needs much memory. It starts and ends with none to spare."""
+
+    def run(batches: Batches) -> Batches:
+        release_memory()
+        yield from task(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def type_of(rows: DataFrame, column: str) -> str:
     """A column's type as DDL, to declare it in the output of a task."""
     return rows.select(column).schema[0].dataType.simpleString()
