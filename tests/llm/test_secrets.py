@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from isotherm.llm import secrets
+from isotherm.llm import queries, secrets
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 
 BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
@@ -107,3 +107,14 @@ def test_odd_texts_pass_and_secrets_are_redacted(spark):
     assert redacted.columns == docs.columns
     assert [row.text for row in sorted(redacted.collect())] == [*ODD_TEXTS, clean, clean]
     assert secrets.Scanner().find(clean) == []
+
+
+def test_the_digest_covers_the_generic_kinds_and_the_spans_all(spark, tmp_path):
+    texts = [None, "é passwd=4111111111111111 AKIA" + "Z" * 16]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    generic = ["", "assign:2:25,hex:9:25,access:26:46"]
+    empty, digest = (hashlib.sha256(spans.encode()).hexdigest() for spans in generic)
+    assert sorted(queries.secret_findings(spark, str(tmp_path)).collect()) == [
+        (0, 0, 0, 0, empty, ""),
+        (1, 1, 1, 1, digest, "assign:2:25,hex:9:25,payment_card:9:25,access:26:46"),
+    ]

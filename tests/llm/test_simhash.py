@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from isotherm.llm import simhash
+from isotherm.llm import queries, simhash
 from isotherm.llm.components import connected_components
 from tests.llm.support import ODD_TEXTS, documents, lowered, prose, with_clashes, words_of
 
@@ -53,6 +53,13 @@ def test_components_follow_the_definition(spark):
     ]
 
 
+def test_a_whole_corpus_is_grouped_with_fingerprints_in_hex(spark, corpus, texts):
+    prints = {doc_id: naive_fingerprint(text) for doc_id, text in texts.items()}
+    least = least_reached(prints, close_pairs(prints, 4))
+    expected = [(doc_id, f"{prints[doc_id]:016x}", least[doc_id]) for doc_id in sorted(prints)]
+    assert sorted(queries.near_duplicate_groups(spark, corpus).collect()) == expected
+
+
 @pytest.mark.parametrize(("distance", "segment_bits"), [(4, 2), (3, 8), (5, 16), (0, 2)])
 def test_no_link_is_lost_in_crowded_cells(spark, distance, segment_bits):
     dice = Random(0)
