@@ -25,7 +25,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 
 _LEAD_IN = b"\n" * 7
-_WINDOW = 2 * MIB
+_WINDOW = MIB // 2
+_REMEMBERED_LENGTHS = 2**21
 
 
 class _Level(NamedTuple):
@@ -81,6 +82,28 @@ class ContextTree:
         return bits
 
 
+class CodeBook:
+    """The `trees` of all languages, and a bounded memory of the code lengths that they gave."""
+
+    def __init__(self, trees: list[ContextTree]):
+        self.trees = trees
+        self._forget()
+
+    def _forget(self) -> None:
+        self._grams, self._bits = np.array([-1]), np.zeros((len(self.trees), 1))
+
+    def bits(self, distinct: np.ndarray) -> np.ndarray:
+        """The code length of each gram (column) in each language (row)."""
+        if self._bits.size > _REMEMBERED_LENGTHS:
+            self._forget()
+        wanted, places = np.unique(distinct, return_inverse=True)
+        new = wanted[~_find(self._grams, wanted)[1]]
+        gaps = np.searchsorted(self._grams, new)
+        self._grams = np.insert(self._grams, gaps, new)
+        self._bits = np.insert(self._bits, gaps, [tree.bits(new) for tree in self.trees], axis=1)
+        return self._bits[:, np.searchsorted(self._grams, wanted)[places]]
+
+
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The gram of every byte, a window at a time, and how many of them each text has."""
     texts = texts.cast(pa.binary()).fill_null(b"")
@@ -102,15 +125,15 @@ class LanguageModel:
     languages: tuple[str, ...]
     priors: tuple[float, ...]
     order: int
-    trees: Shared
+    code_book: Shared
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each language (row) needs for each whole text (column)."""
         bits = np.zeros((len(self.languages), len(texts)))
         for grams, lengths in _grams(texts, self.order):
             codes, distinct = dense_codes(grams)
-            for row, tree in zip(bits, self.trees.value):
-                row += row_sums(tree.bits(np.asarray(distinct))[codes], lengths)
+            for row, own in zip(bits, self.code_book.value.bits(np.asarray(distinct))):
+                row += row_sums(own.take(codes), lengths)
         return bits
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
@@ -131,7 +154,7 @@ class LanguageModel:
     def verdict(self, text: Column | str = "text") -> Column:
         """A struct of the likeliest `lang_pred`, its probability `score` and `bits_per_byte`."""
         fields = "lang_pred string, score double, bits_per_byte double"
-        return per_text(self._judge, fields, text, 8 * _WINDOW)
+        return per_text(self._judge, fields, text, 4 * MIB)
 
 
 def _sample(labelled: DataFrame, sizes: list, budget: int) -> DataFrame:
@@ -202,7 +225,7 @@ def train(
         tuple(size.lang for size in sizes),
         tuple(size.texts / texts for size in sizes),
         order,
-        Shared(docs.sparkSession, trees),
+        Shared(docs.sparkSession, CodeBook(trees)),
     )
 
 

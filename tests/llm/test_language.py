@@ -46,6 +46,7 @@ def naive_bits(training: list[str], text: str) -> float:
 @pytest.mark.parametrize("window", [5, 2**20])
 def test_code_lengths_equal_those_of_a_plain_coder(model, monkeypatch, window):
     monkeypatch.setattr(language, "_WINDOW", window)
+    monkeypatch.setattr(language, "_REMEMBERED_LENGTHS", 100)
     texts = [*ODD_TEXTS[:12], prose(50, 30, "ül")]
     expected = [[naive_bits(known, text or "") for text in texts] for known in TRAINING.values()]
     np.testing.assert_allclose(model.code_lengths(pa.array(texts)), expected)
@@ -54,7 +55,7 @@ def test_code_lengths_equal_those_of_a_plain_coder(model, monkeypatch, window):
 @pytest.mark.parametrize("context", [b" ka", b"xka", b"???", b"\n\n\n"])
 def test_the_probabilities_of_all_bytes_add_up_to_one(model, context):
     grams = int.from_bytes(context) * 256 + np.arange(256)
-    assert np.exp2(-model.trees.value[0].bits(grams)).sum() == pytest.approx(1)
+    assert np.exp2(-model.code_book.value.trees[0].bits(grams)).sum() == pytest.approx(1)
 
 
 def test_odd_texts_get_a_verdict_and_clashing_columns_give_way(spark, model):
@@ -68,7 +69,7 @@ def test_odd_texts_get_a_verdict_and_clashing_columns_give_way(spark, model):
 def test_a_tie_goes_to_the_first_language_and_the_sample_is_bounded(spark):
     docs = documents(spark, [prose(0), prose(1)] * 2, langs=["b", "b", "a", "a"])
     twins = language.train(docs, sample_bytes=500)
-    assert [tree.levels[0].totals.sum() for tree in twins.trees.value] == [250, 250]
+    assert [tree.levels[0].totals.sum() for tree in twins.code_book.value.trees] == [250, 250]
     verdicts = language.identify(docs, twins).select("lang_pred", "score")
     assert set(verdicts.collect()) == {("a", 0.5)}
 
