@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from isotherm.filesystem import unique_name
 from isotherm.llm.arrays import row_sums
 from isotherm.llm.components import connected_components
-from isotherm.llm.tasks import MIB, gathered, per_text, stored
+from isotherm.llm.tasks import MIB, gathered, per_text, stored, type_of
 
 BITS = 64
 SEED = 42
@@ -201,8 +201,9 @@ def drop_near_duplicates(
     by their texts, and of rows that share both any one stays.
     """
     identity, copy = unique_name("identity"), unique_name("copy")
-    parts = {"is_null": F.col(key).isNull(), "key": F.col(key), "text": F.xxhash64(text)}
-    rows = docs.withColumn(identity, F.struct(*(part.alias(name) for name, part in parts.items())))
+    # With the very type that it has when read back, the window and the join share one shuffle.
+    as_stored = f"struct<is_null:boolean,key:{type_of(docs, key)},text:bigint>"
+    rows = docs.withColumn(identity, F.struct(F.isnull(key), key, F.xxhash64(text)).cast(as_stored))
     groups = near_duplicates(rows, identity, text, shingle_words, max_distance)
     first = F.row_number().over(Window.partitionBy(identity).orderBy(identity))
     return (
