@@ -1,6 +1,8 @@
 """A given BPE tokenizer that works word by word."""
 
 import os
+from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from isotherm.llm.arrays import Words, as_lists, list_lengths, row_sums
 from isotherm.llm.tasks import Shared, as_text
@@ -19,8 +22,11 @@ TOKEN = np.dtype("<u4")
 
 # Words end at white space, and where one of these marks follows one of these letters.
 _LETTER, _MARK = "[A-Za-z]", "[.,;:!?]"
-_PROBE = ("It's  two\twords, then\n42.", ["It's", "two", "words", ",", "then", "42."])
-_WORDS_PER_CALL = 4096
+_PROBE = ("It's  twoWords\there, Ölé\n42.", ["It's", "twoWords", "here", ",", "Ölé", "42."])
+_WORDS_PER_CALL = 256
+# Latin, Greek and Cyrillic, where no normal form joins two letters into one.
+_SIMPLE_SCRIPTS = range(0x530)
+_ID_LISTS = pa.list_(pa.int32())
 
 
 def split_words(text: Column | str) -> Column:
@@ -34,43 +40,86 @@ def ids_in_place(word_ids: pa.ListArray, codes: np.ndarray, lengths: np.ndarray)
     return as_lists(placed.flatten(), row_sums(list_lengths(placed), lengths))
 
 
+def _groups(words: pa.Array) -> Iterator[list[str]]:
+    listed = words.to_numpy(zero_copy_only=False).tolist()
+    return (listed[at : at + _WORDS_PER_CALL] for at in range(0, len(listed), _WORDS_PER_CALL))
+
+
+class _PlainWords:
+    """Encodes words of simple letters in bulk, by the tokenizer's model alone.
+
+    Most of the library's time goes into normalising and splitting. For such words that can be
+    worked out once per letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        suffix, ids = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self._spelling = {}
+        for letter in filter(str.isalpha, map(chr, _SIMPLE_SCRIPTS)):
+            normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            parts = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+            if len(parts) == 1 and parts[0][-1] + suffix in ids:
+                self._spelling[ord(letter)] = parts[0]
+        self.pattern = f"^[{''.join(map(chr, self._spelling))}]+$"
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = CharDelimiterSplit(" ")
+        self._word_ends = [ids[piece] for piece in ids if piece.endswith(suffix)]
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        ids = [np.array([], np.int32)]
+        for some in _groups(words):
+            (encoded,) = self._model.encode_batch_fast([" ".join(some).translate(self._spelling)])
+            ids.append(np.array(encoded.ids, np.int32))
+        ids = np.concatenate(ids)
+        return as_lists(ids, np.diff(np.flatnonzero(np.isin(ids, self._word_ends)), prepend=-1))
+
+
 class WordTokenizer:
     """A file of the `tokenizers` library, read once and sent to the tasks that use it.
 
-    `path` defaults to `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names. A tokenizer
-    that encodes white space or has a decoder of its own is refused.
+    `path` defaults to `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names. The tokenizer
+    must drop white space, mark the ends of words and have no decoder of its own.
     """
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike | None = None):
         path = Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_FILE)
         self._definition = Shared(spark, path.read_text(encoding="utf-8"))
-        self._loaded = None
-        text, words = _PROBE
-        whole, by_word = (self.encode_words(pa.array(x)).flatten() for x in ([text], words))
-        if not whole.equals(by_word) or self._tokenizer.decoder is not None:
+        (text, words), added = _PROBE, self._tokenizer.get_added_tokens_decoder().values()
+        if (
+            self._tokenizer.decoder
+            or any(token.content.isalpha() for token in added)
+            or not getattr(self._tokenizer.model, "end_of_word_suffix", None)
+            or self.encode_words(pa.array(words)).flatten() != self._in_full([text]).flatten()
+        ):
             raise ValueError(f"{path.name} does not work word by word")
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_loaded": None}
+        return {"_definition": self._definition}
 
-    @property
+    @cached_property
     def _tokenizer(self) -> Tokenizer:
-        if self._loaded is None:
-            self._loaded = Tokenizer.from_str(self._definition.value)
-            self._loaded.no_truncation()
-            self._loaded.no_padding()
-        return self._loaded
+        # A task has one core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _plain_words(self) -> _PlainWords:
+        return _PlainWords(self._tokenizer)
+
+    def _in_full(self, texts: list[str]) -> pa.ListArray:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([text.ids for text in encoded], _ID_LISTS)
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, without added special tokens."""
-        # A task has one core, so the library must not start threads of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([word.ids for word in encoded], parts[0].type))
-        return pa.concat_arrays(parts)
+        is_plain = np.asarray(pc.match_substring_regex(words, self._plain_words.pattern))
+        plain = self._plain_words.encode(words.filter(is_plain))
+        ids = pa.concat_arrays([plain, *map(self._in_full, _groups(words.filter(~is_plain)))])
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum())
+        return ids.take(places - 1)
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, encoding the words that they share once. Null is empty."""

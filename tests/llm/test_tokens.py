@@ -10,6 +10,7 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +59,13 @@ def test_words_encoded_apart_give_the_ids_of_whole_texts(spark, tokenizer, libra
     assert Counter(bpe.encode(docs, tokenizer).collect()) == expected
 
 
+def test_words_of_any_letters_get_the_librarys_ids(tokenizer, library):
+    letters, dice = [chr(point) for point in range(0x21, 0x560)], Random(0)
+    words = [f"{letter}a{letter}{dice.choice(letters)}" for letter in letters] + letters + [""]
+    expected = [ids_of(library, word) for word in words]
+    assert tokenizer.encode_words(pa.array(words)).to_pylist() == expected
+
+
 def test_the_word_table_has_each_word_once(spark, tokenizer, library):
     words = spark.createDataFrame([("the",), ("The",), ("the",)] * 5, ["word"])
     expected = [(word, ids_of(library, word)) for word in ("The", "the")]
