@@ -24,7 +24,7 @@ from isotherm.llm.arrays import (
     raw_bytes,
 )
 from isotherm.llm.tasks import MIB, as_text, gathered, map_heavy, stored, type_of
-from isotherm.llm.tokenizer import TOKEN, WordTokenizer
+from isotherm.llm.tokenizer import TOKEN, TextEncoder, WordTokenizer
 
 
 def balanced_layout(
@@ -63,8 +63,9 @@ def _stretches(
     """Tokenise and cut after every `capacity` ids, so that no later step meets a long row."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(tokenizer)
         for batch in gathered(batches, 16 * MIB):
-            encoded = tokenizer.encode_texts(batch["text"])
+            encoded = encoder.encode(batch["text"])
             totals = list_lengths(encoded) + 1
             ids = np.insert(list_values(encoded), np.cumsum(totals - 1), end_id)
             counts = -(-totals // capacity)

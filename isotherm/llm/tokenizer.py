@@ -1,6 +1,7 @@
 """A given BPE tokenizer that works word by word."""
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from isotherm.llm.arrays import Words, as_lists, list_lengths, row_sums
+from isotherm.llm.arrays import Words, as_lists, dense_codes, list_lengths, row_sums
 from isotherm.llm.tasks import Shared, as_text
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -22,6 +23,9 @@ TOKEN = np.dtype("<u4")
 
 # Words end at white space, and where one of these marks follows one of these letters.
 _LETTER, _MARK = "[A-Za-z]", "[.,;:!?]"
+# A finer cut, which leaves fewer distinct words: before all ASCII punctuation but ' and |.
+_FINER_CUT = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{}~])"
+_REMEMBERED_WORDS = 2**20
 _PROBE = ("It's  twoWords\there, Ölé\n42.", ["It's", "twoWords", "here", ",", "Ölé", "42."])
 _WORDS_PER_CALL = 256
 # Latin, Greek and Cyrillic, where no normal form joins two letters into one.
@@ -61,6 +65,8 @@ class _PlainWords:
             if len(parts) == 1 and parts[0][-1] + suffix in ids:
                 self._spelling[ord(letter)] = parts[0]
         self.pattern = f"^[{''.join(map(chr, self._spelling))}]+$"
+        # The words come once each, so the model's own cache would only cost time.
+        tokenizer.model._resize_cache(0)
         self._model = Tokenizer(tokenizer.model)
         self._model.pre_tokenizer = CharDelimiterSplit(" ")
         self._word_ends = [ids[piece] for piece in ids if piece.endswith(suffix)]
@@ -87,7 +93,7 @@ class WordTokenizer:
         (text, words), added = _PROBE, self._tokenizer.get_added_tokens_decoder().values()
         if (
             self._tokenizer.decoder
-            or any(token.content.isalpha() for token in added)
+            or any(one.content.isalpha() or re.search(_FINER_CUT, one.content) for one in added)
             or not getattr(self._tokenizer.model, "end_of_word_suffix", None)
             or self.encode_words(pa.array(words)).flatten() != self._in_full([text]).flatten()
         ):
@@ -121,13 +127,25 @@ class WordTokenizer:
         places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum())
         return ids.take(places - 1)
 
-    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, encoding the words that they share once. Null is empty."""
-        words = Words.of_texts(pc.replace_substring_regex(texts, f"({_LETTER})({_MARK})", r"\1 \2"))
-        return ids_in_place(self.encode_words(words.distinct), words.codes, words.lengths)
-
     def pieces(self, spark: SparkSession) -> DataFrame:
         """The vocabulary as `id` and `piece`. It is no larger than the size-checked file."""
         ids = self._tokenizer.get_vocab(with_added_tokens=True)
         table = pa.table({"id": list(ids.values()), "piece": list(ids)})
         return spark.createDataFrame(table)
+
+
+class TextEncoder:
+    """Encodes the texts of one task, and remembers a bounded number of words between batches."""
+
+    def __init__(self, tokenizer: WordTokenizer):
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Null is empty."""
+        words = Words.of_texts(pc.replace_substring_regex(texts, _FINER_CUT, r"\1 \2"))
+        known = min(len(self._words), _REMEMBERED_WORDS)
+        rows, self._words = dense_codes(pa.concat_arrays([self._words[:known], words.distinct]))
+        new_ids = self._tokenizer.encode_words(self._words[known:])
+        self._ids = pa.concat_arrays([self._ids[:known], new_ids])
+        return ids_in_place(self._ids, rows[known:].take(words.codes), words.lengths)

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import math
 import os
+import string
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -17,7 +18,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from isotherm.llm import bpe, packing, queries
-from isotherm.llm.tokenizer import DEFAULT_FILE, WordTokenizer
+from isotherm.llm.tokenizer import DEFAULT_FILE, TextEncoder, WordTokenizer
 from isotherm.session import changed_settings
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 
@@ -66,6 +67,16 @@ def test_words_of_any_letters_get_the_librarys_ids(tokenizer, library):
     assert tokenizer.encode_words(pa.array(words)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("remembered", [0, 20, 10**6])
+def test_batches_of_texts_get_the_librarys_ids(tokenizer, library, monkeypatch, remembered):
+    monkeypatch.setattr("isotherm.llm.tokenizer._REMEMBERED_WORDS", remembered)
+    marked = [f"a{a}{b}s É{a}\u0338" for a, b in itertools.product(string.punctuation, repeat=2)]
+    encoder = TextEncoder(tokenizer)
+    for texts in (jumbles(50), [None], marked, ODD_TEXTS[:-1], jumbles(99)):
+        encoded = encoder.encode(pa.array(texts, pa.string()))
+        assert encoded.to_pylist() == [ids_of(library, text) for text in texts]
+
+
 def test_the_word_table_has_each_word_once(spark, tokenizer, library):
     words = spark.createDataFrame([("the",), ("The",), ("the",)] * 5, ["word"])
     expected = [(word, ids_of(library, word)) for word in ("The", "the")]
