@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import (
     Words,
+    as_binary,
     as_lists,
     bounds_of,
     dense_codes,
@@ -33,6 +34,7 @@ from isotherm.llm.arrays import (
     owners_of,
     pack,
     pair_codes,
+    raw_bytes,
     row_sums,
     unpack,
 )
@@ -42,6 +44,7 @@ from isotherm.llm.tasks import MIB, as_text, stored, type_of
 BASE_SMOOTHING = 0.1
 
 _START, _END, _MIXER = np.uint64(1), np.uint64(2), np.uint64(0x9E3779B97F4A7C15)
+_LARGE = 255
 # Contexts are bucketed by half-octaves of their count, and ratios of probabilities by finer steps.
 _BUCKETS = 128
 _STEPS_PER_OCTAVE = 32
@@ -78,14 +81,19 @@ def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """Total one shard's counts and give them to each block in the order in which it asked."""
+    """Total one shard's counts and give them to each block in the order in which it asked.
+
+    Nearly all totals are `small` and take one byte. The others follow in full as `large`.
+    """
     codes, _ = dense_codes(list_values(asked["grams"]))
     totals = np.bincount(codes, list_values(asked["counts"])).astype(np.int64)
+    own, sizes = totals[codes], list_lengths(asked["grams"])
     return pa.table(
         {
             "block": asked["block"],
             "shard": asked["shard"],
-            "totals": as_lists(totals[codes], list_lengths(asked["grams"])),
+            "small": as_binary(own.clip(max=_LARGE).astype(np.uint8), sizes),
+            "large": as_lists(own[own >= _LARGE], row_sums(own >= _LARGE, sizes)),
             "distinct": np.count_nonzero(totals) * (np.arange(len(asked)) == 0),
         }
     )
@@ -112,7 +120,7 @@ def _corpus_totals(blocks: DataFrame, order: int, shards: int) -> DataFrame:
 
     asked = blocks.mapInArrow(ask, "block long, shard long, grams array<long>, counts array<int>")
     answers = asked.groupBy("shard").applyInArrow(
-        _answer, "block long, shard long, totals array<long>, distinct long"
+        _answer, "block long, shard long, small binary, large array<long>, distinct long"
     )
     return stored(answers).withColumn("order", F.lit(order))
 
@@ -125,13 +133,14 @@ def _counts_in_place(block: pa.Table, answers: pa.Table) -> pa.Table:
     for order, grams in zip(np.unique(answers["order"]), _grams(block)):
         own_answers = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
         places = np.unique(grams, return_inverse=True)[1]
-        totals = list_values(own_answers["totals"])[places]
+        totals = raw_bytes(own_answers["small"].combine_chunks())[0].astype(np.int64)
+        totals[totals == _LARGE] = list_values(own_answers["large"])
+        totals = totals[places]
         within_text = pair_codes(tuning_texts, places[tuning_tokens])
         counts.append(pack(totals))
         deleted.append(pack(totals[tuning_tokens] - np.bincount(within_text)[within_text]))
-    return pa.table(
-        {"docs": block["docs"], "lengths": block["lengths"], "counts": [counts], "deleted": [deleted]}
-    )
+    documents = {name: block[name] for name in ("docs", "lengths")}
+    return pa.table(documents | {"counts": [counts], "deleted": [deleted]})
 
 
 def _estimates(
