@@ -15,7 +15,7 @@ it gives the original back.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.llm.tasks import as_text, stored
@@ -55,28 +55,29 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     )
 
 
-def _with_earlier(
-    messages: DataFrame, value: Column, aggregate: Callable[[Column], Column]
-) -> DataFrame:
-    """Add `earlier`: two partial aggregates that cover all earlier messages of the conversation.
+def _message() -> Column:
+    return F.struct("conv_id", "message_id")
+
+
+def _earlier(messages: DataFrame, value: str, aggregate: Callable[[str], Column]) -> DataFrame:
+    """Per `message`, its `seq` and two partial aggregates over the `earlier` messages.
 
     A conversation is cut into stretches of sequence numbers, so that a huge one is shared by many
-    tasks. One aggregate covers the message's own stretch, the other the stretches before.
+    tasks. One aggregate covers the message's own stretch, the other the stretches before. No text
+    takes part in this.
     """
     stretch = F.struct("conv_id", F.floor(F.col("seq") / _SEQS_PER_STRETCH).alias("number"))
-    messages = messages.withColumn("stretch", stretch)
+    slim = messages.select(_message().alias("message"), "seq", value, stretch.alias("stretch"))
 
-    def before(key: str, *order: str):
+    def before(key: str, *order: str) -> WindowSpec:
         in_order = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, order))
         return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
-    far = aggregate(F.col("own")).over(before("stretch.conv_id", "stretch.number"))
-    near = aggregate(value).over(before("stretch", "seq", "message_id"))
-    stretches = messages.groupBy("stretch").agg(aggregate(value).alias("own"))
-    return (
-        messages.join(stretches.select("stretch", far.alias("far")), "stretch")
-        .withColumn("earlier", F.array_compact(F.array("far", near)))
-        .drop("stretch", "far")
+    far = aggregate("own").over(before("stretch.conv_id", "stretch.number"))
+    near = aggregate(value).over(before("stretch", "seq", "message.message_id"))
+    stretches = slim.groupBy("stretch").agg(aggregate(value).alias("own"))
+    return slim.join(stretches.select("stretch", far.alias("far")), "stretch").select(
+        "message", "seq", F.array_compact(F.array("far", near)).alias("earlier")
     )
 
 
@@ -94,6 +95,7 @@ def final_messages(events: DataFrame, rewinding: Sequence[str] = ("regenerate",)
         events.select("conv_id", "message_id", "seq", "kind", "role", "text")
         .withColumn("text", _or_empty("text"))
         .where(F.col("kind").isin(*KINDS))
+        .repartition("conv_id", "message_id")
         .distinct()
     )
     message = Window.partitionBy("conv_id", "message_id")
@@ -101,7 +103,7 @@ def final_messages(events: DataFrame, rewinding: Sequence[str] = ("regenerate",)
     in_order = message.orderBy(F.asc_nulls_last("seq"), precedence, "text", "role")
     restart = F.max(F.when(F.col("kind") != "delta", F.col("step")).otherwise(0)).over(message)
     standing = F.when(F.col("step") >= F.col("restart"), F.struct("step", "text"))
-    messages = (
+    messages = stored(
         log.withColumn("step", F.row_number().over(in_order))
         .withColumn("restart", restart)
         .groupBy("conv_id", "message_id")
@@ -112,11 +114,10 @@ def final_messages(events: DataFrame, rewinding: Sequence[str] = ("regenerate",)
             F.max(F.when(F.col("kind").isin(*rewinding), F.col("seq"))).alias("rewound_at"),
         )
     )
-    return (
-        _with_earlier(stored(messages), F.col("rewound_at"), F.max)
-        .where(~F.coalesce(F.array_max("earlier") > F.col("seq"), F.lit(False)))
-        .select("conv_id", "seq", "message_id", _or_empty("role").alias("role"), "text")
-    )
+    discarded = _earlier(messages, "rewound_at", F.max).where(F.array_max("earlier") > F.col("seq"))
+    return messages.join(
+        stored(discarded.select("message")), _message() == F.col("message"), "left_anti"
+    ).select("conv_id", "seq", "message_id", _or_empty("role").alias("role"), "text")
 
 
 def render(
@@ -136,8 +137,11 @@ def render(
         "message_id",
         F.concat(head, body, F.lit(TURN_END)).alias("turn"),
         F.when(F.col("role").isin(*loss_roles), F.length(head)).alias("loss_from"),
-    ).withColumn("chars", F.length("turn"))
+    )
+    turns = stored(turns.withColumn("chars", F.length("turn")))
     before = F.aggregate("earlier", F.lit(0).cast("long"), lambda total, chars: total + chars)
+    overflow = _earlier(turns, "chars", F.sum).where(before >= part_chars)
+    overflow = stored(overflow.select("message", F.floor(before / part_chars).alias("part")))
     in_part = Window.partitionBy("conv_id", "part").orderBy(
         F.asc_nulls_last("seq"), F.asc_nulls_last("message_id")
     )
@@ -148,8 +152,8 @@ def render(
     spans = F.array_sort(F.collect_list(F.when(F.col("loss_from").isNotNull(), span)))
     text = F.array_join(F.array_sort(F.collect_list(F.struct("end", "turn")))["turn"], "")
     return (
-        _with_earlier(stored(turns), F.col("chars"), F.sum)
-        .withColumn("part", F.floor(before / part_chars))
+        turns.join(overflow, _message() == F.col("message"), "left")
+        .fillna({"part": 0})
         .withColumn("end", F.sum("chars").over(in_part.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("conv_id", "part")
         .agg(text.alias("text"), spans.alias("loss_spans"))
