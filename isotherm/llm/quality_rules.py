@@ -4,6 +4,10 @@ Prose keeps to steady shares of letters, spaces and punctuation, and of its lang
 words. Menus, keyword lists, shouting and markup do not. Each text's two histograms are compared
 with those of the nearest language by Jensen-Shannon distance, provided that the text is long enough
 for them to mean something.
+
+The references are learned from the corpus itself, in which one page may have millions of copies. So
+the texts are dealt to a few panels, copies and most near copies to the same one, and each share of
+a reference is the median of the panels' shares.
 """
 
 from collections.abc import Iterator
@@ -34,6 +38,8 @@ MAX_LANGUAGES = 10_000
 
 _AROUND_WORDS = ".,;:!?\"'()"
 _SHARE_STEPS = 2000
+_PANELS = 9
+_PANEL_WINDOW_WORDS = 3
 # A date or an amount says nothing against a text, so digits are left out of the comparison.
 _COMPARED_CLASSES = [name for name in CHARACTER_CLASSES if name != "digit"]
 _FIELDS = (
@@ -92,73 +98,108 @@ def _char_counts(stats: TextStats) -> np.ndarray:
 
 
 def _tally(texts: pa.Array, limits: Limits) -> pa.Table:
-    """Of the texts that pass the base rules: each word's count, and the texts per class share."""
+    """Per panel of the texts that pass the base rules: words, and texts at each class share."""
     stats = TextStats(texts)
     passed = ~limits.base_failed(stats.n_words, stats.repeat_words()) & (stats.n_words > 0)
-    words = _plain_words(stats)
-    counts = np.bincount(stats.words.codes[passed[stats.owners]], minlength=len(words))
+    panels = (stats.min_hashes(_PANEL_WINDOW_WORDS) % _PANELS).astype(np.int64)
+    counts = np.bincount((stats.words.codes * _PANELS + panels[stats.owners])[passed[stats.owners]])
+    cells = np.flatnonzero(counts)
+    words = {
+        "item": _plain_words(stats).take(cells // _PANELS),
+        "step": pa.nulls(len(cells), pa.int64()),
+        "panel": cells % _PANELS,
+        "n": counts[cells],
+    }
     steps = np.rint(_SHARE_STEPS * _shares(_char_counts(stats)[passed])).astype(np.int64)
-    names = pa.array(_COMPARED_CLASSES * len(steps), pa.string())
-    return pa.concat_tables(
-        [
-            pa.table({"item": words, "step": pa.nulls(len(words), pa.int64()), "n": counts}),
-            pa.table({"item": names, "step": steps.ravel(), "n": np.ones(steps.size, np.int64)}),
-        ]
-    )
-
+    classes = {
+        "item": pa.array(_COMPARED_CLASSES * len(steps), pa.string()),
+        "step": steps.ravel(),
+        "panel": panels[passed].repeat(len(_COMPARED_CLASSES)),
+        "n": np.ones(steps.size, np.int64),
+    }
+    return pa.concat_tables([pa.table(words), pa.table(classes)])
 
-def learn_references(
-    docs: DataFrame,
-    text: str = "text",
-    lang: str = "lang",
-    common_words: int = 32,
-    min_texts: int = 10,
-    limits: Limits = Limits(),
-) -> list[Reference]:
-    """Profile each language from all of its texts that pass the base rules.
 
-    Character shares are medians over the texts, so junk or copies among them hardly matter. A
-    language needs `min_texts` texts. Those of null language are profiled like one more language.
-    """
+def _tallies(texts: DataFrame, limits: Limits) -> DataFrame:
+    """Per `lang`, each panel's `counts` of an `item`: a word, or a class at the share `step`."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches, 16 * MIB):
             codes = batch["lang"].dictionary_encode(null_encoding="encode")
             for code, name in enumerate(codes.dictionary):
-                texts = batch["text"].filter(pc.equal(codes.indices, code))
-                parts = pa.concat_tables(_tally(part, limits) for part in slices(texts))
-                sums = parts.group_by(["item", "step"], use_threads=False).aggregate([("n", "sum")])
+                own = batch["text"].filter(pc.equal(codes.indices, code))
+                parts = pa.concat_tables(_tally(part, limits) for part in slices(own))
+                cells = parts.group_by(["item", "step", "panel"], use_threads=False)
+                sums = cells.aggregate([("n", "sum")])
                 yield from sums.append_column("lang", pa.repeat(name, len(sums))).to_batches()
 
-    texts = docs.select(as_text(lang).alias("lang"), as_text(text).alias("text"))
-    tallies = stored(
-        texts.mapInArrow(tally, "item string, step long, n_sum long, lang string")
+    sums = (F.sum(F.when(F.col("panel") == panel, F.col("n_sum"))) for panel in range(_PANELS))
+    return stored(
+        texts.mapInArrow(tally, "item string, step long, panel long, n_sum long, lang string")
         .groupBy("lang", "item", "step")
-        .agg(F.sum("n_sum").alias("n"))
-        .where(F.col("n") > 0)
+        .agg(F.array(*sums).alias("counts"))
     )
-    words = tallies.where(F.col("step").isNull())
-    medians = (
-        tallies.where(F.col("step").isNotNull())
+
+
+def _class_medians(classes: DataFrame, min_texts: int) -> DataFrame:
+    """Per language of enough texts, each class's share in the median text of the median panel."""
+    return (
+        classes.select("lang", "item", "step", F.posexplode("counts").alias("panel", "n"))
+        .where(F.col("n") > 0)
+        .groupBy("lang", "item", "panel")
+        .agg(F.percentile("step", 0.5, F.col("n")).alias("step"), F.sum("n").alias("texts"))
         .groupBy("lang", "item")
-        .agg(F.percentile("step", 0.5, F.col("n")).alias("median"), F.sum("n").alias("texts"))
+        .agg(F.median("step").alias("step"), F.sum("texts").alias("texts"))
         .where(F.col("texts") >= min_texts)
         .groupBy("lang")
         .pivot("item", _COMPARED_CLASSES)
-        .max("median")
+        .max("step")
     )
-    lettered = words.where(F.col("item").rlike(r"\p{L}"))
-    common = top_per_key(lettered, ["lang"], [F.desc("n"), "item"], common_words)
-    common = common.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("item", "n"))))
-    common, totals = (
-        dict(collect_at_most(rows, MAX_LANGUAGES, "languages"))
-        for rows in (common, words.groupBy("lang").sum("n"))
+
+
+def _common_words(words: DataFrame, count: int) -> DataFrame:
+    """Per language, the words with the highest share that over half of its panels reach."""
+    sums = F.array(*(F.sum(F.col("counts")[panel]) for panel in range(_PANELS)))
+    totals = collect_at_most(words.groupBy("lang").agg(sums), MAX_LANGUAGES, "languages")
+    totals = words.sparkSession.createDataFrame(totals, "name string, totals array<long>")
+    shares = F.sort_array(F.zip_with("counts", "totals", lambda n, total: n / total), asc=False)
+    median = shares[F.shiftright(F.size(F.array_compact("totals")), 1)]
+    spread = (
+        words.join(F.broadcast(totals), F.col("lang").eqNullSafe(F.col("name")))
+        .select("lang", "item", median.alias("share"))
+        .where(F.col("share").isNotNull() & F.col("item").rlike(r"\p{L}"))
+    )
+    common = top_per_key(spread, ["lang"], [F.desc("share"), "item"], count)
+    return common.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("item", "share"))))
+
+
+def learn_references(
+    docs: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    common_words: int = 32,
+    min_texts: int = 10,
+    limits: Limits = Limits(),
+) -> list[Reference]:
+    """Profile each language from all of its texts that pass the base rules.
+
+    All shares are medians, so scattered junk hardly matters, and neither does a group of copies
+    that outnumbers the rest of its language. A language needs `min_texts` texts. Those of null
+    language are profiled like one more language, and no rows give no references.
+    """
+    texts = docs.select(as_text(lang).alias("lang"), as_text(text).alias("text"))
+    tallies = _tallies(texts, limits)
+    classes, words = tallies.where(F.isnotnull("step")), tallies.where(F.isnull("step"))
+    medians, common = (
+        collect_at_most(rows, MAX_LANGUAGES, "languages")
+        for rows in (_class_medians(classes, min_texts), _common_words(words, common_words))
     )
-    references = []
-    for name, *steps in collect_at_most(medians, MAX_LANGUAGES, "languages"):
-        counts = dict(common.get(name, []))
-        shares = np.array([*counts.values(), totals[name] - sum(counts.values())]) / totals[name]
-        references.append(Reference(name, np.divide(steps, sum(steps) or 1), list(counts), shares))
+    references, common = [], dict(common)
+    for name, *steps in medians:
+        own = dict(common.get(name, []))
+        shares = np.array([*own.values(), max(1 - sum(own.values()), 0)])
+        char_shares = np.divide(steps, sum(steps) or 1)
+        references.append(Reference(name, char_shares, list(own), shares / shares.sum()))
     return sorted(references, key=lambda reference: (reference.lang is None, reference.lang))
 
 

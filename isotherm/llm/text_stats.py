@@ -5,12 +5,14 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from isotherm.llm.arrays import Words, bounds_of, owners_of, pair_codes, raw_bytes, row_sums
 
 WINDOW_WORDS = 5
 
 _STRETCH = 2**19
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # Classes of characters: first those given by their members, then those given by Unicode category.
 _BY_MEMBER = {
@@ -102,6 +104,22 @@ class TextStats:
         covered[starts[:, None] + np.arange(WINDOW_WORDS)] = True
         return row_sums(covered, self.n_words)
 
+    def min_hashes(self, window_words: int) -> np.ndarray:
+        """The least hash of a window of words, which near copies tend to share.
+
+        Texts that are shorter than a window all get the same value.
+        """
+        distinct = self.words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        words = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64)[self.words.codes]
+        windows = np.zeros(max(len(words) - window_words + 1, 0), np.uint64)
+        for start in range(window_words):
+            windows = (windows ^ words[start : start + len(windows)]) * _MIXER
+        owners = self.owners[: len(windows)]
+        inside = owners == self.owners[window_words - 1 :]
+        least = np.full(len(self.n_words), np.iinfo(np.uint64).max, np.uint64)
+        np.minimum.at(least, owners[inside], windows[inside])
+        return least
+
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """The lines that have a word, and those of them that equal an earlier line."""
         lines = Words.of_lists(pc.split_pattern(self._texts, "\n"))

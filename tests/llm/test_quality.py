@@ -82,6 +82,23 @@ def test_references_describe_the_prose_and_not_the_junk(references):
     assert np.count_nonzero(references[0].char_shares) == 4
 
 
+@pytest.mark.parametrize("lang", ["ka", None])
+def test_a_mass_of_copies_and_near_copies_does_not_become_the_reference(spark, lang):
+    clean, menu = [prose(seed) for seed in range(100)], junk(0)[3].replace(" ", " | ")
+    texts = [*clean, *[menu] * 150, *(f"{menu} | page{number}" for number in range(150))]
+    docs = documents(spark, texts, langs=[lang] * len(texts))
+    references = quality_rules.learn_references(docs, common_words=4)
+    assert [known.common_words for known in references] == [["ka", "ni", "sha", "to"]]
+    kept = quality_rules.apply_rules(docs, references).where("kept").collect()
+    assert sorted(row.text for row in kept) == sorted(clean)
+
+
+def test_a_min_hash_depends_on_its_own_text_alone():
+    alone = [TextStats(pa.array([text], pa.string())).min_hashes(3)[0] for text in ODD_TEXTS]
+    assert TextStats(pa.array(ODD_TEXTS)).min_hashes(3).tolist() == alone
+    assert alone[0] == alone[3] != alone[4]
+
+
 def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):
     clean = [prose(90 + words, words, lang) for words in (10, 40, 3000) for lang in ("ka", "ül")]
     too_short_to_compare = "# A | B | C | D | E | F"
