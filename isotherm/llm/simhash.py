@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from isotherm.filesystem import unique_name
 from isotherm.llm.arrays import row_sums
 from isotherm.llm.components import connected_components
+from isotherm.llm.lookups import look_up
 from isotherm.llm.tasks import MIB, gathered, per_text, stored, type_of
 
 BITS = 64
@@ -161,6 +162,22 @@ def spanning_links(
     return in_order.mapInArrow(link, "a long, b long").distinct()
 
 
+def _stored_prints(docs: DataFrame, key: Column, text: str, shingle_words: int) -> DataFrame:
+    bits = fingerprint(text, shingle_words)
+    return stored(docs.select(key.alias("key"), bits.alias("fingerprint")))
+
+
+def _members(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Per distinct `fingerprint`: its `least` key, its `uses` and the `root` of its component."""
+    distinct = stored(
+        prints.groupBy("fingerprint").agg(F.min("key").alias("least"), F.count("*").alias("uses"))
+    )
+    roots = connected_components(spanning_links(distinct, max_distance))
+    return distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        *distinct.columns, F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     key: str = "doc_id",
@@ -175,15 +192,13 @@ def near_duplicates(
     count in full. Every row gives one row, repeated ones too. A null key names no component unless
     it has no other. Other columns are ignored, and no rows give no rows.
     """
-    prints = stored(
-        docs.select(F.col(key).alias("key"), fingerprint(text, shingle_words).alias("fingerprint"))
-    )
-    roots = connected_components(spanning_links(prints, max_distance))
-    members = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "key", "fingerprint", F.coalesce("root", "fingerprint").alias("root")
+    prints = _stored_prints(docs, F.col(key), text, shingle_words)
+    members = stored(_members(prints, max_distance))
+    names = members.groupBy("root").agg(
+        F.min("least").alias("component_id"), F.count("*").alias("uses")
     )
-    names = members.groupBy("root").agg(F.min("key").alias("component_id"))
-    return members.join(stored(names), "root").select(
+    named = look_up(members.drop("least"), stored(names), "root").drop("root")
+    return look_up(prints, stored(named), "fingerprint").select(
         F.col("key").alias(key), "fingerprint", "component_id"
     )
 
@@ -204,11 +219,12 @@ def drop_near_duplicates(
     # With the very type that it has when read back, the window and the join share one shuffle.
     as_stored = f"struct<is_null:boolean,key:{type_of(docs, key)},text:bigint>"
     rows = docs.withColumn(identity, F.struct(F.isnull(key), key, F.xxhash64(text)).cast(as_stored))
-    groups = near_duplicates(rows, identity, text, shingle_words, max_distance)
+    members = _members(_stored_prints(rows, F.col(identity), text, shingle_words), max_distance)
+    staying = members.groupBy("root").agg(F.min("least").alias(identity))
     first = F.row_number().over(Window.partitionBy(identity).orderBy(identity))
     return (
         rows.withColumn(copy, first)
         .where(F.col(copy) == 1)
-        .join(groups.where(F.col(identity) == F.col("component_id")), identity, "left_semi")
+        .join(staying, identity, "left_semi")
         .drop(identity, copy)
     )
