@@ -76,7 +76,7 @@ def classify(measured: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add or replace `score`, the probability of label 1, and `predicted`, which is 1 from 0.5 on.
 
     The score depends on the `features` alone. Every row gives one row, so repeated rows score
-    alike, and null and empty texts get the score of a text without words.
+    alike. Null and empty texts, and null `features`, get the score of a text without words.
     """
     shared = Shared(measured.sparkSession, model)
 
@@ -84,5 +84,6 @@ def classify(measured: DataFrame, model: AdditiveModel) -> DataFrame:
     def add_terms(features: pa.Array) -> pa.Array:
         return pa.array(shared.value.predict(_matrix(features)))
 
-    scored = measured.withColumn("score", add_terms("features"))
+    wordless = F.array_repeat(F.lit(0.0), len(FEATURES))
+    scored = measured.withColumn("score", add_terms(F.coalesce("features", wordless)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -154,6 +154,15 @@ def test_every_odd_text_is_scored_from_a_bounded_sample(spark):
     assert [row.predicted for row in rows[len(ODD_TEXTS) :]] == [0] * 5
 
 
+def test_null_features_score_like_an_empty_text(spark):
+    features = np.random.default_rng(0).random((200, len(quality_classifier.FEATURES)))
+    model = AdditiveModel.fit(features, features[:, 0].round(), cycles=5)
+    measured = quality_classifier.with_features(documents(spark, ["", prose(0)]))
+    measured = measured.withColumn("features", F.when(F.col("doc_id") == 0, F.col("features")))
+    empty, unmeasured = quality_classifier.classify(measured, model).collect()
+    assert empty.score == unmeasured.score
+
+
 def test_labelled_quality_is_recovered(spark, sample):
     labels = queries.read_table(spark, sample, "labels")
     held_out = queries.quality_scores(spark, sample).where("held_out")
