@@ -34,9 +34,19 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 def as_binary(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """Each row's values as their raw bytes."""
-    bounds = pa.array(bounds_of(lengths) * values.itemsize, pa.int32())
-    buffers = [None, bounds.buffers()[1], pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+    return cut_at(values, bounds_of(lengths) * values.itemsize)
+
+
+def cut_at(data: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of `data` from each of the `bounds` to the next, without a copy."""
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def strung_together(parts: pa.Array, codes: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """For each row, the bytes of the `parts` that its `codes` name, end to end."""
+    _, bounds, data = parts.take(codes).buffers()
+    return cut_at(data, np.frombuffer(bounds, np.int32, len(codes) + 1)[bounds_of(lengths)])
 
 
 def list_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -98,7 +108,8 @@ def pack(numbers: np.ndarray) -> bytes:
         widths += numbers >= least
     parts = [len(numbers).to_bytes(8, "little"), widths.tobytes()]
     for width in range(1, int(widths.max(initial=0)) + 1):
-        parts.append(numbers[widths == width].view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
+        chosen = numbers.compress(widths == width)
+        parts.append(chosen.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
     return zstandard.compress(b"".join(parts), 1)
 
 
@@ -109,8 +120,8 @@ def unpack(packed: bytes) -> np.ndarray:
     widest = int(widths.max(initial=0))
     numbers = np.zeros(len(widths), np.int32 if widest < 4 else np.int64)
     for width in range(1, widest + 1):
-        places = widths == width
-        planes, data = np.split(data, [width * np.count_nonzero(places)])
+        places = np.flatnonzero(widths == width)
+        planes, data = np.split(data, [width * len(places)])
         planes = enumerate(planes.reshape(width, -1))
         numbers[places] = sum(plane.astype(numbers.dtype) << 8 * at for at, plane in planes)
     return numbers

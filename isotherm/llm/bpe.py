@@ -4,9 +4,14 @@ Merging pairs is the costly part of BPE, and a corpus has few distinct words for
 splits the texts, each distinct word of the whole corpus is encoded once, and its ids are joined
 back to the positions where it stands. Positions are kept per block of documents (see `blocks`), so
 that even the commonest word enters the join only once per block.
+
+Those entries still far outnumber the documents. So both sides of the join are dealt to shards by a
+hash of the word, and travel as one row per shard in place of one per word.
 """
 
+import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import (
-    Words,
     as_binary,
     as_lists,
     bounds_of,
@@ -23,13 +27,29 @@ from isotherm.llm.arrays import (
     list_values,
     raw_bytes,
     row_sums,
+    strung_together,
     unpack,
 )
 from isotherm.llm.blocks import task_of, word_blocks
-from isotherm.llm.tasks import MIB, gathered, map_heavy, release_memory, slices, stored, type_of
-from isotherm.llm.tokenizer import TOKEN, WordTokenizer, ids_in_place, split_words
+from isotherm.llm.tasks import (
+    MIB,
+    Batches,
+    as_text,
+    cogroup_heavy,
+    gathered,
+    map_heavy,
+    release_memory,
+    slices,
+    stored,
+    type_of,
+)
+from isotherm.llm.tokenizer import TOKEN, WordTokenizer
 
-_BUNDLES = "block long, slots array<int>, sizes array<int>, ids array<int>"
+# `words` are joined by spaces. `slots` are their places in a block's dictionary, and `sizes` their
+# numbers of `ids`. All three are raw numbers of the type `TOKEN`.
+_ENTRIES = "shard long, words string, sizes binary, ids binary"
+_REQUESTS = "shard long, words string, block long, slots binary"
+_BUNDLES = "block long, slots binary, sizes binary, ids binary"
 _DOCS_AT_ONCE = 256
 
 
@@ -43,42 +63,74 @@ def word_table(words: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     return map_heavy(words.select("word").distinct(), add_ids, "word string, ids array<int>")
 
 
-def _bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the words that a task holds for one block into one row, which travels lighter."""
+def _numbers_of(raw: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, sizes = raw_bytes(raw if isinstance(raw, pa.Array) else raw.combine_chunks())
+    return data.view(TOKEN), sizes // TOKEN.itemsize
+
+
+def _bundled(word_ids: pa.BinaryArray, words: np.ndarray) -> dict[str, pa.Array]:
+    """The `sizes` and `ids` of rows that hold so many `words` each."""
+    ids, sizes = _numbers_of(word_ids)
+    return {
+        "sizes": as_binary(sizes.astype(TOKEN), words),
+        "ids": as_binary(ids, row_sums(sizes, words)),
+    }
+
+
+def _unbundled(rows: pa.Table) -> pa.BinaryArray:
+    """The ids of each word of `rows`."""
+    return as_binary(_numbers_of(rows["ids"])[0], _numbers_of(rows["sizes"])[0])
+
+
+def _deal(words: pa.Array, shards: int) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray]:
+    """Rows of a `shard` and its `words`, the places that these came from, and each row's count."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    shard = np.fromiter(map(zlib.crc32, spellings), np.int64, len(words)) % shards
+    places = np.asarray(pc.sort_indices(shard), TOKEN)
+    used, counts = np.unique(shard, return_counts=True)
+    listed = pc.binary_join(as_lists(words.take(places), counts), " ")
+    return {"shard": pa.array(used), "words": listed}, places, counts
+
+
+def _deal_table(batches: Batches, shards: int) -> Batches:
     for batch in gathered(batches, 16 * MIB):
-        batch = batch.sort_by([("block", "ascending"), ("slot", "ascending")])
-        blocks, words = np.unique(batch["block"], return_counts=True)
-        sizes = list_lengths(batch["ids"])
-        yield pa.record_batch(
-            {
-                "block": blocks,
-                "slots": as_lists(batch["slot"], words),
-                "sizes": as_lists(sizes.astype(np.int32), words),
-                "ids": as_lists(batch["ids"].flatten(), row_sums(sizes, words)),
-            }
-        )
-
-
-def _fill_block(block: pa.Table, bundles: pa.Table) -> pa.Table:
+        rows, places, counts = _deal(batch["word"], shards)
+        ids = as_binary(list_values(batch["ids"]).astype(TOKEN), list_lengths(batch["ids"]))
+        yield pa.record_batch({**rows, **_bundled(ids.take(places), counts)})
+
+
+def _deal_dictionaries(batches: Batches, shards: int) -> Batches:
+    for batch in batches:
+        for block, words in zip(batch["block"], batch["words"]):
+            rows, places, counts = _deal(words.values, shards)
+            origin = {"block": pa.repeat(block, len(counts)), "slots": as_binary(places, counts)}
+            yield pa.record_batch({**rows, **origin})
+
+
+def _join_shard(requests: pa.Table, entries: pa.Table) -> Batches:
+    """Give the words that each block has in a shard their ids from the word table."""
+    wanted, known = (
+        pc.split_pattern(rows["words"].combine_chunks(), " ") for rows in (requests, entries)
+    )
+    word_ids = _unbundled(entries).take(pc.index_in(wanted.flatten(), known.flatten()))
+    found = _bundled(word_ids, list_lengths(wanted))
+    origin = {name: requests[name].combine_chunks() for name in ("block", "slots")}
+    yield pa.record_batch({**origin, **found})
+
+
+def _fill_block(block: pa.Table, bundles: pa.Table) -> Batches:
     """Replace each word of a block's documents by its ids."""
-    word_ids = as_lists(list_values(bundles["ids"]), list_values(bundles["sizes"]))
-    rows_of_slots = np.argsort(list_values(bundles["slots"])).astype(np.int32)
+    word_ids = _unbundled(bundles).take(np.argsort(_numbers_of(bundles["slots"])[0]))
     keys, lengths = block["docs"][0].values, list_values(block["lengths"])
     slots, bounds = unpack(block["codes"][0].as_buffer()), bounds_of(lengths)
 
     def filled(start: int) -> pa.RecordBatch:
         end = min(start + _DOCS_AT_ONCE, len(keys))
-        codes = rows_of_slots[slots[bounds[start] : bounds[end]]]
-        ids = ids_in_place(word_ids, codes, lengths[start:end])
-        tokens = as_binary(list_values(ids).astype(TOKEN), list_lengths(ids))
+        tokens = strung_together(word_ids, slots[bounds[start] : bounds[end]], lengths[start:end])
         return pa.record_batch({"key": keys[start:end], "tokens": tokens})
 
     release_memory()
-    return pa.Table.from_batches(map(filled, range(0, len(keys), _DOCS_AT_ONCE)))
-
-
-def _slots(blocks: DataFrame) -> DataFrame:
-    return blocks.select("block", F.posexplode("words").alias("slot", "word"))
+    return map(filled, range(0, len(keys), _DOCS_AT_ONCE))
 
 
 def encode_in_waves(
@@ -93,23 +145,23 @@ def encode_in_waves(
 
     A caller that stores one part after the other needs shuffle space for only one of them.
     """
-    blocks = word_blocks(docs, F.col(key), split_words(text), Words.of_lists, block_bytes)
-    words = stored(word_table(_slots(blocks), tokenizer))
+    blocks = word_blocks(docs, F.col(key), as_text(text), tokenizer.splitter(), block_bytes)
+    wave = task_of("block") % waves
+    blocks_in_wave = dict(blocks.groupBy(wave).count().collect()) or {0: 1}
+    # With as many shards as blocks, a shard holds about one dictionary's worth of words at most.
+    shards = sum(blocks_in_wave.values())
+    words = word_table(blocks.select(F.explode("words").alias("word")), tokenizer)
+    entries = stored(map_heavy(words, partial(_deal_table, shards=shards), _ENTRIES))
 
     def encoded(some: DataFrame) -> DataFrame:
-        filled = _slots(some).join(words, "word").select("block", "slot", "ids")
-        bundles = map_heavy(filled, _bundle_by_block, _BUNDLES)
-        return (
-            some.drop("words")
-            .groupBy("block")
-            .cogroup(bundles.groupBy("block"))
-            .applyInArrow(_fill_block, f"key {type_of(docs, key)}, tokens binary")
-            .withColumnRenamed("key", key)
-        )
+        deal = partial(_deal_dictionaries, shards=shards)
+        requests = map_heavy(some.select("block", "words"), deal, _REQUESTS)
+        bundles = cogroup_heavy(requests, entries, "shard", _join_shard, _BUNDLES)
+        schema = f"key {type_of(docs, key)}, tokens binary"
+        filled = cogroup_heavy(some.drop("words"), bundles, "block", _fill_block, schema)
+        return filled.withColumnRenamed("key", key)
 
-    wave = task_of("block") % waves
-    in_use = sorted(number for (number,) in blocks.select(wave).distinct().collect())
-    return [encoded(blocks.where(wave == number)) for number in in_use or [0]]
+    return [encoded(blocks.where(wave == number)) for number in sorted(blocks_in_wave)]
 
 
 def encode(
@@ -123,35 +175,31 @@ def encode(
     return encode_in_waves(docs, tokenizer, 1, key, text)[0]
 
 
-def _ids_of(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, sizes = raw_bytes(tokens)
-    return data.view(TOKEN), sizes // TOKEN.itemsize
-
-
-def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put a row for each id ahead of the first row of the task that uses it."""
-    announced = np.array([], np.int64)
+def _announce_ids(batches: Batches, id_limit: int) -> Batches:
+    """Put a row for each id below `id_limit` ahead of the first row of the task that uses it."""
+    is_new = np.arange(id_limit + 1) < id_limit
     for batch in batches:
-        new = np.setdiff1d(pc.unique(_ids_of(batch["tokens"])[0]), announced).astype(np.int64)
-        announced = np.concatenate([announced, new])
+        used = _numbers_of(batch["tokens"])[0]
+        new = np.unique(used[is_new.take(used, mode="clip")]).astype(np.int64)
+        is_new[new] = False
         yield batch.take(pa.nulls(len(new), pa.int32())).append_column("id", pa.array(new))
         yield batch.append_column("id", pa.nulls(len(batch), pa.int64()))
 
 
-def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spell_out(batches: Batches, id_limit: int) -> Batches:
     """Note the piece that was joined to each announced id, and put the pieces in place."""
-    ids, pieces = pa.array([], pa.uint32()), pa.array([], pa.string())
+    # Each piece is kept with a space before it. Unknown ids lead to the first, which is empty.
+    pieces, places = pa.array([""]), np.zeros(id_limit + 1, np.int32)
 
     def spelt(tokens: pa.Array) -> pa.Array:
-        used, lengths = _ids_of(tokens)
-        placed = pieces.take(pc.index_in(used, ids).to_numpy())
-        known = row_sums(np.asarray(placed.is_valid()), lengths)
-        return pc.binary_join(as_lists(placed.drop_null(), known), " ")
+        used, lengths = _numbers_of(tokens)
+        spaced = strung_together(pieces, places.take(used, mode="clip"), lengths)
+        return pc.binary_replace_slice(spaced, 0, 1, b"").view(pa.string())
 
     for batch in batches:
-        joined, rows = batch.filter(batch["id"].is_valid()), batch.filter(batch["id"].is_null())
-        ids = pa.concat_arrays([ids, joined["id"].cast(ids.type)])
-        pieces = pa.concat_arrays([pieces, joined["piece"]])
+        joined, rows = batch.filter(batch["piece"].is_valid()), batch.filter(batch["id"].is_null())
+        places[np.asarray(joined["id"])] = len(pieces) + np.arange(len(joined))
+        pieces = pa.concat_arrays([pieces, pc.binary_replace_slice(joined["piece"], 0, 0, " ")])
         if len(rows):
             texts = pa.concat_arrays([spelt(part) for part in slices(rows["tokens"])])
             yield pa.record_batch({"row": rows["row"], "text": texts})
@@ -172,9 +220,11 @@ def decode(
     row = F.struct(*(encoded[f"`{name}`"].alias(f"c{at}") for at, name in enumerate(others)))
     rows = encoded.select((row if others else F.lit(0)).alias("row"), F.col(tokens).alias("tokens"))
     row_field = f"row {type_of(rows, 'row')}"
-    announced = map_heavy(rows, _announce_ids, f"{row_field}, tokens binary, id long")
+    announce = partial(_announce_ids, id_limit=tokenizer.id_limit)
+    spell_out = partial(_spell_out, id_limit=tokenizer.id_limit)
+    announced = map_heavy(rows, announce, f"{row_field}, tokens binary, id long")
     joined = announced.join(F.broadcast(tokenizer.pieces(encoded.sparkSession)), "id", "left")
-    decoded = map_heavy(joined, _spell_out, f"{row_field}, text string")
+    decoded = map_heavy(joined, spell_out, f"{row_field}, text string")
     return decoded.select(
         *(F.col("row")[f"c{at}"].alias(name) for at, name in enumerate(others)),
         F.col("text").alias(text),

@@ -1,12 +1,17 @@
 """How the operators hand work to Spark tasks while keeping memory and scratch space bounded."""
 
 import ctypes
+import itertools
 import platform
+import threading
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +25,8 @@ MAX_SHARED_BYTES = 256 * MIB
 
 Batches = Iterator[pa.RecordBatch]
 
+_PATIENCE_SECONDS = 0.5
+_READ_AHEAD_BYTES = 8 * MIB
 _FOR_BULKY_ROWS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * MIB),
@@ -65,17 +72,73 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+def _reading_on(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """The results of `task`. While one is slow to leave, more of the `batches` are taken in.
+
+    Spark sends input ahead over the connection that also carries the results. Once unread input
+    overfills it, it can stall in both directions, and a worker that only waits to write hangs for
+    good. The wait doubles with each portion held, so a slow next step costs little memory.
+    """
+    ahead = deque()
+
+    def inputs() -> Batches:
+        while (batch := ahead.popleft() if ahead else next(batches, None)) is not None:
+            yield batch
+
+    def read_until(sent: threading.Event) -> None:
+        held = sum(batch.nbytes for batch in ahead)
+        while not sent.wait(_PATIENCE_SECONDS * 2 ** min(held // _READ_AHEAD_BYTES, 7)):
+            goal = held + _READ_AHEAD_BYTES
+            while held < goal and (batch := next(batches, None)) is not None:
+                ahead.append(batch)
+                held += batch.nbytes
+
+    with ThreadPoolExecutor(1) as reader:
+        for result in task(inputs()):
+            reading = reader.submit(read_until, sent := threading.Event())
+            try:
+                yield result
+            finally:
+                sent.set()
+            reading.result()
+
+
 def map_heavy(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a task that needs much memory. It starts and ends with none to spare."""
+    """`mapInArrow` for a task with bulky data. It starts and ends with no memory to spare."""
 
     def run(batches: Batches) -> Batches:
         release_memory()
-        yield from task(batches)
+        yield from _reading_on(task, iter(batches))
         release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def cogroup_heavy(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    combine: Callable[[pa.Table, pa.Table], Batches],
+    schema: str,
+) -> DataFrame:
+    """`cogroup` on a numeric `key` without nulls, with the safeguards of `map_heavy`."""
+
+    def runs(batches: Batches) -> Batches:
+        for batch in batches:
+            _, starts, counts = np.unique(batch[key], return_index=True, return_counts=True)
+            yield from map(batch.slice, starts, counts)
+
+    def task(batches: Batches) -> Batches:
+        for _, parts in itertools.groupby(runs(batches), lambda run: run[key][0].as_py()):
+            rows = pa.Table.from_batches(parts)
+            is_left = rows["is_left"]
+            yield from combine(rows.filter(is_left), rows.filter(pc.invert(is_left)))
+
+    left, right = left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))
+    both = left.unionByName(right, allowMissingColumns=True)
+    return map_heavy(both.repartition(key).sortWithinPartitions(key), task, schema)
+
+
 def type_of(rows: DataFrame, column: str) -> str:
     """A column's type as DDL, to declare it in the output of a task."""
     return rows.select(column).schema[0].dataType.simpleString()

@@ -2,29 +2,43 @@
 
 import os
 import re
-from collections.abc import Iterator
-from functools import cached_property
+import string
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from isotherm.llm.arrays import Words, as_lists, dense_codes, list_lengths, row_sums
-from isotherm.llm.tasks import Shared, as_text
+from isotherm.llm.arrays import (
+    Words,
+    as_lists,
+    bounds_of,
+    cut_at,
+    dense_codes,
+    list_lengths,
+    raw_bytes,
+    row_sums,
+)
+from isotherm.llm.tasks import Shared, slices
 
 DEFAULT_FILE = "word_bpe_49k.json"
 # A `tokens` column holds the raw bytes of ids of this type, as trainers read them.
 TOKEN = np.dtype("<u4")
 
-# Words end at white space, and where one of these marks follows one of these letters.
-_LETTER, _MARK = "[A-Za-z]", "[.,;:!?]"
-# A finer cut, which leaves fewer distinct words: before all ASCII punctuation but ' and |.
-_FINER_CUT = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{}~])"
+# Words end at white space, and where ASCII punctuation other than ' and | follows a Latin letter.
+_LETTER, _MARK = "[A-Za-zÀ-ÖØ-öø-ÿ]", r"[!-&(-/:-@\[-`{}~]"
+_FINER_CUT = f"({_LETTER})({_MARK})"
+_IS_SPACE, _IS_MARK = 1, 2
+_BYTE_KINDS = bytes(
+    _IS_SPACE * (char in string.whitespace) + _IS_MARK * bool(re.match(_MARK, char))
+    for char in map(chr, range(256))
+)
+_IS_LETTER = np.array([bool(re.match(_LETTER, char)) for char in map(chr, range(256))])
 _REMEMBERED_WORDS = 2**20
 _PROBE = ("It's  twoWords\there, Ölé\n42.", ["It's", "twoWords", "here", ",", "Ölé", "42."])
 _WORDS_PER_CALL = 256
@@ -33,9 +47,37 @@ _SIMPLE_SCRIPTS = range(0x530)
 _ID_LISTS = pa.list_(pa.int32())
 
 
-def split_words(text: Column | str) -> Column:
-    """The stretches of a text that a `WordTokenizer` encodes independently of each other."""
-    return F.split(as_text(text), rf"\s+|(?={_MARK})(?<={_LETTER})")
+def _follow_letters(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which `places` in UTF-8 come after a letter. À to ÿ are 0xC3, then their number less 0x40."""
+    last, lead = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
+    return np.where(lead == 0xC3, _IS_LETTER[last | 0x40], _IS_LETTER[last])
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """All words of `texts`, each with the white space before it, and how many each text has."""
+    data, sizes = raw_bytes(texts)
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    is_space, marks = kinds == _IS_SPACE, np.flatnonzero(kinds == _IS_MARK)
+    is_cut, text_bounds = np.zeros(len(data) + 1, bool), bounds_of(sizes)
+    is_cut[1:-1] = is_space[1:] > is_space[:-1]
+    is_cut[marks] = _follow_letters(data, marks)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_at(data, cuts), np.diff(np.searchsorted(cuts, text_bounds))
+
+
+def split_words(texts: pa.Array, caseless: str | None = None) -> Words:
+    """The stretches of `texts` that a `WordTokenizer` encodes independently of each other.
+
+    Words that match the pattern `caseless` get a to z in place of A to Z. Null has no words.
+    """
+    stretches, lengths = zip(*map(_stretches, slices(texts)))
+    spelt = pa.chunked_array(stretches).dictionary_encode().combine_chunks()
+    words = pc.ascii_ltrim_whitespace(spelt.dictionary.cast(pa.string()))
+    if caseless:
+        words = pc.if_else(pc.match_substring_regex(words, caseless), pc.ascii_lower(words), words)
+    codes, distinct = dense_codes(words)
+    return Words(distinct, codes[np.asarray(spelt.indices)], np.concatenate(lengths))
 
 
 def ids_in_place(word_ids: pa.ListArray, codes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -65,6 +107,8 @@ class _PlainWords:
             if len(parts) == 1 and parts[0][-1] + suffix in ids:
                 self._spelling[ord(letter)] = parts[0]
         self.pattern = f"^[{''.join(map(chr, self._spelling))}]+$"
+        capitals, small = string.ascii_uppercase, string.ascii_lowercase
+        self.ignores_case = capitals.translate(self._spelling) == small.translate(self._spelling)
         # The words come once each, so the model's own cache would only cost time.
         tokenizer.model._resize_cache(0)
         self._model = Tokenizer(tokenizer.model)
@@ -115,10 +159,20 @@ class WordTokenizer:
     def _plain_words(self) -> _PlainWords:
         return _PlainWords(self._tokenizer)
 
+    @cached_property
+    def id_limit(self) -> int:
+        """One more than the greatest id of the vocabulary."""
+        return max(self._tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+
     def _in_full(self, texts: list[str]) -> pa.ListArray:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([text.ids for text in encoded], _ID_LISTS)
 
+    def splitter(self) -> Callable[[pa.Array], Words]:
+        """`split_words`, with one spelling for words that differ only in capitals it ignores."""
+        plain = self._plain_words
+        return partial(split_words, caseless=plain.pattern if plain.ignores_case else None)
+
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, without added special tokens."""
         is_plain = np.asarray(pc.match_substring_regex(words, self._plain_words.pattern))

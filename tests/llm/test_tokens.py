@@ -16,9 +16,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 
 from isotherm.llm import bpe, packing, queries
-from isotherm.llm.tokenizer import DEFAULT_FILE, TextEncoder, WordTokenizer
+from isotherm.llm.tokenizer import DEFAULT_FILE, TextEncoder, WordTokenizer, ids_in_place
 from isotherm.session import changed_settings
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 
@@ -83,6 +84,44 @@ def test_the_word_table_has_each_word_once(spark, tokenizer, library):
     assert sorted(bpe.word_table(words, tokenizer).collect()) == expected
 
 
+def test_spellings_that_the_tokenizer_cannot_tell_apart_are_one_word(tokenizer):
+    words = tokenizer.splitter()(pa.array(["The the)\n THE", None, "Café, café-"]))
+    assert words.distinct.to_pylist() == ["the", ")", "café", ",", "-"]
+    assert words.codes.tolist() == [0, 0, 1, 0, 2, 3, 2, 4] and words.lengths.tolist() == [4, 0, 4]
+
+
+def test_capitals_stay_for_a_tokenizer_that_heeds_them(spark, library, tmp_path):
+    cased = Tokenizer.from_str(library.to_str())
+    cased.normalizer = NFC()
+    cased.save(str(tmp_path / "cased.json"))
+    words = WordTokenizer(spark, tmp_path / "cased.json").splitter()(pa.array(["The the"]))
+    assert words.distinct.to_pylist() == ["The", "the"]
+
+
+def test_split_texts_get_the_librarys_ids(tokenizer, library):
+    pairs = itertools.product(string.punctuation, repeat=2)
+    marked = [f"{a}A{a}{b}S É{a}\u0338 ×{b} ÷{a}" for a, b in pairs]
+    scripts = [f"{char}. A{char}, I{char}" for char in map(chr, range(0x2100))]
+    for texts in ([], [None], ["."], ["é", "."], jumbles(99), marked, scripts, ODD_TEXTS * 5):
+        words = tokenizer.splitter()(pa.array(texts, pa.string()))
+        encoded = ids_in_place(tokenizer.encode_words(words.distinct), words.codes, words.lengths)
+        assert encoded.to_pylist() == [ids_of(library, text) for text in texts]
+
+
+def test_the_join_does_not_make_a_row_of_each_word(spark, tokenizer, capsys):
+    bpe.encode(documents(spark, [prose(1), prose(2)]), tokenizer).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and "hashpartitioning(shard" in plan
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], [" "], [None] * 9 + ["a"], ["a", "b c", None]])
+def test_blocks_and_shards_may_be_without_words(spark, tokenizer, library, texts):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        parts = bpe.encode_in_waves(documents(spark, texts), tokenizer, waves=2, block_bytes=1)
+    expected = [(key, as_bytes(ids_of(library, text))) for key, text in enumerate(texts)]
+    assert sorted(row for part in parts for row in part.collect()) == expected
+
+
 def test_decoding_keeps_order_across_batches_and_other_columns(spark, tokenizer, library):
     lists = [[], [2**32 - 1], [10**6, 5, 6], *(ids_of(library, text) for text in jumbles(9))]
     rows = [(None, None), *enumerate(map(as_bytes, lists))] * 2
