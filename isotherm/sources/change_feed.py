@@ -1,8 +1,11 @@
 """The live change feed of the document store.
 
 The store answers `<url>/_changes?since=...&limit=...` with one page of changes. Spark tasks fetch
-the pages and land each as a file, and a file stream does the rest. Positions that are numbers are
+the pages and land them as files, and a file stream does the rest. Positions that are numbers are
 cut into ranges for several tasks. Opaque tokens can only be followed in order, by one task.
+
+Every file and every batch of the stream has a cost of its own, however few changes it holds. So
+only a short backlog lands page by page, and a longer one puts up to `pages_per_file` in each file.
 """
 
 import base64
@@ -11,6 +14,7 @@ import inspect
 import itertools
 import json
 import logging
+import math
 import re
 import time
 import urllib.parse
@@ -35,11 +39,14 @@ DEFAULTS = {
     "attempts": "inf",
     "connections": "8",
     "pages_per_landing": "200",
+    "pages_per_file": "200",
 }
 
 Position = int | str
 
 _LANDED = f"{ENERGY_CHANGES}, position string"
+# Files grow in size once a landing would have more of them than this.
+_FILES_PER_LANDING = 16
 
 log = logging.getLogger(__name__)
 
@@ -123,18 +130,19 @@ class LiveFeed:
         if (newest := self._folder.saved_number()) is not None and newest > number_of(since):
             self.position = self._last_position(self._folder / newest)
 
-    def changes(self, pages_per_batch: int = 1) -> DataFrame:
+    def changes(self, files_per_batch: int = 1) -> DataFrame:
         """A stream of the changes that have landed or will land."""
         landings = self._folder / "[!_]*"
-        return watch(self._spark, landings, ENERGY_CHANGES, files_per_batch=pages_per_batch)
+        return watch(self._spark, landings, ENERGY_CHANGES, files_per_batch=files_per_batch)
 
     def land(self) -> bool:
         """Fetch the next changes, and tell whether there were any."""
         if not (upcoming := self._store.page(self.position, 1)["results"]):
             return False
         staged = OwnFolder(self._folder, "_landing")
-        pages = self._fetched(upcoming[0]["seq"], self._store.head())
-        pages.write.option("maxRecordsPerFile", self._store.page_size).parquet(str(staged))
+        first, head = upcoming[0]["seq"], self._store.head()
+        per_file = self._pages_per_file(first, head) * self._store.page_size
+        self._fetched(first, head).write.option("maxRecordsPerFile", per_file).parquet(str(staged))
         if (reached := self._last_position(staged)) is None:
             staged.remove()
             return False
@@ -159,6 +167,14 @@ class LiveFeed:
         last = landed.agg(F.max_by("position", "seq")).first()[0]
         return None if last is None else parse_position(last)
 
+    def _pages_per_file(self, first: Position, head: Position) -> int:
+        """Goes by the most pages that the landing can have; gaps in the positions leave fewer."""
+        options = self._store.options
+        pages = (number_of(head) - number_of(first) + 1) / self._store.page_size
+        if not isinstance(head, int):
+            pages = min(pages, int(options["pages_per_landing"]))
+        return max(min(math.ceil(pages / _FILES_PER_LANDING), int(options["pages_per_file"])), 1)
+
     def _fetched(self, first: Position, head: Position) -> DataFrame:
         store, row_type = self._store, pa.struct(to_arrow_schema(StructType.fromDDL(_LANDED)))
         tasks, cuts, most_pages = 1, [self.position, head], int(store.options["pages_per_landing"])

@@ -2,10 +2,15 @@
 
 import io
 import json
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 from urllib.error import HTTPError, URLError
 
+import pyarrow.parquet as pq
 import pytest
 
 from isotherm.cli import main
@@ -38,6 +43,18 @@ def as_token(number: int) -> str:
     return f"{number}-token"
 
 
+@contextmanager
+def noted_pauses() -> Iterator[Mock]:
+    """Note and skip this thread's sleeps. Spark's background threads sleep too, and go on so."""
+    pause, sleep, own = Mock(), time.sleep, threading.get_ident()
+
+    def by_thread(seconds: float) -> None:
+        (pause if threading.get_ident() == own else sleep)(seconds)
+
+    with patch("time.sleep", by_thread):
+        yield pause
+
+
 def store_of(folder: Path, positions, **options) -> FileStore:
     (folder / "positions.json").write_text(json.dumps(list(positions)))
     return FileStore({"url": str(folder / "positions.json"), **options})
@@ -68,6 +85,22 @@ def test_catching_up_takes_the_whole_backlog_in_bounded_batches(spark, tmp_path)
     assert lake.read(ENERGY).select("seq").distinct().count() == 1800
 
 
+@pytest.mark.parametrize("position", [int, as_token], ids=["numbers", "tokens"])
+def test_a_long_backlog_takes_few_batches(spark, tmp_path, position):
+    store = store_of(tmp_path, map(position, range(1, 641)), page_size=10, connections=2)
+    lake, feed = scratch_lake(spark), LiveFeed(spark, store, tmp_path / "landed")
+    query = append_changes(lake, feed.changes(8), keep_copies=True).fed_by(feed).catch_up()
+    assert [batch.numInputRows for batch in query.recentProgress] == [320, 320]
+    assert sorted(row.seq for row in lake.read(ENERGY).collect()) == list(range(1, 641))
+
+
+def test_the_files_of_a_long_backlog_stay_bounded(spark, tmp_path):
+    store = store_of(tmp_path, range(1, 641), page_size=10, connections=1, pages_per_file=3)
+    LiveFeed(spark, store, tmp_path / "landed").catch_up()
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("landed/*/*.parquet")]
+    assert sorted(sizes) == [10, *[30] * 21]
+
+
 def test_the_command_polls_on_from_the_token_of_the_snapshot(spark, tmp_path, monkeypatch):
     lake, store = scratch_lake(spark), store_of(tmp_path, map(as_token, range(1, 13)))
     snapshot = spark.createDataFrame([("a", "1-a", 10, "{}")], ENERGY_DOCS)
@@ -88,7 +121,7 @@ def test_the_poller_pauses_only_when_there_was_nothing(spark, tmp_path):
         pauses_before_each_poll.append(pause.call_count)
         return len(pauses_before_each_poll) < 5
 
-    with patch("time.sleep") as pause:
+    with noted_pauses() as pause:
         feed.keep_landing(is_wanted)
     assert pauses_before_each_poll == [0, 0, 0, 1, 2] and pause.call_args.args == (5,)
 
@@ -112,7 +145,7 @@ def test_a_failed_poll_is_repeated_after_five_seconds():
     # The address and the login are made up for the test.
     store = Store({"url": "http://store.invalid/energy/", "user": "reader", "password": "made-up"})
     replies = [URLError("down"), io.BytesIO(b"{cut off"), io.BytesIO(b'{"results": []}')]
-    with patch("urllib.request.urlopen", side_effect=replies) as send, patch("time.sleep") as sleep:
+    with patch("urllib.request.urlopen", side_effect=replies) as send, noted_pauses() as sleep:
         assert store.page(7) == {"results": []}
     request, _, timeout = send.call_args.args
     query = "since=7&limit=500&include_docs=true"
