Rolling mean: shuffle a row per city and month

Symptom: temperature_rolling_mean wrote and read 96 MB of shuffle for 24 MB of input.
Evidence: Both shuffles carried 3.38 million rows, one per city and day, each with the city's names: 40 MB for the daily means and 56 MB for the window.
Fix: Average each day within one row per city and month, and unfold the days after the last shuffle. Repeated readings are still combined before the first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 419 -> 426 s, shuffle 1.07 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 470 -> 71 MB; at 6 GB of input CPU 1807 -> 1537 s, shuffle 6.47 -> 2.34 GB, spill 0.41 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 885 -> 218 MB; with hot keys, at 1 GB of input CPU 427 -> 416 s, shuffle 1.07 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 470 -> 71 MB.

@@ -5,10 +5,13 @@ coarser, before any window runs. Dates lie between 1900 and 2100, so a city's wi
 some 73,000 rows, however many lines the city delivered.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.operators.clipping import sigma_clip
+from isotherm.operators.rows import shuffle_partitions
 from isotherm.schemas import CITY
 from isotherm.tables import Source, open_tables
 
@@ -17,10 +20,38 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 QUANTILE_ACCURACY = 1000
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
+DAYS_OF_MONTH = range(1, 32)
+
+
+def _daily(
+    spark: SparkSession, source: Source, *aggregates: Column, row_per: Column | str = "reading_date"
+) -> DataFrame:
+    return open_tables(spark, source).readings.groupBy(*CITY, row_per).agg(*aggregates)
+
 
+def _daily_by_city(
+    spark: SparkSession,
+    source: Source,
+    aggregate: Callable[[Column], Column],
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """The `aggregate` of a never-null `value` per city and day, partitioned for a city's windows.
 
-def _daily(spark: SparkSession, source: Source, *aggregates: Column) -> DataFrame:
-    return open_tables(spark, source).readings.groupBy(*CITY, "reading_date").agg(*aggregates)
+    The days cross both shuffles as one row per month, since a city's names outweigh a day's value.
+    Shuffling the readings by city instead would send all repeats of a busy city to a single task.
+    """
+    day = F.dayofmonth("reading_date")
+    days = F.array(*(aggregate(F.when(day == number, value)) for number in DAYS_OF_MONTH))
+    month = F.trunc("reading_date", "month").alias("first_day")
+    months = _daily(spark, source, days.alias("days"), row_per=month)
+    # Without a number, Spark would size the windows' tasks by the months and not by their days.
+    return (
+        months.repartition(shuffle_partitions(months), *CITY)
+        .select(*CITY, "first_day", F.posexplode("days").alias("offset", name))
+        .where(F.col(name).isNotNull())
+        .select(*CITY, F.date_add("first_day", "offset").alias("reading_date"), name)
+    )
 
 
 def _along_days() -> WindowSpec:
@@ -66,7 +97,7 @@ def temperature_reporting_gaps(spark: SparkSession, source: Source) -> DataFrame
 def temperature_rolling_mean(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's daily mean, smoothed over those of the last 30 calendar days that have one."""
     last_30_days = _along_days().rangeBetween(-29, 0)
-    return _daily(spark, source, F.avg("temperature").alias("day_mean")).withColumns(
+    return _daily_by_city(spark, source, F.avg, F.col("temperature"), "day_mean").withColumns(
         {
             "day_count": F.count("*").over(last_30_days).cast("int"),
             "mean_30d": F.avg("day_mean").over(last_30_days),
