Heat waves: shuffle a row per city and month

Symptom: temperature_heat_waves wrote and read 79 MB of shuffle for 24 MB of input.
Evidence: Both shuffles carried 3.38 million rows, one per city and day, each with the city's names: 40 MB for the daily peaks and 39 MB for the windows.
Fix: Take each day's peak within one row per city and month, and unfold the days after the last shuffle. The threshold is still exact, over all of a city's days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 364 -> 402 s, shuffle 0.89 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 484 -> 144 MB; at 6 GB of input CPU 1581 -> 1330 s, shuffle 5.45 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 872 -> 241 MB; with hot keys, at 1 GB of input CPU 403 -> 371 s, shuffle 0.89 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 484 -> 144 MB.

@@ -113,7 +113,7 @@ def temperature_heat_waves(spark: SparkSession, source: Source, min_days: int =
     # Along a run, the date and the number of the hot day rise together.
     run = F.unix_date("reading_date") - F.row_number().over(_along_days())
     return (
-        _daily(spark, source, F.max("temperature").alias("peak"))
+        _daily_by_city(spark, source, F.max, F.col("temperature"), "peak")
         .withColumn("threshold", F.when(F.row_number().over(by_heat) == ninetieth, F.col("peak")))
         .withColumn("threshold", F.max("threshold").over(all_days))
         .where(F.col("peak") > F.col("threshold"))

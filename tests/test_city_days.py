@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, write_tables
 
 REPORTS = [
     cities.temperature_rolling_mean,
+    cities.temperature_heat_waves,
 ]
 every_report = pytest.mark.parametrize("report", REPORTS, ids=lambda each: each.__name__)
 
@@ -91,3 +92,27 @@ def test_the_rolling_mean_spans_30_calendar_days_across_months_and_years(spark,
             (*NAMELESS, date(2100, 12, 31), 7.0, 1, 7.0),
         ],
     )
+
+
+def test_a_heat_wave_outlasts_a_month_but_not_a_day_without_a_reading(spark, tmp_path):
+    cool = days_from(date(1999, 1, 1), 90)
+    hot = [
+        *days_from(date(1999, 12, 30), 4),
+        *days_from(date(2000, 1, 4), 2),
+        *days_from(date(2000, 2, 28), 3),
+    ]
+    lines = [
+        *(line(day, 80) for day in hot * 2),
+        *(line(date(2000, 1, 1), warmth) for warmth in (85, 10)),
+        *(line(day, 50) for day in cool),
+        *(line(day, 0, NAMELESS) for day in cool),
+        *(line(day, 1, NAMELESS) for day in days_from(date(1900, 2, 27), 3)),
+    ]
+    assert_same_rows(
+        cities.temperature_heat_waves(spark, among_odd_lines(tmp_path, lines)),
+        [
+            (*OST, date(1999, 12, 30), date(2000, 1, 2), 4, 50.0, 85.0),
+            (*OST, date(2000, 2, 28), date(2000, 3, 1), 3, 50.0, 80.0),
+            (*NAMELESS, date(1900, 2, 27), date(1900, 3, 1), 3, 0.0, 1.0),
+        ],
+    )
