Reporting gaps: shuffle a row per city and month

Symptom: temperature_reporting_gaps wrote and read 61 MB of shuffle for 24 MB of input.
Evidence: Both shuffles carried 3.38 million rows, one per city and day, each with the city's names: 19 MB to drop repeated days and 43 MB for the window.
Fix: Mark the days that have a reading within one row per city and month, and unfold them after the last shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 356 -> 284 s, shuffle 0.72 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 403 -> 42 MB; at 6 GB of input CPU 1402 -> 946 s, shuffle 4.36 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 872 -> 235 MB; with hot keys, at 1 GB of input CPU 346 -> 280 s, shuffle 0.72 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 403 -> 42 MB.

@@ -81,9 +81,7 @@ def temperature_daily_dedup(spark: SparkSession, source: Source) -> DataFrame:
 def temperature_reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Every stretch of days without a reading that lies between two readings of a city."""
     return (
-        open_tables(spark, source)
-        .readings.select(*CITY, "reading_date")
-        .distinct()
+        _daily_by_city(spark, source, F.bool_or, F.lit(True), "reported")
         .select(
             *CITY,
             F.date_add(F.lag("reading_date").over(_along_days()), 1).alias("gap_start"),

@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, write_tables
 REPORTS = [
     cities.temperature_rolling_mean,
     cities.temperature_heat_waves,
+    cities.temperature_reporting_gaps,
 ]
 every_report = pytest.mark.parametrize("report", REPORTS, ids=lambda each: each.__name__)
 
@@ -116,3 +117,21 @@ def test_a_heat_wave_outlasts_a_month_but_not_a_day_without_a_reading(spark, tmp
             (*NAMELESS, date(1900, 2, 27), date(1900, 3, 1), 3, 0.0, 1.0),
         ],
     )
+
+
+def test_gaps_lie_between_readings_and_not_at_the_ends_of_short_months(spark, tmp_path):
+    days = [date(2000, 1, 2), *days_from(date(2000, 1, 4), 130), date(2001, 2, 15)]
+    lines = [
+        *(line(day, 0) for day in reversed(days * 2)),
+        line(date(1900, 1, 1), 5, NAMELESS),
+        line(date(2100, 12, 31), 7, NAMELESS),
+        line(date(2000, 1, 3), 9, ("Ul", "Ost", "")),
+    ]
+    assert_same_rows(
+        cities.temperature_reporting_gaps(spark, among_odd_lines(tmp_path, lines)),
+        [
+            (*OST, date(2000, 1, 3), date(2000, 1, 3), 1),
+            (*OST, date(2000, 5, 13), date(2001, 2, 14), 278),
+            (*NAMELESS, date(1900, 1, 2), date(2100, 12, 30), 73412),
+        ],
+    )
